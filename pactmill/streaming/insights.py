@@ -36,6 +36,10 @@ def start_quality_monitor(
     elements: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the counts per day of extraction current. The state is one row per calendar day."""
-    store = partial(warehouse.replace, tables.DAILY_QUALITY)
+
+    def store(counts: DataFrame, batch_id: int) -> None:
+        # A replay is written again, not skipped: Spark commits state only for a consumed batch.
+        warehouse.replace(tables.DAILY_QUALITY, counts)
+
     checkpoint = warehouse.stream_checkpoint("quality_monitor")
     return start_batches(quality_by_day(elements), store, checkpoint, every, "complete")
