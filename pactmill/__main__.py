@@ -25,10 +25,11 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, and write its result or show the first rows."""
     jobs = available_jobs()
+    summaries = (f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="python -m pactmill",
         description=__doc__,
-        epilog="jobs:\n" + "\n".join(f"  {name}\n      {job.__doc__}" for name, job in jobs.items()),
+        epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")

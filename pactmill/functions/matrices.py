@@ -59,10 +59,26 @@ def on_grid(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights * 2**16) / 2**16
 
 
+def sparse_product(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, rows: int, dense: np.ndarray
+) -> np.ndarray:
+    """Multiply a sparse matrix, given entry by entry, with a dense one.
+
+    Rows with equally many entries are stacked, so that few calls do all the work.
+    """
+    by_row, sizes = np.argsort(row, kind="stable"), np.bincount(row, minlength=rows)
+    column, value = column[by_row], value[by_row].astype(dense.dtype)
+    starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes)
+    product = np.empty((rows, dense.shape[1]), dense.dtype)
+    for alike in np.split(by_size, run_starts(sizes[by_size]))[1:]:
+        entries = starts[alike, None] + np.arange(sizes[alike[0]])
+        product[alike] = (value[entries][:, None] @ dense.take(column[entries], axis=0))[:, 0]
+    return product
+
+
 def sum_by_group(matrix: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
     """Add up the rows that share a group number from 0 to ``groups`` - 1."""
-    sums = [np.bincount(group, column, minlength=groups) for column in matrix.T]
-    return np.stack(sums, axis=1, dtype=np.float64)
+    return sparse_product(group, np.arange(len(group)), np.ones(len(group)), groups, matrix)
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:

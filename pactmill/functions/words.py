@@ -3,20 +3,20 @@
 A word is a maximal run of Unicode letters and decimal digits, lower-cased.
 """
 
-import hashlib
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 
-from pactmill.functions.matrices import ArrowColumn, expand_ranges, run_starts, to_numpy
+from pactmill.functions.matrices import ArrowColumn, expand_ranges, sparse_product, to_numpy
 
 _WORD_BREAK = r"[^\p{L}\p{Nd}]+"
 
 
 class WordCounts(NamedTuple):
-    """A sparse texts-by-words matrix: ``vocabulary[word[i]]`` is in ``text[i]`` ``count[i]`` times.
+    """Sparse texts by words: ``text[i]`` has ``vocabulary[word[i]]`` ``count[i]`` times.
 
     Entries are ordered by text. Null and wordless texts have none.
     """
@@ -27,18 +27,18 @@ class WordCounts(NamedTuple):
     word: np.ndarray
     count: np.ndarray
 
+    def where(self, wanted: np.ndarray) -> "WordCounts":
+        """Keep the entries that a mask selects."""
+        text, word, count = self.text[wanted], self.word[wanted], self.count[wanted]
+        return WordCounts(self.texts, self.vocabulary, text, word, count)
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Add up one number per entry for each text."""
         return np.bincount(self.text, values, minlength=self.texts).astype(np.float64)
 
     def times(self, word_matrix: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its words' rows of ``word_matrix``, one weight per entry."""
-        product = np.zeros((word_matrix.shape[1], self.texts))
-        starts = run_starts(self.text)
-        worded = self.text[starts]
-        for position, column in enumerate(np.ascontiguousarray(word_matrix.T)):
-            product[position, worded] = np.add.reduceat(column[self.word] * weights, starts)
-        return np.ascontiguousarray(product.T)
+        return sparse_product(self.text, self.word, weights, self.texts, word_matrix)
 
 
 def count_words(texts: ArrowColumn) -> WordCounts:
@@ -66,11 +66,7 @@ def count_words(texts: ArrowColumn) -> WordCounts:
 
 def word_hashes(vocabulary: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word that is the same on every machine."""
-    digests = (
-        hashlib.blake2b(word, digest_size=8).digest()
-        for word in vocabulary.cast(pa.binary()).to_pylist()
-    )
-    return np.frombuffer(b"".join(digests), dtype="<u8")
+    return hash_array(to_numpy(vocabulary), categorize=False).astype("<u8")
 
 
 def _split_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -78,7 +74,8 @@ def _split_tokens(tokens: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     piece_lists = pc.split_pattern_regex(tokens, _WORD_BREAK)
     pieces = piece_lists.flatten()
     is_word = pc.not_equal(pieces, "")
-    lowered = [piece.lower() for piece in pieces.filter(is_word).to_pylist()]
-    words = pa.array(lowered, pa.string()).dictionary_encode()
+    spellings = pieces.filter(is_word).dictionary_encode()
+    lowered = list(map(str.lower, to_numpy(spellings.dictionary)))
+    words = pa.array(lowered, pa.string()).dictionary_encode().take(spellings.indices)
     owner = to_numpy(piece_lists.value_parent_indices().filter(is_word))
     return words.dictionary, to_numpy(words.indices), np.bincount(owner, minlength=len(tokens))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.text import has_content
+from pactmill.functions.words import count_words
 from pactmill.learning import naive_bayes
 from pactmill.learning.evaluation import accuracy
 from pactmill.scale.joins import lookup
+from pactmill.scale.ordering import drop_copies
 
 _PREDICTION_TYPE = "struct<predicted_type: string, probability: double>"
 
@@ -27,14 +29,15 @@ def predict(elements: DataFrame, model: DataFrame) -> DataFrame:
 
     def classify(texts: pa.Array) -> pa.Array:
         bayes = naive_bayes.NaiveBayes(*shared.value)
-        scores = bayes.evidence(texts) + bayes.log_priors
+        scores = bayes.evidence(count_words(texts)) + bayes.log_priors
         probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         best = bayes.labels.take(scores.argmax(axis=1))
         return pa.StructArray.from_arrays([best, probability], ["predicted_type", "probability"])
 
     prediction = F.arrow_udf(classify, _PREDICTION_TYPE)("text") if fitted else F.lit(None)
-    predicted = _texts(elements).distinct().withColumn("p", prediction.cast(_PREDICTION_TYPE))
-    return predicted.select("element_id", "p.*")
+    texts = drop_copies(_texts(elements), "element_id")
+    predicted = texts.withColumn("prediction", prediction.cast(_PREDICTION_TYPE))
+    return predicted.select("element_id", "prediction.*")
 
 
 def mark_held_out(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,4 +63,4 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _held_out(labels: DataFrame) -> DataFrame:
-    return labels.where("holdout").select("element_id").distinct().withColumn("held_out", F.lit(True))
+    return labels.where("holdout").selectExpr("element_id", "holdout AS held_out").distinct()

@@ -8,42 +8,42 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import sum_by_group, to_numpy
+from pactmill.functions.matrices import to_numpy, to_vectors
 from pactmill.functions.scores import is_confident
 from pactmill.functions.text import ascii_lower, strip_space
+from pactmill.functions.vectors import vector_sum
+from pactmill.functions.words import count_words
 from pactmill.learning import naive_bayes
 from pactmill.learning.evaluation import accuracy
 from pactmill.operators.insights import most_voted
 from pactmill.scale.joins import lookup
+from pactmill.scale.ordering import drop_copies
 
 FOLDS = 5
 
 
-def distinct_clauses(elements: DataFrame) -> DataFrame:
-    """Each kept element once, with its contract's ``fold`` and the type that it states."""
-    kept = elements.where(is_confident()).selectExpr(
-        "element_id", "path", "content_text AS text", "extracted_fields.contract_type AS stated"
-    )
-    fold = F.pmod(F.hash("path"), FOLDS)
-    return kept.distinct().drop("element_id").withColumn("fold", fold)
-
-
-def known_types(clauses: DataFrame) -> DataFrame:
+def known_types(elements: DataFrame) -> DataFrame:
     """Each contract's most often stated type, without padding and case; null if none is."""
-    stated = clauses.groupBy("path", "stated").count()
+    claims = _kept(elements, "extracted_fields.contract_type AS stated")
+    stated = claims.groupBy("path", "stated").count()
     tidy = F.nullif(ascii_lower(strip_space("stated")), F.lit("")).alias("stated")
     votes = stated.groupBy("path", tidy).agg(F.sum("count").alias("votes"))
     return votes.groupBy("path").agg(most_voted(F.col("stated")).alias("known_type"))
 
 
-def train(clauses: DataFrame, known: DataFrame) -> DataFrame:
+def labelled_clauses(elements: DataFrame, known: DataFrame) -> DataFrame:
+    """Each kept element's ``text``, with its contract's ``fold`` and known type as ``label``."""
+    labels = known.withColumnRenamed("known_type", "label")
+    clauses = lookup(_kept(elements, "content_text AS text"), labels, ["path"], profile=elements)
+    return clauses.withColumn("fold", F.pmod(F.xxhash64("path"), FOLDS).cast("int"))
+
+
+def train(clauses: DataFrame) -> DataFrame:
     """The model table, from the clauses of all contracts whose type is known."""
-    labels = known.where("known_type IS NOT NULL").selectExpr("path", "known_type AS label")
-    examples = lookup(clauses, labels, ["path"]).withColumn("weight", F.lit(1))
+    examples = clauses.where("label IS NOT NULL").withColumn("weight", F.lit(1))
     return naive_bayes.count_features(examples)
 
 
@@ -55,23 +55,30 @@ def predict(clauses: DataFrame, model: DataFrame, cross_fitted: bool = True) ->
     """
     counts = naive_bayes.load_counts(model)
     fits = [naive_bayes.fit(counts, fold if cross_fitted else None) for fold in range(FOLDS)]
+    fits = {fold: fitted for fold, fitted in enumerate(fits) if fitted}
+    if not fits:
+        return clauses.selectExpr("path", "string(NULL) AS predicted_type").limit(0)
+    labels = next(iter(fits.values())).labels.to_pylist()
     shared = clauses.sparkSession.sparkContext.broadcast(
-        {fold: tuple(fitted) for fold, fitted in enumerate(fits) if fitted}
+        {fold: tuple(fitted) for fold, fitted in fits.items()}
     )
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fold, fitted in shared.value.items():
-                in_fold = batch.filter(pc.equal(batch["fold"], fold))
-                yield _evidence_per_path(in_fold, naive_bayes.NaiveBayes(*fitted))
+            yield from _evidence_per_path(batch, shared.value)
 
-    scores = (
+    priors = F.coalesce(
+        *(F.when(F.col("fold") == fold, F.lit(fitted.log_priors)) for fold, fitted in fits.items())
+    )
+    totals = (
         clauses.select("path", "fold", "text")
-        .mapInArrow(weigh, "path string, label string, prior double, evidence double")
-        .groupBy("path", "label")
-        .agg((F.max("prior") + F.sum("evidence")).alias("votes"))
+        .mapInArrow(weigh, "path string, fold int, evidence array<double>")
+        .groupBy("path", "fold")
+        .agg(vector_sum("evidence", len(labels)).alias("evidence"))
+        .withColumn("scores", F.zip_with("evidence", priors, lambda words, prior: words + prior))
     )
-    return scores.groupBy("path").agg(most_voted(F.col("label")).alias("predicted_type"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return totals.select("path", F.element_at(F.lit(labels), best).alias("predicted_type"))
 
 
 def out_of_fold_accuracy(predictions: DataFrame) -> DataFrame:
@@ -80,16 +87,25 @@ def out_of_fold_accuracy(predictions: DataFrame) -> DataFrame:
     return accuracy(known, F.expr("predicted_type = known_type"))
 
 
-def _evidence_per_path(clauses: pa.RecordBatch, bayes: naive_bayes.NaiveBayes) -> pa.RecordBatch:
-    paths = clauses["path"].dictionary_encode()
-    per_clause = bayes.evidence(clauses["text"])
-    evidence = sum_by_group(per_clause, to_numpy(paths.indices), len(paths.dictionary))
-    path, label = np.divmod(np.arange(evidence.size), len(bayes.labels))
-    return pa.record_batch(
-        {
-            "path": paths.dictionary.take(path),
-            "label": bayes.labels.take(label),
-            "prior": bayes.log_priors[label],
-            "evidence": evidence.ravel(),
-        }
-    )
+def _kept(elements: DataFrame, column: str) -> DataFrame:
+    """The path and one more column of each distinct kept element."""
+    kept = elements.where(is_confident()).selectExpr("element_id", "path", column)
+    return drop_copies(kept, "element_id").drop("element_id")
+
+
+def _evidence_per_path(batch: pa.RecordBatch, fits: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
+    """Pool the words of each path in the batch, and score them with the model of its fold."""
+    paths, counts = batch["path"].dictionary_encode(), count_words(batch["text"])
+    path, fold_of_clause = to_numpy(paths.indices), to_numpy(batch["fold"])
+    for fold, fitted in fits.items():
+        bayes, in_fold = naive_bayes.NaiveBayes(*fitted), fold_of_clause == fold
+        own = counts.where(in_fold[counts.text])
+        evidence = bayes.evidence(own._replace(texts=len(paths.dictionary), text=path[own.text]))
+        present = np.unique(path[in_fold])
+        yield pa.record_batch(
+            {
+                "path": paths.dictionary.take(present),
+                "fold": np.full(len(present), fold, dtype=np.int32),
+                "evidence": to_vectors(evidence[present]),
+            }
+        )

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import ArrowColumn, on_grid, positions_in, to_numpy
+from pactmill.functions.matrices import on_grid, positions_in, to_numpy
 from pactmill.functions.words import WordCounts, count_words, word_hashes
 
 # Together these fix the size of a model, whatever it is trained on: 16 MiB at most.
@@ -33,10 +33,10 @@ class NaiveBayes(NamedTuple):
     log_priors: np.ndarray
     log_likelihoods: np.ndarray
 
-    def evidence(self, texts: ArrowColumn) -> np.ndarray:
+    def evidence(self, counts: WordCounts) -> np.ndarray:
         """Texts by labels: the log likelihood of each text's known words."""
-        counts = count_words(texts)
-        return counts.times(self.log_likelihoods[_features_of(counts)], counts.count)
+        per_word = self.log_likelihoods[_features_of(counts)].astype(np.float64)
+        return counts.times(per_word, counts.count)
 
 
 def count_features(examples: DataFrame) -> DataFrame:
@@ -62,14 +62,19 @@ def load_counts(model: DataFrame) -> pa.Table:
 
 
 def fit(counts: pa.Table, without_fold: int | None = None) -> NaiveBayes | None:
-    """Turn loaded counts into a model, or None if they hold no example."""
+    """Turn loaded counts into a model, or None if they hold no example.
+
+    The labels are the same whichever fold is left out. One without examples can never win.
+    """
+    labels = counts["label"].unique().sort()
     if without_fold is not None:
         counts = counts.filter(pc.not_equal(counts["fold"], without_fold))
     if not counts.num_rows:
         return None
-    labels = counts["label"].unique().sort()
     label = positions_in(counts["label"], labels)
-    examples = np.bincount(label, to_numpy(counts["examples"]))
+    examples = np.bincount(label, to_numpy(counts["examples"]), len(labels))
+    with np.errstate(divide="ignore"):
+        log_priors = np.log(examples / examples.sum())
 
     feature, count = map(to_numpy, pc.list_flatten(counts["counts"]).flatten())
     slot = feature * len(labels) + label[to_numpy(pc.list_parent_indices(counts["counts"]))]
@@ -80,7 +85,7 @@ def fit(counts: pa.Table, without_fold: int | None = None) -> NaiveBayes | None:
     smoothed = occurrences[seen] + _SMOOTHING
     log_likelihoods = np.zeros(occurrences.shape, dtype=np.float32)
     log_likelihoods[seen] = on_grid(np.log(smoothed / smoothed.sum(axis=0)))
-    return NaiveBayes(labels, np.log(examples / examples.sum()), log_likelihoods)
+    return NaiveBayes(labels, log_priors, log_likelihoods)
 
 
 def _features_of(counts: WordCounts) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A text embedding learned from the portfolio itself, by latent semantic analysis.
 
-The leading directions of the TF-IDF matrix are found by randomised subspace iteration (Halko,
-Martinsson and Tropp, 2011). Each iteration is one scan in which every task reports a matrix whose
-size depends on the vocabulary alone.
+The leading directions of the TF-IDF matrix come from a randomised Nyström sketch of its Gram matrix
+(Halko, Martinsson and Tropp, 2011). That takes a single scan, in which every task reports a matrix
+whose size depends on the vocabulary alone.
 """
 
 import hashlib
@@ -13,7 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import on_grid, positions_in, to_matrix, to_numpy, to_vectors
+from pactmill.functions.matrices import (
+    on_grid,
+    positions_in,
+    sparse_product,
+    to_matrix,
+    to_numpy,
+    to_vectors,
+)
 from pactmill.functions.vectors import vector_sum
 from pactmill.functions.words import WordCounts, count_words
 from pactmill.learning.evaluation import accuracy
@@ -22,19 +29,19 @@ from pactmill.operators.neighbours import nearest_others
 from pactmill.operators.text_search import word_frequencies
 from pactmill.operators.vector_search import with_vectors
 from pactmill.scale.joins import join_on
+from pactmill.scale.ordering import drop_copies
 from pactmill.sources.scratch import checkpoint
 
 LEARNED_DIMENSION = 32
 VOCABULARY_SIZE = 8_192
 
-_SPARE_DIRECTIONS = 8
-_ITERATIONS = 2
+_SKETCH_DIRECTIONS = 64
 
 
 def worded_texts(elements: DataFrame) -> DataFrame:
     """The ``text`` of each distinct element that has an ASCII letter."""
     texts = elements.selectExpr("element_id", "content_text AS text")
-    return texts.where(F.col("text").rlike("[A-Za-z]")).distinct()
+    return drop_copies(texts.where(F.col("text").rlike("[A-Za-z]")), "element_id")
 
 
 def train(texts: DataFrame) -> DataFrame:
@@ -48,16 +55,15 @@ def train(texts: DataFrame) -> DataFrame:
     )
     # The first row holds the totals. The added 1 keeps a word that is in every text known.
     holders = to_numpy(frequent["texts"])
-    vocabulary, rarity = frequent["word"][1:].combine_chunks(), np.log((holders[:1] + 1) / holders[1:])
+    vocabulary = frequent["word"][1:].combine_chunks()
+    rarity = np.log((holders[:1] + 1) / holders[1:])
 
     vectors = np.zeros((len(vocabulary), LEARNED_DIMENSION))
     if len(vocabulary):
-        shape = (len(vocabulary), LEARNED_DIMENSION + _SPARE_DIRECTIONS)
-        basis = np.random.default_rng(0).standard_normal(shape)
-        for _ in range(_ITERATIONS):
-            stretched = _times_gram_matrix(texts, vocabulary, rarity, basis)
-            basis = np.linalg.svd(stretched, full_matrices=False).U
-        leading = basis[:, :LEARNED_DIMENSION]
+        probes = np.random.default_rng(0).standard_normal((len(vocabulary), _SKETCH_DIRECTIONS))
+        probes = np.linalg.qr(probes).Q.astype(np.float32)
+        sketch = _times_gram_matrix(texts, vocabulary, rarity, probes)
+        leading = _principal_directions(probes, sketch)[:, :LEARNED_DIMENSION]
         vectors[:, : leading.shape[1]] = on_grid(leading * rarity[:, None])
     model = pa.table({"word": vocabulary, "vector": to_vectors(vectors.astype(np.float32))})
     return texts.sparkSession.createDataFrame(model).coalesce(1)
@@ -104,8 +110,15 @@ def _known_words(texts: pa.Array, vocabulary: pa.Array) -> WordCounts:
     """Word counts in terms of a fixed vocabulary, other words left out."""
     counts = count_words(texts)
     word = positions_in(counts.vocabulary, vocabulary)[counts.word]
-    known = word >= 0
-    return WordCounts(len(texts), vocabulary, counts.text[known], word[known], counts.count[known])
+    return counts._replace(vocabulary=vocabulary, word=word).where(word >= 0)
+
+
+def _principal_directions(probes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """The eigenvectors, strongest first, of the Gram matrix that maps the probes to the sketch."""
+    strengths, axes = np.linalg.eigh(probes.T @ sketch)
+    felt = strengths > 1e-6 * strengths.max()
+    root = sketch @ axes[:, felt] / np.sqrt(strengths[felt])
+    return np.linalg.svd(root, full_matrices=False).U
 
 
 def _times_gram_matrix(
@@ -114,15 +127,15 @@ def _times_gram_matrix(
     """``X.T @ X @ basis``, where the rows of X are the texts' TF-IDF vectors of unit length."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(basis.shape[::-1])
+        product = np.zeros(basis.shape)
         for batch in batches:
             known = _known_words(batch["text"], vocabulary)
             weights = rarity[known.word]
             weights /= np.sqrt(known.per_text(weights**2))[known.text]
-            for total, projection in zip(product, known.times(basis, weights).T):
-                total += np.bincount(known.word, projection[known.text] * weights, len(total))
-        used = np.flatnonzero(product.any(axis=0))
-        yield pa.record_batch({"word": used, "part": to_vectors(product.T[used])})
+            projected = known.times(basis, weights)
+            product += sparse_product(known.word, known.text, weights, len(basis), projected)
+        used = np.flatnonzero(product.any(axis=1))
+        yield pa.record_batch({"word": used, "part": to_vectors(product[used])})
 
     totals = (
         texts.select("text")
@@ -131,6 +144,6 @@ def _times_gram_matrix(
         .agg(vector_sum("part", basis.shape[1]).alias("total"))
         .toArrow()
     )
-    product = np.zeros_like(basis)
+    product = np.zeros(basis.shape)
     product[to_numpy(totals["word"])] = to_matrix(totals["total"])
     return product

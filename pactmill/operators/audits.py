@@ -7,6 +7,7 @@ from pactmill.functions.columns import size_or_zero
 from pactmill.functions.text import ascii_lower, is_filled, squeeze_space
 from pactmill.operators.prompts import numbered_hits
 from pactmill.scale.joins import lookup
+from pactmill.scale.ordering import drop_copies
 
 MAX_WAIT_MICROS = 300 * 1_000_000
 
@@ -29,12 +30,13 @@ def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
     )
     searches = requests.select(
         "request_id", search_failure.alias("status"), "search_error", _hit_count().alias("sources")
-    ).distinct()
+    )
     latest = summarise_replies(replies).groupBy("request_id").agg(
         F.max(F.struct("replied_at", "reply_id", "failed", "answer", "model_error")).alias("reply")
     )
     status = F.expr("coalesce(status, if(NOT reply.failed, 'answered', 'model_error'))")
-    return searches.join(latest, "request_id", "left").withColumn("status", status).selectExpr(
+    paired = drop_copies(searches, "request_id").join(latest, "request_id", "left")
+    return paired.withColumn("status", status).selectExpr(
         "request_id",
         "status",
         "if(status = 'answered', reply.answer, NULL) AS answer",
@@ -47,7 +49,7 @@ def request_outcomes(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def audit_citations(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """For each written answer, its citations and whether all point at a source it was given."""
     numbers = F.regexp_extract_all("content", F.lit(_CITATION)).cast("array<int>").alias("cited")
-    cited = _written(replies).select("reply_id", "request_id", numbers).distinct()
+    cited = drop_copies(_written(replies).select("reply_id", "request_id", numbers), "reply_id")
     given = requests.groupBy("request_id").agg(F.max(_hit_count()).alias("source_count"))
     return (
         lookup(cited, given, ["request_id"], "left", profile=replies)
@@ -67,30 +69,28 @@ def audit_citations(replies: DataFrame, requests: DataFrame) -> DataFrame:
 
 def ground_quotes(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """For each cited quote, whether its source holds it, case and spacing set aside."""
-    passages = F.regexp_extract_all("content", F.lit(_CITED_QUOTE), 0)
-    quotes = (
-        _written(replies)
-        .select("reply_id", "request_id", F.posexplode(passages).alias("index", "passage"))
-        .distinct()
-        .select(
-            "reply_id",
-            "request_id",
-            (F.col("index") + 1).alias("quote_no"),
-            F.regexp_extract("passage", _CITED_QUOTE, 2).cast("int").alias("source_no"),
-            F.regexp_extract("passage", _CITED_QUOTE, 1).alias("quote"),
-        )
+    quotes = drop_copies(_written(replies), "reply_id").select(
+        "reply_id",
+        "request_id",
+        F.regexp_extract_all("content", F.lit(_CITED_QUOTE), 1).alias("quotes"),
+        F.regexp_extract_all("content", F.lit(_CITED_QUOTE), 2).cast("array<int>").alias("cited"),
     )
-    given = requests.selectExpr("request_id", "hits.chunk_text AS texts")
-    paired = lookup(
-        quotes, given.dropDuplicates(["request_id"]), ["request_id"], "left", profile=replies
+    given = drop_copies(requests.selectExpr("request_id", "hits.chunk_text AS texts"), "request_id")
+    paired = (
+        lookup(quotes, given, ["request_id"], "left", profile=replies)
+        .select("*", F.posexplode("quotes").alias("index", "quote"))
+        .withColumn("source_no", F.expr("cited[index]"))
+        .withColumn("spaced_source", squeeze_space(F.expr("get(texts, source_no - 1)")))
+        .withColumn("spaced_quote", squeeze_space(F.col("quote")))
     )
-    source = F.get("texts", F.col("source_no") - 1)
     verdict = (
         F.when(~F.col("source_no").between(1, size_or_zero("texts")), "no_source")
-        .when(_comparable(source).contains(_comparable(F.col("quote"))), "grounded")
+        .when(ascii_lower("spaced_source").contains(ascii_lower("spaced_quote")), "grounded")
         .otherwise("not_found")
     )
-    return paired.select("reply_id", "quote_no", "source_no", "quote", verdict.alias("verdict"))
+    return paired.withColumn("verdict", verdict).selectExpr(
+        "reply_id", "index + 1 AS quote_no", "source_no", "quote", "verdict"
+    )
 
 
 def check_source_freshness(requests: DataFrame, index: DataFrame) -> DataFrame:
@@ -104,7 +104,8 @@ def check_source_freshness(requests: DataFrame, index: DataFrame) -> DataFrame:
     texts = index.select(*page, digest).distinct().withColumn("same_text", F.lit(True))
     pages = index.select(*page).distinct().withColumn("same_page", F.lit(True))
 
-    compared = lookup(hits.distinct(), texts, [*page, "digest"], "left", profile=hits)
+    compared = drop_copies(hits, "request_id", "source_no")
+    compared = lookup(compared, texts, [*page, "digest"], "left", profile=hits)
     compared = lookup(compared, pages, page, "left", profile=hits)
     state = F.when(F.col("same_text"), "current").when(F.col("same_page"), "changed")
     return compared.select("request_id", "source_no", *page, state.otherwise("gone").alias("state"))
@@ -148,7 +149,3 @@ def _written(replies: DataFrame) -> DataFrame:
 def _hit_count() -> Column:
     """Counting one small field of the hits lets the scan skip their texts."""
     return size_or_zero("hits.page_id")
-
-
-def _comparable(text: Column) -> Column:
-    return squeeze_space(ascii_lower(text))

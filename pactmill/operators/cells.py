@@ -55,7 +55,7 @@ def starting_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
     chances = copies / copies.sum()
     drawn = np.random.default_rng(0).choice(len(points), min(cells, len(points)), False, chances)
     centres = points[drawn]
-    weighted = np.asfortranarray(points * copies[:, None])
+    weighted = points * copies[:, None]
     for _ in range(min(_MAX_SAMPLE_STEPS, _SAMPLE_BUDGET // (len(points) * len(centres)))):
         cell = nearest_centre(points, centres)
         sizes = np.bincount(cell, copies, minlength=len(centres))

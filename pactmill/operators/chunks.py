@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pactmill.functions.scores import is_confident
 from pactmill.functions.text import base_name, has_content, squeeze_space
+from pactmill.scale.ordering import drop_copies
 
 LINEAGE = ("path", "document_name", "page_id", "element_type", "confidence_score")
 CHUNK_COLUMNS = ("chunk_id", *LINEAGE, "chunk_text")
@@ -19,7 +20,8 @@ def build_chunks(elements: DataFrame) -> DataFrame:
         "element_id AS chunk_id", "path", "page_id", "element_type", "confidence_score",
         "content_text AS chunk_text",
     )
-    return wanted.distinct().withColumn("document_name", base_name("path")).select(*CHUNK_COLUMNS)
+    named = drop_copies(wanted, "chunk_id").withColumn("document_name", base_name("path"))
+    return named.select(*CHUNK_COLUMNS)
 
 
 def split_passages(
@@ -32,14 +34,17 @@ def split_passages(
     """
     if not 0 < stride <= size:
         raise ValueError("the stride must be positive and no longer than a passage")
-    words = F.split(F.trim(squeeze_space("chunk_text")), " ")
-    last_passage = F.expr(f"int(ceil(greatest(size(words) - {size}, 0) / {stride}))")
-    passages = (
-        chunks.withColumn("words", words)
-        .withColumn("passage_no", F.explode(F.sequence(F.lit(0), last_passage)))
-        .withColumn("words", F.slice("words", F.col("passage_no") * stride + 1, size))
-    )
-    return passages.selectExpr(
-        "chunk_id AS element_id", "passage_no", "document_name", "page_id", "element_type",
-        "confidence_score", "array_join(words, ' ') AS chunk_text", "size(words) AS word_count",
+    last_passage = f"int(ceil(greatest(size(words) - {size}, 0) / {stride}))"
+    passage = f"array_join(slice(words, passage_no * {stride} + 1, {size}), ' ')"
+    return (
+        chunks.withColumn("tidy", F.trim(squeeze_space(F.col("chunk_text"))))
+        .withColumn("words", F.split("tidy", " "))
+        .withColumn("passage_no", F.expr(f"explode(sequence(0, {last_passage}))"))
+        .selectExpr(
+            "chunk_id AS element_id",
+            "passage_no",
+            *LINEAGE[1:],
+            f"if(size(words) <= {size}, tidy, {passage}) AS chunk_text",
+            f"least(size(words) - passage_no * {stride}, {size}) AS word_count",
+        )
     )

@@ -16,7 +16,7 @@ from pactmill.functions.text import ascii_lower, has_content, squeeze_space
 from pactmill.functions.vectors import DISTANCE_DECIMALS, dot, is_usable, norm, vector_sum
 from pactmill.scale.blocks import collect_if_small, score_all
 from pactmill.scale.joins import lookup, lookup_in_few
-from pactmill.scale.ordering import first_per_group
+from pactmill.scale.ordering import drop_copies, first_per_group
 from pactmill.sources.scratch import checkpoint
 
 OTHER_TYPE = "other"
@@ -48,7 +48,7 @@ def match_rules(rows: DataFrame, rules: DataFrame, text: str = "content_text") -
 def classify_elements(elements: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct element with its clause type, which is ``other`` if no rule matches."""
     typed = match_rules(elements, rules).fillna(OTHER_TYPE, "clause_type")
-    return typed.select("element_id", "path", "clause_type", "rule_id").distinct()
+    return drop_copies(typed.select("element_id", "path", "clause_type", "rule_id"), "element_id")
 
 
 def cover_clause_types(elements: DataFrame, rules: DataFrame) -> DataFrame:
@@ -95,11 +95,10 @@ def most_shared_wordings(elements: DataFrame, count: int = 100) -> DataFrame:
     clauses = elements.where(
         is_confident() & (F.col("element_type") == "text") & has_content("content_text")
     )
-    wording = F.trim(squeeze_space(ascii_lower("content_text"))).alias("wording")
     usage = (
-        clauses.select("element_id", "path", "content_text")
-        .distinct()
-        .groupBy(wording)
+        drop_copies(clauses, "element_id")
+        .withColumn("spaced", F.trim(squeeze_space(F.col("content_text"))))
+        .groupBy(ascii_lower("spaced").alias("wording"))
         .agg(F.count_distinct("path").alias("contracts"), F.count("*").alias("occurrences"))
     )
     order = [F.desc("contracts"), F.desc("occurrences"), "wording"]

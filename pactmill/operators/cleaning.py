@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pactmill.functions.scores import MIN_CONFIDENCE, is_confident
 from pactmill.functions.text import base_name, is_filled, readable_share
+from pactmill.scale.ordering import drop_copies
 from pactmill.sources.schemas import FIELDS
 
 # The columns that place a silver row in its document.
@@ -49,4 +50,4 @@ def fill_confidence(elements: DataFrame) -> DataFrame:
         source.alias("score_source"),
     )
     rescued = (F.col("score_source") == "text") & is_confident()
-    return scored.distinct().withColumn("rescued", rescued)
+    return drop_copies(scored, "element_id").withColumn("rescued", rescued)

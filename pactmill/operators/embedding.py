@@ -33,7 +33,7 @@ def _project_words(texts: pa.Array) -> np.ndarray:
     counts = count_words(texts)
     bits = np.unpackbits(word_hashes(counts.vocabulary).view(np.uint8)).reshape(-1, 64)
     weights = np.minimum(to_numpy(pc.utf8_length(counts.vocabulary)), _FULL_WEIGHT_LENGTH)
-    return counts.times((2.0 * bits - 1) * weights[:, None], counts.count)
+    return counts.times(2 * bits.astype(np.float32) - 1, counts.count * weights[counts.word])
 
 
 # Needs no model files. It places texts by the words they share, not by their meaning.

@@ -2,15 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pactmill.functions.columns import is_finite, sum_or_zero
 from pactmill.functions.scores import in_unit_range, is_confident, risk_tier, tier_counts
 from pactmill.operators.expectations import SILVER_RULES, satisfies
 from pactmill.operators.explorer import NOT_STATED
-from pactmill.scale.joins import lookup
-from pactmill.scale.ordering import first_per_group
+from pactmill.scale.ordering import drop_copies, first_per_group
 
 THRESHOLDS_PCT = (50, 60, 70, 80, 90)
 PERCENTILES = (1, 5, 25, 50, 75, 95)
@@ -60,9 +59,8 @@ def quality_by_year(elements: DataFrame) -> DataFrame:
     """Counts of kept, empty and badly scored elements per filing year and element type."""
     score = F.col("confidence_score")
     valid_score = F.when(in_unit_range(score), score)
-    distinct = elements.select(
-        "element_id", "path", "element_type", score, F.isnull("content_text").alias("no_text")
-    ).distinct()
+    flagged = elements.withColumn("no_text", F.isnull("content_text"))
+    distinct = drop_copies(flagged, "element_id")
     year = F.when(F.col("path").contains("/"), F.substring_index("path", "/", 1))
     return distinct.groupBy(year.alias("filing_year"), "element_type").agg(
         F.count("*").alias("elements"),
@@ -127,19 +125,17 @@ def estimate_variety_by_law(silver: DataFrame) -> DataFrame:
 
 
 def least_certain_clauses(elements: DataFrame, per_contract: int = 3) -> DataFrame:
-    """For each contract of high or medium risk, its kept elements with the lowest scores.
-
-    Only identifiers are ranked; text is fetched for the chosen few.
-    """
-    kept = elements.where(is_confident())
+    """For each contract of high or medium risk, its kept elements with the lowest scores."""
+    kept, order = elements.where(is_confident()), ["confidence_score", "element_id"]
     tiers = kept.groupBy("path").agg(risk_tier(F.avg("confidence_score")).alias("risk_score"))
-    scores = kept.select("path", "element_id", "confidence_score").distinct()
-    lowest = first_per_group(
-        scores, ["path"], ["confidence_score", "element_id"], per_contract, "review_no"
-    )
-    queue = lowest.join(tiers.where("risk_score != 'LOW'"), "path")
-    texts = kept.select("element_id", "page_id", "content_text")
-    return lookup(texts, queue, ["element_id"]).distinct().select(
+
+    # Each task nominates its own lowest first, so only those few texts are ever shuffled. A dense
+    # rank keeps the copies of one element from crowding out the next.
+    in_task = F.dense_rank().over(Window.partitionBy("path", "task").orderBy(*order))
+    ranked = kept.withColumn("task", F.spark_partition_id()).withColumn("in_task", in_task)
+    nominees = drop_copies(ranked.where(f"in_task <= {per_contract}"), "element_id")
+    lowest = first_per_group(nominees, ["path"], order, per_contract, "review_no")
+    return lowest.join(tiers.where("risk_score != 'LOW'"), "path").select(
         "path", "review_no", "risk_score", "element_id", "page_id", "content_text",
         "confidence_score",
     )

@@ -23,7 +23,7 @@ from pactmill.operators.vector_search import (
     result_count,
     with_vectors,
 )
-from pactmill.scale.ordering import first_per_group
+from pactmill.scale.ordering import drop_copies, first_per_group
 from pactmill.scale.ranking import Ranking, Scorer
 from pactmill.sources.scratch import checkpoint
 
@@ -48,7 +48,7 @@ def search_requests(index: CellIndex, requests: DataFrame, dimension: int = DIME
     asked = with_vectors(requests, dimension).select("request_id", "embedding", result_count())
     payload = ("document_name", "page_id")
     ranking = Ranking(cosine_scorer, MAX_RESULTS, ("request_id",), ("chunk_id",), payload)
-    found = search_cells(index, checkpoint(asked.dropDuplicates(["request_id"])), ranking)
+    found = search_cells(index, checkpoint(drop_copies(asked, "request_id")), ranking)
     return found.selectExpr(
         "request_id", "rank AS source_no", "chunk_id", *payload, "cost AS distance"
     )
@@ -61,6 +61,7 @@ def find_precedents(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     contract asks, one of the two is foreign to it.
     """
     chunks = with_vectors(index, dimension).selectExpr("path AS owner", "chunk_id", "embedding")
+    chunks = checkpoint(chunks)
     copy = F.struct("owner", F.col("chunk_id").alias("precedent_chunk_id"), "embedding")
     ends = chunks.groupBy(*_vector_key()).agg(F.min(copy).alias("low"), F.max(copy).alias("high"))
     precedents = ends.selectExpr("inline(if(low.owner = high.owner, array(low), array(low, high)))")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pactmill.functions.columns import size_or_zero
 from pactmill.functions.scores import similarity_from
 from pactmill.functions.text import is_filled, percent_text
+from pactmill.scale.ordering import drop_copies
 
 MAX_TOKENS = 600
 TEMPERATURE = 0.1
@@ -34,7 +35,7 @@ def served_requests(requests: DataFrame) -> DataFrame:
     """Each logged request once, if it asked something and got sources without an error."""
     served = is_filled("query_text") & ~is_filled("search_error") & (size_or_zero("hits") > 0)
     kept = requests.where(served).select("request_id", "query_text", "hits")
-    return kept.dropDuplicates(["request_id"])
+    return drop_copies(kept, "request_id")
 
 
 def with_chat_request(searched: DataFrame) -> DataFrame:

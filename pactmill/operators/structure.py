@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pactmill.functions.scores import is_confident
-from pactmill.scale.ordering import with_value_range
+from pactmill.scale.ordering import drop_copies, with_value_range
 
 HEADING_TYPE = "section_header"
 
@@ -26,12 +26,13 @@ def outline_sections(elements: DataFrame) -> DataFrame:
     rows = ranged.select(
         "path", "stretch", "element_id", "page_id",
         opens.alias("opens"), F.when(opens, F.col("content_text")).alias("heading"),
-    ).distinct()
+    )
 
     so_far = Window.partitionBy("path", "stretch").orderBy("element_id")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = (
-        rows.withColumn("headings_so_far", F.count_if("opens").over(so_far))
+        drop_copies(rows, "element_id")
+        .withColumn("headings_so_far", F.count_if("opens").over(so_far))
         .groupBy("path", "stretch", "headings_so_far")
         .agg(
             F.max("heading").alias("heading"),

@@ -15,6 +15,7 @@ from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.neighbours import reachable_chunks
 from pactmill.operators.vector_search import with_vectors
 from pactmill.sources import tables
+from pactmill.sources.scratch import checkpoint
 from pactmill.sources.warehouse import Warehouse
 
 MAX_INDEX_CELLS = 256
@@ -60,7 +61,8 @@ def partition_index(
     index: DataFrame, warehouse: Warehouse, max_cells: int = MAX_INDEX_CELLS
 ) -> DataFrame:
     """Store the n usable chunks in about sqrt(n) cells, one folder each, and store the centres."""
-    vectors = with_vectors(index)
+    usable = with_vectors(index)
+    vectors = checkpoint(usable.select("embedding"))
     rows = vectors.count()
     anchors = cells.starting_centres(vectors, rows, min(math.isqrt(rows), max_cells))
     settled = cells.settle(vectors, anchors)
@@ -69,7 +71,7 @@ def partition_index(
     by_cell, _ = warehouse.replace_all(
         {
             # Rebalancing gathers each cell into few files, but lets Spark split an oversized one.
-            tables.INDEX_BY_CELL: cells.with_cell(vectors, settled).hint("rebalance", "cell"),
+            tables.INDEX_BY_CELL: cells.with_cell(usable, settled).hint("rebalance", "cell"),
             tables.CELL_CENTRES: warehouse.spark.createDataFrame(centres).coalesce(1),
         }
     )

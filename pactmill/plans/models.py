@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pactmill.learning import calibration, clause_types, contract_types, word_vectors
 from pactmill.sources import tables
-from pactmill.sources.scratch import checkpoint
+from pactmill.sources.scratch import checkpoint, stage
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -19,9 +19,9 @@ def train_clause_types(elements: DataFrame, labels: DataFrame, warehouse: Wareho
 
 def train_contract_types(elements: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Learn contract types from clause text, and return each contract's known and learned type."""
-    clauses = checkpoint(contract_types.distinct_clauses(elements))
-    known = checkpoint(contract_types.known_types(clauses))
-    model = warehouse.replace(tables.CONTRACT_TYPE_MODEL, contract_types.train(clauses, known))
+    known = stage(contract_types.known_types(elements))
+    clauses = checkpoint(contract_types.labelled_clauses(elements, known))
+    model = warehouse.replace(tables.CONTRACT_TYPE_MODEL, contract_types.train(clauses))
     predictions = known.join(contract_types.predict(clauses, model), "path", "left")
     predictions = warehouse.replace(tables.CONTRACT_TYPES, predictions)
     accuracy = contract_types.out_of_fold_accuracy(predictions)

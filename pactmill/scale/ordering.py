@@ -27,8 +27,17 @@ def first_per_group(
     Spark applies a constant limit on a row number ahead of the shuffle too, so each task sends
     at most ``count`` rows per group.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, number).where(f"{rank} <= {count}")
+
+
+def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
+    """Keep one of the rows that share a key, all of which must be copies of each other.
+
+    Copies go before the shuffle as with ``distinct``, but only the key is compared, unused
+    columns are still pruned, and a later join on the key needs no shuffle of its own.
+    """
+    return first_per_group(rows, key, key, 1, "_copy").drop("_copy")
 
 
 def with_position(

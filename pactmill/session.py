@@ -25,3 +25,19 @@ def build_session(local_cores: int | None = None, **overrides: str) -> SparkSess
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
     return SparkSession.builder.appName("pactmill").config(map=options | overrides).getOrCreate()
+
+
+def small_files_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` for reading a landing folder of very many small files.
+
+    By default Spark looks each file up in a task of its own and packs only 32 files into a read
+    task. This session deals both out by the number of cores and by size instead.
+    """
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    sibling.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    sibling.conf.set("spark.sql.files.openCostInBytes", 64 * 1024)
+    return sibling

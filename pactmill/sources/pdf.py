@@ -3,6 +3,7 @@
 Anything else raises, so that the file is quarantined for a full PDF library to decode.
 """
 
+import codecs
 import re
 import zlib
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj\s*(.*?)(?:\bstream\r?\n|endobj)", re.DOTALL)
 _VALUE = rb"\b\s*(\[[^\]]*\]|\d+\s+\d+\s+R|/?\w+)"
 _TOKEN = re.compile(
-    rb"""(?P<string>\() | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+))
+    rb"""\((?P<plain>[^()\\\r]*)\) | (?P<string>\() | (?P<number>[-+]?(?:\d+\.?\d*|\.\d+))
        | %[^\r\n]* | /[^\s/\[\]()<>%]* | <[0-9A-Fa-f\s]*> | ID\s.*?\sEI\b
        | (?P<operator>[A-Za-z'"*]+)""",
     re.VERBOSE | re.DOTALL,
@@ -26,6 +27,9 @@ _ESCAPED = {
     b"\n": b"", b"\r": b"", b"\r\n": b"",
 }
 
+# WinAnsi is Windows code page 1252, with bullets for the few codes that it leaves unassigned.
+_WIN_ANSI = "".join(bytes([code]).decode("cp1252", "ignore") or "•" for code in range(256))
+
 
 class TextRun(NamedTuple):
     """A piece of text on a page. ``x`` grows to the right and ``y``, its baseline, upwards."""
@@ -134,9 +138,7 @@ def _shown_runs(stream: bytes) -> Iterator[TextRun]:
         if operator in (b"Tj", b"TJ", b"'", b'"'):
             if not strings:
                 raise ValueError("text is shown as glyph codes, not as literal strings")
-            text = b"".join(strings).decode("cp1252", "replace")
-            # WinAnsi shows the few codes that it leaves unassigned as bullets.
-            text = text.replace("\N{REPLACEMENT CHARACTER}", "\N{BULLET}")
+            text, _ = codecs.charmap_decode(b"".join(strings), "strict", _WIN_ANSI)
             yield TextRun(x, y, size * scale, text)
 
 
@@ -145,7 +147,9 @@ def _operations(stream: bytes) -> Iterator[tuple[bytes, list[float], list[bytes]
     position, numbers, strings = 0, [], []
     while token := _TOKEN.search(stream, position):
         position = token.end()
-        if token.lastgroup == "string":
+        if token.lastgroup == "plain":
+            strings.append(token["plain"])
+        elif token.lastgroup == "string":
             position = _string_end(stream, position)
             strings.append(_ESCAPE.sub(_unescaped, stream[token.end() : position - 1]))
         elif token.lastgroup == "number":

@@ -18,6 +18,7 @@ from pactmill.operators.audits import (
     summarise_replies,
     summarise_requests,
 )
+from pactmill.scale.ordering import drop_copies
 from pactmill.scale.parallelism import together
 from pactmill.sources import tables
 from pactmill.sources.catalog import Table
@@ -42,7 +43,7 @@ def start_answer_log(
     """Append each reply that came in time to the answer log, once its request is known too."""
 
     def store_unseen(side: _Side, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.where(F.isnotnull(side.name)).select(f"{side.name}.*").distinct()
+        rows = drop_copies(batch.where(F.isnotnull(side.name)).select(f"{side.name}.*"), side.key)
         seen = warehouse.read_before(side.table, batch_id)
         if seen is not None:
             rows = rows.join(_near(seen, side, rows, side), side.key, "left_anti")

@@ -31,7 +31,7 @@ def make_pdf(streams: list[bytes], compress: bool = False, trailer: bytes = b"")
         branches.append(b"%d 0 R" % branch)
         objects[branch] = b"<</Type/Pages/Parent 2 0 R/Count 1/Kids[%d 0 R]>>" % page
         objects[page] = b"<< /Type /Page /Parent %d 0 R /Contents %d 0 R >>" % (branch, content)
-        objects[content] = b"<< /Length %d 0 R %s >>\nstream\n%s\nendstream" % (length, coding, data)
+        objects[content] = b"<</Length %d 0 R %s>>\nstream\n%s\nendstream" % (length, coding, data)
         objects[length] = b"%d" % len(data)
     objects[2] = b"<< /Type /Pages /Count %d /Kids [%s] >>" % (len(streams), b" ".join(branches))
 

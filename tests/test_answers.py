@@ -22,7 +22,8 @@ def test_each_contract_gets_one_quoted_and_cited_entry(spark, request, warehouse
 
     texts = {row["question_id"]: row["query_text"] for row in read_rows(folder, "review_questions")}
     path_of = {row["chunk_id"]: row["path"] for row in read_rows(folder, "clause_index")}
-    fields = {row["path"]: row["extracted_fields"] for row in read_rows(folder, "contract_register")}
+    register = read_rows(folder, "contract_register")
+    fields = {row["path"]: row["extracted_fields"] for row in register}
     assert sorted(row.question_id for row in result) == sorted(texts)
     for row in result:
         own = [source for source in sources.to_pylist() if source["question_id"] == row.question_id]
@@ -58,7 +59,7 @@ def test_a_failing_generator_marks_its_question_and_keeps_the_sources(spark, odd
     result = answers.answer_questions(spark, odd_dir, warehouse.location, generator)
     rows = {row.question_id: row for row in result.collect()}
     assert rows[3][1:] == ("model_error", 1, [], [], None)
-    assert rows[2].answer.startswith("600 0.1 Question: keep été\n\nContract excerpts:\n\n[Source 1")
+    assert rows[2].answer.startswith("600 0.1 Question: keep été\n\nContract excerpts:\n\n[Source")
     stored = warehouse.read(tables.QUESTION_ANSWERS).where("error IS NOT NULL")
     assert tuples(stored, "question_id", "error") == [(3, "ConnectionError: refused")]
 

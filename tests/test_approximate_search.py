@@ -24,12 +24,12 @@ def skewed_dir(spark, tmp_path_factory) -> str:
     vectors = np.random.default_rng(0).standard_normal((900, 64))
     vectors[::3] = vectors[0]
     chunks = [
-        {"chunk_id": n, "path": "omnibus" if n % 3 == 1 else f"p{n // 9}", "embedding": list(vector)}
-        for n, vector in enumerate(vectors[:720])
+        {"chunk_id": n, "path": "omnibus" if n % 3 == 1 else f"p{n // 9}", "embedding": vector}
+        for n, vector in enumerate(vectors[:720].tolist())
     ]
     asked = [
-        {"request_id": n, "question_id": n, "query_text": "q", "embedding": list(vector)}
-        for n, vector in enumerate(vectors[720:])
+        {"request_id": n, "question_id": n, "query_text": "q", "embedding": vector}
+        for n, vector in enumerate(vectors[720:].tolist())
     ]
     write_table(folder, "clause_index", chunks)
     write_table(folder, "search_requests", asked)
@@ -72,7 +72,8 @@ def check_neighbours(found, askers, targets, distances, counts):
 def test_requests_get_near_best_sources(spark, folder):
     chunks, vectors = chunks_of(folder)
     requests, asked = usable_vectors(read_rows(folder, "search_requests"), "request_id")
-    wanted = [5 if r["num_results"] is None else min(max(r["num_results"], 1), 10) for r in requests]
+    counts = [request["num_results"] for request in requests]
+    wanted = [5 if count is None else min(max(count, 1), 10) for count in counts]
     result = search.approximate_search(spark, folder)
     check_neighbours(
         tuples(result, "request_id", "source_no", "chunk_id", "distance"),
@@ -87,7 +88,8 @@ def test_precedents_come_from_other_contracts(spark, folder):
     chunks, vectors = chunks_of(folder)
     paths = np.array([chunk["path"] for chunk in chunks])
     names = [(chunk["chunk_id"], chunk["path"]) for chunk in chunks]
-    found = [(row[:2], 1, row[2:4], row[4]) for row in tuples(search.similar_clauses(spark, folder))]
+    result = tuples(search.similar_clauses(spark, folder))
+    found = [(row[:2], 1, row[2:4], row[4]) for row in result]
     distances = np.where(paths[:, None] == paths, np.inf, 1 - vectors @ vectors.T)
     check_neighbours(found, names, names, distances, [1] * len(names))
 
@@ -121,7 +123,8 @@ def test_recall_rises_with_effort(spark, folder):
     worded = [row for row in read_rows(folder, "review_questions") if row["query_text"]]
     questions, asked = usable_vectors(worded, "question_id")
     report = search.search_recall_report(spark, folder).orderBy("question_id", "effort").collect()
-    assert [row[:2] for row in report] == [(q["question_id"], e) for q in questions for e in (1, 2, 3)]
+    trials = [(question["question_id"], effort) for question in questions for effort in (1, 2, 3)]
+    assert [row[:2] for row in report] == trials
 
     for position, distances in enumerate(np.round(1 - asked @ vectors.T, 6)):
         order = [chunks[row]["chunk_id"] for row in np.argsort(distances, kind="stable")]

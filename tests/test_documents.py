@@ -6,6 +6,7 @@ import os
 from pactmill.operators import extraction, model_extraction
 from pactmill.operators.files import decode_files
 from pactmill.queries import documents
+from pactmill.session import small_files_session
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_landing_folder, stream_landing_folder
 from pactmill.sources.schemas import FIELDS
@@ -117,8 +118,9 @@ def test_a_landing_folder_is_ingested_once_whatever_the_file_times(spark, tmp_pa
             path.write_bytes(content)
             os.utime(path, (modified, modified))
             delivered[f"file:{path}"] = content
-        warehouse = Warehouse(spark, target)
-        start_bronze_ingest(stream_landing_folder(spark, str(landing)), warehouse).awaitTermination()
+        session = small_files_session(spark)
+        warehouse, stream = Warehouse(session, target), stream_landing_folder(session, str(landing))
+        start_bronze_ingest(stream, warehouse).awaitTermination()
         return tuples(warehouse.read(tables.BRONZE_FILES), "path", "content")
 
     first = deliver_and_ingest({"2020/a/one.txt": b"one", "year=1/two #2.pdf": b"\xff"}, 1.7e9)

@@ -49,7 +49,8 @@ def test_gold_is_stamped_once_and_replaced_by_a_rerun(spark, odd_dir, warehouse)
 
 
 def test_gold_can_count_types_instead_of_listing_them(spark):
-    rows = [{"path": "a", "confidence_score": 0.9, "element_type": t} for t in ("b", None, "a", "b")]
+    types = ("b", None, "a", "b")
+    rows = [{"path": "a", "confidence_score": 0.9, "element_type": kind} for kind in types]
     silver = clean_elements(frame(spark, "contract_elements", rows))
     moment = datetime(2024, 1, 1, tzinfo=UTC)
     (gold,) = contract_insights(silver, moment, list_types=False).collect()
@@ -57,7 +58,7 @@ def test_gold_can_count_types_instead_of_listing_them(spark):
     assert gold.processed_at.timestamp() == moment.timestamp()
 
 
-def test_a_refresh_that_stopped_after_bronze_or_ran_before_doubles_nothing(spark, odd_dir, tmp_path):
+def test_a_resumed_or_repeated_refresh_doubles_nothing(spark, odd_dir, tmp_path):
     wanted = expected("layer_sizes", odd_dir)
     layers.bronze_file_ingest(spark, odd_dir, str(tmp_path))
     for _ in range(2):

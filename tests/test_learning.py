@@ -36,7 +36,8 @@ def test_clause_types_are_right_on_held_out_labels(spark, data_dir, warehouse):
 
 
 def test_no_label_of_a_held_out_element_reaches_the_model(spark, odd_dir):
-    elements, labels = (read_table(spark, odd_dir, n) for n in ("contract_elements", "clause_labels"))
+    elements = read_table(spark, odd_dir, "contract_elements")
+    labels = read_table(spark, odd_dir, "clause_labels")
     assert dict(tuples(clause_types.train(elements, labels), "label", "examples")) == {
         "Other": 1, "custody": 1, "other": 1, "payment": 2, "season": 1
     }
@@ -68,10 +69,10 @@ def test_contract_types_are_right_and_blind_to_their_own_label(spark, data_dir,
 
 def test_the_saved_model_types_later_contracts(spark, data_dir, small_dir, warehouse):
     models.learn_contract_types(spark, data_dir, warehouse.location)
-    later = contract_types.distinct_clauses(read_table(spark, small_dir, "contract_elements"))
-    model = warehouse.read(tables.CONTRACT_TYPE_MODEL)
-    predicted = contract_types.predict(later, model, cross_fitted=False)
-    typed = contract_types.known_types(later).join(predicted, "path")
+    later = read_table(spark, small_dir, "contract_elements")
+    known, model = contract_types.known_types(later), warehouse.read(tables.CONTRACT_TYPE_MODEL)
+    clauses = contract_types.labelled_clauses(later, known).drop("label")
+    typed = known.join(contract_types.predict(clauses, model, cross_fitted=False), "path")
     assert contract_types.out_of_fold_accuracy(typed).first().accuracy >= 0.8
 
 

@@ -64,7 +64,8 @@ def test_undecodable_pdfs_are_quarantined(spark, odd_dir, warehouse):
         ("2022/supply.txt", 2, "", True),
     ]
     rejected = warehouse.read(tables.REJECTED_FILES).where("reason != ''")
-    assert tuples(rejected, "path") == [("2022/cut.pdf",), ("2022/hollow.pdf",), ("2022/padded.pdf",)]
+    paths = [path for (path,) in tuples(rejected, "path")]
+    assert paths == ["2022/cut.pdf", "2022/hollow.pdf", "2022/padded.pdf"]
 
 
 def test_every_complete_pdf_yields_its_declared_pages(spark, data_dir):

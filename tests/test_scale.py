@@ -98,4 +98,4 @@ def test_components_of_a_chain_a_star_and_pairs(spark, request, limits):
     links = [*zip(chain, chain[1:]), *((leaf, "hub") for leaf in star), ("x", "y"), ("y", "x")]
     roots = connected_components(spark.createDataFrame(links, "a string, b string"))
     found = roots.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    assert [nodes for (nodes,) in tuples(found, "nodes")] == [sorted(chain), sorted(star), ["x", "y"]]
+    assert tuples(found, "nodes") == [(sorted(chain),), (sorted(star),), (["x", "y"],)]

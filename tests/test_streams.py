@@ -118,7 +118,8 @@ def test_a_running_query_takes_many_small_batches(spark, small_dir, tmp_path, wa
 
 def test_changes_embed_only_new_texts(spark, odd_dir, warehouse):
     streams.stream_index_changes(spark, odd_dir, warehouse.location)
-    changed = warehouse.read(tables.CLAUSE_INDEX).where("last_change_id > 0 AND size(embedding) > 0")
+    entries = warehouse.read(tables.CLAUSE_INDEX)
+    changed = entries.where("last_change_id > 0 AND size(embedding) > 0")
     assert tuples(changed, "chunk_id", "model_id") == [
         (3, "imported"), (7, "imported"), (50, "hashed-words-64-v1")
     ]
