@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task code travels with its task, so executors need only NumPy and PyArrow, not this package.
+# Task code travels with its task, so this package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

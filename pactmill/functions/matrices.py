@@ -4,8 +4,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pactmill.functions.vectors import DISTANCE_DECIMALS
-
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
@@ -44,13 +42,6 @@ def unit_matrix(vectors: ArrowColumn) -> np.ndarray:
     return normalised(to_matrix(vectors))
 
 
-def cosine_distances(cosines: np.ndarray) -> np.ndarray:
-    """Turn cosines into rounded distances, in place. Rounding makes equal vectors tie exactly."""
-    np.subtract(1, cosines, out=cosines)
-    np.maximum(cosines, 0, out=cosines)
-    return np.round(cosines, DISTANCE_DECIMALS, out=cosines)
-
-
 def on_grid(weights: np.ndarray) -> np.ndarray:
     """Round model weights to multiples of 2**-16, whose sums are exact in any order.
 

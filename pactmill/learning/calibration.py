@@ -5,7 +5,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.scores import in_unit_range
+from pactmill.functions.scores import in_unit_range, risk_tier
 from pactmill.sources.scratch import checkpoint
 
 # Applying a mapping rounds its values to this many decimals, which bounds its number of steps.
@@ -63,3 +63,15 @@ def with_calibrated_confidence(elements: DataFrame, mapping: DataFrame) -> DataF
     stepped = Bucketizer(splits=splits, inputCol="_score", outputCol="_step").transform(valid)
     calibrated = F.get(levels, F.col("_step").cast("int"))
     return stepped.withColumn("calibrated", calibrated).drop("_score", "_step")
+
+
+def recalibrate_tiers(silver: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each contract's tier by reported and by calibrated confidence, and its expected errors."""
+    contracts = with_calibrated_confidence(silver, mapping).groupBy("path").agg(
+        F.count("*").alias("clauses"),
+        risk_tier(F.avg("confidence_score")).alias("risk_score"),
+        F.avg("calibrated").alias("calibrated_confidence"),
+        F.sum(1 - F.col("calibrated")).alias("expected_errors"),
+    )
+    tier = F.when(F.isnotnull("calibrated_confidence"), risk_tier("calibrated_confidence"))
+    return contracts.withColumn("calibrated_risk", tier)

@@ -24,17 +24,15 @@ def train(elements: DataFrame, labels: DataFrame) -> DataFrame:
 
 def predict(elements: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest type of each distinct element with text, and its probability."""
-    fitted = naive_bayes.fit(naive_bayes.load_counts(model))
-    shared = elements.sparkSession.sparkContext.broadcast(fitted and tuple(fitted))
+    bayes = naive_bayes.fit(naive_bayes.load_counts(model))
 
     def classify(texts: pa.Array) -> pa.Array:
-        bayes = naive_bayes.NaiveBayes(*shared.value)
         scores = bayes.evidence(count_words(texts)) + bayes.log_priors
         probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         best = bayes.labels.take(scores.argmax(axis=1))
         return pa.StructArray.from_arrays([best, probability], ["predicted_type", "probability"])
 
-    prediction = F.arrow_udf(classify, _PREDICTION_TYPE)("text") if fitted else F.lit(None)
+    prediction = F.arrow_udf(classify, _PREDICTION_TYPE)("text") if bayes else F.lit(None)
     texts = drop_copies(_texts(elements), "element_id")
     predicted = texts.withColumn("prediction", prediction.cast(_PREDICTION_TYPE))
     return predicted.select("element_id", "prediction.*")

@@ -59,13 +59,10 @@ def predict(clauses: DataFrame, model: DataFrame, cross_fitted: bool = True) ->
     if not fits:
         return clauses.selectExpr("path", "string(NULL) AS predicted_type").limit(0)
     labels = next(iter(fits.values())).labels.to_pylist()
-    shared = clauses.sparkSession.sparkContext.broadcast(
-        {fold: tuple(fitted) for fold, fitted in fits.items()}
-    )
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _evidence_per_path(batch, shared.value)
+            yield from _evidence_per_path(batch, fits)
 
     priors = F.coalesce(
         *(F.when(F.col("fold") == fold, F.lit(fitted.log_priors)) for fold, fitted in fits.items())
@@ -93,12 +90,14 @@ def _kept(elements: DataFrame, column: str) -> DataFrame:
     return drop_copies(kept, "element_id").drop("element_id")
 
 
-def _evidence_per_path(batch: pa.RecordBatch, fits: dict[int, tuple]) -> Iterator[pa.RecordBatch]:
+def _evidence_per_path(
+    batch: pa.RecordBatch, fits: dict[int, naive_bayes.NaiveBayes]
+) -> Iterator[pa.RecordBatch]:
     """Pool the words of each path in the batch, and score them with the model of its fold."""
     paths, counts = batch["path"].dictionary_encode(), count_words(batch["text"])
     path, fold_of_clause = to_numpy(paths.indices), to_numpy(batch["fold"])
-    for fold, fitted in fits.items():
-        bayes, in_fold = naive_bayes.NaiveBayes(*fitted), fold_of_clause == fold
+    for fold, bayes in fits.items():
+        in_fold = fold_of_clause == fold
         own = counts.where(in_fold[counts.text])
         evidence = bayes.evidence(own._replace(texts=len(paths.dictionary), text=path[own.text]))
         present = np.unique(path[in_fold])

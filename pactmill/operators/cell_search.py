@@ -23,7 +23,7 @@ from pactmill.functions.matrices import (
     to_vectors,
     unit_matrix,
 )
-from pactmill.operators.cells import Cells, settle, slabs, starting_centres, with_cell
+from pactmill.operators.cells import settle, slabs, starting_centres, with_cell
 from pactmill.scale.blocks import collect_sample
 from pactmill.scale.ranking import Ranking, rank_all, rank_by_cell
 from pactmill.sources.scratch import checkpoint
@@ -63,7 +63,7 @@ def build_cell_index(
     centres = starting_centres(vectors, rows, min(math.isqrt(rows), MAX_CELLS))
     if len(centres) > _CELLS_WORTH_SETTLING:
         centres = settle(vectors, centres).means
-    members = store(with_cell(vectors, Cells(centres, centres)).drop("squared_distance"))
+    members = store(with_cell(vectors, centres, centres).drop("squared_distance"))
 
     facts = [F.count("*").alias("size")]
     if "owner" in members.columns:

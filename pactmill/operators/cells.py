@@ -32,10 +32,11 @@ _MAX_STEPS = 100
 
 
 class Cells(NamedTuple):
-    """A row belongs to the cell of its nearest anchor; ``means`` are the cells' true centres."""
+    """A row belongs to the cell of its nearest anchor; means and sizes describe the outcome."""
 
     anchors: np.ndarray
     means: np.ndarray
+    sizes: np.ndarray
 
 
 def starting_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
@@ -74,12 +75,12 @@ def settle(vectors: DataFrame, anchors: np.ndarray) -> Cells:
         if gain <= _SETTLED_GAIN * spread + 1e-9:
             break
         anchors, sums, sizes = means, moved_sums, moved_sizes
-    return Cells(anchors, _means(sums, sizes, anchors))
+    return Cells(anchors, _means(sums, sizes, anchors), sizes)
 
 
-def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
-    """Add each row's ``cell`` and its ``squared_distance`` from the mean of that cell."""
-    shared = vectors.sparkSession.sparkContext.broadcast(tuple(cells))
+def with_cell(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of each row's nearest anchor, and its ``squared_distance`` from the mean."""
+    shared = vectors.sparkSession.sparkContext.broadcast((anchors, means))
 
     def place(embeddings: pa.Array) -> pa.Array:
         anchors, means = shared.value

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactmill.functions.columns import once
 from pactmill.functions.scores import is_confident
-from pactmill.functions.text import base_name, has_content, squeeze_space
+from pactmill.functions.text import base_name, has_content, readable_share, squeeze_space
+from pactmill.operators.extraction import rejoin_clauses, split_elements
 from pactmill.scale.ordering import drop_copies
 
 LINEAGE = ("path", "document_name", "page_id", "element_type", "confidence_score")
 CHUNK_COLUMNS = ("chunk_id", *LINEAGE, "chunk_text")
 
+# What identifies a chunk that was cut straight from a file.
+LINE_KEY = ("path", "element_no")
+CLAUSE_KEY = ("path", "clause_no")
+
 PASSAGE_WORDS = 200
 PASSAGE_STRIDE = 160
 
@@ -24,6 +30,27 @@ def build_chunks(elements: DataFrame) -> DataFrame:
     return named.select(*CHUNK_COLUMNS)
 
 
+def line_chunks(documents: DataFrame) -> DataFrame:
+    """One chunk for each confident line of decoded files."""
+    lines = split_elements(documents).where(is_confident())
+    return lines.withColumn("document_name", base_name("path")).selectExpr(
+        "path", "document_name", "element_no", "page_id", "content_text AS chunk_text"
+    )
+
+
+def clause_chunks(documents: DataFrame) -> DataFrame:
+    """One chunk for each confident whole clause of decoded files, cited by its first page."""
+    clauses = rejoin_clauses(documents).select(
+        *CLAUSE_KEY,
+        base_name("path").alias("document_name"),
+        F.col("first_page").alias("page_id"),
+        F.lit("text").alias("element_type"),
+        once(readable_share("clause_text")).alias("confidence_score"),
+        F.col("clause_text").alias("chunk_text"),
+    )
+    return clauses.where(is_confident())
+
+
 def split_passages(
     chunks: DataFrame, size: int = PASSAGE_WORDS, stride: int = PASSAGE_STRIDE
 ) -> DataFrame:

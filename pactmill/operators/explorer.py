@@ -73,12 +73,14 @@ def chosen(column: str) -> Column:
 def apply_filters(listing: DataFrame, filters: DataFrame) -> DataFrame:
     """Pair each saved filter with the contracts that it shows.
 
-    Filters are first resolved to the combinations of values that occur, which turns their
-    wildcards into an ordinary equality join against the listing.
+    Each contract is offered under all eight ways of leaving its type, law and tier out, which
+    turns the filters' wildcards into an ordinary equality join.
     """
-    combinations = listing.select(*FILTER_COLUMNS).distinct()
-    accepted = _accepted_by(combinations, filters).select("filter_id", *FILTER_COLUMNS)
-    matches = lookup(listing, accepted, FILTER_COLUMNS)
+    ways = product(*((name, "NULL") for name in FILTER_COLUMNS))
+    choices = ", ".join(f"array({', '.join(way)})" for way in ways)
+    offered = listing.withColumn("choice", F.expr(f"explode(array({choices}))"))
+    asked = filters.select("filter_id", F.array(*map(chosen, FILTER_COLUMNS)).alias("choice"))
+    matches = lookup(offered, asked, ["choice"])
     return matches.select("filter_id", "path", *DISPLAY_COLUMNS, "risk_score")
 
 
@@ -93,12 +95,3 @@ def count_filter_matches(listing: DataFrame, filters: DataFrame) -> DataFrame:
         F.coalesce("shown", F.lit(0)).alias("shown"),
         listing.agg(F.count("*")).scalar().alias("total"),
     )
-
-
-def _accepted_by(combinations: DataFrame, filters: DataFrame) -> DataFrame:
-    """Join each combination, under all eight ways of leaving values out, to the filters."""
-    ways = product(*((name, "NULL") for name in FILTER_COLUMNS))
-    choices = ", ".join(f"array({', '.join(way)})" for way in ways)
-    offered = combinations.withColumn("choice", F.expr(f"explode(array({choices}))"))
-    asked = filters.select("filter_id", F.array(*map(chosen, FILTER_COLUMNS)).alias("choice"))
-    return offered.join(asked, "choice")

@@ -10,21 +10,20 @@ from pyspark.sql import functions as F
 
 from pactmill.functions.guarded import guarded_call
 from pactmill.scale.joins import in_shared_groups
+from pactmill.sources import pdf
 
 # Turns the bytes of a file into the text of each page, or raises.
 Decoder = Callable[[bytes], list[str]]
 
 USABLE_FORMATS = ("text", "pdf")
 
-_PDF_START = b"%PDF-"
-_PDF_END = b"%%EOF"
 _PDF_TAIL_BYTES = 1024
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def starts_like_pdf() -> Column:
     """True if ``content`` begins as a PDF does."""
-    return F.startswith("content", F.lit(_PDF_START))
+    return F.startswith("content", F.lit(pdf.START_MARK))
 
 
 def file_format() -> Column:
@@ -32,7 +31,7 @@ def file_format() -> Column:
     tail = F.substring("content", -_PDF_TAIL_BYTES, _PDF_TAIL_BYTES)
     return (
         F.when(F.length("content") == 0, "empty")
-        .when(starts_like_pdf() & F.contains(tail, F.lit(_PDF_END)), "pdf")
+        .when(starts_like_pdf() & F.contains(tail, F.lit(pdf.END_MARK)), "pdf")
         .when(starts_like_pdf(), "damaged_pdf")
         .when(F.is_valid_utf8(F.col("content").cast("string")), "text")
         .otherwise("unreadable")

@@ -13,6 +13,7 @@ from pactmill.functions.text import base_name, has_content, is_filled
 from pactmill.functions.vectors import DIMENSION, is_usable, norm, vector_fault
 from pactmill.operators.chunks import CHUNK_COLUMNS, LINEAGE
 from pactmill.operators.embedding import Embedder, embed_text
+from pactmill.sources.scratch import stage
 
 # The model of vectors that came with an index instead of being made here.
 IMPORTED_MODEL = "imported"
@@ -84,7 +85,7 @@ def entries_for_plan(plan: DataFrame, entries: DataFrame, embedder: Embedder) ->
     action = F.col("action")
     embedded = embed_text(plan.where(action.isin("insert", "reembed")), embedder=embedder)
     vectors = entries.select("chunk_id", "embedding", "model_id")
-    relabelled = plan.where(action == "update").join(vectors, "chunk_id")
+    relabelled = stage(plan.where(action == "update")).join(vectors, "chunk_id")
     deleted = plan.where(action == "delete").withColumn("deleted", F.lit(True))
     return as_entries(embedded).union(as_entries(relabelled)).union(as_entries(deleted))
 
@@ -124,3 +125,13 @@ def entries_for_changes(latest: DataFrame, entries: DataFrame, embedder: Embedde
         for name in ("embedding", "model_id")
     }
     return as_entries(embed_text(pending, "new_text", embedder).withColumns(vector_columns))
+
+
+def compare_with_original(entries: DataFrame, original: DataFrame) -> DataFrame:
+    """The live chunks with their last change, and whether their text is not the original's."""
+    live = entries.where("NOT deleted").select(*CHUNK_COLUMNS, "last_change_id")
+    before = original.selectExpr("chunk_id", "struct(chunk_text) AS before")
+    text_changed = F.expr("before IS NULL OR NOT before.chunk_text <=> chunk_text")
+    changed = live.where("last_change_id IS NOT NULL").join(before, "chunk_id", "left")
+    untouched = live.where("last_change_id IS NULL").withColumn("text_changed", F.lit(False))
+    return untouched.unionByName(changed.withColumn("text_changed", text_changed).drop("before"))

@@ -1,11 +1,11 @@
 """Portfolio figures and the datasets behind the dashboard. They read the explorer's listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.columns import sum_or_zero
 from pactmill.functions.scores import RISK_TIERS, as_percent, risk_tier, tier_counts
-from pactmill.operators.explorer import FACETS
+from pactmill.operators.explorer import FACETS, NOT_STATED, summarise_listing
 from pactmill.scale.joins import lookup
 
 
@@ -18,6 +18,27 @@ def headline_figures(listing: DataFrame) -> DataFrame:
     )
 
 
+def caption_figures(listing: DataFrame) -> DataFrame:
+    """The headline and explorer figures as a page shows them: ``panel``, ``label`` and ``text``."""
+
+    def count(column: str) -> Column:
+        return F.format_number(column, 0).alias(column)
+
+    def percent(column: str) -> Column:
+        return F.concat(F.format_number(column, 1), F.lit("%")).alias(column)
+
+    def panel(name: str, figures: DataFrame) -> DataFrame:
+        captions = figures.unpivot([], figures.columns, "label", "text").fillna(NOT_STATED)
+        return captions.select(F.lit(name).alias("panel"), "label", "text")
+
+    headline = headline_figures(listing).select(
+        count("total_contracts"), count("total_clauses"), percent("avg_confidence")
+    )
+    counts = map(count, ("contracts", "total_clauses", "contract_types"))
+    summary = summarise_listing(listing).select(*counts, percent("avg_confidence_pct"))
+    return panel("headline", headline).union(panel("explorer", summary))
+
+
 def count_by(listing: DataFrame, facet: str) -> DataFrame:
     """The number of ``contracts`` for each value of a facet."""
     return listing.groupBy(facet).agg(F.count("*").alias("contracts"))

@@ -12,8 +12,8 @@ from pactmill.scale.ordering import drop_copies, with_value_range
 
 HEADING_TYPE = "section_header"
 
-# Page numbers are 32-bit, so a document has at most 2**16 stretches of this many pages.
-_PAGES_PER_STRETCH = 2**15
+# Page numbers are 32-bit, so a document has at most 2**21 stretches of this many pages.
+_PAGES_PER_STRETCH = 2**10
 
 
 def outline_sections(elements: DataFrame) -> DataFrame:

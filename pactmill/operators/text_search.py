@@ -11,13 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import (
-    cosine_distances,
-    expand_ranges,
-    positions_in,
-    to_lists,
-    to_numpy,
-)
+from pactmill.functions.matrices import expand_ranges, positions_in, to_lists, to_numpy
 from pactmill.functions.words import WordCounts, count_words
 from pactmill.operators.vector_search import MAX_RESULTS, nearest_chunks, result_count
 from pactmill.scale.joins import join_on
@@ -46,12 +40,16 @@ def word_frequencies(rows: DataFrame, text: str) -> DataFrame:
 
 
 def rank_by_keywords(
-    index: DataFrame, questions: DataFrame, payload: tuple[str, ...] = (), k: int | None = None
+    index: DataFrame,
+    questions: DataFrame,
+    payload: tuple[str, ...] = (),
+    k: int | None = None,
+    chunk_key: tuple[str, ...] = ("chunk_id",),
 ) -> DataFrame:
     """Each question's best chunks by BM25 ``score``. Chunks need no vector for this.
 
     One scan counts how many chunks hold each word and a second scores the chunks. ``k`` overrides
-    the number of results that the questions ask for.
+    the number of results that the questions ask for; ``chunk_key`` breaks ties.
     """
     depth = result_count() if k is None else F.lit(k).alias("k")
     words = F.arrow_udf(_distinct_words, "array<string>")("query_text")
@@ -66,12 +64,12 @@ def rank_by_keywords(
         F.expr("max(try_divide(occurrences, texts)) FILTER (WHERE word IS NULL) AS mean_length"),
     )
     found = rank_all(
-        index.select(*dict.fromkeys(["chunk_id", "chunk_text", *payload])),
+        index.select(*dict.fromkeys([*chunk_key, "chunk_text", *payload])),
         weighted.where("size(terms) > 0"),
-        Ranking(_bm25_scorer, k or MAX_RESULTS, ("question_id",), ("chunk_id",), payload),
+        Ranking(_bm25_scorer, k or MAX_RESULTS, ("question_id",), chunk_key, payload),
     )
     return found.selectExpr(
-        "question_id", "rank AS source_no", "chunk_id", *payload, "abs(cost) AS score"
+        "question_id", "rank AS source_no", *chunk_key, *payload, "abs(cost) AS score"
     )
 
 
@@ -151,7 +149,7 @@ def _bm25_scorer(chunks: pa.RecordBatch) -> Scorer:
 
         damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / mean_length)
         scores = multiply(asked, (BM25_K1 + 1) * counts.count / (counts.count + damping))
-        return np.where(scores > 0, -np.round(scores, 6), np.inf)
+        return np.where(scores > 0, -scores, np.inf)
 
     return score
 
@@ -164,11 +162,8 @@ def _word_cosine_scorer(chunks: pa.RecordBatch) -> Scorer:
     def score(questions: pa.RecordBatch) -> np.ndarray:
         asked = count_words(questions["query_text"])
         products = multiply(asked, counts.count)
-        unrelated = products == 0
         products /= np.outer(_vector_lengths(asked), chunk_lengths)
-        distances = cosine_distances(products)
-        np.putmask(distances, unrelated, np.inf)
-        return distances
+        return np.where(products > 0, 1 - products, np.inf)
 
     return score
 

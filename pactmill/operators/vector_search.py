@@ -12,14 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import (
-    cosine_distances,
-    equal_pairs,
-    positions_in,
-    run_starts,
-    to_numpy,
-    unit_matrix,
-)
+from pactmill.functions.matrices import equal_pairs, positions_in, run_starts, to_numpy, unit_matrix
 from pactmill.functions.scores import similarity_from
 from pactmill.functions.text import is_filled
 from pactmill.functions.vectors import DIMENSION, DISTANCE_DECIMALS, is_usable
@@ -55,7 +48,12 @@ def askable(questions: DataFrame, dimension: int = DIMENSION) -> DataFrame:
 def cosine_scorer(chunks: pa.RecordBatch) -> Scorer:
     """Cost is the cosine distance between the two ``embedding`` columns."""
     vectors = unit_matrix(chunks["embedding"]).T
-    return lambda questions: cosine_distances(unit_matrix(questions["embedding"]) @ vectors)
+
+    def score(questions: pa.RecordBatch) -> np.ndarray:
+        cosines = unit_matrix(questions["embedding"]) @ vectors
+        return np.subtract(1, cosines, out=cosines)
+
+    return score
 
 
 def nearest_chunks(

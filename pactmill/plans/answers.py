@@ -9,9 +9,15 @@ from pactmill.operators.answers import (
     quote_sources,
     report_answers,
 )
+from pactmill.operators.chunks import CLAUSE_KEY
+from pactmill.operators.extraction import contract_fields, split_lines
+from pactmill.operators.files import Decoder
 from pactmill.operators.prompts import served_requests
+from pactmill.operators.text_search import rank_by_keywords
 from pactmill.operators.vector_search import SOURCE_COLUMNS, nearest_chunks
+from pactmill.plans.documents import decode_once, store_clause_chunks
 from pactmill.sources import tables
+from pactmill.sources.decoders import read_any_format
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -28,6 +34,21 @@ def answer_from_index(
     return answer_from_sources(questions, sources, register, warehouse, generator, parallel_calls)
 
 
+def answer_from_files(
+    questions: DataFrame,
+    files: DataFrame,
+    warehouse: Warehouse,
+    generator: Generator = quote_sources,
+    decoder: Decoder | None = read_any_format,
+) -> DataFrame:
+    """Decode files, store their clauses, rank them by keyword and answer from the best."""
+    documents = decode_once(files, decoder)
+    chunks = store_clause_chunks(documents, warehouse)
+    sources = rank_by_keywords(chunks, questions, SOURCE_COLUMNS, chunk_key=CLAUSE_KEY)
+    contracts = split_lines(documents).select("path", contract_fields())
+    return answer_from_sources(questions, sources, contracts, warehouse, generator)
+
+
 def answer_from_sources(
     questions: DataFrame,
     sources: DataFrame,

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.scores import is_confident
-from pactmill.functions.text import base_name
 from pactmill.operators import extraction, layout, model_extraction
+from pactmill.operators.chunks import clause_chunks, line_chunks
 from pactmill.operators.files import (
     USABLE_FORMATS,
     Decoder,
@@ -22,20 +21,17 @@ from pactmill.plans.layers import refresh_gold, refresh_silver
 from pactmill.scale.parallelism import spread, together
 from pactmill.sources import pdf, tables
 from pactmill.sources.catalog import Table
+from pactmill.sources.decoders import read_any_format
 from pactmill.sources.scratch import checkpoint
 from pactmill.sources.warehouse import Warehouse
 
-# What identifies a row of the text chunks table.
-TEXT_CHUNK_KEY = ("path", "element_no")
-
 
 def sort_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Tell each file's format, and quarantine the empty, damaged and unreadable ones."""
-    triaged = checkpoint(triage_files(files))
+    triaged = warehouse.replace(tables.FILE_FORMATS, triage_files(files))
     unusable = triaged.where(~F.col("format").isin(*USABLE_FORMATS))
-    warehouse.replace(
-        tables.REJECTED_FILES, rejected_files(unusable.withColumn("reason", format_complaint()))
-    )
+    rejected = rejected_files(unusable.withColumn("reason", format_complaint()))
+    warehouse.replace(tables.quarantine_of(tables.FILE_FORMATS), rejected)
     return triaged
 
 
@@ -68,7 +64,7 @@ def extract_clauses_with_model(
     files: DataFrame,
     warehouse: Warehouse,
     model: model_extraction.TextModel = model_extraction.pattern_reader,
-    decoder: Decoder | None = pdf.read_pages,
+    decoder: Decoder | None = read_any_format,
     parallel_calls: int | None = None,
 ) -> DataFrame:
     """Replace the table of clauses that a model found.
@@ -90,11 +86,12 @@ def refresh_from_files(
     files: DataFrame, warehouse: Warehouse, decoder: Decoder | None = None
 ) -> DataFrame:
     """Replace bronze, silver and gold with what the files hold, and return gold."""
-    documents = decode_once(warehouse.replace(tables.BRONZE_FILES, files), decoder)
+    documents = decode_once(warehouse.replace(tables.BRONZE_SNAPSHOT, files), decoder)
+    quarantine = tables.quarantine_of(tables.SILVER_ELEMENTS)
     silver, _ = together(
         warehouse.spark,
         partial(refresh_silver, extraction.split_elements(documents), warehouse),
-        partial(warehouse.replace, tables.REJECTED_FILES, rejected_files(documents)),
+        partial(warehouse.replace, quarantine, rejected_files(documents)),
     )
     return refresh_gold(silver, warehouse)
 
@@ -104,14 +101,12 @@ def store_text_chunks(
 ) -> DataFrame:
     """Replace the table of confident lines, which word search needs no model to answer from."""
     documents = decode_once(files, decoder)
-    chunks = extraction.split_elements(documents).where(is_confident()).select(
-        "path",
-        base_name("path").alias("document_name"),
-        "element_no",
-        "page_id",
-        F.col("content_text").alias("chunk_text"),
-    )
-    return _publish(warehouse, tables.TEXT_CHUNKS, chunks, documents)
+    return _publish(warehouse, tables.TEXT_CHUNKS, line_chunks(documents), documents)
+
+
+def store_clause_chunks(documents: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the table of whole clauses of decoded files, which answers can quote from."""
+    return _publish(warehouse, tables.CLAUSE_CHUNKS, clause_chunks(documents), documents)
 
 
 def decode_once(files: DataFrame, decoder: Decoder | None) -> DataFrame:
@@ -122,5 +117,5 @@ def decode_once(files: DataFrame, decoder: Decoder | None) -> DataFrame:
 
 def _publish(warehouse: Warehouse, table: Table, rows: DataFrame, origin: DataFrame) -> DataFrame:
     """Replace a table, and the quarantine with the files that ``origin`` has a reason against."""
-    stored, _ = warehouse.replace_all({table: rows, tables.REJECTED_FILES: rejected_files(origin)})
-    return stored
+    contents = {table: rows, tables.quarantine_of(table): rejected_files(origin)}
+    return warehouse.replace_all(contents)[0]

@@ -5,7 +5,9 @@ import math
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.functions.matrices import to_vectors
 from pactmill.functions.vectors import DIMENSION
 from pactmill.operators import cells, indexing
@@ -54,7 +56,8 @@ def sync_index(
 
 def quarantine_faulty_chunks(index: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine with the index entries that have ``problems``."""
-    return warehouse.replace(tables.REJECTED_CHUNKS, indexing.faulty_entries(index))
+    quarantine = tables.quarantine_of(tables.CLAUSE_INDEX)
+    return warehouse.replace(quarantine, indexing.faulty_entries(index))
 
 
 def partition_index(
@@ -68,10 +71,10 @@ def partition_index(
     settled = cells.settle(vectors, anchors)
     means = settled.means[:rows]
     centres = pa.table({"cell": np.arange(len(means), dtype=np.int32), "centre": to_vectors(means)})
+    placed = cells.with_cell(usable, settled.anchors, settled.means)
     by_cell, _ = warehouse.replace_all(
         {
-            # Rebalancing gathers each cell into few files, but lets Spark split an oversized one.
-            tables.INDEX_BY_CELL: cells.with_cell(usable, settled).hint("rebalance", "cell"),
+            tables.INDEX_BY_CELL: _gathered_by_cell(placed, settled.sizes),
             tables.CELL_CENTRES: warehouse.spark.createDataFrame(centres).coalesce(1),
         }
     )
@@ -94,3 +97,11 @@ def load_cell_index(warehouse: Warehouse) -> CellIndex:
     """Open what ``store_cell_index`` stored."""
     members, described = map(warehouse.read, (tables.SEARCH_MEMBERS, tables.SEARCH_CELLS))
     return CellIndex(members, described.toArrow())
+
+
+def _gathered_by_cell(placed: DataFrame, sizes: np.ndarray) -> DataFrame:
+    """Bring each cell's rows together for writing, in pieces of a quarter partition at most."""
+    partitions = settings.SHUFFLE_PARTITIONS.value_for(placed)
+    pieces = (4 * partitions * sizes // max(sizes.sum(), 1)).astype(int) + 1
+    piece = F.expr(f"pmod(hash(chunk_id), array({', '.join(map(str, pieces))})[cell])")
+    return placed.repartition(partitions, "cell", piece)

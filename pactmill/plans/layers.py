@@ -36,7 +36,7 @@ def refresh_strict_silver(
     """Replace the strict silver table, and quarantine each row that breaks one of the rules."""
     passing, dropped = enforce_expectations(flatten_elements(elements, POSITION), rules)
     strict, _ = warehouse.replace_all(
-        {tables.STRICT_ELEMENTS: passing, tables.REJECTED_ELEMENTS: dropped}
+        {tables.STRICT_ELEMENTS: passing, tables.quarantine_of(tables.STRICT_ELEMENTS): dropped}
     )
     return strict
 

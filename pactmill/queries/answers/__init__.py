@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import audits, prompts
 from pactmill.operators.answers import Generator, quote_sources
-from pactmill.plans.answers import answer_from_index, answer_requests
+from pactmill.plans.answers import answer_from_files, answer_from_index, answer_requests
 from pactmill.sources.inputs import read_table
 from pactmill.sources.warehouse import Warehouse
 
@@ -26,6 +26,18 @@ def answer_questions(
     return answers.drop("error")
 
 
+def files_to_answers(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    generator: Generator = quote_sources,
+) -> DataFrame:
+    """Answer the standing questions straight from uploaded PDFs and texts, citing their pages."""
+    questions = read_table(spark, data_dir, "review_questions")
+    files = read_table(spark, data_dir, "contract_files")
+    return answer_from_files(questions, files, Warehouse(spark, target), generator)
+
+
 def generate_model_answers(
     spark: SparkSession,
     data_dir: str,

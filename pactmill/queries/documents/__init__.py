@@ -7,6 +7,7 @@ from pactmill.operators.files import Decoder, find_duplicate_uploads
 from pactmill.operators.layout import Recogniser
 from pactmill.operators.model_extraction import TextModel, pattern_reader
 from pactmill.plans import documents
+from pactmill.sources.decoders import read_any_format
 from pactmill.sources.inputs import read_table
 from pactmill.sources.warehouse import Warehouse
 
@@ -74,5 +75,12 @@ def files_to_insights(
     return gold.drop("clause_types", "processed_at")
 
 
+def all_files_to_insights(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Run from raw files to gold with PDFs and older text encodings decoded as well."""
+    return files_to_insights(spark, data_dir, target, read_any_format)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contract_files")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactmill.learning.calibration import recalibrate_tiers
+from pactmill.operators.cleaning import clean_elements
 from pactmill.plans import models
 from pactmill.sources.inputs import read_table
 from pactmill.sources.warehouse import Warehouse
@@ -27,6 +29,14 @@ def calibrate_confidence(
     return models.train_calibration(*_labelled(spark, data_dir), Warehouse(spark, target))
 
 
+def calibrated_risk_tiers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Show which risk flags would change if confidence meant the real chance of being right."""
+    silver = clean_elements(read_table(spark, data_dir, "contract_elements"))
+    return recalibrate_tiers(silver, calibrate_confidence(spark, data_dir, target))
+
+
 def learn_clause_embedder(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,11 @@ def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.headline_figures(_listing(spark, data_dir))
 
 
+def portfolio_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline and explorer figures as display texts, such as 12,345 and 87.5%."""
+    return reports.caption_figures(_listing(spark, data_dir))
+
+
 def contracts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of contracts of each type."""
     return reports.count_by(_listing(spark, data_dir), "contract_type")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import neighbours, text_search, vector_search
+from pactmill.operators.chunks import LINE_KEY
 from pactmill.operators.files import Decoder
-from pactmill.plans.documents import TEXT_CHUNK_KEY, store_text_chunks
+from pactmill.plans.documents import store_text_chunks
 from pactmill.plans.index import store_cell_index
 from pactmill.sources.inputs import read_table
 from pactmill.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ def files_to_cited_sources(
     """From raw files and question texts to ranked lines with document and page, without a model."""
     files = read_table(spark, data_dir, "contract_files")
     chunks = store_text_chunks(files, Warehouse(spark, target), decoder)
-    return text_search.rank_by_word_counts(chunks, _questions(spark, data_dir), TEXT_CHUNK_KEY)
+    return text_search.rank_by_word_counts(chunks, _questions(spark, data_dir), LINE_KEY)
 
 
 def approximate_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators.embedding import HASHED_WORDS, Embedder
+from pactmill.operators.indexing import compare_with_original
 from pactmill.plans.index import import_index
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table, stream_table
@@ -58,7 +59,7 @@ def stream_index_changes(
     import_index(original, warehouse)
     changes = stream_table(spark, data_dir, "chunk_changes")
     index.start_index_changes(changes, warehouse, embedder=embedder).awaitTermination()
-    return index.compare_with_original(warehouse.read(tables.CLAUSE_INDEX), original)
+    return compare_with_original(warehouse.read(tables.CLAUSE_INDEX), original)
 
 
 def stream_standing_questions(

@@ -20,6 +20,7 @@ Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]
 
 _MAX_BROADCAST_BYTES = 64 * 1024**2
 _BATCH_ROWS = 8_192
+_SMALLEST_PROBE_PART = 2_048
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
@@ -83,9 +84,11 @@ def _oversized_cells(rows: DataFrame, probes: DataFrame) -> pa.Table:
     """For each cell that needs cutting, the number of parts of its rows and of its probes."""
     limit = settings.TILE_ROWS.value_for(rows)
     sides = rows.selectExpr("cell", "true AS is_row").union(probes.selectExpr("cell", "false"))
+    # Copying a few rows costs little, so the probes of a small cell are cut more finely.
+    probe_limit = f"least({limit}, greatest(16 * count_if(is_row), {_SMALLEST_PROBE_PART}))"
     parts = sides.groupBy("cell").agg(
         F.expr(f"int(greatest(ceil(count_if(is_row) / {limit}), 1)) AS _row_parts"),
-        F.expr(f"int(greatest(ceil(count_if(NOT is_row) / {limit}), 1)) AS _probe_parts"),
+        F.expr(f"int(greatest(ceil(count_if(NOT is_row) / {probe_limit}), 1)) AS _probe_parts"),
     )
     return parts.where("_row_parts > 1 OR _probe_parts > 1").toArrow()
 

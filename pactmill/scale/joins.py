@@ -1,5 +1,6 @@
 """Many-to-one joins that never send a hot key to a single task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +12,11 @@ from pactmill.sources.scratch import checkpoint
 # A key beyond this many has under a thousandth of the rows, and is joined like any other.
 _MAX_HOT_KEYS = 1_000
 
-# How often a key at the limit of being hot is expected to show in the sample that looks for it.
-_SIGHTINGS = 100
+# How often the smallest key worth spreading is expected to show in the sample that looks for it.
+_SIGHTINGS = 25
+
+# Salts land in partitions at random, so it takes several per partition to even out.
+_SALTS_PER_PARTITION = 8
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -31,18 +35,20 @@ def lookup(
 ) -> DataFrame:
     """``join_on`` for many ``rows`` per key and few ``details``, salting the hot keys.
 
-    The rows of a hot key are dealt out over all shuffle partitions and its details are copied to
-    each; other keys are joined as usual. Hot keys are looked for in ``profile``, which defaults
-    to ``rows`` and may be any frame with the same keys that is cheaper to scan.
+    The rows of a hot key are dealt out over several salts and its details are copied to each;
+    other keys are joined as usual. Hot keys are looked for in ``profile``, which defaults to
+    ``rows`` and may be any frame with the same keys that is cheaper to scan.
     """
-    hot = _hot_key_hashes(rows if profile is None else profile, keys)
+    hot = _hot_keys(rows if profile is None else profile, keys)
     if not hot:
         return join_on(rows, details, keys, how)
-    ways = F.when(F.xxhash64(*keys).isin(hot), settings.SHUFFLE_PARTITIONS.value_for(rows))
-    ways = ways.otherwise(1)
-    # Salting by origin rather than by content also parts rows that are exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    ways = math.ceil(_SALTS_PER_PARTITION * max(hot.values()))
+    # A retried task draws the same salts, and its number parts even rows that are exact copies.
+    salt = F.pmod(F.hash(*rows.columns) % ways + F.spark_partition_id(), ways)
+    last_salt = F.when(is_hot, ways - 1).otherwise(0)
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -64,10 +70,16 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return lookup(rows, groups.where("group_size > 1"), keys)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Estimate which keys are hot. A wrong estimate affects balance, never the result."""
-    limit = settings.HOT_KEY_ROWS.value_for(rows)
-    fraction = min(1.0, _SIGHTINGS / limit)
-    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("hash"))
-    hot = seen.count().where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row.hash for row in hot.take(_MAX_HOT_KEYS)]
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """Estimate how many partitions each key fills, by its hash, for those that fill half of one.
+
+    A wrong estimate affects balance, never the result.
+    """
+    floor = settings.HOT_KEY_ROWS.value_for(rows)
+    fraction = min(1.0, _SIGHTINGS / floor)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    # The rollup adds the size of the whole sample, under a null hash.
+    sightings = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    partition = sightings.pop(None, 0) / settings.SHUFFLE_PARTITIONS.value_for(rows)
+    bar = max(floor * fraction, partition / 2)
+    return {key: count / partition for key, count in sightings.items() if count > bar}

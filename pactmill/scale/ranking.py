@@ -9,16 +9,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pactmill.functions.matrices import to_numpy
+from pactmill.functions.vectors import DISTANCE_DECIMALS
 from pactmill.scale.blocks import score_all, score_by_cell
 from pactmill.scale.ordering import first_per_group
 
 # Maps a block of questions to a questions-by-rows matrix of costs. Lower is better, and infinity
-# rules a pair out.
+# rules a pair out. Costs are compared after rounding, so that equal rows tie exactly.
 Scorer = Callable[[pa.RecordBatch], np.ndarray]
 
 # Questions per cost matrix. With Spark's batches of 10,000 rows, a matrix takes 20 MB.
 QUESTION_BLOCK = 256
 
+# Columns that a cost matrix is folded into before its lowest costs are sought.
+_FOLDED_COLUMNS = 64
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -86,25 +90,38 @@ def _shortlist(
         batch = batch.sort_by([(name, "ascending") for name in ranking.row_key])
         score = ranking.scorer_for(batch)
         for block, record in zip(blocks, records):
-            costs = score(block)
-            question, row = _contenders(costs, to_numpy(block["k"]), record)
+            question, row, cost = _contenders(score(block), to_numpy(block["k"]), record)
             columns = block.select(asked).take(question).columns
             columns += batch.select(found).take(row).columns
-            yield pa.record_batch([*columns, costs[question, row]], [*asked, *found, "cost"])
+            yield pa.record_batch([*columns, cost], [*asked, *found, "cost"])
 
 
 def _contenders(
     costs: np.ndarray, k: np.ndarray, record: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pick at most ``k`` cells per matrix row, ties to the left, and update the lowest costs."""
-    depth = record.shape[1]
-    merged = np.concatenate([record, costs], axis=1)
-    merged.partition(depth - 1, axis=1)
-    record[:] = np.sort(merged[:, :depth], axis=1)
-    bar = np.minimum(record[np.arange(len(k)), k - 1], np.finfo(np.float64).max)
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The question, row and rounded cost of at most ``k`` cells per question, ties to the left.
 
-    question, row = np.divmod(np.flatnonzero(costs <= bar[:, None]), costs.shape[1])
-    row = row[np.lexsort((costs[question, row], question))]
+    ``record`` holds each question's lowest known costs and is updated.
+    """
+    depth = record.shape[1]
+    known = np.concatenate([record, *_folded(costs, max(_FOLDED_COLUMNS, 2 * depth))], axis=1)
+    record[:] = np.sort(known, axis=1)[:, :depth]
+    # A cost just above the k-th lowest may still round to the same value.
+    bar = record[np.arange(len(k)), k - 1] + 2 * 10.0**-DISTANCE_DECIMALS
+    within_reach = costs <= np.minimum(bar, np.finfo(np.float64).max)[:, None]
+
+    question, row = np.divmod(np.flatnonzero(within_reach), costs.shape[1])
+    cost = np.round(costs[question, row], DISTANCE_DECIMALS) + 0.0
     place = np.arange(len(question)) - np.searchsorted(question, question)
-    kept = place < k[question]
-    return question[kept], row[kept]
+    kept = np.lexsort((cost, question))[place < k[question]]
+    return question[kept], row[kept], cost[kept]
+
+
+def _folded(costs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The minima of ``width`` disjoint groups of columns, and the columns left over.
+
+    Each is a true cost of a different row, so their k-th lowest is never below the matrix's.
+    """
+    layers = costs.shape[1] // width
+    stacked = costs[:, : layers * width].reshape(len(costs), layers, width)
+    return stacked.min(axis=1, initial=np.inf), costs[:, layers * width :]

@@ -26,11 +26,11 @@ BROADCAST_ROWS = Setting("spark.pactmill.broadcastRows", 4_096)
 # Most phrase rules that are compiled into one SQL expression.
 INLINE_RULES = Setting("spark.pactmill.inlineRules", 256)
 
-# A join key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.pactmill.hotKeyRows", 50_000)
+# A join key with no more rows than this is never worth spreading over several tasks.
+HOT_KEY_ROWS = Setting("spark.pactmill.hotKeyRows", 5_000)
 
 # Rows of either side that one task holds when chunks are scored against questions.
-TILE_ROWS = Setting("spark.pactmill.tileRows", 32_768)
+TILE_ROWS = Setting("spark.pactmill.tileRows", 16_384)
 
 # Links left in a contracted graph at which one task finishes the job.
 FINISHING_LINKS = Setting("spark.pactmill.finishingLinks", 500_000)

@@ -98,18 +98,23 @@ class Database:
              AND later.{VERSION_COLUMN} > stored.{VERSION_COLUMN}
              AND later.{VERSION_COLUMN} > {live[0].number}""")
 
+    def _exists(self, name: str) -> bool:
+        if not self._spark.catalog.tableExists(name):
+            return False
+        if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a table that this library did not make")
+        return True
+
     def _has_columns(self, name: str, schema: StructType) -> bool:
-        return (
-            self._spark.catalog.tableExists(name)
-            and self._spark.table(name).schema.simpleString() == schema.simpleString()
-        )
+        wanted = schema.simpleString()
+        return self._exists(name) and self._spark.table(name).schema.simpleString() == wanted
 
     def _create(
         self, name: str, table: Table, schema: StructType, path: str, partition_by: str | None
     ) -> None:
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
         partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        if self._spark.catalog.tableExists(name):
+        if self._exists(name):
             self._spark.sql(f"DROP TABLE {name}")
         self._spark.sql(f"""
             CREATE TABLE {name} ({columns}) USING parquet {partitioning}

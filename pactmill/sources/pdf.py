@@ -9,6 +9,9 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+START_MARK = b"%PDF-"
+END_MARK = b"%%EOF"
+
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj\s*(.*?)(?:\bstream\r?\n|endobj)", re.DOTALL)
 _VALUE = rb"\b\s*(\[[^\]]*\]|\d+\s+\d+\s+R|/?\w+)"
@@ -56,7 +59,7 @@ class _Document:
 
     def __init__(self, content: bytes):
         _, marker, ending = content.rpartition(b"startxref")
-        if not marker or b"%%EOF" not in ending:
+        if not marker or END_MARK not in ending:
             raise ValueError("not a complete PDF")
         table, _, self._trailer = content[int(ending.split()[0]) :].partition(b"trailer")
         fields = iter(table.split())

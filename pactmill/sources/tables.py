@@ -1,4 +1,8 @@
-"""Every table that the jobs publish, by layer."""
+"""Every table that the jobs publish, by layer.
+
+No two streams write the same table, since each numbers its own batches. All jobs can therefore
+share one warehouse.
+"""
 
 import re
 
@@ -6,13 +10,18 @@ from pactmill.sources.catalog import Table
 from pactmill.sources.schemas import FIELDS
 
 BRONZE_FILES = Table("bronze_files", "bronze", "Contract files as they landed, bytes included")
+BRONZE_SNAPSHOT = Table("bronze_snapshot", "bronze", "The files behind the last run from files")
+LIVE_FILES = Table("live_files", "bronze", "Contract files as they reached the live dashboard")
 
+FILE_FORMATS = Table("file_formats", "silver", "What each file is, judged by its bytes")
 PDF_PAGES = Table("pdf_pages", "silver", "The text of each PDF page, in the order shown")
 ORDERED_PAGES = Table("ordered_pages", "silver", "The text of each PDF page, in reading order")
 FILE_ELEMENTS = Table("file_elements", "silver", "Scored lines of readable files, with their pages")
 EXCERPT_REPLIES = Table("excerpt_replies", "silver", "What a model replied to each file excerpt")
 MODEL_CLAUSES = Table("model_clauses", "silver", "Clauses and fields as a model found them")
 SILVER_ELEMENTS = Table("silver_elements", "silver", "Confidently extracted elements, flattened")
+LIVE_ELEMENTS = Table("live_elements", "silver", "Silver elements, appended by a stream")
+LIVE_LINES = Table("live_lines", "silver", "Confident lines of files, appended by a stream")
 STRICT_ELEMENTS = Table("strict_elements", "silver", "Elements that keep every strict quality rule")
 SEEN_REQUESTS = Table("seen_requests", "silver", "Each logged search request, once")
 SEEN_REPLIES = Table("seen_replies", "silver", "Each logged model reply, once")
@@ -29,6 +38,7 @@ DASHBOARD_COUNTERS = Table("dashboard_counters", "gold", "Contracts, clauses and
 DASHBOARD_BY_TYPE = Table("dashboard_by_type", "gold", "Contracts per contract type")
 DASHBOARD_BY_LAW = Table("dashboard_by_law", "gold", "Contracts per governing law")
 DASHBOARD_LINEAGE = Table("dashboard_lineage", "gold", "Clauses with page and contract totals")
+LIVE_CONTRACTS = Table("live_contracts", "gold", "One row per streamed file, with risk")
 LIVE_TOTALS = Table("live_totals", "gold", "Running sums per contract type and governing law")
 LIVE_FIGURES = Table("live_figures", "gold", "Dashboard figures, kept current by a stream")
 QUESTION_SOURCES = Table("question_sources", "gold", "The numbered sources of each question")
@@ -43,6 +53,7 @@ QUESTION_FLAGS = Table(
 
 CLAUSE_INDEX = Table("clause_index", "index", "Chunks with lineage and vectors", ("chunk_id",))
 TEXT_CHUNKS = Table("text_chunks", "index", "Confident lines of files, searchable by their words")
+CLAUSE_CHUNKS = Table("clause_chunks", "index", "Whole clauses of files, searchable by their words")
 INDEX_BY_CELL = Table("index_by_cell", "index", "Usable chunks by cell", partition_by="cell")
 CELL_CENTRES = Table("cell_centres", "index", "The mean unit vector of each index cell")
 SEARCH_MEMBERS = Table("search_members", "index", "Chunks placed in cells for approximate search")
@@ -56,10 +67,6 @@ CALIBRATION = Table("calibration", "model", "The chance of being right at each r
 WORD_VECTORS = Table("word_vectors", "model", "Word vectors learned from the portfolio's clauses")
 LEARNED_EMBEDDINGS = Table("learned_embeddings", "index", "Each element's learned embedding")
 
-REJECTED_FILES = Table("rejected_files", "quarantine", "Files that cannot be read, with the reason")
-REJECTED_ELEMENTS = Table("rejected_elements", "quarantine", "Elements and the rules they break")
-REJECTED_CHUNKS = Table("rejected_chunks", "quarantine", "Faulty index entries and their problems")
-
 EXPECTATION_COUNTS = Table("expectation_counts", "audit", "Silver rows per rule and outcome")
 DAILY_QUALITY = Table("daily_quality", "audit", "Dropped and failing rows per day of extraction")
 REGISTER_MERGE = Table("register_merge", "audit", "The fresh rows of the last register merge")
@@ -69,6 +76,11 @@ CONTRACT_TYPE_ACCURACY = Table("contract_type_accuracy", "audit", "Accuracy on u
 EMBEDDING_ACCURACY = Table("embedding_accuracy", "audit", "Label agreement of nearest neighbours")
 
 
+def quarantine_of(table: Table) -> Table:
+    """Where the input that could not go into a table is set aside."""
+    return Table(f"{table.name}_rejects", "quarantine", f"Input kept out of {table.name}, and why")
+
+
 def added_chunks(model_id: str) -> Table:
     """The chunks that a stream has embedded with one model. Each model has a table of its own."""
     name = re.sub("[^a-z0-9]+", "_", f"added_chunks_{model_id.lower()}")

@@ -29,13 +29,13 @@ def start_dashboard_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         append = partial(warehouse.append, batch_id=batch_id)
-        documents = decode_once(append(tables.BRONZE_FILES, batch), decoder)
+        documents = decode_once(append(tables.LIVE_FILES, batch), decoder)
         silver, _ = together(
             warehouse.spark,
-            partial(append, tables.SILVER_ELEMENTS, clean_elements(split_elements(documents))),
-            partial(append, tables.REJECTED_FILES, rejected_files(documents)),
+            partial(append, tables.LIVE_LINES, clean_elements(split_elements(documents))),
+            partial(append, tables.quarantine_of(tables.LIVE_LINES), rejected_files(documents)),
         )
-        contracts = append(tables.CONTRACT_SUMMARY, summarise_contracts(silver))
+        contracts = append(tables.LIVE_CONTRACTS, summarise_contracts(silver))
 
         started = warehouse.exists(tables.LIVE_TOTALS)
         earlier = warehouse.read(tables.LIVE_TOTALS) if started else None

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pactmill.operators.chunks import CHUNK_COLUMNS, build_chunks
+from pactmill.operators.chunks import build_chunks
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.indexing import entries_for_changes, latest_changes
 from pactmill.operators.vector_search import add_matches, match_contracts
@@ -33,6 +33,9 @@ def start_index_append(
         known = index.select("chunk_id")
         if warehouse.exists(table):
             known = known.union(warehouse.read(table).select("chunk_id"))
+        # Bounding the known ids by the batch's lets Parquet statistics skip most of the index.
+        lowest, highest = batch.agg(F.min("element_id"), F.max("element_id")).first()
+        known = known.where(F.col("chunk_id").between(F.lit(lowest), F.lit(highest)))
         new = build_chunks(batch).join(known, "chunk_id", "left_anti")
         warehouse.append(table, embed_text(new, embedder=embedder), batch_id)
 
@@ -57,16 +60,6 @@ def start_index_changes(
     return start_batches(changes, merge, warehouse.stream_checkpoint("index_changes"), every)
 
 
-def compare_with_original(entries: DataFrame, original: DataFrame) -> DataFrame:
-    """The live chunks with their last change, and whether their text is not the original's."""
-    live = entries.where("NOT deleted").select(*CHUNK_COLUMNS, "last_change_id")
-    before = original.selectExpr("chunk_id", "struct(chunk_text) AS before")
-    text_changed = F.expr("before IS NULL OR NOT before.chunk_text <=> chunk_text")
-    changed = live.where("last_change_id IS NOT NULL").join(before, "chunk_id", "left")
-    untouched = live.where("last_change_id IS NULL").withColumn("text_changed", F.lit(False))
-    return untouched.unionByName(changed.withColumn("text_changed", text_changed).drop("before"))
-
-
 def start_question_watch(
     chunks: DataFrame,
     questions: DataFrame,

@@ -24,7 +24,7 @@ def start_gold_refresh(
     combine = partial(combine_roll_ups, list_types=list_types)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        silver = warehouse.append(tables.SILVER_ELEMENTS, batch, batch_id)
+        silver = warehouse.append(tables.LIVE_ELEMENTS, batch, batch_id)
         fresh = roll_up(tally_elements(silver), list_types)
         accumulate(warehouse, tables.LIVE_INSIGHTS, fresh, batch_id, combine)
 

@@ -10,7 +10,8 @@ from pactmill.queries import answers
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table
 from tests.support.compare import assert_same_rows, expected, tuples
-from tests.support.tables import read_rows
+from tests.support.pdfs import lines_stream, make_pdf
+from tests.support.tables import read_rows, write_table
 
 
 @pytest.mark.parametrize("inputs", ["data_dir", "odd_dir"])
@@ -64,6 +65,26 @@ def test_a_failing_generator_marks_its_question_and_keeps_the_sources(spark, odd
     assert tuples(stored, "question_id", "error") == [(3, "ConnectionError: refused")]
 
 
+def test_an_uploaded_pdf_is_cited_by_page_with_its_whole_clause(spark, tmp_path):
+    pages = [
+        ["LEASE AGREEMENT", "Made between Alder (A) and Birch (B)."],
+        ["1. Rent is due monthly.", "2. Either side may", "- 2 -"],
+        ["terminate early."],
+    ]
+    content = make_pdf([lines_stream(lines) for lines in pages], compress=True)
+    write_table(tmp_path, "contract_files", [{"path": "a/lease.pdf", "content": content}])
+    texts = ["Who can terminate?", "unheard", ""]
+    asked = [{"question_id": number, "query_text": text} for number, text in enumerate(texts)]
+    write_table(tmp_path, "review_questions", asked)
+
+    cited = 'lease.pdf, page 2, parties Alder and Birch: "2. Either side may terminate early."'
+    assert tuples(answers.files_to_answers(spark, str(tmp_path)), "status", "answer") == [
+        ("answered", f"1. {cited} [Source 1]\nIn all, 1 contract matches."),
+        ("no_results", None),
+        ("skipped", None),
+    ]
+
+
 def test_a_rerun_asks_only_about_failed_requests(spark, odd_dir, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 

@@ -13,7 +13,8 @@ from pactmill.sources.schemas import FIELDS
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.bronze import start_bronze_ingest
 from tests.support.compare import assert_same_rows, expected, tuples
-from tests.support.tables import frame
+from tests.support.pdfs import lines_stream, make_pdf
+from tests.support.tables import frame, write_table
 
 
 def text_documents(spark, text):
@@ -22,7 +23,7 @@ def text_documents(spark, text):
 
 def test_triage_quarantines_all_but_text_and_whole_pdfs(spark, odd_dir, warehouse):
     triaged = documents.file_triage(spark, odd_dir, warehouse.location)
-    rejected = warehouse.read(tables.REJECTED_FILES).where("reason != ''")
+    rejected = warehouse.read(tables.quarantine_of(tables.FILE_FORMATS)).where("reason != ''")
     unusable = triaged.where("format NOT IN ('text', 'pdf')")
     assert tuples(rejected, "path", "format") == tuples(unusable, "path", "format")
     assert rejected.count() == 6
@@ -40,7 +41,8 @@ def test_a_decoder_reads_other_formats_once_and_may_fail(spark, odd_dir, warehou
     elements = documents.files_to_elements(spark, odd_dir, warehouse.location, latin_only)
     decoded = elements.where("path = '2021/latin1.txt'")
     assert tuples(decoded, "element_no", "page_id", "content_text") == [(0, 2, "§ Accord")]
-    reasons = dict(tuples(warehouse.read(tables.REJECTED_FILES), "path", "reason"))
+    rejected = warehouse.read(tables.quarantine_of(tables.FILE_ELEMENTS))
+    reasons = dict(tuples(rejected, "path", "reason"))
     assert reasons["2022/supply.txt"] == "ValueError: not mine"
     assert "2021/latin1.txt" not in reasons
     assert calls.value == 4
@@ -58,13 +60,29 @@ def test_files_to_insights_fills_all_layers_and_repeats_cleanly(spark, odd_dir,
     gold = documents.files_to_insights(spark, odd_dir, warehouse.location)
     assert_same_rows(gold, expected("files_to_insights", odd_dir))
 
-    layers = (tables.BRONZE_FILES, tables.SILVER_ELEMENTS, tables.GOLD_INSIGHTS)
+    layers = (tables.BRONZE_SNAPSHOT, tables.SILVER_ELEMENTS, tables.GOLD_INSIGHTS)
     assert [warehouse.database.describe(t).quality for t in layers] == ["bronze", "silver", "gold"]
     kept = warehouse.read(tables.SILVER_ELEMENTS).count()
     counts = tuples(warehouse.read(tables.EXPECTATION_COUNTS))
     assert counts == [("non_null_content", kept, 0), ("valid_confidence", kept, 0)]
-    assert warehouse.read(tables.BRONZE_FILES).count() == 16
-    assert warehouse.read(tables.REJECTED_FILES).count() == 8
+    assert warehouse.read(tables.BRONZE_SNAPSHOT).count() == 16
+    assert warehouse.read(tables.quarantine_of(tables.SILVER_ELEMENTS)).count() == 8
+
+
+def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, warehouse):
+    pages = [["LEASE AGREEMENT", "Made between Älder (A) and Birch (B)."], ["1. Rent is “due”."]]
+    text = "\f".join("\n".join(lines) for lines in pages)
+    contents = {coding: text.encode(coding) for coding in ("utf-8", "utf-16", "cp1252")}
+    contents |= {"pdf": make_pdf([lines_stream(lines) for lines in pages]), "seal": b"\xff\x00\x01"}
+    files = [{"path": path, "content": content} for path, content in contents.items()]
+    write_table(tmp_path, "contract_files", files)
+
+    gold = tuples(documents.all_files_to_insights(spark, str(tmp_path), warehouse.location))
+    assert [row[0] for row in gold] == ["cp1252", "pdf", "utf-16", "utf-8"]
+    (figures,) = {row[1:] for row in gold}
+    assert figures[:5] == (None, "Älder", "Birch", "LEASE", 3)
+    rejected = warehouse.read(tables.quarantine_of(tables.SILVER_ELEMENTS))
+    assert tuples(rejected, "path", "reason") == [("seal", "ValueError: the file is binary")]
 
 
 def test_the_offline_reader_agrees_with_the_pattern_jobs(spark, data_dir):

@@ -85,5 +85,5 @@ def test_a_rebuild_replaces_a_synced_index(spark, odd_dir, warehouse):
 
 def test_faulty_entries_are_quarantined_whole(spark, odd_dir, warehouse):
     index.index_vector_validation(spark, odd_dir, warehouse.location)
-    rejected = warehouse.read(tables.REJECTED_CHUNKS).where("chunk_id = 31")
+    rejected = warehouse.read(tables.quarantine_of(tables.CLAUSE_INDEX)).where("chunk_id = 31")
     assert tuples(rejected, "embedding", "problems") == [(vector(-1), ["no_text", "no_lineage"])]

@@ -34,7 +34,7 @@ def test_silver_refuses_input_of_another_layout(spark, odd_dir, tmp_path):
 def test_every_element_is_kept_or_quarantined_under_given_rules(spark, odd_dir, warehouse):
     rules = {"paged": "page_id >= 1", "sure": "confidence_score >= 0.9"}
     kept = layers.silver_strict_quarantine(spark, odd_dir, warehouse.location, rules)
-    dropped = warehouse.read(tables.REJECTED_ELEMENTS)
+    dropped = warehouse.read(tables.quarantine_of(tables.STRICT_ELEMENTS))
     identities = sorted(tuples(kept, "element_id") + tuples(dropped, "element_id"))
     assert identities == sorted((row["element_id"],) for row in ODD_ROWS["contract_elements"])
     broken = dict(tuples(dropped, "element_id", "broken_rules"))

@@ -97,6 +97,13 @@ def test_a_saved_calibration_applies_to_later_scores(spark, odd_dir, warehouse):
     assert found == [0, 0, 0.6, 0.6, 1, 1, None, None, None]
 
 
+def test_calibration_can_move_a_contract_to_another_tier(spark, odd_dir):
+    tiers = {row[0]: row[1:] for row in tuples(models.calibrated_risk_tiers(spark, odd_dir))}
+    assert tiers["/ends/"] == (3, "LOW", pytest.approx(0.6), pytest.approx(1.2), "HIGH")
+    assert tiers["no_slash"] == (4, "LOW", 1.0, 0.0, "LOW")
+    assert tiers["2020/nan/x.pdf"] == (1, "LOW", None, None, None)
+
+
 def test_learned_vectors_put_like_clauses_together(spark, data_dir, warehouse):
     result = models.learn_clause_embedder(spark, data_dir, warehouse.location)
     vectors = {key: np.array(vector) for key, vector in result.collect()}

@@ -63,7 +63,7 @@ def test_undecodable_pdfs_are_quarantined(spark, odd_dir, warehouse):
         ("2022/supply.txt", 1, "SUPPLY AGREEMENT\n1. Fees are due (net).", False),
         ("2022/supply.txt", 2, "", True),
     ]
-    rejected = warehouse.read(tables.REJECTED_FILES).where("reason != ''")
+    rejected = warehouse.read(tables.quarantine_of(tables.PDF_PAGES)).where("reason != ''")
     paths = [path for (path,) in tuples(rejected, "path")]
     assert paths == ["2022/cut.pdf", "2022/hollow.pdf", "2022/padded.pdf"]
 

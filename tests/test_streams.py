@@ -96,6 +96,13 @@ def test_a_crash_between_two_tables_is_repaired(
     assert_caught_up(spark, job, sql, tmp_path)
 
 
+def test_all_streams_can_share_a_warehouse(spark, tmp_path):
+    for name, rows in ODD_ROWS.items():
+        write_table(tmp_path, name, rows)
+    for job, sql, _ in STREAMS:
+        assert_caught_up(spark, job, sql, tmp_path)
+
+
 def test_a_running_query_takes_many_small_batches(spark, small_dir, tmp_path, warehouse):
     rows = read_rows(small_dir, "contract_elements")
     write_table(tmp_path, "contract_elements", rows[::4])
@@ -112,7 +119,7 @@ def test_a_running_query_takes_many_small_batches(spark, small_dir, tmp_path, wa
     assert warehouse.has_batch(tables.LIVE_INSIGHTS, 3)
     gold = spark.table(warehouse.register(tables.LIVE_INSIGHTS)).drop("tallies")
     assert_same_rows(gold, expected("stream_gold_refresh", small_dir))
-    silver = warehouse.read(tables.SILVER_ELEMENTS)
+    silver = warehouse.read(tables.LIVE_ELEMENTS)
     assert_same_rows(silver, expected("silver_clean_elements", small_dir))
 
 

@@ -107,6 +107,14 @@ def test_a_new_catalog_learns_of_stored_tables(spark, warehouse):
     assert in_catalog(Warehouse(spark, warehouse.location, "another_catalog"), PLAIN) == [(1, "a")]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    name = warehouse.database.name_of(PLAIN)
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="is taken"):
+        warehouse.replace(PLAIN, rows(spark, (1, "a")))
+    assert spark.table(name).count() == 3
+
+
 def test_misuse_is_refused(spark, warehouse):
     with pytest.raises(LookupError):
         warehouse.read(PLAIN)
