@@ -1,11 +1,21 @@
 """Conversions between Arrow vector columns and NumPy matrices, for use inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
+# Sparse entries that are multiplied at a time, which keeps their dense rows in the CPU's cache.
+_STACKED_ENTRIES = 2_048
+
+
+def pieces(values: np.ndarray | pa.Array, size: int) -> Iterator[np.ndarray | pa.Array]:
+    """Cut values into consecutive runs of at most ``size``."""
+    return (values[start : start + size] for start in range(0, len(values), size))
+
 
 def to_numpy(column: ArrowColumn) -> np.ndarray:
     """The values of a flat column."""
@@ -62,8 +72,10 @@ def sparse_product(
     starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes)
     product = np.empty((rows, dense.shape[1]), dense.dtype)
     for alike in np.split(by_size, run_starts(sizes[by_size]))[1:]:
-        entries = starts[alike, None] + np.arange(sizes[alike[0]])
-        product[alike] = (value[entries][:, None] @ dense.take(column[entries], axis=0))[:, 0]
+        size = sizes[alike[0]]
+        for stack in pieces(alike, _STACKED_ENTRIES // (size + 1) + 1):
+            entries = starts[stack, None] + np.arange(size)
+            product[stack] = (value[entries][:, None] @ dense.take(column[entries], axis=0))[:, 0]
     return product
 
 

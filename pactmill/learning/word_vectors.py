@@ -21,14 +21,12 @@ from pactmill.functions.matrices import (
     to_numpy,
     to_vectors,
 )
-from pactmill.functions.vectors import vector_sum
+from pactmill.functions.vectors import is_usable, vector_sum
 from pactmill.functions.words import WordCounts, count_words
 from pactmill.learning.evaluation import accuracy
 from pactmill.operators.embedding import Embedder, embed_text
 from pactmill.operators.neighbours import nearest_others
 from pactmill.operators.text_search import word_frequencies
-from pactmill.operators.vector_search import with_vectors
-from pactmill.scale.joins import join_on
 from pactmill.scale.ordering import drop_copies
 from pactmill.sources.scratch import checkpoint
 
@@ -99,11 +97,14 @@ def neighbour_agreement(embeddings: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy(F.col("element_id").alias("owner"))
         .agg(F.min_by("clause_type", "label_id").alias("label"))
     )
-    labelled = checkpoint(embeddings.withColumnRenamed("element_id", "owner").join(types, "owner"))
-    nearest = nearest_others(with_vectors(labelled.drop("label"), LEARNED_DIMENSION), 1)
-    guesses = join_on(nearest, labelled.selectExpr("owner", "label AS guess"), ["owner"], "inner")
-    cases = labelled.selectExpr("owner AS asker", "label").join(guesses, "asker", "left")
-    return accuracy(cases, F.expr("guess = label"))
+    labelled = embeddings.withColumnRenamed("element_id", "owner").join(types, "owner")
+    labelled = checkpoint(labelled.withColumn("placed", is_usable("embedding", LEARNED_DIMENSION)))
+    nearest = nearest_others(labelled.where("placed").select("owner", "embedding"), 1)
+    cases = labelled.selectExpr("owner AS asker", "label").join(nearest, "asker", "left")
+    # A stock clause can be the neighbour of a great many, so cases are counted before the join.
+    tallies = cases.groupBy("owner", "label").count()
+    guessed = tallies.join(labelled.selectExpr("owner", "label AS guess"), "owner", "left")
+    return accuracy(guessed, F.expr("guess = label"), F.col("count"))
 
 
 def _known_words(texts: pa.Array, vocabulary: pa.Array) -> WordCounts:

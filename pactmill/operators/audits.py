@@ -80,12 +80,16 @@ def ground_quotes(replies: DataFrame, requests: DataFrame) -> DataFrame:
         lookup(quotes, given, ["request_id"], "left", profile=replies)
         .select("*", F.posexplode("quotes").alias("index", "quote"))
         .withColumn("source_no", F.expr("cited[index]"))
-        .withColumn("spaced_source", squeeze_space(F.expr("get(texts, source_no - 1)")))
+        .withColumn("source", F.expr("get(texts, source_no - 1)"))
+        .withColumn("verbatim", F.contains("source", "quote"))
+        # Most quotes are verbatim, and their sources need no tidying.
+        .withColumn("spaced_source", F.when(~F.col("verbatim"), squeeze_space(F.col("source"))))
         .withColumn("spaced_quote", squeeze_space(F.col("quote")))
     )
+    found = F.col("verbatim") | ascii_lower("spaced_source").contains(ascii_lower("spaced_quote"))
     verdict = (
         F.when(~F.col("source_no").between(1, size_or_zero("texts")), "no_source")
-        .when(ascii_lower("spaced_source").contains(ascii_lower("spaced_quote")), "grounded")
+        .when(found, "grounded")
         .otherwise("not_found")
     )
     return paired.withColumn("verdict", verdict).selectExpr(

@@ -1,6 +1,6 @@
 """Approximate search for when the questions grow with the data, as the chunks do.
 
-This is an inverted file (Jégou, Douze and Schmid, 2011): vectors are grouped into about sqrt(n)
+This is an inverted file (Jégou, Douze and Schmid, 2011): vectors are grouped into up to sqrt(n)
 cells and a question searches only its nearest cells. How many is not guessed. It is measured for
 each run, by searching a sample of the questions exactly.
 """
@@ -33,6 +33,11 @@ TARGET_RECALL = 0.97
 # The centres go to every task: at this many they take 32 MiB in 64 dimensions.
 MAX_CELLS = 2**16
 
+# Shuffling a question to a cell costs about as much as scoring this many members there, so smaller
+# cells are made only as far as it takes to have a choice among them.
+_WORTHWHILE_CELL_SIZE = 2_048
+_MIN_CELLS = 64
+
 # With more cells than this, the sample alone no longer places them well.
 _CELLS_WORTH_SETTLING = 512
 
@@ -60,7 +65,8 @@ def build_cell_index(
 ) -> CellIndex:
     """Group stored or checkpointed usable vectors into cells; ``store`` keeps the members."""
     rows = vectors.count()
-    centres = starting_centres(vectors, rows, min(math.isqrt(rows), MAX_CELLS))
+    worthwhile = max(_MIN_CELLS, rows // _WORTHWHILE_CELL_SIZE)
+    centres = starting_centres(vectors, rows, min(math.isqrt(rows), worthwhile, MAX_CELLS))
     if len(centres) > _CELLS_WORTH_SETTLING:
         centres = settle(vectors, centres).means
     members = store(with_cell(vectors, centres, centres).drop("squared_distance"))
@@ -73,17 +79,21 @@ def build_cell_index(
     return CellIndex(members, cells.append_column("centre", used_centres))
 
 
-def search_cells(index: CellIndex, questions: DataFrame, ranking: Ranking) -> DataFrame:
+def search_cells(
+    index: CellIndex, questions: DataFrame, ranking: Ranking, workload: DataFrame | None = None
+) -> DataFrame:
     """Rank the members of each question's nearest cells, as ``rank_all`` would rank them all.
 
-    A question visits at least ``k`` cells that have something for it, so it gets ``k`` results
-    whenever the index has that many.
+    A question goes on to further cells until it is sure of ``k`` results, so it gets that many
+    whenever the index has them. Recall is measured on ``workload``, by default the questions.
     """
-    visits = _visits_for_recall(index, questions, ranking)
+    visits = _visits_for_recall(index, questions if workload is None else workload, ranking)
+    has_owners = "owner" in index.cells.column_names
 
     def enough(sizes: np.ndarray, asked: pa.StructArray) -> np.ndarray:
-        wanted = np.maximum(visits, to_numpy(asked.field("k")))
-        return np.arange(sizes.shape[1]) < wanted[:, None]
+        sure_results = np.ones_like(sizes) if has_owners else sizes
+        so_far = sure_results.cumsum(axis=1) - sure_results
+        return (np.arange(sizes.shape[1]) < visits) | (so_far < to_numpy(asked.field("k"))[:, None])
 
     planned = plan_visits(index, questions, enough, max(visits, ranking.max_k))
     return visit_cells(index, planned, ranking)

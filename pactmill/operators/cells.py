@@ -12,7 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.matrices import sum_by_group, to_matrix, to_numpy, to_vectors, unit_matrix
+from pactmill.functions.matrices import (
+    pieces,
+    sum_by_group,
+    to_matrix,
+    to_numpy,
+    to_vectors,
+    unit_matrix,
+)
 from pactmill.functions.vectors import vector_sum
 from pactmill.scale.blocks import collect_sample
 
@@ -102,8 +109,7 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def slabs(points: np.ndarray | pa.Array, centres: np.ndarray) -> Iterator[np.ndarray | pa.Array]:
     """Cut points into runs whose comparison with all centres takes a few megabytes."""
-    step = _MATRIX_ENTRIES // len(centres)
-    return (points[start : start + step] for start in range(0, len(points), step))
+    return pieces(points, _MATRIX_ENTRIES // len(centres))
 
 
 def _cell_sums(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

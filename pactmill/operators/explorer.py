@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.columns import sum_or_zero
+from pactmill.functions.columns import all_of, sum_or_zero
 from pactmill.functions.scores import as_percent, risk_tier
 from pactmill.functions.text import base_name
 from pactmill.scale.joins import join_on, lookup
@@ -65,6 +65,19 @@ def list_facet_values(listing: DataFrame) -> DataFrame:
     return ranked.selectExpr("facet", "value", "int(position) AS position")
 
 
+def select_contracts(
+    listing: DataFrame,
+    contract_type: str | None = None,
+    governing_law: str | None = None,
+    risk_score: str | None = None,
+) -> DataFrame:
+    """The contracts that one selection shows. None or ``All`` accepts any value."""
+    wanted = zip(FILTER_COLUMNS, (contract_type, governing_law, risk_score))
+    return listing.where(
+        all_of(F.col(name) == value for name, value in wanted if value not in (None, ANY_VALUE))
+    )
+
+
 def chosen(column: str) -> Column:
     """The value that a filter column asks for, or null if it accepts anything."""
     return F.nullif(column, F.lit(ANY_VALUE)).alias(column)

@@ -23,6 +23,7 @@ from pactmill.operators.vector_search import (
     result_count,
     with_vectors,
 )
+from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import drop_copies, first_per_group
 from pactmill.scale.ranking import Ranking, Scorer
 from pactmill.sources.scratch import checkpoint
@@ -30,6 +31,9 @@ from pactmill.sources.scratch import checkpoint
 # The share of all chunks that each effort may examine. The effort after the last examines all.
 EFFORT_SHARES = (1 / 10, 1 / 3)
 
+# Two independent hashes, 96 bits in all, which sort much faster than the vector itself.
+_VECTOR_KEY = ("vector_hash", "vector_check")
+
 
 def reachable_chunks(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """The usable chunks that some search could return, checkpointed.
@@ -39,17 +43,22 @@ def reachable_chunks(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """
     chunks = with_vectors(index, dimension)
     chunks = chunks.select("chunk_id", "document_name", "page_id", "embedding")
-    first = first_per_group(chunks, _vector_key(), ["chunk_id"], MAX_RESULTS, "copy")
-    return checkpoint(first.drop("copy"))
+    return _first_copies(chunks, "chunk_id", MAX_RESULTS)
 
 
 def search_requests(index: CellIndex, requests: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """Near-best sources for each distinct logged request that has a usable vector."""
+    """Near-best sources for each distinct logged request that has a usable vector.
+
+    A question that was asked many times is searched once.
+    """
     asked = with_vectors(requests, dimension).select("request_id", "embedding", result_count())
+    asked = checkpoint(_with_vector_key(drop_copies(asked, "request_id")))
     payload = ("document_name", "page_id")
-    ranking = Ranking(cosine_scorer, MAX_RESULTS, ("request_id",), ("chunk_id",), payload)
-    found = search_cells(index, checkpoint(drop_copies(asked, "request_id")), ranking)
-    return found.selectExpr(
+    deepest = first_per_group(asked, _VECTOR_KEY, [F.desc("k")], 1, "copy")
+    ranking = Ranking(cosine_scorer, MAX_RESULTS, _VECTOR_KEY, ("chunk_id",), payload)
+    found = search_cells(index, deepest.drop("request_id", "copy"), ranking, workload=asked)
+    sources = lookup(asked.drop("embedding"), found.drop("k"), _VECTOR_KEY).where("rank <= k")
+    return sources.selectExpr(
         "request_id", "rank AS source_no", "chunk_id", *payload, "cost AS distance"
     )
 
@@ -63,7 +72,8 @@ def find_precedents(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     chunks = with_vectors(index, dimension).selectExpr("path AS owner", "chunk_id", "embedding")
     chunks = checkpoint(chunks)
     copy = F.struct("owner", F.col("chunk_id").alias("precedent_chunk_id"), "embedding")
-    ends = chunks.groupBy(*_vector_key()).agg(F.min(copy).alias("low"), F.max(copy).alias("high"))
+    by_vector = _with_vector_key(chunks).groupBy(*_VECTOR_KEY)
+    ends = by_vector.agg(F.min(copy).alias("low"), F.max(copy).alias("high"))
     precedents = ends.selectExpr("inline(if(low.owner = high.owner, array(low), array(low, high)))")
 
     asked = chunks.selectExpr("*", "owner AS path", "1 AS k")
@@ -81,7 +91,7 @@ def find_similar_contracts(
     directions = chunks.groupBy(F.col("path").alias("owner")).agg(
         vector_sum("embedding", dimension, divisor="length").alias("embedding")
     )
-    return nearest_others(with_vectors(checkpoint(directions), dimension), count).selectExpr(
+    return nearest_others(checkpoint(with_vectors(directions, dimension)), count).selectExpr(
         "asker AS path", "rank AS neighbour_no", "owner AS other_path", "cost AS distance"
     )
 
@@ -89,10 +99,10 @@ def find_similar_contracts(
 def nearest_others(vectors: DataFrame, count: int) -> DataFrame:
     """For stored vectors with one ``owner`` each, every ``asker``'s near-best other owners."""
     # One more copy than is wanted leaves enough after an asker has ruled itself out.
-    members = first_per_group(vectors, _vector_key(), ["owner"], count + 1, "copy").drop("copy")
+    members = _first_copies(vectors, "owner", count + 1)
     asked = vectors.selectExpr("*", "owner AS asker", f"{count} AS k")
     ranking = Ranking(_foreign_scorer, count, ("asker",), ("owner",))
-    return search_cells(build_cell_index(checkpoint(members)), asked, ranking)
+    return search_cells(build_cell_index(members), asked, ranking)
 
 
 def measure_recall(index: DataFrame, questions: DataFrame, dimension: int = DIMENSION) -> DataFrame:
@@ -135,9 +145,14 @@ def measure_recall(index: DataFrame, questions: DataFrame, dimension: int = DIME
     return report.withColumn("recall", F.coalesce(recall, F.lit(1.0)))
 
 
-def _vector_key() -> list[Column]:
-    """Two independent hashes, 96 bits in all, which sort much faster than the vector itself."""
-    return [F.xxhash64("embedding"), F.hash("embedding")]
+def _with_vector_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict(zip(_VECTOR_KEY, (F.xxhash64("embedding"), F.hash("embedding")))))
+
+
+def _first_copies(rows: DataFrame, order: str, count: int) -> DataFrame:
+    """The first ``count`` rows of each vector, checkpointed."""
+    first = first_per_group(_with_vector_key(rows), _VECTOR_KEY, [order], count, "copy")
+    return checkpoint(first.select(*rows.columns))
 
 
 def _ids_by(rank: str, name: str) -> Column:

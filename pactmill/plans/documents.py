@@ -17,7 +17,8 @@ from pactmill.operators.files import (
     starts_like_pdf,
     triage_files,
 )
-from pactmill.plans.layers import refresh_gold, refresh_silver
+from pactmill.operators.insights import contract_insights
+from pactmill.plans.layers import refresh_silver
 from pactmill.scale.parallelism import spread, together
 from pactmill.sources import pdf, tables
 from pactmill.sources.catalog import Table
@@ -85,15 +86,15 @@ def extract_clauses_with_model(
 def refresh_from_files(
     files: DataFrame, warehouse: Warehouse, decoder: Decoder | None = None
 ) -> DataFrame:
-    """Replace bronze, silver and gold with what the files hold, and return gold."""
-    documents = decode_once(warehouse.replace(tables.BRONZE_SNAPSHOT, files), decoder)
-    quarantine = tables.quarantine_of(tables.SILVER_ELEMENTS)
+    """Replace a bronze, a silver and a gold table with what the files hold, and return gold."""
+    documents = decode_once(warehouse.replace(tables.UPLOAD_FILES, files), decoder)
+    lines = tables.UPLOAD_LINES
     silver, _ = together(
         warehouse.spark,
-        partial(refresh_silver, extraction.split_elements(documents), warehouse),
-        partial(warehouse.replace, quarantine, rejected_files(documents)),
+        partial(refresh_silver, extraction.split_elements(documents), warehouse, lines),
+        partial(warehouse.replace, tables.quarantine_of(lines), rejected_files(documents)),
     )
-    return refresh_gold(silver, warehouse)
+    return warehouse.replace(tables.UPLOAD_INSIGHTS, contract_insights(silver).drop("clause_types"))
 
 
 def store_text_chunks(

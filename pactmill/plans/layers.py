@@ -22,11 +22,13 @@ from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.bronze import start_bronze_ingest
 
 
-def refresh_silver(elements: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the silver table and record how many of its rows keep each quality rule."""
+def refresh_silver(
+    elements: DataFrame, warehouse: Warehouse, table: Table = tables.SILVER_ELEMENTS
+) -> DataFrame:
+    """Replace a silver table and record how many of its rows keep each quality rule."""
     counter = ExpectationCounter(clean_elements(elements))
-    silver = warehouse.replace(tables.SILVER_ELEMENTS, counter.rows)
-    warehouse.replace(tables.EXPECTATION_COUNTS, counter.counts())
+    silver = warehouse.replace(table, counter.rows)
+    warehouse.replace(tables.rule_counts_of(table), counter.counts())
     return silver
 
 

@@ -72,7 +72,7 @@ def files_to_insights(
 ) -> DataFrame:
     """Run from raw files through bronze and silver to the gold table in one job."""
     gold = documents.refresh_from_files(_files(spark, data_dir), Warehouse(spark, target), decoder)
-    return gold.drop("clause_types", "processed_at")
+    return gold.drop("processed_at")
 
 
 def all_files_to_insights(

@@ -5,7 +5,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill import settings
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for merge in reversed(merges):
         onward = roots.toDF("root", "next_root")
         followed = lookup(merge, onward, ["root"], "left")
-        roots = checkpoint(followed.select("node", F.coalesce("next_root", "root").alias("root")))
+        roots = followed.select("node", F.coalesce("next_root", "root").alias("root"))
     return roots
 
 
@@ -44,10 +44,11 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(links: DataFrame, step: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
-          for end in ("a", "b"))
-    )
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(step), end).alias("hash"), F.col(end).alias("node"))
+
+    lower_end = F.least(ranked("a"), ranked("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
     return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("root"))
 

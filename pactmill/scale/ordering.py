@@ -3,24 +3,23 @@
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pactmill import settings
+from pactmill.scale.blocks import collect_sample
 from pactmill.scale.joins import join_on
 from pactmill.sources.scratch import checkpoint
 
 _RANGES_PER_PARTITION = 4
+_SAMPLE_PER_RANGE = 16
 
 
 def first_per_group(
-    rows: DataFrame,
-    group: Sequence[Column | str],
-    order: Sequence[Column | str],
-    count: int,
-    rank: str,
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
@@ -79,7 +78,8 @@ def with_value_range(rows: DataFrame, column: str, name: str) -> DataFrame:
     group is and however the values are spaced.
     """
     ranges = _RANGES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.value_for(rows)
-    shares = [step / ranges for step in range(1, ranges)]
-    edges = sorted(set(rows.approxQuantile(column, shares, 0.5 / ranges))) or [0.0]
+    sample = collect_sample(rows.select(column), rows.count(), ranges * _SAMPLE_PER_RANGE)
+    values = np.sort(sample[column].to_numpy().astype(float))
+    edges = np.unique(values[::_SAMPLE_PER_RANGE]).tolist() or [0.0]
     splits = [float("-inf"), *edges, float("inf")]
     return Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(rows)

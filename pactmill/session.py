@@ -33,8 +33,8 @@ def build_session(local_cores: int | None = None, **overrides: str) -> SparkSess
 def small_files_session(spark: SparkSession) -> SparkSession:
     """A sibling of ``spark`` for reading a landing folder of very many small files.
 
-    By default Spark looks each file up in a task of its own and packs only 32 files into a read
-    task. This session deals both out by the number of cores and by size instead.
+    By default Spark lists up to 32 folders in turn, looks each new file up in a task of its own
+    and packs only 32 files into a read task. This session deals all three out over the cores.
     """
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items():
@@ -42,5 +42,6 @@ def small_files_session(spark: SparkSession) -> SparkSession:
             sibling.conf.set(key, value)
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     sibling.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    sibling.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 8)
     sibling.conf.set("spark.sql.files.openCostInBytes", 64 * 1024)
     return sibling

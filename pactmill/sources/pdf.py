@@ -12,6 +12,9 @@ from typing import NamedTuple
 START_MARK = b"%PDF-"
 END_MARK = b"%%EOF"
 
+# One page never needs this much. A crafted stream that asks for more must not sink its task.
+_MAX_STREAM_BYTES = 256 * 1024**2
+
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj\s*(.*?)(?:\bstream\r?\n|endobj)", re.DOTALL)
 _VALUE = rb"\b\s*(\[[^\]]*\]|\d+\s+\d+\s+R|/?\w+)"
@@ -99,7 +102,10 @@ class _Document:
         for name in re.findall(rb"/(\w+)", self._entry(head[2], b"Filter")):
             if name != b"FlateDecode":
                 raise ValueError(f"unsupported stream filter {name.decode()}")
-            data = zlib.decompress(data)
+            inflater = zlib.decompressobj()
+            data = inflater.decompress(data, _MAX_STREAM_BYTES)
+            if not inflater.eof:
+                raise ValueError("a stream is cut off or inflates beyond reason")
         return data
 
     def _entry(self, dictionary: bytes, key: bytes) -> bytes:

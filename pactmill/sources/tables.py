@@ -10,7 +10,7 @@ from pactmill.sources.catalog import Table
 from pactmill.sources.schemas import FIELDS
 
 BRONZE_FILES = Table("bronze_files", "bronze", "Contract files as they landed, bytes included")
-BRONZE_SNAPSHOT = Table("bronze_snapshot", "bronze", "The files behind the last run from files")
+UPLOAD_FILES = Table("upload_files", "bronze", "The files behind the last run from files to gold")
 LIVE_FILES = Table("live_files", "bronze", "Contract files as they reached the live dashboard")
 
 FILE_FORMATS = Table("file_formats", "silver", "What each file is, judged by its bytes")
@@ -20,6 +20,7 @@ FILE_ELEMENTS = Table("file_elements", "silver", "Scored lines of readable files
 EXCERPT_REPLIES = Table("excerpt_replies", "silver", "What a model replied to each file excerpt")
 MODEL_CLAUSES = Table("model_clauses", "silver", "Clauses and fields as a model found them")
 SILVER_ELEMENTS = Table("silver_elements", "silver", "Confidently extracted elements, flattened")
+UPLOAD_LINES = Table("upload_lines", "silver", "Confident lines of files, with contract fields")
 LIVE_ELEMENTS = Table("live_elements", "silver", "Silver elements, appended by a stream")
 LIVE_LINES = Table("live_lines", "silver", "Confident lines of files, appended by a stream")
 STRICT_ELEMENTS = Table("strict_elements", "silver", "Elements that keep every strict quality rule")
@@ -27,6 +28,7 @@ SEEN_REQUESTS = Table("seen_requests", "silver", "Each logged search request, on
 SEEN_REPLIES = Table("seen_replies", "silver", "Each logged model reply, once")
 
 GOLD_INSIGHTS = Table("gold_insights", "gold", "Clause totals, confidence and risk per contract")
+UPLOAD_INSIGHTS = Table("upload_insights", "gold", "Totals and risk per contract, from its file")
 LIVE_INSIGHTS = Table(
     "live_insights", "gold", "Gold insights, kept current by a stream", ("document_name", *FIELDS)
 )
@@ -67,7 +69,6 @@ CALIBRATION = Table("calibration", "model", "The chance of being right at each r
 WORD_VECTORS = Table("word_vectors", "model", "Word vectors learned from the portfolio's clauses")
 LEARNED_EMBEDDINGS = Table("learned_embeddings", "index", "Each element's learned embedding")
 
-EXPECTATION_COUNTS = Table("expectation_counts", "audit", "Silver rows per rule and outcome")
 DAILY_QUALITY = Table("daily_quality", "audit", "Dropped and failing rows per day of extraction")
 REGISTER_MERGE = Table("register_merge", "audit", "The fresh rows of the last register merge")
 INDEX_SYNC = Table("index_sync", "audit", "What the last index sync did with each chunk")
@@ -81,6 +82,11 @@ def quarantine_of(table: Table) -> Table:
     return Table(f"{table.name}_rejects", "quarantine", f"Input kept out of {table.name}, and why")
 
 
+def rule_counts_of(table: Table) -> Table:
+    """Where the outcomes of a table's quality rules are recorded."""
+    return Table(f"{table.name}_rule_counts", "audit", f"Rows of {table.name} per rule and outcome")
+
+
 def added_chunks(model_id: str) -> Table:
     """The chunks that a stream has embedded with one model. Each model has a table of its own."""
     name = re.sub("[^a-z0-9]+", "_", f"added_chunks_{model_id.lower()}")

@@ -28,6 +28,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         4,
         **{
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Results must not depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",

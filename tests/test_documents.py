@@ -60,13 +60,13 @@ def test_files_to_insights_fills_all_layers_and_repeats_cleanly(spark, odd_dir,
     gold = documents.files_to_insights(spark, odd_dir, warehouse.location)
     assert_same_rows(gold, expected("files_to_insights", odd_dir))
 
-    layers = (tables.BRONZE_SNAPSHOT, tables.SILVER_ELEMENTS, tables.GOLD_INSIGHTS)
+    layers = (tables.UPLOAD_FILES, tables.UPLOAD_LINES, tables.UPLOAD_INSIGHTS)
     assert [warehouse.database.describe(t).quality for t in layers] == ["bronze", "silver", "gold"]
-    kept = warehouse.read(tables.SILVER_ELEMENTS).count()
-    counts = tuples(warehouse.read(tables.EXPECTATION_COUNTS))
+    kept = warehouse.read(tables.UPLOAD_LINES).count()
+    counts = tuples(warehouse.read(tables.rule_counts_of(tables.UPLOAD_LINES)))
     assert counts == [("non_null_content", kept, 0), ("valid_confidence", kept, 0)]
-    assert warehouse.read(tables.BRONZE_SNAPSHOT).count() == 16
-    assert warehouse.read(tables.quarantine_of(tables.SILVER_ELEMENTS)).count() == 8
+    assert warehouse.read(tables.UPLOAD_FILES).count() == 16
+    assert warehouse.read(tables.quarantine_of(tables.UPLOAD_LINES)).count() == 8
 
 
 def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, warehouse):
@@ -81,7 +81,7 @@ def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, war
     assert [row[0] for row in gold] == ["cp1252", "pdf", "utf-16", "utf-8"]
     (figures,) = {row[1:] for row in gold}
     assert figures[:5] == (None, "Älder", "Birch", "LEASE", 3)
-    rejected = warehouse.read(tables.quarantine_of(tables.SILVER_ELEMENTS))
+    rejected = warehouse.read(tables.quarantine_of(tables.UPLOAD_LINES))
     assert tuples(rejected, "path", "reason") == [("seal", "ValueError: the file is binary")]
 
 

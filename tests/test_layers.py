@@ -18,7 +18,7 @@ from tests.support.tables import frame
 def test_silver_records_its_rule_counts(spark, request, warehouse, inputs):
     folder = request.getfixturevalue(inputs)
     layers.silver_clean_elements(spark, folder, warehouse.location)
-    counts = warehouse.read(tables.EXPECTATION_COUNTS)
+    counts = warehouse.read(tables.rule_counts_of(tables.SILVER_ELEMENTS))
     assert_same_rows(counts, expected("expectation_counts", folder))
     assert warehouse.database.describe(tables.SILVER_ELEMENTS).quality == "silver"
 

@@ -58,6 +58,12 @@ def test_other_pdfs_are_refused_rather_than_misread(content):
         read_pages(content)
 
 
+def test_a_stream_that_inflates_without_end_is_refused(monkeypatch):
+    monkeypatch.setattr("pactmill.sources.pdf._MAX_STREAM_BYTES", 1_000)
+    with pytest.raises(ValueError, match="inflates"):
+        read_pages(make_pdf([b" " * 2_000], compress=True))
+
+
 def test_undecodable_pdfs_are_quarantined(spark, odd_dir, warehouse):
     assert tuples(pdf_page_text(spark, odd_dir, warehouse.location)) == [
         ("2022/supply.txt", 1, "SUPPLY AGREEMENT\n1. Fees are due (net).", False),
