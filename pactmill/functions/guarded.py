@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+# What Arrow raises for a value of the wrong type or for text that is not valid Unicode.
+_MISFITS = (TypeError, ValueError)
+
 
 def guarded_call(
     function: Callable[..., Any], result_type: str, *arguments: Column | str
@@ -29,8 +32,18 @@ def guarded_call(
             return {"error": f"{type(failure).__name__}: {failure}"}
         return {"error": "nothing was returned"} if result is None else {"result": result}
 
+    def checked(outcome: dict[str, Any]) -> dict[str, Any]:
+        try:
+            pa.scalar(outcome, arrow_type)
+        except _MISFITS as misfit:
+            return {"error": f"the outcome cannot be stored: {misfit!a}"}
+        return outcome
+
     def attempt_each(*columns: pa.Array) -> pa.Array:
-        outcomes = map(attempt, *(column.to_pylist() for column in columns))
-        return pa.array(list(outcomes), arrow_type)
+        outcomes = list(map(attempt, *(column.to_pylist() for column in columns)))
+        try:
+            return pa.array(outcomes, arrow_type)
+        except _MISFITS:
+            return pa.array(list(map(checked, outcomes)), arrow_type)
 
     return F.arrow_udf(attempt_each, outcome_type).asNondeterministic()(*arguments)

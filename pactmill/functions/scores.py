@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The score that an element must exceed to be kept, and the mean scores at which the tiers part.
 MIN_CONFIDENCE = 0.5
 HIGH_RISK_BELOW = 0.7
 MEDIUM_RISK_BELOW = 0.85

@@ -9,6 +9,7 @@ from pactmill.operators.prompts import numbered_hits
 from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import drop_copies
 
+# A reply later than five minutes no longer counts as the answer to its request.
 MAX_WAIT_MICROS = 300 * 1_000_000
 
 # How a search service says that its index is still being built.

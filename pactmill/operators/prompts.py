@@ -12,6 +12,7 @@ from pactmill.functions.scores import similarity_from
 from pactmill.functions.text import is_filled, percent_text
 from pactmill.scale.ordering import drop_copies
 
+# The length limit and the sampling temperature of every answer.
 MAX_TOKENS = 600
 TEMPERATURE = 0.1
 

@@ -22,6 +22,7 @@ from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import first_per_group
 from pactmill.scale.ranking import QUESTION_BLOCK, Ranking, Scorer, rank_all, shortlist_all
 
+# How many sources a question gets if it does not say, and at most.
 DEFAULT_RESULTS = 5
 MAX_RESULTS = 10
 

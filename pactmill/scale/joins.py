@@ -39,10 +39,12 @@ def lookup(
     other keys are joined as usual. Hot keys are looked for in ``profile``, which defaults to
     ``rows`` and may be any frame with the same keys that is cheaper to scan.
     """
-    hot = _hot_keys(rows if profile is None else profile, keys)
+    # Both sides must agree on which keys are hot, even if they hold them in different types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
+    hot = _hot_keys((rows if profile is None else profile).select(*keys), key_hash)
     if not hot:
         return join_on(rows, details, keys, how)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
+    is_hot = key_hash.isin(list(hot))
     ways = math.ceil(_SALTS_PER_PARTITION * max(hot.values()))
     # A retried task draws the same salts, and its number parts even rows that are exact copies.
     salt = F.pmod(F.hash(*rows.columns) % ways + F.spark_partition_id(), ways)
@@ -70,14 +72,14 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return lookup(rows, groups.where("group_size > 1"), keys)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
     """Estimate how many partitions each key fills, by its hash, for those that fill half of one.
 
     A wrong estimate affects balance, never the result.
     """
     floor = settings.HOT_KEY_ROWS.value_for(rows)
     fraction = min(1.0, _SIGHTINGS / floor)
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    sample = rows.sample(fraction, seed=0).select(key_hash.alias("hash"))
     # The rollup adds the size of the whole sample, under a null hash.
     sightings = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     partition = sightings.pop(None, 0) / settings.SHUFFLE_PARTITIONS.value_for(rows)

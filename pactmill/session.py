@@ -27,6 +27,7 @@ def build_session(local_cores: int | None = None, **overrides: str) -> SparkSess
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
+        options["spark.sql.files.openCostInBytes"] = "1m"
     return SparkSession.builder.appName("pactmill").config(map=options | overrides).getOrCreate()
 
 

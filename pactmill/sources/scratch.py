@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactmill.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -41,6 +45,19 @@ def stage(frame: DataFrame) -> DataFrame:
     Use it for a side that is usually small: Spark then broadcasts it if it is under the
     broadcast threshold, without first shuffling the large side, and shuffles both if it is not.
     """
-    folder = fresh_folder(frame.sparkSession)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _written_to(fresh_folder(frame.sparkSession), frame)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, so that a stream leaves nothing behind per batch."""
+    folder = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    try:
+        yield _written_to(folder.new_child("pactmill"), frame)
+    finally:
+        folder.discard_own()
+
+
+def _written_to(path: str, frame: DataFrame) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -1,17 +1,16 @@
-"""The folders of a stored table: one per write, counted only once Spark has finished it."""
+"""The versions of a stored table: one subfolder per write, described by its name."""
 
 import re
-import uuid
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pactmill.sources.folders import Folder
 
 NO_BATCH = -1
 
 # The value of ``replaces_from`` in a version that stands in for all earlier ones.
 EVERYTHING = 0
 
-_FOLDER_NAME = re.compile(r"v(\d+)_from(\d+)_batch(-?\d+)_[0-9a-f]+")
+_VERSION_PATH = re.compile(r".*/v(\d+)_from(\d+)_batch(-?\d+)_\w+")
 
 
 class Version(NamedTuple):
@@ -23,49 +22,18 @@ class Version(NamedTuple):
     path: str
 
 
-class TableFolder:
-    """Lists and names the versions below one path of any Hadoop-compatible file system."""
+def new_version(folder: Folder, number: int, replaces_from: int, batch_id: int) -> Version:
+    """Name the subfolder for a table's next write."""
+    path = folder.new_child(f"v{number:08d}_from{replaces_from}_batch{batch_id}")
+    return Version(number, replaces_from, batch_id, path)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._made_here: list[Version] = []
 
-    def live(self) -> list[Version]:
-        """The finished versions that no later one replaces, oldest first."""
-        live: list[Version] = []
-        for version in sorted(self._finished(), reverse=True):
-            if not live or version.number < live[-1].replaces_from:
-                live.append(version)
-        return live[::-1]
-
-    def new_version(self, number: int, replaces_from: int, batch_id: int) -> Version:
-        """Name the next folder. A random suffix keeps it clear of a failed attempt's remains."""
-        name = f"v{number:08d}_from{replaces_from}_batch{batch_id}_{uuid.uuid4().hex[:8]}"
-        version = Version(number, replaces_from, batch_id, f"{self.path}/{name}")
-        self._made_here.append(version)
-        return version
-
-    def size(self, version: Version) -> int:
-        """The bytes that a version takes up."""
-        return self._files.getContentSummary(self._hadoop_path(version.path)).getLength()
-
-    def discard_own(self, keep: list[Version]) -> None:
-        """Delete the folders that this very object named, except those in ``keep``.
-
-        This stops a long-running stream from piling up copies. Folders of other runs stay.
-        """
-        kept_numbers = {version.number for version in keep}
-        for version in [made for made in self._made_here if made.number not in kept_numbers]:
-            self._files.delete(self._hadoop_path(version.path), True)
-            self._made_here.remove(version)
-
-    def _finished(self) -> list[Version]:
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/v*/_SUCCESS")) or []
-        names = (marker.getPath().getParent().getName() for marker in markers)
-        return [
-            Version(*map(int, match.groups()), f"{self.path}/{match.string}")
-            for match in map(_FOLDER_NAME.fullmatch, names)
-            if match
-        ]
+def live_versions(folder: Folder) -> list[Version]:
+    """The finished versions that no later one replaces, oldest first."""
+    matches = filter(None, map(_VERSION_PATH.fullmatch, folder.finished_children()))
+    finished = [Version(*map(int, match.groups()), match.string) for match in matches]
+    live: list[Version] = []
+    for version in sorted(finished, reverse=True):
+        if not live or version.number < live[-1].replaces_from:
+            live.append(version)
+    return live[::-1]

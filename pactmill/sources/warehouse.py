@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from pactmill.scale.parallelism import together
 from pactmill.sources.catalog import VERSION_COLUMN, Database, Table
+from pactmill.sources.folders import Folder
 from pactmill.sources.scratch import fresh_folder
-from pactmill.sources.versions import EVERYTHING, NO_BATCH, TableFolder, Version
+from pactmill.sources.versions import EVERYTHING, NO_BATCH, Version, live_versions, new_version
 
 MAX_LIVE_UPSERTS = 16
 
@@ -36,7 +37,7 @@ class Warehouse:
         self.location = _absolute(location or fresh_folder(spark))
         database = database or f"pactmill_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.database = Database(spark, database, self.location)
-        self._folders: dict[str, TableFolder] = {}
+        self._folders: dict[str, Folder] = {}
         self._schemas: dict[str, StructType] = {}
 
     def replace(self, table: Table, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
@@ -67,49 +68,53 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame."""
-        live = self._folder(table).live()
+        live = self._live(table)
         if not live:
             raise LookupError(f"{table.name} has not been written to {self.location}")
         return self._scan(table, live)
 
     def read_before(self, table: Table, batch_id: int) -> DataFrame | None:
         """What earlier batches appended to the table, or None if there were none."""
-        earlier = [version for version in self._folder(table).live() if version.batch_id < batch_id]
+        earlier = [version for version in self._live(table) if version.batch_id < batch_id]
         return self._scan(table, earlier) if earlier else None
 
     def register(self, table: Table) -> str:
         """Make sure that this session's catalog knows a stored table, and return its SQL name."""
         if table.name not in self._schemas:
             self._schemas[table.name] = self.read(table).schema
-            self.database.publish(table, self._schemas[table.name], self._folder(table).live())
+            self.database.publish(table, self._schemas[table.name], self._live(table))
         return self.database.name_of(table)
 
     def exists(self, table: Table) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self._folder(table).live())
+        return bool(self._live(table))
 
     def has_batch(self, table: Table, batch_id: int) -> bool:
         """Whether the table already reflects a batch of its stream."""
-        return _covers(self._folder(table).live(), batch_id)
+        return _covers(self._live(table), batch_id)
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress. It belongs with the tables it fills."""
         return f"{self.location}/checkpoints/{job}"
 
-    def _folder(self, table: Table) -> TableFolder:
+    def _folder(self, table: Table) -> Folder:
         if table.name not in self._folders:
-            self._folders[table.name] = TableFolder(self.spark, f"{self.location}/{table.name}")
+            self._folders[table.name] = Folder(self.spark, f"{self.location}/{table.name}")
         return self._folders[table.name]
 
+    def _live(self, table: Table) -> list[Version]:
+        return live_versions(self._folder(table))
+
     def _write(
         self, table: Table, rows: DataFrame, batch_id: int, replaces_from: int | None = None
     ) -> list[Version]:
         """Write and publish the next version, and return the live ones."""
         folder = self._folder(table)
-        before = live = folder.live()
+        before = live = live_versions(folder)
         if not _covers(before, batch_id):
             number = before[-1].number + 1 if before else 1
-            version = folder.new_version(
+            version = new_version(
+                folder,
                 number,
                 number if replaces_from is None else replaces_from,
                 max(batch_id, before[-1].batch_id) if before else batch_id,
@@ -119,13 +124,13 @@ class Warehouse:
             live = [old for old in before if old.number < version.replaces_from] + [version]
         self._schemas[table.name] = rows.schema
         self.database.publish(table, rows.schema, live)
-        # The versions that were live until now stay, since a reader may still be scanning them.
-        folder.discard_own(keep=before + live)
+        # A long run clears away its own outdated versions, except those a reader may still scan.
+        folder.discard_own(keep=[version.path for version in before + live])
         return live
 
     def _merge_versions(self, table: Table, live: list[Version]) -> None:
         """Fold the upserts into one version, leaving the first alone while it dwarfs them."""
-        first_size, *later_sizes = map(self._folder(table).size, live)
+        first_size, *later_sizes = (self._folder(table).size_of(version.path) for version in live)
         merged = live if 2 * sum(later_sizes) >= first_size else live[1:]
         self._write(table, self._scan(table, merged), NO_BATCH, merged[0].replaces_from)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pactmill.scale.joins import join_on
 from pactmill.sources.catalog import Table
-from pactmill.sources.scratch import stage
+from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -39,10 +39,9 @@ def accumulate(
 
     ``combine`` merges the fresh and the stored row of each key into one.
     """
-    if warehouse.has_batch(table, batch_id):
-        return
-    if warehouse.exists(table):
-        fresh = stage(fresh)
-        touched = join_on(warehouse.read(table), fresh.select(*table.key), table.key, "left_semi")
-        fresh = combine(fresh.unionByName(touched))
-    warehouse.upsert(table, fresh, batch_id)
+    if not warehouse.exists(table):
+        warehouse.upsert(table, fresh, batch_id)
+    elif not warehouse.has_batch(table, batch_id):
+        with staged(fresh) as news:
+            stored = join_on(warehouse.read(table), news.select(*table.key), table.key, "left_semi")
+            warehouse.upsert(table, combine(news.unionByName(stored)), batch_id)

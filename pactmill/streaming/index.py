@@ -9,7 +9,7 @@ from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.indexing import entries_for_changes, latest_changes
 from pactmill.operators.vector_search import add_matches, match_contracts
 from pactmill.sources import tables
-from pactmill.sources.scratch import stage
+from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.batches import accumulate, start_batches
 
@@ -53,9 +53,9 @@ def start_index_changes(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not warehouse.has_batch(tables.CLAUSE_INDEX, batch_id):
-            stored = warehouse.read(tables.CLAUSE_INDEX)
-            entries = entries_for_changes(stage(latest_changes(batch)), stored, embedder)
-            warehouse.upsert(tables.CLAUSE_INDEX, entries, batch_id)
+            with staged(latest_changes(batch)) as latest:
+                entries = entries_for_changes(latest, warehouse.read(tables.CLAUSE_INDEX), embedder)
+                warehouse.upsert(tables.CLAUSE_INDEX, entries, batch_id)
 
     return start_batches(changes, merge, warehouse.stream_checkpoint("index_changes"), every)
 

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pactmill.functions.guarded import guarded_call
 from pactmill.functions.scores import risk_tier, similarity_from
 from pactmill.functions.text import base_name, percent_text
 from pactmill.functions.words import count_words
@@ -62,6 +63,14 @@ def test_similarity_is_floored_but_not_capped(spark):
     assert found == [0.75, 0.0, 2.0, 1.0, 0.0]
 
 
+def test_a_guarded_call_turns_every_kind_of_failure_into_an_error(spark):
+    results = {"good": "fine", "none": None, "number": 7, "half a character": "\ud800"}
+    call = guarded_call(results.__getitem__, "string", "x")
+    good, *failures = evaluate(spark, call, [*results, "raises"], "string")
+    assert tuple(good) == ("fine", None)
+    assert all(outcome.result is None and outcome.error for outcome in failures)
+
+
 def test_base_names(spark):
     found = evaluate(spark, base_name("x"), ["a/b.pdf", "b.pdf", "a/", None], "string")
     assert found == ["b.pdf", "b.pdf", "", None]

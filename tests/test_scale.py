@@ -25,10 +25,11 @@ def fixed_partitions(spark):
 
 @pytest.mark.usefixtures("tiny_limits")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_lookup_equals_the_plain_join(spark, how):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_salted_lookup_equals_the_plain_join(spark, how, key_type):
     rows = spark.range(300).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
     details = spark.createDataFrame(
-        [(1, "a"), (1, "b"), (None, "c"), (4, "d"), (5, "e")], "key bigint, detail string"
+        [(1, "a"), (1, "b"), (None, "c"), (4, "d"), (5, "e")], f"key {key_type}, detail string"
     )
     assert_same_rows(lookup(rows, details, ["key"], how), join_on(rows, details, ["key"], how))
 

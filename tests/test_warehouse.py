@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from pactmill.sources import warehouse as warehouse_module
 from pactmill.sources.catalog import Table
-from pactmill.sources.scratch import checkpoint, shared_folder
+from pactmill.sources.scratch import checkpoint, shared_folder, staged
 from pactmill.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 
@@ -128,6 +129,13 @@ def test_working_files_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_staged_frame_is_gone_after_its_block(spark):
+    with staged(spark.range(3).coalesce(1)) as frame:
+        (file,) = (Path(urlparse(uri).path) for uri in frame.inputFiles())
+        assert frame.count() == 3 and file.exists()
+    assert not file.parent.exists() and file.parents[1].exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
