@@ -38,8 +38,9 @@ MAX_CELLS = 2**16
 _WORTHWHILE_CELL_SIZE = 2_048
 _MIN_CELLS = 64
 
-# With more cells than this, the sample alone no longer places them well.
+# More cells than this are placed on the cluster, from a sample of so many rows per cell.
 _CELLS_WORTH_SETTLING = 512
+_SETTLING_ROWS_PER_CELL = 256
 
 _CALIBRATION_QUESTIONS = 384
 
@@ -68,7 +69,9 @@ def build_cell_index(
     worthwhile = max(_MIN_CELLS, rows // _WORTHWHILE_CELL_SIZE)
     centres = starting_centres(vectors, rows, min(math.isqrt(rows), worthwhile, MAX_CELLS))
     if len(centres) > _CELLS_WORTH_SETTLING:
-        centres = settle(vectors, centres).means
+        share = min(1.0, len(centres) * _SETTLING_ROWS_PER_CELL / rows)
+        sample = vectors.select("embedding").sample(share, seed=1)
+        centres = settle(checkpoint(sample.repartition(F.hash("embedding"))), centres).means
     members = store(with_cell(vectors, centres, centres).drop("squared_distance"))
 
     facts = [F.count("*").alias("size")]

@@ -15,11 +15,14 @@ THRESHOLDS_PCT = (50, 60, 70, 80, 90)
 PERCENTILES = (1, 5, 25, 50, 75, 95)
 
 # Ranks are off by at most one part in this many.
-_QUANTILE_ACCURACY = 1_000
+_QUANTILE_ACCURACY = 400
 
 # Sketches of 2**14 hashes are exact up to that many values and within about 0.8% beyond.
 _SKETCH_LOG_SIZE = 14
 
+# Every task has a sketch for a common law, so they are merged in this many groups first.
+_SKETCH_MERGERS = 256
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -112,15 +115,24 @@ def estimate_variety_by_law(silver: DataFrame) -> DataFrame:
     def sketch(column: str) -> Column:
         # Hashing first makes the empty string count; the sketch itself would pass over it.
         hashed = F.when(F.isnotnull(column), F.xxhash64(column))
-        return F.theta_sketch_agg(hashed, _SKETCH_LOG_SIZE)
+        return F.theta_sketch_agg(hashed, _SKETCH_LOG_SIZE).alias(column)
+
+    def merged(column: str) -> Column:
+        return F.theta_union_agg(column, _SKETCH_LOG_SIZE)
 
     law = F.coalesce("governing_law", F.lit(NOT_STATED)).alias("governing_law")
-    parties = F.theta_union(sketch("party_1_name"), sketch("party_2_name"), _SKETCH_LOG_SIZE)
-    return silver.groupBy(law).agg(
-        F.count("*").alias("clauses"),
-        F.theta_sketch_estimate(sketch("path")).alias("contracts"),
+    counted = ("path", "party_1_name", "party_2_name", "content_text")
+    sketches = (
+        silver.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(law, "merger")
+        .agg(F.count("*").alias("clauses"), *map(sketch, counted))
+    )
+    parties = F.theta_union(merged("party_1_name"), merged("party_2_name"), _SKETCH_LOG_SIZE)
+    return sketches.groupBy("governing_law").agg(
+        F.sum("clauses").alias("clauses"),
+        F.theta_sketch_estimate(merged("path")).alias("contracts"),
         F.theta_sketch_estimate(parties).alias("parties"),
-        F.theta_sketch_estimate(sketch("content_text")).alias("wordings"),
+        F.theta_sketch_estimate(merged("content_text")).alias("wordings"),
     )
 
 

@@ -1,7 +1,7 @@
 """Exact search by cosine distance for a whole table of questions, in one scan of the index.
 
 Chunks and questions without a usable vector take no part: a missing distance must never pass for
-a perfect match.
+a perfect match. If both sides have a ``model_id``, a question meets only the chunks of its model.
 """
 
 from collections.abc import Iterable, Iterator
@@ -52,6 +52,8 @@ def cosine_scorer(chunks: pa.RecordBatch) -> Scorer:
 
     def score(questions: pa.RecordBatch) -> np.ndarray:
         cosines = unit_matrix(questions["embedding"]) @ vectors
+        if "model_id" in questions.column_names and "model_id" in chunks.column_names:
+            np.putmask(cosines, ~equal_pairs(questions["model_id"], chunks["model_id"]), -np.inf)
         return np.subtract(1, cosines, out=cosines)
 
     return score
@@ -70,8 +72,8 @@ def nearest_chunks(
     """
     depth = result_count() if k is None else F.lit(k).alias("k")
     found = rank_all(
-        with_vectors(index, dimension).select("chunk_id", "embedding", *payload),
-        askable(questions, dimension).select("question_id", "embedding", depth),
+        _chunk_side(index, dimension, *payload),
+        _question_side(questions, dimension, depth),
         Ranking(cosine_scorer, k or MAX_RESULTS, ("question_id",), ("chunk_id",), payload),
     )
     sources = found.selectExpr(
@@ -88,14 +90,12 @@ def nearest_eligible_chunks(
     The filter acts before the ranking, so a narrow question still gets its full count of sources.
     """
     payload = ("path", "page_id")
-    chunks = with_vectors(index, dimension).select("chunk_id", "embedding", *payload)
+    chunks = _chunk_side(index, dimension, *payload)
     facets = list_contracts(register).select("path", *FACETS)
     described = lookup(chunks, facets, ["path"], "left", profile=index).fillna(
         {"contract_type": UNKNOWN_TYPE, "governing_law": NOT_STATED}
     )
-    asked = askable(questions, dimension).select(
-        "question_id", "embedding", result_count(), *map(chosen, FACETS)
-    )
+    asked = _question_side(questions, dimension, result_count(), *map(chosen, FACETS))
     ranking = Ranking(_facet_scorer, MAX_RESULTS, ("question_id",), ("chunk_id",), payload)
     return rank_all(described, asked, ranking).selectExpr(
         "question_id", "rank AS source_no", "chunk_id", *payload, "cost AS distance"
@@ -112,8 +112,8 @@ def nearest_contracts(
     """
     payload = ("path", "page_id", "chunk_text")
     nominated = shortlist_all(
-        with_vectors(index, dimension).select("chunk_id", "embedding", *payload),
-        askable(questions, dimension).select("question_id", "embedding", result_count()),
+        _chunk_side(index, dimension, *payload),
+        _question_side(questions, dimension, result_count()),
         Ranking(_best_per_path_scorer, MAX_RESULTS, ("question_id",), ("chunk_id",), payload),
     )
     order = ["cost", "chunk_id"]
@@ -161,6 +161,19 @@ def count_matches(
     return counted.fillna(0, ["matching_chunks", "matching_contracts"])
 
 
+def _chunk_side(index: DataFrame, dimension: int, *columns: str) -> DataFrame:
+    return with_vectors(index, dimension).select("chunk_id", *columns, *_vector_columns(index))
+
+
+def _question_side(questions: DataFrame, dimension: int, *columns: Column) -> DataFrame:
+    asked = askable(questions, dimension)
+    return asked.select("question_id", *columns, *_vector_columns(questions))
+
+
+def _vector_columns(rows: DataFrame) -> list[str]:
+    return [name for name in ("embedding", "model_id") if name in rows.columns]
+
+
 def _facet_scorer(chunks: pa.RecordBatch) -> Scorer:
     distances_to = cosine_scorer(chunks)
 
@@ -183,7 +196,9 @@ def _best_per_path_scorer(chunks: pa.RecordBatch) -> Scorer:
 
     def score(questions: pa.RecordBatch) -> np.ndarray:
         distances = distances_to(questions)
-        steps = np.rint(distances[:, by_path] * 10**DISTANCE_DECIMALS).astype(np.int64)
+        # One integer per pair orders by rounded distance, then by row. No distance reaches 3.
+        capped = np.minimum(distances[:, by_path], 3)
+        steps = np.rint(capped * 10**DISTANCE_DECIMALS).astype(np.int64)
         winners = np.minimum.reduceat(steps * len(path) + by_path, starts, axis=1) % len(path)
         costs = np.full_like(distances, np.inf)
         np.put_along_axis(costs, winners, np.take_along_axis(distances, winners, 1), 1)
@@ -196,8 +211,8 @@ def _scan_for_matches(
     index: DataFrame, questions: DataFrame, min_similarity: float, dimension: int
 ) -> DataFrame:
     return score_all(
-        with_vectors(index, dimension).select("path", "chunk_id", "page_id", "embedding"),
-        askable(questions, dimension).select("question_id", "embedding"),
+        _chunk_side(index, dimension, "path", "page_id"),
+        _question_side(questions, dimension),
         partial(_matches_per_path, min_similarity),
         """path string, chunk_id bigint, page_id int, question_id bigint, similarity double,
            matching_chunks bigint""",
@@ -214,12 +229,13 @@ def _matches_per_path(
     blocks = questions.combine_chunks().to_batches(QUESTION_BLOCK)
     for batch in batches:
         batch = batch.sort_by("chunk_id")
-        vectors = unit_matrix(batch["embedding"]).T
+        distances_to = cosine_scorer(batch)
         path = positions_in(batch["path"], batch["path"])
         for block in blocks:
-            cosines = np.round(unit_matrix(block["embedding"]) @ vectors, DISTANCE_DECIMALS)
+            cosines = np.round(1 - distances_to(block), DISTANCE_DECIMALS)
             reported = cosines >= min_similarity
-            reported[np.arange(block.num_rows), cosines.argmax(axis=1)] = True
+            nearest = np.arange(block.num_rows), cosines.argmax(axis=1)
+            reported[nearest] = np.isfinite(cosines[nearest])
             question, row = np.divmod(np.flatnonzero(reported), batch.num_rows)
             similarity, group = cosines[question, row], question * batch.num_rows + path[row]
 

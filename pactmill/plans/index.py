@@ -104,4 +104,4 @@ def _gathered_by_cell(placed: DataFrame, sizes: np.ndarray) -> DataFrame:
     partitions = settings.SHUFFLE_PARTITIONS.value_for(placed)
     pieces = (4 * partitions * sizes // max(sizes.sum(), 1)).astype(int) + 1
     piece = F.expr(f"pmod(hash(chunk_id), array({', '.join(map(str, pieces))})[cell])")
-    return placed.repartition(partitions, "cell", piece)
+    return placed.repartition("cell", piece)

@@ -105,6 +105,11 @@ def test_contracts_get_near_best_neighbours(spark, folder):
     check_neighbours(found, list(sums), list(sums), distances, [3] * len(sums))
 
 
+def test_centres_settled_on_the_cluster_serve_as_well(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("pactmill.operators.cell_search._CELLS_WORTH_SETTLING", 1)
+    test_requests_get_near_best_sources(spark, data_dir)
+
+
 def test_a_lone_contract_has_no_precedents(spark, tmp_path):
     rows = [{"chunk_id": n, "path": "only", "embedding": [n + 1.0] * 63 + [1.0]} for n in range(9)]
     write_table(tmp_path, "clause_index", rows)

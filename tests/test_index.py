@@ -2,10 +2,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.indexing import searchable
-from pactmill.operators.vector_search import nearest_chunks
+from pactmill.operators.vector_search import count_matches, nearest_chunks, nearest_contracts
 from pactmill.plans.index import rebuild_index, sync_index
 from pactmill.queries import index, streams
 from pactmill.sources import tables
@@ -74,6 +75,22 @@ def test_sync_embeds_only_what_it_must_and_then_has_nothing_to_do(spark, odd_dir
     assert texts.value == len(to_embed)
 
 
+def test_a_question_never_meets_the_vectors_of_another_model(spark):
+    def tagged(name, rows, key):
+        return frame(spark, name, rows).withColumn("model_id", F.expr(f"string({key} div 10)"))
+
+    vectors = {1: vector(1), 10: vector(1, 1), 11: vector(0, 1)}
+    rows = [{"chunk_id": key, "path": "a", "embedding": found} for key, found in vectors.items()]
+    chunks = tagged("clause_index", rows, "chunk_id").coalesce(1)
+    rows = [{"question_id": key, "query_text": "q", "embedding": vector(1)} for key in (10, 20)]
+    asked = tagged("review_questions", rows, "question_id")
+
+    assert tuples(nearest_chunks(chunks, asked), "question_id", "chunk_id") == [(10, 10), (10, 11)]
+    assert tuples(nearest_contracts(chunks, asked), "question_id", "chunk_id") == [(10, 10)]
+    assert tuples(count_matches(chunks, asked, 0.6)) == [(10, 1, 1, 0.707107), (20, 0, 0, None)]
+    assert tuples(count_matches(chunks, asked.where("question_id = 20"), 0.6)) == [(20, 0, 0, None)]
+
+
 def test_a_rebuild_replaces_a_synced_index(spark, odd_dir, warehouse):
     elements = read_table(spark, odd_dir, "contract_elements")
     rebuild_index(elements.where("element_id < 10"), warehouse)
