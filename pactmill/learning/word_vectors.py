@@ -58,8 +58,8 @@ def train(texts: DataFrame) -> DataFrame:
 
     vectors = np.zeros((len(vocabulary), LEARNED_DIMENSION))
     if len(vocabulary):
-        probes = np.random.default_rng(0).standard_normal((len(vocabulary), _SKETCH_DIRECTIONS))
-        probes = np.linalg.qr(probes).Q.astype(np.float32)
+        shape = (len(vocabulary), _SKETCH_DIRECTIONS)
+        probes = np.random.default_rng(0).standard_normal(shape, dtype=np.float32)
         sketch = _times_gram_matrix(texts, vocabulary, rarity, probes)
         leading = _principal_directions(probes, sketch)[:, :LEARNED_DIMENSION]
         vectors[:, : leading.shape[1]] = on_grid(leading * rarity[:, None])
@@ -119,7 +119,8 @@ def _principal_directions(probes: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     strengths, axes = np.linalg.eigh(probes.T @ sketch)
     felt = strengths > 1e-6 * strengths.max()
     root = sketch @ axes[:, felt] / np.sqrt(strengths[felt])
-    return np.linalg.svd(root, full_matrices=False).U
+    variances, rotation = np.linalg.eigh(root.T @ root)
+    return (root @ rotation / np.sqrt(variances))[:, ::-1]
 
 
 def _times_gram_matrix(

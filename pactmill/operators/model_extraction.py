@@ -16,6 +16,7 @@ from pactmill.functions.guarded import guarded_call
 from pactmill.functions.scores import in_unit_range
 from pactmill.functions.text import has_content
 from pactmill.operators import extraction
+from pactmill.scale.parallelism import deal_out
 from pactmill.sources.schemas import FIELDS
 
 # Takes a prompt and returns the model's reply.
@@ -78,7 +79,7 @@ def pattern_reader(prompt: str) -> str:
 
 def read_excerpts(
     lines: DataFrame,
-    parallel_calls: int,
+    parallel_calls: int | None = None,
     model: TextModel = pattern_reader,
     excerpt_lines: int = EXCERPT_LINES,
 ) -> DataFrame:
@@ -96,9 +97,9 @@ def read_excerpts(
         return F.struct(first.alias("from_line"), last.alias("to_line"), text.alias("text"))
 
     firsts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(excerpt_lines))
+    excerpts = lines.select("path", F.inline(F.transform(firsts, excerpt)))
     return (
-        lines.select("path", F.inline(F.transform(firsts, excerpt)))
-        .repartition(parallel_calls, "path", "from_line")
+        deal_out(excerpts, parallel_calls, "path", "from_line")
         .withColumn("outcome", guarded_call(model, "string", F.concat(F.lit(INSTRUCTIONS), "text")))
         .selectExpr("path", "from_line", "to_line", "outcome.result AS reply", "outcome.error")
     )

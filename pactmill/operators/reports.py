@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.functions.columns import sum_or_zero
+from pactmill.functions.columns import is_finite, sum_or_zero
 from pactmill.functions.scores import RISK_TIERS, as_percent, risk_tier, tier_counts
 from pactmill.operators.explorer import FACETS, NOT_STATED, summarise_listing
 from pactmill.scale.joins import lookup
@@ -25,7 +25,8 @@ def caption_figures(listing: DataFrame) -> DataFrame:
         return F.format_number(column, 0).alias(column)
 
     def percent(column: str) -> Column:
-        return F.concat(F.format_number(column, 1), F.lit("%")).alias(column)
+        text = F.concat(F.format_number(column, 1), F.lit("%"))
+        return F.when(is_finite(F.col(column)), text).alias(column)
 
     def panel(name: str, figures: DataFrame) -> DataFrame:
         captions = figures.unpivot([], figures.columns, "label", "text").fillna(NOT_STATED)

@@ -16,6 +16,7 @@ from pactmill.operators.prompts import served_requests
 from pactmill.operators.text_search import rank_by_keywords
 from pactmill.operators.vector_search import SOURCE_COLUMNS, nearest_chunks
 from pactmill.plans.documents import decode_once, store_clause_chunks
+from pactmill.scale.parallelism import deal_out
 from pactmill.sources import tables
 from pactmill.sources.decoders import read_any_format
 from pactmill.sources.warehouse import Warehouse
@@ -62,7 +63,7 @@ def answer_from_sources(
     ``parallel_calls`` fixes how many tasks call the generator at once.
     """
     sources = warehouse.replace(tables.QUESTION_SOURCES, sources)
-    searched = _dealt_out(gather_hits(sources, questions, register), "question_id", parallel_calls)
+    searched = deal_out(gather_hits(sources, questions, register), parallel_calls, "question_id")
     answers = report_answers(questions, generate_answers(searched, generator))
     return warehouse.replace(tables.QUESTION_ANSWERS, answers)
 
@@ -81,8 +82,9 @@ def answer_requests(
     if warehouse.exists(tables.REQUEST_ANSWERS):
         done = warehouse.read(tables.REQUEST_ANSWERS).where("error IS NULL")
         pending = pending.join(done, "request_id", "left_anti")
-    generated = generate_answers(_dealt_out(pending, "request_id", parallel_calls), generator)
-    answers = generated.selectExpr(
+    if parallel_calls:
+        pending = deal_out(pending, parallel_calls, "request_id")
+    answers = generate_answers(pending, generator).selectExpr(
         "request_id",
         "query_text",
         "if(error IS NULL, 'answered', 'model_error') AS status",
@@ -92,7 +94,3 @@ def answer_requests(
     )
     warehouse.upsert(tables.REQUEST_ANSWERS, answers)
     return warehouse.read(tables.REQUEST_ANSWERS)
-
-
-def _dealt_out(rows: DataFrame, key: str, tasks: int | None) -> DataFrame:
-    return rows if tasks is None else rows.repartition(tasks, key)

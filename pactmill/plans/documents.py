@@ -71,11 +71,10 @@ def extract_clauses_with_model(
     """Replace the table of clauses that a model found.
 
     Replies and failures are stored first, so the model is asked about each excerpt once.
-    ``parallel_calls`` defaults to the number of cores.
+    ``parallel_calls`` fixes how many tasks call the model at once.
     """
     documents = decode_once(files, decoder)
     lines = extraction.body_lines(documents)
-    parallel_calls = parallel_calls or warehouse.spark.sparkContext.defaultParallelism
     replies = model_extraction.read_excerpts(lines, parallel_calls, model)
     readings = model_extraction.parse_replies(replies)
     readings = _publish(warehouse, tables.EXCERPT_REPLIES, readings, documents)

@@ -6,13 +6,13 @@ WITH figures AS (
            avg(round(avg_confidence * 100, 1)) FILTER (NOT isnan(avg_confidence)) AS shown_mean
     FROM contract_register
 )
-SELECT panel, label, coalesce(replace(caption, 'nan', 'NaN'), '-') AS text
+SELECT panel, label, coalesce(caption, '-') AS text
 FROM figures, (VALUES
     ('headline', 'total_contracts', format('{:,}', contracts)),
     ('headline', 'total_clauses', format('{:,}', clauses)),
-    ('headline', 'avg_confidence', printf('%.1f%%', mean)),
+    ('headline', 'avg_confidence', if(isfinite(mean), printf('%.1f%%', mean), NULL)),
     ('explorer', 'contracts', format('{:,}', contracts)),
     ('explorer', 'total_clauses', format('{:,}', coalesce(clauses, 0))),
     ('explorer', 'contract_types', format('{:,}', types)),
-    ('explorer', 'avg_confidence_pct', printf('%.1f%%', shown_mean))
+    ('explorer', 'avg_confidence_pct', if(isfinite(shown_mean), printf('%.1f%%', shown_mean), NULL))
 ) captions(panel, label, caption)

@@ -30,6 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.count() <= settings.FINISHING_LINKS.value_for(links):
             break
 
+    # The loop has just counted these links to be few enough for one task.
     roots = links.repartition(1).mapInArrow(_finish_in_memory, merges[0].schema.toNullable())
     for merge in reversed(merges):
         onward = roots.toDF("root", "next_root")

@@ -17,6 +17,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def deal_out(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
+    """Hash rows into ``tasks`` partitions, or into as many as their size calls for.
+
+    A task makes one model call at a time, so this sets how many calls can be in flight.
+    """
+    return rows.repartition(*key) if tasks is None else rows.repartition(tasks, *key)
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, wait for all and return their results."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         4,
         **{
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

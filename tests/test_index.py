@@ -1,7 +1,9 @@
+import os
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
@@ -46,6 +48,19 @@ def test_default_vectors_have_unit_length_and_follow_the_words(spark, small_dir)
     assert np.mean(related) > np.mean(unrelated) + 0.5
 
 
+def test_workers_that_die_midway_leave_the_index_whole(spark, small_dir, tiny_limits):
+    batches = []
+
+    def encode(texts):
+        batches.append(texts)
+        if TaskContext.get().attemptNumber() == 0 and len(batches) == 4:
+            os._exit(1)
+        return HASHED_WORDS.encode(texts)
+
+    retried = index.index_build(spark, small_dir, embedder=HASHED_WORDS._replace(encode=encode))
+    assert_same_rows(retried, index.index_build(spark, small_dir))
+
+
 def test_a_stream_embeds_as_a_rebuild_does(spark, small_dir):
     added = streams.stream_index_append(spark, small_dir)
     rebuilt = index.index_build(spark, small_dir).join(added, "chunk_id", "left_semi")
