@@ -2,9 +2,9 @@
 
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,13 +143,24 @@ def _match_many_rules(rows: DataFrame, rules: DataFrame, text: str) -> DataFrame
 
 
 def _first_matches(batches: Iterable[pa.RecordBatch], rules: pa.Table) -> Iterator[pa.RecordBatch]:
+    """An Aho-Corasick automaton reads each text once, however many phrases there are."""
     (rules,) = rules.sort_by([("rule_id", "descending")]).combine_chunks().to_batches()
+    # The later a rule stands now, the higher its priority. An empty phrase is in every text.
+    priorities = {phrase: position for position, phrase in enumerate(rules["phrase"].to_pylist())}
+    assured = priorities.pop("", -1)
+    automaton = ahocorasick.Automaton()
+    for phrase, priority in priorities.items():
+        automaton.add_word(phrase, priority)
+    automaton.make_automaton()
+
+    def best_rule(text: str) -> int:
+        found = automaton.iter(text) if priorities else ()
+        return max([assured, *(priority for _, priority in found)])
+
     for batch in batches:
-        first = np.full(batch.num_rows, -1)
-        for position, phrase in enumerate(rules["phrase"].to_pylist()):
-            first[to_numpy(pc.match_substring(batch["text"], phrase))] = position
-        winners = rules.select(["rule_id", "clause_type"]).take(first[first >= 0])
-        yield winners.add_column(0, "_digest", batch["_digest"].filter(first >= 0))
+        best = np.fromiter(map(best_rule, to_numpy(batch["text"])), int)
+        winners = rules.select(["rule_id", "clause_type"]).take(best[best >= 0])
+        yield winners.add_column(0, "_digest", batch["_digest"].filter(best >= 0))
 
 
 def _with_every_type(paths: DataFrame, rules: DataFrame) -> DataFrame:

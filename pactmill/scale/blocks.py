@@ -4,8 +4,10 @@ A kernel meets each block of rows with each block of probes inside a task and em
 worth keeping, so pairs of rows and probes are never shuffled or stored.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]
 
 _MAX_BROADCAST_BYTES = 64 * 1024**2
 _BATCH_ROWS = 8_192
-_SMALLEST_PROBE_PART = 2_048
+_SMALLEST_TILE_SIDE = 2_048
+_TILES_PER_PARTITION = 4
 
 
 def collect_if_small(frame: DataFrame, max_rows: int) -> pa.Table | None:
@@ -81,16 +84,20 @@ def score_by_cell(rows: DataFrame, probes: DataFrame, kernel: Kernel, schema: st
 
 
 def _oversized_cells(rows: DataFrame, probes: DataFrame) -> pa.Table:
-    """For each cell that needs cutting, the number of parts of its rows and of its probes."""
-    limit = settings.TILE_ROWS.value_for(rows)
+    """For each cell that needs cutting, the number of parts of its rows and of its probes.
+
+    A tile is small enough to fit a task, and to leave several tiles for every partition.
+    """
     sides = rows.selectExpr("cell", "true AS is_row").union(probes.selectExpr("cell", "false"))
-    # Copying a few rows costs little, so the probes of a small cell are cut more finely.
-    probe_limit = f"least({limit}, greatest(16 * count_if(is_row), {_SMALLEST_PROBE_PART}))"
-    parts = sides.groupBy("cell").agg(
-        F.expr(f"int(greatest(ceil(count_if(is_row) / {limit}), 1)) AS _row_parts"),
-        F.expr(f"int(greatest(ceil(count_if(NOT is_row) / {probe_limit}), 1)) AS _probe_parts"),
-    )
-    return parts.where("_row_parts > 1 OR _probe_parts > 1").toArrow()
+    counts = sides.groupBy("cell").agg(F.count_if("is_row"), F.count_if(~F.col("is_row")))
+    cell, row_count, probe_count = (column.to_numpy() for column in counts.toArrow().columns)
+
+    tiles = _TILES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.value_for(rows)
+    even_side = math.sqrt(row_count.astype(float) @ probe_count / tiles)
+    side = min(max(even_side, _SMALLEST_TILE_SIDE), settings.TILE_ROWS.value_for(rows))
+    parts = np.ceil(np.maximum([row_count, probe_count], 1) / side).astype(np.int32)
+    grids = pa.table({"cell": cell, "_row_parts": parts[0], "_probe_parts": parts[1]})
+    return grids.filter(parts.max(axis=0) > 1)
 
 
 def _place_in_grid(side: DataFrame, grids: DataFrame, dealt: str, copied: str) -> DataFrame:
