@@ -10,18 +10,37 @@ from pactmill.operators.answers import (
     report_answers,
 )
 from pactmill.operators.chunks import CLAUSE_KEY
+from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.extraction import contract_fields, split_lines
 from pactmill.operators.files import Decoder
+from pactmill.operators.indexing import searchable
 from pactmill.operators.prompts import served_requests
 from pactmill.operators.text_search import rank_by_keywords
-from pactmill.operators.vector_search import SOURCE_COLUMNS, nearest_chunks
+from pactmill.operators.vector_search import DEFAULT_RESULTS, SOURCE_COLUMNS, nearest_chunks
 from pactmill.plans.documents import decode_once, store_clause_chunks
 from pactmill.scale.parallelism import deal_out
 from pactmill.sources import tables
 from pactmill.sources.decoders import read_any_format
+from pactmill.sources.scratch import checkpoint
 from pactmill.sources.warehouse import Warehouse
 
 
+def ask(
+    warehouse: Warehouse,
+    *texts: str,
+    num_results: int = DEFAULT_RESULTS,
+    embedder: Embedder = HASHED_WORDS,
+    generator: Generator = quote_sources,
+) -> DataFrame:
+    """Answer typed questions, numbered from 1, from a warehouse's index and contract summary."""
+    typed = [(number, text, num_results) for number, text in enumerate(texts, 1)]
+    schema = "question_id bigint, query_text string, num_results int"
+    questions = embed_text(warehouse.spark.createDataFrame(typed, schema), "query_text", embedder)
+    index = searchable(warehouse.read(tables.CLAUSE_INDEX), embedder.model_id)
+    contracts = warehouse.read(tables.CONTRACT_SUMMARY)
+    return answer_from_index(checkpoint(questions), index, contracts, warehouse, generator)
+
+
 def answer_from_index(
     questions: DataFrame,
     index: DataFrame,

@@ -6,7 +6,10 @@ import pytest
 
 from pactmill.operators.answers import ChatRequest, quote_sources
 from pactmill.operators.audits import audit_citations
+from pactmill.plans.answers import ask
 from pactmill.queries import answers
+from pactmill.queries.index import index_build
+from pactmill.queries.layers import contract_summary
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table
 from tests.support.compare import assert_same_rows, expected, tuples
@@ -85,6 +88,17 @@ def test_an_uploaded_pdf_is_cited_by_page_with_its_whole_clause(spark, tmp_path)
     ]
 
 
+def test_a_typed_question_is_answered_from_the_warehouse(spark, odd_dir, warehouse):
+    index_build(spark, odd_dir, warehouse.location)
+    contract_summary(spark, odd_dir, warehouse.location)
+    result = ask(warehouse, "Any notice of fees?", "", num_results=1)
+    entry = '1. x.pdf, page 1, parties Alder and Birch: "Notice of FEES" [Source 1]'
+    assert tuples(result, "question_id", "status", "answer") == [
+        (1, "answered", f"{entry}\nIn all, 1 contract matches."),
+        (2, "skipped", None),
+    ]
+
+
 def test_a_rerun_asks_only_about_failed_requests(spark, odd_dir, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 

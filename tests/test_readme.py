@@ -1,3 +1,4 @@
+import io
 import re
 from pathlib import Path
 
@@ -11,13 +12,17 @@ def test_every_job_is_listed():
 
 
 def test_the_examples_run(spark, small_dir, tmp_path, capsys):
+    def opener(request, timeout):
+        # A reply made up for the test. Nothing is sent.
+        return io.BytesIO(b'{"choices": [{"message": {"content": "a made-up reply"}}]}')
+
     (tmp_path / "landing").mkdir()
     names = {
         "spark": spark,
         "data_dir": small_dir,
         "target": str(tmp_path / "warehouse"),
         "landing_dir": str(tmp_path / "landing"),
-        "my_chat_model": lambda *request: "a made-up reply",
+        "server": {"url": "http://models.invalid", "model": "m", "opener": opener},
     }
     for example in re.findall("```python\n(.*?)```", README, re.DOTALL):
         exec(example, names)

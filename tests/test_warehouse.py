@@ -136,6 +136,17 @@ def test_a_staged_frame_is_gone_after_its_block(spark):
     assert not file.parent.exists() and file.parents[1].exists()
 
 
+def test_a_single_machine_gets_a_folder_only_if_none_is_named(monkeypatch, tmp_path):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    for conf in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        assert shared_folder(SimpleNamespace(sparkContext=context, conf=conf)) == chosen[-1]
+    assert chosen[0] == "hdfs:///shared" and Path(chosen[1]).parent == tmp_path
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
