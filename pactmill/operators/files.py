@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.guarded import guarded_call
+from pactmill.parallelism import spread
 from pactmill.scale.joins import in_shared_groups
 from pactmill.sources import pdf
+from pactmill.sources.scratch import checkpoint
 
 # Turns the bytes of a file into the text of each page, or raises.
 Decoder = Callable[[bytes], list[str]]
@@ -74,24 +76,28 @@ def decode_files(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     other bytes go to ``decoder`` if there is one.
     """
     triaged = files.select("path", file_format().alias("format"), "content")
-    is_text = F.col("format") == "text"
     text = F.col("content").cast("string")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    decoded = triaged.select(
-        "path",
-        "format",
-        F.when(is_text, F.split(text, "\f")).alias("pages"),
-        format_complaint().alias("reason"),
-    )
-    if decoder is None:
-        return decoded
-    for_decoder = F.col("format").isin("pdf", "unreadable")
-    attempts = triaged.where(for_decoder).select(
-        "path", "format", guarded_call(decoder, "array<string>", "content").alias("outcome")
-    )
-    return decoded.where(~for_decoder).unionByName(
-        attempts.selectExpr("path", "format", "outcome.result AS pages", "outcome.error AS reason")
-    )
+    pages, reason = F.when(F.col("format") == "text", F.split(text, "\f")), format_complaint()
+    if decoder is not None:
+
+        def decode_if_given(content: bytes | None) -> list[str]:
+            return [] if content is None else decoder(content)
+
+        # The files are read once, and only the bytes that the decoder needs leave the JVM.
+        for_decoder = F.col("format").isin("pdf", "unreadable")
+        content = F.when(for_decoder, F.col("content"))
+        outcome = guarded_call(decode_if_given, "array<string>", content)
+        triaged = triaged.withColumn("outcome", outcome)
+        pages = pages.when(for_decoder, F.col("outcome.result"))
+        reason = F.when(for_decoder, F.col("outcome.error")).otherwise(reason)
+    return triaged.select("path", "format", pages.alias("pages"), reason.alias("reason"))
+
+
+def decode_once(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+    """``decode_files`` for a fresh scan, safe to read repeatedly: the decoder runs once."""
+    documents = decode_files(spread(files), decoder)
+    return documents if decoder is None else checkpoint(documents)
 
 
 def format_complaint() -> Column:

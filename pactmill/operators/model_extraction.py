@@ -16,7 +16,7 @@ from pactmill.functions.guarded import guarded_call
 from pactmill.functions.scores import in_unit_range
 from pactmill.functions.text import has_content
 from pactmill.operators import extraction
-from pactmill.scale.parallelism import deal_out
+from pactmill.parallelism import deal_out
 from pactmill.sources.schemas import FIELDS
 
 # Takes a prompt and returns the model's reply.

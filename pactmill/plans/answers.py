@@ -12,13 +12,13 @@ from pactmill.operators.answers import (
 from pactmill.operators.chunks import CLAUSE_KEY
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.extraction import contract_fields, split_lines
-from pactmill.operators.files import Decoder
+from pactmill.operators.files import Decoder, decode_once
 from pactmill.operators.indexing import searchable
 from pactmill.operators.prompts import served_requests
 from pactmill.operators.text_search import rank_by_keywords
 from pactmill.operators.vector_search import DEFAULT_RESULTS, SOURCE_COLUMNS, nearest_chunks
-from pactmill.plans.documents import decode_once, store_clause_chunks
-from pactmill.scale.parallelism import deal_out
+from pactmill.parallelism import deal_out
+from pactmill.plans.documents import store_clause_chunks
 from pactmill.sources import tables
 from pactmill.sources.decoders import read_any_format
 from pactmill.sources.scratch import checkpoint

@@ -10,7 +10,7 @@ from pactmill.operators.chunks import clause_chunks, line_chunks
 from pactmill.operators.files import (
     USABLE_FORMATS,
     Decoder,
-    decode_files,
+    decode_once,
     format_complaint,
     page_texts,
     rejected_files,
@@ -18,8 +18,8 @@ from pactmill.operators.files import (
     triage_files,
 )
 from pactmill.operators.insights import contract_insights
+from pactmill.parallelism import spread, together
 from pactmill.plans.layers import refresh_silver
-from pactmill.scale.parallelism import spread, together
 from pactmill.sources import pdf, tables
 from pactmill.sources.catalog import Table
 from pactmill.sources.decoders import read_any_format
@@ -109,12 +109,6 @@ def store_clause_chunks(documents: DataFrame, warehouse: Warehouse) -> DataFrame
     return _publish(warehouse, tables.CLAUSE_CHUNKS, clause_chunks(documents), documents)
 
 
-def decode_once(files: DataFrame, decoder: Decoder | None) -> DataFrame:
-    """Decoded files that may be read repeatedly without calling the decoder again."""
-    documents = decode_files(spread(files), decoder)
-    return documents if decoder is None else checkpoint(documents)
-
-
 def _publish(warehouse: Warehouse, table: Table, rows: DataFrame, origin: DataFrame) -> DataFrame:
     """Replace a table, and the quarantine with the files that ``origin`` has a reason against."""
     contents = {table: rows, tables.quarantine_of(table): rejected_files(origin)}

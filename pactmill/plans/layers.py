@@ -15,7 +15,7 @@ from pactmill.operators.expectations import (
     Rules,
     enforce_expectations,
 )
-from pactmill.scale.parallelism import together
+from pactmill.parallelism import together
 from pactmill.sources import tables
 from pactmill.sources.catalog import Table
 from pactmill.sources.warehouse import Warehouse

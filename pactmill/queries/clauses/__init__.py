@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import clauses
 from pactmill.operators.structure import outline_sections
-from pactmill.scale.parallelism import spread
+from pactmill.parallelism import spread
 from pactmill.sources.inputs import read_table
 
 

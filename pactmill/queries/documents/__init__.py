@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import extraction
-from pactmill.operators.files import Decoder, find_duplicate_uploads
+from pactmill.operators.files import Decoder, decode_once, find_duplicate_uploads
 from pactmill.operators.layout import Recogniser
 from pactmill.operators.model_extraction import TextModel, pattern_reader
 from pactmill.plans import documents
@@ -49,14 +49,14 @@ def extract_contract_fields(
     spark: SparkSession, data_dir: str, decoder: Decoder | None = None
 ) -> DataFrame:
     """Find each readable file's governing law, two parties and contract type."""
-    return extraction.extract_fields(documents.decode_once(_files(spark, data_dir), decoder))
+    return extraction.extract_fields(decode_once(_files(spark, data_dir), decoder))
 
 
 def rejoin_wrapped_clauses(
     spark: SparkSession, data_dir: str, decoder: Decoder | None = None
 ) -> DataFrame:
     """Restore whole numbered clauses from hard-wrapped lines, across page breaks."""
-    return extraction.rejoin_clauses(documents.decode_once(_files(spark, data_dir), decoder))
+    return extraction.rejoin_clauses(decode_once(_files(spark, data_dir), decoder))
 
 
 def model_clause_extraction(

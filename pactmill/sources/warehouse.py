@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pactmill.scale.parallelism import together
+from pactmill.parallelism import together
 from pactmill.sources.catalog import VERSION_COLUMN, Database, Table
 from pactmill.sources.folders import Folder
 from pactmill.sources.scratch import fresh_folder

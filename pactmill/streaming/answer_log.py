@@ -18,8 +18,8 @@ from pactmill.operators.audits import (
     summarise_replies,
     summarise_requests,
 )
+from pactmill.parallelism import together
 from pactmill.scale.ordering import drop_copies
-from pactmill.scale.parallelism import together
 from pactmill.sources import tables
 from pactmill.sources.catalog import Table
 from pactmill.sources.warehouse import Warehouse

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pactmill.operators.cleaning import clean_elements
 from pactmill.operators.explorer import list_contracts
 from pactmill.operators.extraction import split_elements
-from pactmill.operators.files import Decoder, rejected_files
+from pactmill.operators.files import Decoder, decode_once, rejected_files
 from pactmill.operators.insights import summarise_contracts
 from pactmill.operators.reports import figures_from_totals, running_totals
-from pactmill.plans.documents import decode_once
-from pactmill.scale.parallelism import together
+from pactmill.parallelism import together
 from pactmill.sources import tables
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.batches import start_batches
