@@ -16,6 +16,13 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Inputs on one machine are small, so they need finer splits to reach all cores.
+_SINGLE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(local_cores: int | None = None, **overrides: str) -> SparkSession:
     """Start or reuse a session.
@@ -27,7 +34,7 @@ def build_session(local_cores: int | None = None, **overrides: str) -> SparkSess
     if local_cores:
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
-        options["spark.sql.files.openCostInBytes"] = "1m"
+        options |= _SINGLE_MACHINE
     return SparkSession.builder.appName("pactmill").config(map=options | overrides).getOrCreate()
 
 

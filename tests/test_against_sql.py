@@ -1,5 +1,7 @@
 """Each job against the SQL beside it, on generated, hand-built and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from pactmill.__main__ import available_jobs
@@ -33,10 +35,19 @@ def check(spark, name: str, folder: str) -> None:
     assert_same_rows(result.select(*wanted.column_names) if name in PARTIAL else result, wanted)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def checks(spark, request) -> dict[str, Future]:
+    """The selected checks, run side by side because tiny jobs mostly wait for their planning."""
+    folder = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = sorted({item.callspec.params["name"] for item in selected})
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in names}
+
+
 @pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_job_equals_its_sql(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_job_equals_its_sql(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.usefixtures("tiny_limits")
