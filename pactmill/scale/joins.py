@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from pactmill import settings
 from pactmill.sources.scratch import checkpoint
 
-# A key beyond this many has under a thousandth of the rows, and is joined like any other.
-_MAX_HOT_KEYS = 1_000
-
 # How often the smallest key worth spreading is expected to show in the sample that looks for it.
 _SIGHTINGS = 25
 
@@ -35,10 +32,13 @@ def lookup(
 ) -> DataFrame:
     """``join_on`` for many ``rows`` per key and few ``details``, salting the hot keys.
 
-    The rows of a hot key are dealt out over several salts and its details are copied to each;
-    other keys are joined as usual. Hot keys are looked for in ``profile``, which defaults to
-    ``rows`` and may be any frame with the same keys that is cheaper to scan.
+    Details whose files are known to be small are broadcast. Otherwise the rows of a hot key are
+    dealt out over several salts and its details are copied to each; other keys are joined as
+    usual. Hot keys are looked for in ``profile``, which defaults to ``rows`` and may be any frame
+    with the same keys that is cheaper to scan.
     """
+    if _planned_bytes(details) <= settings.BROADCAST_BYTES.value_for(details):
+        return join_on(rows, F.broadcast(details), keys, how)
     # Both sides must agree on which keys are hot, even if they hold them in different types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
     hot = _hot_keys((rows if profile is None else profile).select(*keys), key_hash)
@@ -72,6 +72,11 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return lookup(rows, groups.where("group_size > 1"), keys)
 
 
+def _planned_bytes(frame: DataFrame) -> int:
+    """The planner's size for a frame: that of its files, as if no filter or grouping shrank it."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
     """Estimate how many partitions each key fills, by its hash, for those that fill half of one.
 
@@ -80,8 +85,10 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
     floor = settings.HOT_KEY_ROWS.value_for(rows)
     fraction = min(1.0, _SIGHTINGS / floor)
     sample = rows.sample(fraction, seed=0).select(key_hash.alias("hash"))
-    # The rollup adds the size of the whole sample, under a null hash.
-    sightings = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    partition = sightings.pop(None, 0) / settings.SHUFFLE_PARTITIONS.value_for(rows)
+    partitions = settings.SHUFFLE_PARTITIONS.value_for(rows)
+    # Only two keys per partition can fill half of one. The rollup adds the total, as a null hash.
+    counts = sample.rollup("hash").count().orderBy(F.desc("count"))
+    sightings = dict(counts.take(2 * partitions + 1))
+    partition = sightings.pop(None, 0) / partitions
     bar = max(floor * fraction, partition / 2)
     return {key: count / partition for key, count in sightings.items() if count > bar}

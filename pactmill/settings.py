@@ -23,6 +23,9 @@ class Setting(NamedTuple):
 # Most questions or centres that are sent whole to every task.
 BROADCAST_ROWS = Setting("spark.pactmill.broadcastRows", 4_096)
 
+# Most stored bytes of a lookup table that is sent whole to every task.
+BROADCAST_BYTES = Setting("spark.pactmill.broadcastBytes", 4 << 20)
+
 # Most phrase rules that are compiled into one SQL expression.
 INLINE_RULES = Setting("spark.pactmill.inlineRules", 256)
 

@@ -48,11 +48,16 @@ class SchemaMismatch(ValueError):
 
 def check_schema(frame: DataFrame, table: str) -> DataFrame:
     """Return ``frame`` if it has every declared column of ``table``. Extra columns are fine."""
+    return check_columns(frame, INPUT_SCHEMAS[table], table)
+
+
+def check_columns(frame: DataFrame, columns: str, table: str) -> DataFrame:
+    """Return ``frame`` if it has the ``columns`` of a DDL string, or raise ``SchemaMismatch``."""
     found = dict(frame.dtypes)
     problems = [
         f"{field.name} should be {field.dataType.simpleString()} "
         f"but is {found.get(field.name, 'missing')}"
-        for field in StructType.fromDDL(INPUT_SCHEMAS[table])
+        for field in StructType.fromDDL(columns)
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:

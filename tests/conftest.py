@@ -15,6 +15,7 @@ from tests.support.tables import write_table
 # Low enough for a few dozen rows to take every path that is meant for large data.
 TINY_LIMITS = {
     settings.BROADCAST_ROWS: 1,
+    settings.BROADCAST_BYTES: -1,
     settings.INLINE_RULES: 2,
     settings.HOT_KEY_ROWS: 1,
     settings.TILE_ROWS: 7,
