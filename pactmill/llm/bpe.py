@@ -12,6 +12,7 @@ import heapq
 import os
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import count, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -24,36 +25,50 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.llm.batches import ids_and_bytes, in_small_batches, lists, offsets_of, stretches
+from pactmill.llm.batches import (
+    ids_and_bytes,
+    in_small_batches,
+    lists,
+    offsets_of,
+    ranges,
+    stretches,
+)
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # How the default vocabulary splits a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A piece knows the token after it, and what the two would merge to. When a pair is contracted, its
+# first piece goes, its second becomes the merged token, and the piece before them learns of that.
 CONTRACT_PAIRS_SQL = """
-WITH RECURSIVE pieces(word, start, stop, token, settled) AS (
-    SELECT word, start, start + 1, token, false FROM word_bytes
+WITH RECURSIVE pieces(word, start, stop, token, next, merged, settled) AS (
+    SELECT word, start, start + 1, token, next, merged, false
+    FROM word_bytes LEFT JOIN merges USING (token, next)
     UNION ALL (
-        WITH open AS (SELECT * FROM pieces WHERE NOT settled),
-        chosen AS (
-            SELECT one.word, min(merged::BIGINT << 32 | one.start << 16 | next.stop) AS pair
-            FROM open AS one
-            JOIN open AS next ON next.word = one.word AND next.start = one.stop
-            JOIN merges ON merges.first = one.token AND merges.second = next.token
-            GROUP BY one.word
+        WITH lowest AS (
+            SELECT word, min((merged::BIGINT << 32) | (start << 16) | stop) AS pair
+            FROM pieces
+            WHERE merged IS NOT NULL
+            GROUP BY word
         ),
         best AS (
             SELECT word, (pair >> 32)::INT AS token,
-                   (pair >> 16 & 65535)::INT AS start, (pair & 65535)::INT AS stop
-            FROM chosen
+                   ((pair >> 16) & 65535)::INT AS start, (pair & 65535)::INT AS stop
+            FROM lowest
+        ),
+        contracted AS (
+            SELECT word,
+                   if(piece.start = best.stop, best.start, piece.start) AS start,
+                   piece.stop,
+                   if(piece.start = best.stop, best.token, piece.token) AS token,
+                   if(piece.stop = best.start, best.token, piece.next) AS next,
+                   best.token IS NULL AS settled
+            FROM pieces AS piece LEFT JOIN best USING (word)
+            WHERE NOT piece.settled AND piece.start IS DISTINCT FROM best.start
         )
-        SELECT open.word, open.start,
-               if(open.start = best.start, best.stop, open.stop),
-               if(open.start = best.start, best.token, open.token),
-               best.word IS NULL
-        FROM open LEFT JOIN best ON best.word = open.word
-        WHERE open.stop IS DISTINCT FROM best.stop
+        SELECT word, start, stop, token, next, merged, settled
+        FROM contracted LEFT JOIN merges USING (token, next)
     )
 )
 SELECT word, token FROM pieces WHERE settled ORDER BY word, start
@@ -68,7 +83,7 @@ GROUP BY document
 # The query rewrites a word once per merge, which is quadratic. Longer words use a heap instead.
 LONGEST_SQL_WORD = 256
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 500_000
 _TEXT_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 18
 _TOKENS_AT_ONCE = 1 << 18
@@ -95,7 +110,7 @@ class Vocabulary(NamedTuple):
         ]
         columns = list(np.array(merges, np.int32).reshape(-1, 3).T.copy())
         tokens = {"token": pa.array(ranks.values(), pa.int32()), "hex": [*map(bytes.hex, ranks)]}
-        merge_table = pa.table(columns, ["first", "second", "merged"])
+        merge_table = pa.table(columns, ["token", "next", "merged"])
         return cls(dict(ranks), pattern, merge_table, pa.table(tokens))
 
     @classmethod
@@ -172,7 +187,7 @@ class _Codec:
         self._database = database
         self._ranks = vocabulary.ranks
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -228,18 +243,21 @@ class _Codec:
     def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
         lengths = np.array([len(word) for word in words], np.int64)
         numbers = np.arange(len(words), dtype=np.int32)
-        owners = np.repeat(numbers, lengths)
+        starts = ranges(0, lengths).astype(np.int32)
+        tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         word_bytes = {
-            "word": owners,
-            "start": (np.arange(len(owners)) - offsets_of(lengths)[owners]).astype(np.int32),
-            "token": self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)],
+            "word": np.repeat(numbers, lengths),
+            "start": starts,
+            "token": tokens,
+            "next": pa.array(np.roll(tokens, -1), mask=np.roll(starts, -1) == 0),
         }
         pieces = self._query(CONTRACT_PAIRS_SQL, "word_bytes", pa.record_batch(word_bytes))
-        return lists(pieces["token"].to_numpy(), np.searchsorted(pieces["word"].to_numpy(), numbers))
+        word, token = (column.to_numpy() for column in pieces.columns)
+        return lists(token, np.searchsorted(word, numbers))
 
     def _query(self, sql: str, name: str, rows: pa.RecordBatch) -> pa.Table:
         self._database.register(name, pa.table(rows))
-        return self._database.execute(sql).to_arrow_table()
+        return self._database.sql(sql).to_arrow_table()
 
 
 def _contract_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
