@@ -1,15 +1,15 @@
 """How likely an extraction is to be right, given the confidence that the extractor reported."""
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pactmill.functions.scores import in_unit_range, risk_tier
-from pactmill.sources.scratch import checkpoint
+from pactmill.scale.joins import lookup
+from pactmill.sources.scratch import checkpoint, stage
 
-# Applying a mapping rounds its values to this many decimals, which bounds its number of steps.
-_STEP_DECIMALS = 4
+# Scores meet the steps of a mapping in so many ranges of equal width.
+_RANGES = 4_096
 
 
 def fit_calibration(elements: DataFrame, labels: DataFrame) -> DataFrame:
@@ -49,20 +49,25 @@ def with_calibrated_confidence(elements: DataFrame, mapping: DataFrame) -> DataF
 
     It is null for scores outside 0 to 1, and for all if the mapping is empty.
     """
-    steps = (
-        mapping.groupBy(F.round("calibrated", _STEP_DECIMALS).alias("level"))
-        .agg(F.min("confidence_score").alias("start"))
-        .toArrow()
-        .sort_by("start")
-        .to_pydict()
-    )
-    levels = F.lit(steps["level"]).cast("array<double>")
-    splits = [float("-inf"), *steps["start"][1:], 2.0, float("inf")]
     score = F.col("confidence_score")
-    valid = elements.withColumn("_score", F.when(in_unit_range(score), score))
-    stepped = Bucketizer(splits=splits, inputCol="_score", outputCol="_step").transform(valid)
-    calibrated = F.get(levels, F.col("_step").cast("int"))
-    return stepped.withColumn("calibrated", calibrated).drop("_score", "_step")
+    score_range = F.when(in_unit_range(score), F.floor(score * _RANGES)).alias("_range")
+    starts = mapping.groupBy("calibrated").agg(F.min(score).alias("confidence_score"))
+    steps = starts.groupBy(score_range).agg(F.collect_list(F.struct("*")).alias("_steps"))
+    # The fit never falls, so the level that reaches into a range is the highest one before it.
+    in_order = Window.orderBy("_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entry_level = F.coalesce(
+        F.max(F.array_max("_steps.calibrated")).over(earlier),
+        F.min(F.array_min("_steps.calibrated")).over(everywhere),
+    )
+    ranges = mapping.sparkSession.range(_RANGES + 1).toDF("_range").join(steps, "_range", "left")
+    ranges = stage(ranges.withColumn("_entry_level", entry_level))
+
+    passed = F.filter("_steps", lambda step: step["confidence_score"] <= score)
+    calibrated = F.greatest("_entry_level", F.array_max(passed["calibrated"]))
+    placed = lookup(elements.withColumn("_range", score_range), ranges, ["_range"], "left")
+    return placed.withColumn("calibrated", calibrated).drop(*ranges.columns)
 
 
 def recalibrate_tiers(silver: DataFrame, mapping: DataFrame) -> DataFrame:

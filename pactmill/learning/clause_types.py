@@ -1,8 +1,10 @@
 """Clause types learned from hand-made labels."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.text import has_content
@@ -12,7 +14,8 @@ from pactmill.learning.evaluation import accuracy
 from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import drop_copies
 
-_PREDICTION_TYPE = "struct<predicted_type: string, probability: double>"
+# A block's best label: its score negated, and the likelihood of the block relative to its own.
+_CANDIDATE_TYPE = "struct<cost: double, label: string, mass: double>"
 
 
 def train(elements: DataFrame, labels: DataFrame) -> DataFrame:
@@ -24,18 +27,21 @@ def train(elements: DataFrame, labels: DataFrame) -> DataFrame:
 
 def predict(elements: DataFrame, model: DataFrame) -> DataFrame:
     """The likeliest type of each distinct element with text, and its probability."""
-    bayes = naive_bayes.fit(naive_bayes.load_counts(model))
+    return classify(drop_copies(_texts(elements), "element_id"), model).drop("text")
 
-    def classify(texts: pa.Array) -> pa.Array:
-        scores = bayes.evidence(count_words(texts)) + bayes.log_priors
-        probability = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        best = bayes.labels.take(scores.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, probability], ["predicted_type", "probability"])
 
-    prediction = F.arrow_udf(classify, _PREDICTION_TYPE)("text") if bayes else F.lit(None)
-    texts = drop_copies(_texts(elements), "element_id")
-    predicted = texts.withColumn("prediction", prediction.cast(_PREDICTION_TYPE))
-    return predicted.select("element_id", "prediction.*")
+def classify(rows: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``predicted_type`` and ``probability`` to distinct rows; null if the model is empty."""
+    candidates = [_best_of_block(bayes, text) for (bayes,) in naive_bayes.fit_blocks(model)]
+    candidates = candidates or [F.lit(None).cast(_CANDIDATE_TYPE)]
+    scored = reduce(DataFrame.union, (rows.withColumn("best", F.array(one)) for one in candidates))
+    if len(candidates) > 1:
+        gathered = F.sort_array(F.flatten(F.collect_list("best")))
+        scored = scored.groupBy(rows.columns).agg(gathered.alias("best"))
+    mass = "aggregate(best, 0D, (sum, block) -> sum + block.mass * exp(best[0].cost - block.cost))"
+    return scored.selectExpr(
+        *rows.columns, "best[0].label AS predicted_type", f"1 / {mass} AS probability"
+    )
 
 
 def mark_held_out(predictions: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,6 +56,17 @@ def held_out_accuracy(marked: DataFrame, labels: DataFrame) -> DataFrame:
     return accuracy(tested, F.expr("predicted_type = label"), F.col("weight"))
 
 
+def _best_of_block(bayes: naive_bayes.NaiveBayes, text: str) -> Column:
+    def nominate(texts: pa.Array) -> pa.Array:
+        scores = bayes.evidence(count_words(texts)) + bayes.log_priors
+        top = scores.max(axis=1)
+        mass = np.exp(scores - top[:, None]).sum(axis=1)
+        label = bayes.labels.take(scores.argmax(axis=1))
+        return pa.StructArray.from_arrays([-top, label, mass], ["cost", "label", "mass"])
+
+    return F.arrow_udf(nominate, _CANDIDATE_TYPE)(text)
+
+
 def _texts(elements: DataFrame) -> DataFrame:
     worded = elements.where(has_content("content_text"))
     return worded.selectExpr("element_id", "content_text AS text")

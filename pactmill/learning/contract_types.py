@@ -5,6 +5,7 @@ fold. A prediction can therefore question the type on record instead of merely r
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,29 +54,12 @@ def predict(clauses: DataFrame, model: DataFrame, cross_fitted: bool = True) ->
     Evidence adds up over clauses, so each batch reports its share per contract and no task needs
     a whole one.
     """
-    counts = naive_bayes.load_counts(model)
-    fits = [naive_bayes.fit(counts, fold if cross_fitted else None) for fold in range(FOLDS)]
-    fits = {fold: fitted for fold, fitted in enumerate(fits) if fitted}
-    if not fits:
+    left_out = range(FOLDS) if cross_fitted else [None] * FOLDS
+    blocks = [_best_of_block(clauses, fits) for fits in naive_bayes.fit_blocks(model, left_out)]
+    if not blocks:
         return clauses.selectExpr("path", "string(NULL) AS predicted_type").limit(0)
-    labels = next(iter(fits.values())).labels.to_pylist()
-
-    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _evidence_per_path(batch, fits)
-
-    priors = F.coalesce(
-        *(F.when(F.col("fold") == fold, F.lit(fitted.log_priors)) for fold, fitted in fits.items())
-    )
-    totals = (
-        clauses.select("path", "fold", "text")
-        .mapInArrow(weigh, "path string, fold int, evidence array<double>")
-        .groupBy("path", "fold")
-        .agg(vector_sum("evidence", len(labels)).alias("evidence"))
-        .withColumn("scores", F.zip_with("evidence", priors, lambda words, prior: words + prior))
-    )
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
-    return totals.select("path", F.element_at(F.lit(labels), best).alias("predicted_type"))
+    best = F.min(F.when(F.col("cost") < float("inf"), F.struct("cost", "label")))["label"]
+    return reduce(DataFrame.union, blocks).groupBy("path").agg(best.alias("predicted_type"))
 
 
 def out_of_fold_accuracy(predictions: DataFrame) -> DataFrame:
@@ -90,13 +74,34 @@ def _kept(elements: DataFrame, column: str) -> DataFrame:
     return drop_copies(kept, "element_id").drop("element_id")
 
 
+def _best_of_block(clauses: DataFrame, fits: list[naive_bayes.NaiveBayes]) -> DataFrame:
+    """Each path's likeliest ``label`` of one block, and its score negated as ``cost``."""
+    labels = fits[0].labels.to_pylist()
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _evidence_per_path(batch, fits)
+
+    priors = F.array(*(F.lit(fitted.log_priors) for fitted in fits))[F.col("fold")]
+    totals = (
+        clauses.select("path", "fold", "text")
+        .mapInArrow(weigh, "path string, fold int, evidence array<double>")
+        .groupBy("path")
+        .agg(F.min("fold").alias("fold"), vector_sum("evidence", len(labels)).alias("evidence"))
+        .withColumn("costs", F.zip_with("evidence", priors, lambda words, prior: -words - prior))
+        .withColumn("cost", F.array_min("costs"))
+    )
+    best = F.array_position("costs", F.col("cost")).cast("int")
+    return totals.select("path", "cost", F.element_at(F.lit(labels), best).alias("label"))
+
+
 def _evidence_per_path(
-    batch: pa.RecordBatch, fits: dict[int, naive_bayes.NaiveBayes]
+    batch: pa.RecordBatch, fits: list[naive_bayes.NaiveBayes]
 ) -> Iterator[pa.RecordBatch]:
     """Pool the words of each path in the batch, and score them with the model of its fold."""
     paths, counts = batch["path"].dictionary_encode(), count_words(batch["text"])
     path, fold_of_clause = to_numpy(paths.indices), to_numpy(batch["fold"])
-    for fold, bayes in fits.items():
+    for fold, bayes in enumerate(fits):
         in_fold = fold_of_clause == fold
         own = counts.where(in_fold[counts.text])
         evidence = bayes.evidence(own._replace(texts=len(paths.dictionary), text=path[own.text]))

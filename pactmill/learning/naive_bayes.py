@@ -1,10 +1,12 @@
 """Multinomial naive Bayes over hashed words.
 
 Training is one aggregation, and its counts add up. They are kept apart by fold, so that a model
-without any one fold costs no further pass over the texts.
+without any one fold costs no further pass over the texts. Labels are scored a block at a time, so
+there can be any number of them.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -13,12 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.functions.matrices import on_grid, positions_in, to_numpy
 from pactmill.functions.words import WordCounts, count_words, word_hashes
 
-# Together these fix the size of a model, whatever it is trained on: 16 MiB at most.
 FEATURES = 2**15
-MAX_LABELS = 128
 
 _SMOOTHING = 0.2
 
@@ -27,7 +28,7 @@ _EXAMPLE = FEATURES
 
 
 class NaiveBayes(NamedTuple):
-    """A fitted model: one log prior per label, and features by labels of log likelihoods."""
+    """A block of labels: the log of their examples, and features by labels of log likelihoods."""
 
     labels: pa.Array
     log_priors: np.ndarray
@@ -54,38 +55,41 @@ def count_features(examples: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(model: DataFrame) -> pa.Table:
-    """Fetch a stored model's rows for its ``MAX_LABELS`` most frequent labels."""
-    frequent = model.groupBy("label").agg(F.sum("examples").alias("total"))
-    frequent = frequent.orderBy(F.desc("total"), "label").limit(MAX_LABELS)
-    return model.join(F.broadcast(frequent), "label", "left_semi").toArrow()
+def fit_blocks(
+    model: DataFrame, left_out: Sequence[int | None] = (None,)
+) -> Iterator[list[NaiveBayes]]:
+    """For each block of a stored model's labels, one fit per fold that is ``left_out``.
 
+    Scores of different blocks can be compared. A label without examples can never win.
+    """
+    used = model.select("fold", F.explode("counts.feature").alias("feature")).distinct().toArrow()
+    labels = (row.label for row in model.select("label").distinct().sort("label").toLocalIterator())
+    while block := list(islice(labels, settings.LABELS_PER_BLOCK.value_for(model))):
+        counts = model.where(F.col("label").isin(block)).toArrow()
+        yield [
+            _fit(pa.array(block), _without(counts, fold), _without(used, fold)["feature"].unique())
+            for fold in left_out
+        ]
 
-def fit(counts: pa.Table, without_fold: int | None = None) -> NaiveBayes | None:
-    """Turn loaded counts into a model, or None if they hold no example.
 
-    The labels are the same whichever fold is left out. One without examples can never win.
-    """
-    labels = counts["label"].unique().sort()
-    if without_fold is not None:
-        counts = counts.filter(pc.not_equal(counts["fold"], without_fold))
-    if not counts.num_rows:
-        return None
-    label = positions_in(counts["label"], labels)
-    examples = np.bincount(label, to_numpy(counts["examples"]), len(labels))
-    with np.errstate(divide="ignore"):
-        log_priors = np.log(examples / examples.sum())
+def _without(rows: pa.Table, fold: int | None) -> pa.Table:
+    return rows if fold is None else rows.filter(pc.not_equal(rows["fold"], fold))
 
-    feature, count = map(to_numpy, pc.list_flatten(counts["counts"]).flatten())
-    slot = feature * len(labels) + label[to_numpy(pc.list_parent_indices(counts["counts"]))]
-    occurrences = np.bincount(slot, count, FEATURES * len(labels)).reshape(FEATURES, len(labels))
+
+def _fit(labels: pa.Array, counts: pa.Table, known_features: pa.Array) -> NaiveBayes:
+    occurrences, examples = np.zeros((FEATURES, len(labels))), np.zeros(len(labels))
+    for row, label in enumerate(positions_in(counts["label"], labels)):
+        feature, count = map(to_numpy, counts["counts"][row].values.flatten())
+        occurrences[feature, label] += count
+        examples[label] += counts["examples"][row].as_py()
 
     # Words never seen in training say nothing, rather than favouring the rare labels.
-    seen = occurrences.any(axis=1)
+    seen = np.sort(to_numpy(known_features))
     smoothed = occurrences[seen] + _SMOOTHING
     log_likelihoods = np.zeros(occurrences.shape, dtype=np.float32)
     log_likelihoods[seen] = on_grid(np.log(smoothed / smoothed.sum(axis=0)))
-    return NaiveBayes(labels, log_priors, log_likelihoods)
+    with np.errstate(divide="ignore"):
+        return NaiveBayes(labels, np.log(examples), log_likelihoods)
 
 
 def _features_of(counts: WordCounts) -> np.ndarray:

@@ -1,8 +1,8 @@
 """A text embedding learned from the portfolio itself, by latent semantic analysis.
 
 The leading directions of the TF-IDF matrix come from a randomised Nyström sketch of its Gram matrix
-(Halko, Martinsson and Tropp, 2011). That takes a single scan, in which every task reports a matrix
-whose size depends on the vocabulary alone.
+(Halko, Martinsson and Tropp, 2011). That takes a single scan. Words are hashed into a fixed number
+of features, so every word counts and the model has a bounded size.
 """
 
 import hashlib
@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +23,21 @@ from pactmill.functions.matrices import (
     to_vectors,
 )
 from pactmill.functions.vectors import is_usable, vector_sum
-from pactmill.functions.words import WordCounts, count_words
+from pactmill.functions.words import WordCounts, count_words, word_hashes
 from pactmill.learning.evaluation import accuracy
 from pactmill.operators.embedding import Embedder, embed_text
 from pactmill.operators.neighbours import nearest_others
-from pactmill.operators.text_search import word_frequencies
 from pactmill.scale.ordering import drop_copies
 from pactmill.sources.scratch import checkpoint
 
 LEARNED_DIMENSION = 32
-VOCABULARY_SIZE = 8_192
+FEATURES = 2**15
 
 _SKETCH_DIRECTIONS = 64
 
+# A faint direction of its own places even a word that has no part in the leading ones.
+_OWN_WEIGHT = 2**-12
+
 
 def worded_texts(elements: DataFrame) -> DataFrame:
     """The ``text`` of each distinct element that has an ASCII letter."""
@@ -43,17 +46,13 @@ def worded_texts(elements: DataFrame) -> DataFrame:
 
 
 def train(texts: DataFrame) -> DataFrame:
-    """The model as a table: a ``vector`` for each of the most widespread words."""
-    frequent = (
-        word_frequencies(texts, "text")
-        .where(r"word IS NULL OR word RLIKE '\\p{L}'")
-        .orderBy(F.desc("texts"), F.asc_nulls_first("word"))
-        .limit(VOCABULARY_SIZE + 1)
-        .toArrow()
-    )
-    # The first row holds the totals. The added 1 keeps a word that is in every text known.
-    holders = to_numpy(frequent["texts"])
-    vocabulary = frequent["word"][1:].combine_chunks()
+    """The model as a table: a ``vector`` for each ``feature`` that some word is hashed to."""
+    counted = texts.select("text").mapInArrow(_count_holders, "feature bigint, texts bigint")
+    counted = counted.groupBy("feature").agg(F.sum("texts").alias("texts"))
+    counted = counted.toArrow().sort_by("feature")
+    # The first row counts all texts. The added 1 keeps a word that is in every text known.
+    holders = to_numpy(counted["texts"])
+    vocabulary = counted["feature"][1:].combine_chunks()
     rarity = np.log((holders[:1] + 1) / holders[1:])
 
     vectors = np.zeros((len(vocabulary), LEARNED_DIMENSION))
@@ -63,21 +62,23 @@ def train(texts: DataFrame) -> DataFrame:
         sketch = _times_gram_matrix(texts, vocabulary, rarity, probes)
         leading = _principal_directions(probes, sketch)[:, :LEARNED_DIMENSION]
         vectors[:, : leading.shape[1]] = on_grid(leading * rarity[:, None])
-    model = pa.table({"word": vocabulary, "vector": to_vectors(vectors.astype(np.float32))})
+        vectors += _OWN_WEIGHT * np.sign(probes[:, :LEARNED_DIMENSION])
+    model = pa.table({"feature": vocabulary, "vector": to_vectors(vectors.astype(np.float32))})
     return texts.sparkSession.createDataFrame(model).coalesce(1)
 
 
 def load_embedder(model: DataFrame) -> Embedder:
     """Turn a stored model into an embedder for chunks and questions alike."""
-    table = model.limit(VOCABULARY_SIZE).toArrow().sort_by("word")
-    vocabulary = table["word"].combine_chunks()
+    table = model.toArrow().sort_by("feature")
+    vocabulary = table["feature"].combine_chunks()
     vectors = to_matrix(table["vector"]).reshape(-1, LEARNED_DIMENSION)
 
     def encode(texts: pa.Array) -> np.ndarray:
         known = _known_words(texts, vocabulary)
         return known.times(vectors, np.ones(len(known.word)))
 
-    return Embedder(f"portfolio-lsa-{hashlib.sha256(vectors.tobytes()).hexdigest()[:12]}", encode)
+    digest = hashlib.sha256(vectors.tobytes()).hexdigest()
+    return Embedder(f"portfolio-lsa-{digest[:12]}", encode, LEARNED_DIMENSION)
 
 
 def embed_texts(texts: DataFrame, embedder: Embedder) -> DataFrame:
@@ -90,7 +91,8 @@ def embed_texts(texts: DataFrame, embedder: Embedder) -> DataFrame:
 def neighbour_agreement(embeddings: DataFrame, labels: DataFrame) -> DataFrame:
     """How often a labelled element's nearest labelled neighbour has the same clause type.
 
-    Neighbours come from the cell search. A zero vector has none and counts as a miss.
+    Neighbours come from the approximate cell search, so the row is marked ``is_estimate``. A zero
+    vector has no neighbour and counts as a miss.
     """
     types = (
         labels.where("clause_type IS NOT NULL")
@@ -104,12 +106,31 @@ def neighbour_agreement(embeddings: DataFrame, labels: DataFrame) -> DataFrame:
     # A stock clause can be the neighbour of a great many, so cases are counted before the join.
     tallies = cases.groupBy("owner", "label").count()
     guessed = tallies.join(labelled.selectExpr("owner", "label AS guess"), "owner", "left")
-    return accuracy(guessed, F.expr("guess = label"), F.col("count"))
+    agreement = accuracy(guessed, F.expr("guess = label"), F.col("count"))
+    return agreement.withColumn("is_estimate", F.lit(True))
 
 
-def _known_words(texts: pa.Array, vocabulary: pa.Array) -> WordCounts:
-    """Word counts in terms of a fixed vocabulary, other words left out."""
+def _hashed_words(texts: pa.Array) -> WordCounts:
+    """Counts of the words that have a letter, with each word's feature in place of its spelling."""
     counts = count_words(texts)
+    has_letter = to_numpy(pc.match_substring_regex(counts.vocabulary, r"\p{L}"))
+    features = pa.array((word_hashes(counts.vocabulary) % FEATURES).astype(np.int64))
+    return counts._replace(vocabulary=features).where(has_letter[counts.word])
+
+
+def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch, the number of texts with each feature, and of all texts under the feature -1."""
+    for batch in batches:
+        counts = _hashed_words(batch["text"])
+        held = np.unique(counts.text * FEATURES + to_numpy(counts.vocabulary)[counts.word])
+        features, texts = np.unique(held % FEATURES, return_counts=True)
+        columns = [np.append(features, -1), np.append(texts, counts.texts)]
+        yield pa.record_batch(columns, ["feature", "texts"])
+
+
+def _known_words(texts: pa.Array, vocabulary: pa.Array) -> WordCounts:
+    """Word counts in terms of the features that training saw, other words left out."""
+    counts = _hashed_words(texts)
     word = positions_in(counts.vocabulary, vocabulary)[counts.word]
     return counts._replace(vocabulary=vocabulary, word=word).where(word >= 0)
 

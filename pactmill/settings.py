@@ -1,11 +1,12 @@
 """Size limits that choose between execution strategies.
 
-Each is read from the Spark session, so it can be tuned with ``--conf``. None of them changes an
-exact result: beyond a limit, the same work is done in a way that needs less memory per task.
+Each is read from the Spark session, so it can be tuned with ``--conf``. Except for the last two,
+none changes a result: beyond a limit, the same work is done with less memory per task.
 """
 
 from typing import NamedTuple
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 
@@ -19,6 +20,11 @@ class Setting(NamedTuple):
         """Return the value in the session that owns ``frame``."""
         return int(frame.sparkSession.conf.get(self.key, str(self.default)))
 
+    def value_in_task(self) -> int:
+        """Return the value that Spark passed to the running task; outside of one, the default."""
+        task = TaskContext.get()
+        return int((task and task.getLocalProperty(self.key)) or self.default)
+
 
 # Most questions or centres that are sent whole to every task.
 BROADCAST_ROWS = Setting("spark.pactmill.broadcastRows", 4_096)
@@ -38,4 +44,16 @@ TILE_ROWS = Setting("spark.pactmill.tileRows", 16_384)
 # Links left in a contracted graph at which one task finishes the job.
 FINISHING_LINKS = Setting("spark.pactmill.finishingLinks", 500_000)
 
+# Labels that a classifier scores in one pass. Each takes 128 KiB per task and fold.
+LABELS_PER_BLOCK = Setting("spark.pactmill.labelsPerBlock", 128)
+
+# Most model calls that one task makes, and thus that its retry repeats.
+CALLS_PER_TASK = Setting("spark.pactmill.callsPerTask", 256)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+# Most cells of an approximate search. Their centres go to every task: 32 MiB in 64 dimensions.
+SEARCH_CELLS = Setting("spark.pactmill.searchCells", 65_536)
+
+# A PDF with a stream that inflates beyond this is quarantined, so that it cannot sink its task.
+PDF_STREAM_BYTES = Setting("spark.pactmill.pdfStreamBytes", 256 << 20)

@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.learning import clause_types, contract_types, word_vectors
 from pactmill.learning.calibration import with_calibrated_confidence
 from pactmill.operators.embedding import embed_text
-from pactmill.plans.models import train_contract_types
+from pactmill.plans.models import train_clause_types, train_contract_types
 from pactmill.queries import models
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table
@@ -67,6 +68,32 @@ def test_contract_types_are_right_and_blind_to_their_own_label(spark, data_dir,
     assert (again.known_type, again.predicted_type) == ("unheard", known[0].predicted_type)
 
 
+def test_two_hundred_types_are_all_learned(spark, warehouse):
+    elements = [
+        {
+            "element_id": n,
+            "path": f"contract {n}",
+            "confidence_score": 0.9,
+            "content_text": f"stock wording with term{n % 200} and notion{n % 200}",
+            "extracted_fields": {"contract_type": f"type {n % 200}"},
+        }
+        for n in range(2_000)
+    ]
+    labels = [
+        {"element_id": n, "clause_type": f"type {n % 200}", "holdout": n < 400} for n in range(2_000)
+    ]
+    elements = frame(spark, "contract_elements", elements)
+    in_blocks = train_clause_types(elements, frame(spark, "clause_labels", labels), warehouse)
+    train_contract_types(elements, warehouse)
+    assert tuples(warehouse.read(tables.CLAUSE_TYPE_ACCURACY)) == [(400, 400, 1.0)]
+    assert tuples(warehouse.read(tables.CONTRACT_TYPE_ACCURACY)) == [(2_000, 2_000, 1.0)]
+
+    spark.conf.set(settings.LABELS_PER_BLOCK.key, 200)
+    at_once = clause_types.predict(elements, warehouse.read(tables.CLAUSE_TYPE_MODEL))
+    spark.conf.unset(settings.LABELS_PER_BLOCK.key)
+    assert_same_rows(in_blocks.drop("held_out"), at_once)
+
+
 def test_the_saved_model_types_later_contracts(spark, data_dir, small_dir, warehouse):
     models.learn_contract_types(spark, data_dir, warehouse.location)
     later = read_table(spark, small_dir, "contract_elements")
@@ -97,6 +124,14 @@ def test_a_saved_calibration_applies_to_later_scores(spark, odd_dir, warehouse):
     assert found == [0, 0, 0.6, 0.6, 1, 1, None, None, None]
 
 
+def test_a_fine_mapping_is_applied_exactly(spark):
+    mapping = spark.range(30_000).selectExpr(
+        "pow(id / 30000, 3) AS confidence_score", "sqrt(id / 30000) AS calibrated"
+    )
+    applied = with_calibrated_confidence(mapping.toDF("confidence_score", "saved"), mapping)
+    assert applied.where("calibrated = saved").count() == 30_000
+
+
 def test_calibration_can_move_a_contract_to_another_tier(spark, odd_dir):
     tiers = {row[0]: row[1:] for row in tuples(models.calibrated_risk_tiers(spark, odd_dir))}
     assert tiers["/ends/"] == (3, "LOW", pytest.approx(0.6), pytest.approx(1.2), "HIGH")
@@ -123,6 +158,14 @@ def test_learned_vectors_put_like_clauses_together(spark, data_dir, warehouse):
     assert recorded.tested == len(types) and recorded.correct == pytest.approx(hits, rel=0.02)
 
 
+def test_the_rarest_words_of_a_large_vocabulary_get_vectors(spark):
+    texts = spark.range(24_000).selectExpr(
+        "id AS element_id", "if(id % 2 = 0, 'stock wording ' || 'kind' || id % 50, 'rare' || id) text"
+    )
+    embedded = embed_text(texts, "text", word_vectors.load_embedder(word_vectors.train(texts)))
+    assert embedded.where("embedding IS NULL").isEmpty()
+
+
 def test_the_saved_embedder_treats_questions_like_clauses(spark, odd_dir, warehouse):
     stored = models.learn_clause_embedder(spark, odd_dir, warehouse.location)
     embedder = word_vectors.load_embedder(warehouse.read(tables.WORD_VECTORS))
