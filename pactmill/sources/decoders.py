@@ -16,4 +16,13 @@ def read_any_format(content: bytes) -> list[str]:
         return content.decode("utf-16").split("\f")
     if _CONTROL_BYTE.search(content):
         raise ValueError("the file is binary")
+    if _is_mostly_utf8(content):
+        raise ValueError("the text is UTF-8 with damaged bytes")
     return content.decode("cp1252").split("\f")
+
+
+def _is_mostly_utf8(content: bytes) -> bool:
+    """Whether most bytes beyond ASCII form UTF-8 characters, which Windows text rarely does."""
+    readable = len(content.decode(errors="ignore").encode())
+    plain = len(content.decode("ascii", errors="ignore"))
+    return readable - plain > len(content) - readable

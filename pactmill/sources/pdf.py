@@ -9,12 +9,11 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from pactmill.settings import PDF_STREAM_BYTES
+
 START_MARK = b"%PDF-"
 END_MARK = b"%%EOF"
 
-# One page never needs this much. A crafted stream that asks for more must not sink its task.
-_MAX_STREAM_BYTES = 256 * 1024**2
-
 _REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R")
 _OBJECT = re.compile(rb"\s*(\d+)\s+\d+\s+obj\s*(.*?)(?:\bstream\r?\n|endobj)", re.DOTALL)
 _VALUE = rb"\b\s*(\[[^\]]*\]|\d+\s+\d+\s+R|/?\w+)"
@@ -103,9 +102,9 @@ class _Document:
             if name != b"FlateDecode":
                 raise ValueError(f"unsupported stream filter {name.decode()}")
             inflater = zlib.decompressobj()
-            data = inflater.decompress(data, _MAX_STREAM_BYTES)
+            data = inflater.decompress(data, PDF_STREAM_BYTES.value_in_task())
             if not inflater.eof:
-                raise ValueError("a stream is cut off or inflates beyond reason")
+                raise ValueError(f"a stream is cut off or inflates beyond {PDF_STREAM_BYTES.key}")
         return data
 
     def _entry(self, dictionary: bytes, key: bytes) -> bytes:
