@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pactmill import queries
+from pactmill.plans.folder import process_folder
 from pactmill.session import build_session
 
 
@@ -24,7 +25,7 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, and write its result or show the first rows."""
-    jobs = available_jobs()
+    jobs = available_jobs() | {"process_folder": process_folder}
     summaries = (f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="python -m pactmill",
@@ -33,16 +34,27 @@ def main(argv: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs listed below")
-    parser.add_argument("data_dir", help="the folder that holds the input tables")
-    parser.add_argument("--target", help="the warehouse folder, for a job that publishes tables")
+    parser.add_argument("data_dir", help="the folder of input tables; for process_folder, of files")
     parser.add_argument("--output", help="a new folder to write the result to as Parquet")
     parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
+    for_job = parser.add_argument_group("options of some jobs", argument_default=argparse.SUPPRESS)
+    job_options = [
+        for_job.add_argument("--target", help="the warehouse folder to publish tables in"),
+        for_job.add_argument("--contracts", help="report on this stored <warehouse>/<table>"),
+        for_job.add_argument("--parallel-calls", type=int, help="the most model calls at once"),
+        for_job.add_argument(
+            "--list-types",
+            action=argparse.BooleanOptionalAction,
+            help="list gold's clause types once per clause (the default), or count them",
+        ),
+    ]
     options = parser.parse_args(argv)
 
-    job = jobs[options.job]
-    if options.target and "target" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} publishes no tables, so it takes no --target")
-    extras = {"target": options.target} if options.target else {}
+    job, extras = jobs[options.job], {}
+    for option in (option for option in job_options if option.dest in options):
+        if option.dest not in inspect.signature(job).parameters:
+            parser.error(f"{options.job} takes no {option.option_strings[0]}")
+        extras[option.dest] = getattr(options, option.dest)
     result = job(build_session(options.local_cores), options.data_dir, **extras)
     if options.output:
         result.write.parquet(options.output)

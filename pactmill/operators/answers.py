@@ -55,9 +55,10 @@ def quote_sources(request: ChatRequest) -> str:
     asked = set(_TOKEN.findall(request.query_text.lower()))
     entries = []
     for entry_no, (source_no, hit) in enumerate(first_per_contract.values(), 1):
-        opening, citation = f"{entry_no}. {_describe(hit)}", f"[Source {source_no}]"
-        room = tokens_each - len(_TOKEN.findall(f'{opening}: "" {citation}'))
-        quote = _best_quote(hit.get("chunk_text") or "", asked, max(room, 1))
+        text, citation = hit.get("chunk_text") or "", f"[Source {source_no}]"
+        room = tokens_each - len(_TOKEN.findall(f'{entry_no}. {_describe(hit, 0)}: "" {citation}'))
+        quote = _best_quote(text, asked, max(room, 1))
+        opening = f"{entry_no}. {_describe(hit, text.find(quote))}"
         entries.append(f'{opening}: "{quote}" {citation}' if quote else f"{opening} {citation}")
     return "\n".join([*entries, closing])
 
@@ -80,7 +81,8 @@ def gather_hits(sources: DataFrame, questions: DataFrame, register: DataFrame) -
     """One row per question with its ten or fewer ``hits`` in order, each naming its parties."""
     cited = join_on(register, sources.select("path").distinct(), ["path"], "left_semi")
     parties = cited.select("path", *(f"extracted_fields.{name}" for name in _PARTIES))
-    hit = F.struct("source_no", "path", *SOURCE_COLUMNS, *_PARTIES)
+    pages = ["page_starts"] if "page_starts" in sources.columns else []
+    hit = F.struct("source_no", "path", *SOURCE_COLUMNS, *pages, *_PARTIES)
     return (
         lookup(sources, parties, ["path"], "left")
         .groupBy("question_id")
@@ -117,11 +119,12 @@ def report_answers(questions: DataFrame, generated: DataFrame) -> DataFrame:
     )
 
 
-def _describe(hit: dict[str, Any]) -> str:
-    """Document, page and parties, as far as they are known."""
+def _describe(hit: dict[str, Any], offset: int) -> str:
+    """Document, the page of an offset in the text, and parties, as far as they are known."""
     facts = [hit.get("document_name") or "Unnamed document"]
     if hit.get("page_id") is not None:
-        facts.append(f"page {hit['page_id']}")
+        turned = [page for page in hit.get("page_starts") or [] if page["offset"] <= offset]
+        facts.append(f"page {[hit, *turned][-1]['page_id']}")
     if parties := [hit[name] for name in _PARTIES if hit.get(name)]:
         facts.append(f"{'parties' if len(parties) > 1 else 'party'} {' and '.join(parties)}")
     return ", ".join(facts)

@@ -136,7 +136,7 @@ def pair_replies(replies: DataFrame, requests: DataFrame) -> DataFrame:
     """Join summarised, distinct replies to the requests that they answered in time."""
     wait = F.unix_micros("replied_at") - F.unix_micros("asked_at")
     return (
-        lookup(replies, requests, ["request_id"])
+        replies.join(requests, "request_id")
         .where(wait.between(0, MAX_WAIT_MICROS))
         .select(
             "reply_id", "request_id", "query_text", "failed", "answer", "source_documents",

@@ -2,7 +2,7 @@
 
 This is an inverted file (Jégou, Douze and Schmid, 2011): vectors are grouped into up to sqrt(n)
 cells and a question searches only its nearest cells. How many is not guessed. It is measured for
-each run, by searching a sample of the questions exactly.
+each index, by searching a sample of the questions exactly.
 """
 
 import math
@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.functions.matrices import (
     equal_pairs,
     positions_in,
@@ -23,25 +24,18 @@ from pactmill.functions.matrices import (
     to_vectors,
     unit_matrix,
 )
-from pactmill.operators.cells import settle, slabs, starting_centres, with_cell
+from pactmill.operators.cells import slabs, train_cells, with_cell
 from pactmill.scale.blocks import collect_sample
 from pactmill.scale.ranking import Ranking, rank_all, rank_by_cell
 from pactmill.sources.scratch import checkpoint
 
 TARGET_RECALL = 0.97
 
-# The centres go to every task: at this many they take 32 MiB in 64 dimensions.
-MAX_CELLS = 2**16
-
 # Shuffling a question to a cell costs about as much as scoring this many members there, so smaller
 # cells are made only as far as it takes to have a choice among them.
 _WORTHWHILE_CELL_SIZE = 2_048
 _MIN_CELLS = 64
 
-# More cells than this are placed on the cluster, from a sample of so many rows per cell.
-_CELLS_WORTH_SETTLING = 512
-_SETTLING_ROWS_PER_CELL = 256
-
 _CALIBRATION_QUESTIONS = 384
 
 _ITINERARY_TYPE = "struct<cells: array<int>, examined: bigint>"
@@ -55,42 +49,43 @@ class CellIndex(NamedTuple):
 
     A member may have an ``owner``, such as its contract, that questions of the same owner want to
     pass over. A cell has its ``centre``, its ``size``, and an ``owner`` if its members share one.
+    ``visits`` is the number of cells that a question searches, once it has been measured.
     """
 
     members: DataFrame
     cells: pa.Table
+    visits: int | None = None
 
 
 def build_cell_index(
-    vectors: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint
+    vectors: DataFrame, store: Callable[[DataFrame, np.ndarray], DataFrame] | None = None
 ) -> CellIndex:
-    """Group stored or checkpointed usable vectors into cells; ``store`` keeps the members."""
+    """Group stored or checkpointed usable vectors into cells.
+
+    ``store`` takes the members and the size of each cell; without it they are checkpointed.
+    """
     rows = vectors.count()
     worthwhile = max(_MIN_CELLS, rows // _WORTHWHILE_CELL_SIZE)
-    centres = starting_centres(vectors, rows, min(math.isqrt(rows), worthwhile, MAX_CELLS))
-    if len(centres) > _CELLS_WORTH_SETTLING:
-        share = min(1.0, len(centres) * _SETTLING_ROWS_PER_CELL / rows)
-        sample = vectors.select("embedding").sample(share, seed=1)
-        centres = settle(checkpoint(sample.repartition(F.hash("embedding"))), centres).means
-    members = store(with_cell(vectors, centres, centres).drop("squared_distance"))
-
-    facts = [F.count("*").alias("size")]
+    count = min(math.isqrt(rows), worthwhile, settings.SEARCH_CELLS.value_for(vectors))
+    centres, _, sizes = train_cells(vectors, rows, count)
+    members = with_cell(vectors, centres, centres).drop("squared_distance")
+    members = checkpoint(members) if store is None else store(members, sizes)
+
+    used = np.flatnonzero(sizes).astype(np.int32)
+    cells = {"cell": used, "size": sizes[used].astype(np.int64), "centre": to_vectors(centres[used])}
     if "owner" in members.columns:
-        facts.append(F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("owner"))
-    cells = members.groupBy("cell").agg(*facts).toArrow().sort_by("cell")
-    used_centres = to_vectors(centres[to_numpy(cells["cell"])])
-    return CellIndex(members, cells.append_column("centre", used_centres))
+        sole_owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("owner")
+        cells["owner"] = members.groupBy("cell").agg(sole_owner).toArrow().sort_by("cell")["owner"]
+    return CellIndex(members, pa.table(cells))
 
 
-def search_cells(
-    index: CellIndex, questions: DataFrame, ranking: Ranking, workload: DataFrame | None = None
-) -> DataFrame:
+def search_cells(index: CellIndex, questions: DataFrame, ranking: Ranking) -> DataFrame:
     """Rank the members of each question's nearest cells, as ``rank_all`` would rank them all.
 
     A question goes on to further cells until it is sure of ``k`` results, so it gets that many
-    whenever the index has them. Recall is measured on ``workload``, by default the questions.
+    whenever the index has them.
     """
-    visits = _visits_for_recall(index, questions if workload is None else workload, ranking)
+    visits = index.visits or visits_for_recall(index, questions, ranking)
     has_owners = "owner" in index.cells.column_names
 
     def enough(sizes: np.ndarray, asked: pa.StructArray) -> np.ndarray:
@@ -103,16 +98,16 @@ def search_cells(
 
 
 def plan_visits(
-    index: CellIndex, questions: DataFrame, rule: VisitRule, longest: int = MAX_CELLS
+    index: CellIndex, questions: DataFrame, rule: VisitRule, longest: int | None = None
 ) -> DataFrame:
     """Add each question's ``itinerary``: the ``cells`` to visit and the members ``examined``.
 
-    The rule chooses among the ``longest`` nearest cells. The result is checkpointed.
+    The rule chooses among the ``longest`` nearest cells, or all. The result is checkpointed.
     """
     if not index.cells.num_rows:
         return questions.withColumn("itinerary", F.expr(f"CAST((array(), 0) AS {_ITINERARY_TYPE})"))
     shared = questions.sparkSession.sparkContext.broadcast(index.cells)
-    longest = min(longest, index.cells.num_rows)
+    longest = min(longest or index.cells.num_rows, index.cells.num_rows)
 
     def plan_slab(asked: pa.StructArray, cells: pa.Table, centres: np.ndarray) -> pa.Array:
         remoteness = _remoteness(asked, cells, centres)
@@ -134,20 +129,14 @@ def plan_visits(
 
 
 def visit_cells(index: CellIndex, planned: DataFrame, ranking: Ranking) -> DataFrame:
-    """Rank the members of the cells on each question's itinerary."""
+    """Rank the members of the cells on each question's itinerary. Other cells are not read."""
     visits = planned.withColumn("cell", F.explode("itinerary.cells")).drop("itinerary")
-    return rank_by_cell(index.members, visits, ranking)
-
-
-def _remoteness(asked: pa.StructArray, cells: pa.Table, centres: np.ndarray) -> np.ndarray:
-    """Questions by cells: lower is nearer, and infinite if the cell holds only the asker's own."""
-    remoteness = -unit_matrix(asked.field("embedding")) @ centres.T
-    if "owner" in cells.column_names:
-        np.putmask(remoteness, equal_pairs(asked.field("owner"), cells["owner"]), np.inf)
-    return remoteness
+    visited = visits.select("cell").distinct().toArrow()["cell"].to_pylist()
+    members = index.members.where(f"cell IN ({', '.join(map(str, visited)) or 'NULL'})")
+    return rank_by_cell(members, visits, ranking)
 
 
-def _visits_for_recall(index: CellIndex, questions: DataFrame, ranking: Ranking) -> int:
+def visits_for_recall(index: CellIndex, questions: DataFrame, ranking: Ranking) -> int:
     """The fewest cells per question that hold ``TARGET_RECALL`` of a sample's exact results."""
     sample = collect_sample(questions, questions.count(), _CALIBRATION_QUESTIONS)
     numbered = sample.append_column("sample_no", pa.array(np.arange(sample.num_rows)))
@@ -163,3 +152,11 @@ def _visits_for_recall(index: CellIndex, questions: DataFrame, ranking: Ranking)
     results = zip(to_numpy(exact["sample_no"]), positions_in(exact["cell"], index.cells["cell"]))
     needed = [np.count_nonzero(remoteness[row] <= remoteness[row, cell]) for row, cell in results]
     return int(np.quantile(needed, TARGET_RECALL, method="higher"))
+
+
+def _remoteness(asked: pa.StructArray, cells: pa.Table, centres: np.ndarray) -> np.ndarray:
+    """Questions by cells: lower is nearer, and infinite if the cell holds only the asker's own."""
+    remoteness = -unit_matrix(asked.field("embedding")) @ centres.T
+    if "owner" in cells.column_names:
+        np.putmask(remoteness, equal_pairs(asked.field("owner"), cells["owner"]), np.inf)
+    return remoteness

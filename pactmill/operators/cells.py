@@ -25,10 +25,7 @@ from pactmill.scale.blocks import collect_sample
 
 _SAMPLE_PER_CELL = 48
 _MAX_SAMPLE_ROWS = 2**17
-_MAX_SAMPLE_STEPS = 20
-
-# Comparisons of a sampled row with a centre that the start may spend on one machine.
-_SAMPLE_BUDGET = 2**26
+_SAMPLE_STEPS = 12
 
 # Entries in one matrix of rows by centres.
 _MATRIX_ENTRIES = 2**20
@@ -46,7 +43,39 @@ class Cells(NamedTuple):
     sizes: np.ndarray
 
 
-def starting_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
+def train_cells(vectors: DataFrame, rows: int, cells: int) -> Cells:
+    """Up to ``cells`` settled cells for the ``rows`` usable embeddings of a stored frame."""
+    return _settle(vectors, _starting_centres(vectors, rows, cells))
+
+
+def with_cell(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of each row's nearest anchor, and its ``squared_distance`` from the mean."""
+    shared = vectors.sparkSession.sparkContext.broadcast((anchors, means))
+
+    def place(embeddings: pa.Array) -> pa.Array:
+        anchors, means = shared.value
+        points = unit_matrix(embeddings)
+        cell = nearest_centre(points, anchors)
+        squared_distance = np.square(points - means[cell]).sum(axis=1)
+        return pa.StructArray.from_arrays([cell, squared_distance], ["cell", "squared_distance"])
+
+    placement = F.arrow_udf(place, "cell int, squared_distance double")("embedding")
+    return vectors.withColumn("placement", placement).select(*vectors.columns, "placement.*")
+
+
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre by Euclidean distance."""
+    handicap = np.square(centres).sum(axis=1) / 2
+    nearest = [(part @ centres.T - handicap).argmax(axis=1) for part in slabs(points, centres)]
+    return np.concatenate(nearest).astype(np.int32)
+
+
+def slabs(points: np.ndarray | pa.Array, centres: np.ndarray) -> Iterator[np.ndarray | pa.Array]:
+    """Cut points into runs whose comparison with all centres takes a few megabytes."""
+    return pieces(points, _MATRIX_ENTRIES // len(centres))
+
+
+def _starting_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
     """Up to ``cells`` centres from a sample of the ``rows`` usable embeddings in ``vectors``."""
     if not rows:
         return np.zeros((1, 1))
@@ -64,14 +93,14 @@ def starting_centres(vectors: DataFrame, rows: int, cells: int) -> np.ndarray:
     drawn = np.random.default_rng(0).choice(len(points), min(cells, len(points)), False, chances)
     centres = points[drawn]
     weighted = points * copies[:, None]
-    for _ in range(min(_MAX_SAMPLE_STEPS, _SAMPLE_BUDGET // (len(points) * len(centres)))):
+    for _ in range(_SAMPLE_STEPS):
         cell = nearest_centre(points, centres)
         sizes = np.bincount(cell, copies, minlength=len(centres))
         centres = _means(sum_by_group(weighted, cell, len(centres)), sizes, centres)
     return centres
 
 
-def settle(vectors: DataFrame, anchors: np.ndarray) -> Cells:
+def _settle(vectors: DataFrame, anchors: np.ndarray) -> Cells:
     """Take Lloyd steps over all rows until a further one is measured to gain under 1%."""
     sums, sizes = _cell_sums(vectors, anchors)
     for _ in range(_MAX_STEPS):
@@ -80,36 +109,9 @@ def settle(vectors: DataFrame, anchors: np.ndarray) -> Cells:
         moved_sums, moved_sizes = _cell_sums(vectors, means)
         gain = spread - _squared_distances(moved_sums, moved_sizes, means)
         if gain <= _SETTLED_GAIN * spread + 1e-9:
-            break
+            return Cells(anchors, means, sizes)
         anchors, sums, sizes = means, moved_sums, moved_sizes
-    return Cells(anchors, _means(sums, sizes, anchors), sizes)
-
-
-def with_cell(vectors: DataFrame, anchors: np.ndarray, means: np.ndarray) -> DataFrame:
-    """Add the ``cell`` of each row's nearest anchor, and its ``squared_distance`` from the mean."""
-    shared = vectors.sparkSession.sparkContext.broadcast((anchors, means))
-
-    def place(embeddings: pa.Array) -> pa.Array:
-        anchors, means = shared.value
-        points = unit_matrix(embeddings)
-        cell = nearest_centre(points, anchors)
-        squared_distance = np.square(points - means[cell]).sum(axis=1)
-        return pa.StructArray.from_arrays([cell, squared_distance], ["cell", "squared_distance"])
-
-    placement = F.arrow_udf(place, "cell int, squared_distance double")("embedding")
-    return vectors.withColumn("placement", placement).select(*vectors.columns, "placement.*")
-
-
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre by Euclidean distance."""
-    handicap = np.square(centres).sum(axis=1) / 2
-    nearest = [(part @ centres.T - handicap).argmax(axis=1) for part in slabs(points, centres)]
-    return np.concatenate(nearest).astype(np.int32)
-
-
-def slabs(points: np.ndarray | pa.Array, centres: np.ndarray) -> Iterator[np.ndarray | pa.Array]:
-    """Cut points into runs whose comparison with all centres takes a few megabytes."""
-    return pieces(points, _MATRIX_ENTRIES // len(centres))
+    raise RuntimeError(f"the cells have not settled after {_MAX_STEPS} steps")
 
 
 def _cell_sums(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,12 @@
 """Searchable chunks: clean clauses that keep the document and page they came from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.columns import once
 from pactmill.functions.scores import is_confident
 from pactmill.functions.text import base_name, has_content, readable_share, squeeze_space
-from pactmill.operators.extraction import rejoin_clauses, split_elements
+from pactmill.operators.extraction import body_lines, clause_starts, split_elements
 from pactmill.scale.ordering import drop_copies
 
 LINEAGE = ("path", "document_name", "page_id", "element_type", "confidence_score")
@@ -14,20 +14,25 @@ CHUNK_COLUMNS = ("chunk_id", *LINEAGE, "chunk_text")
 
 # What identifies a chunk that was cut straight from a file.
 LINE_KEY = ("path", "element_no")
-CLAUSE_KEY = ("path", "clause_no")
+PASSAGE_KEY = ("path", "passage_no")
 
 PASSAGE_WORDS = 200
 PASSAGE_STRIDE = 160
+PASSAGE_LINES = 20
 
 
-def build_chunks(elements: DataFrame) -> DataFrame:
-    """One chunk for each distinct kept element that has some text."""
+def as_chunks(elements: DataFrame) -> DataFrame:
+    """The kept elements that have some text as chunks, as often as they were delivered."""
     wanted = elements.where(is_confident() & has_content("content_text")).selectExpr(
         "element_id AS chunk_id", "path", "page_id", "element_type", "confidence_score",
         "content_text AS chunk_text",
     )
-    named = drop_copies(wanted, "chunk_id").withColumn("document_name", base_name("path"))
-    return named.select(*CHUNK_COLUMNS)
+    return wanted.withColumn("document_name", base_name("path")).select(*CHUNK_COLUMNS)
+
+
+def build_chunks(elements: DataFrame) -> DataFrame:
+    """One chunk for each distinct kept element that has some text."""
+    return drop_copies(as_chunks(elements), "chunk_id")
 
 
 def line_chunks(documents: DataFrame) -> DataFrame:
@@ -39,16 +44,40 @@ def line_chunks(documents: DataFrame) -> DataFrame:
 
 
 def clause_chunks(documents: DataFrame) -> DataFrame:
-    """One chunk for each confident whole clause of decoded files, cited by its first page."""
-    clauses = rejoin_clauses(documents).select(
-        *CLAUSE_KEY,
+    """One chunk for each confident clause of decoded files, or for each passage of a long one.
+
+    A passage ends after ``PASSAGE_LINES``, or where a page ends with a sentence. ``page_id`` is its
+    first page, and ``page_starts`` says at which ``offset`` of the text each later page begins.
+    """
+    lines = F.col("lines")
+
+    def if_fresh_page(line: Column, index: Column) -> Column:
+        before = F.get(lines, index - 1)
+        return F.when((line["page_id"] != before["page_id"]) & before["text"].endswith("."), index)
+
+    def passages(start: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("starts", number + 1), F.size(lines))
+        return F.transform(
+            F.sequence(start, end - 1, F.lit(PASSAGE_LINES)),
+            lambda first: F.transform(
+                F.sequence(first, F.least(first + PASSAGE_LINES, end) - 1), lambda at: lines[at]
+            ),
+        )
+
+    starts = F.array_union(clause_starts(), F.array_compact(F.transform(lines, if_fresh_page)))
+    marked = body_lines(documents).withColumn("starts", F.sort_array(starts))
+    cut = F.posexplode(F.flatten(F.transform("starts", passages))).alias("passage_no", "lines")
+    texts = marked.select("path", cut).withColumn("chunk_text", F.array_join("lines.text", " "))
+    chunks = texts.select(
+        *PASSAGE_KEY,
         base_name("path").alias("document_name"),
-        F.col("first_page").alias("page_id"),
+        lines[0]["page_id"].alias("page_id"),
         F.lit("text").alias("element_type"),
-        once(readable_share("clause_text")).alias("confidence_score"),
-        F.col("clause_text").alias("chunk_text"),
+        once(readable_share("chunk_text")).alias("confidence_score"),
+        "chunk_text",
+        _page_starts(lines).alias("page_starts"),
     )
-    return clauses.where(is_confident())
+    return chunks.where(is_confident())
 
 
 def split_passages(
@@ -75,3 +104,12 @@ def split_passages(
             f"least(size(words) - passage_no * {stride}, {size}) AS word_count",
         )
     )
+
+
+def _page_starts(lines: Column) -> Column:
+    def if_page_turns(line: Column, index: Column) -> Column:
+        offset = F.length(F.array_join(F.slice(lines["text"], 1, index), " ")) + 1
+        start = F.struct(offset.alias("offset"), line["page_id"].alias("page_id"))
+        return F.when(line["page_id"] != F.get(lines, index - 1)["page_id"], start)
+
+    return F.array_compact(F.transform(lines, if_page_turns))

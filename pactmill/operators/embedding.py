@@ -18,7 +18,7 @@ _FULL_WEIGHT_LENGTH = 8
 
 
 class Embedder(NamedTuple):
-    """A named model. ``encode`` maps an Arrow array of texts to a matrix with one row each.
+    """A named model. ``encode`` maps an Arrow array of texts to rows of ``dimension`` numbers.
 
     It runs on the executors and gets only distinct, non-null texts. A row of zeros means that
     the model can make nothing of a text.
@@ -26,6 +26,7 @@ class Embedder(NamedTuple):
 
     model_id: str
     encode: Callable[[pa.Array], np.ndarray]
+    dimension: int
 
 
 def _project_words(texts: pa.Array) -> np.ndarray:
@@ -37,22 +38,48 @@ def _project_words(texts: pa.Array) -> np.ndarray:
 
 
 # Needs no model files. It places texts by the words they share, not by their meaning.
-HASHED_WORDS = Embedder("hashed-words-64-v1", _project_words)
+HASHED_WORDS = Embedder("hashed-words-64-v1", _project_words, 64)
 
 
 def embed_text(
     rows: DataFrame, text: str = "chunk_text", embedder: Embedder = HASHED_WORDS
 ) -> DataFrame:
-    """Set ``embedding`` to the text's unit vector, null if it has none, and name the model."""
+    """Set ``embedding`` to the text's unit vector, null if it has none, and name the model.
+
+    A text that the model refuses, or turns into numbers that are not finite, gets an
+    ``embedding_error`` and does not fail the job. Vectors of the wrong width do.
+    """
 
     def embed(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
-        if not len(distinct.dictionary):
-            return pa.nulls(len(texts), pa.list_(pa.float32()))
-        matrix = normalised(np.asarray(embedder.encode(distinct.dictionary), dtype=np.float64))
-        vectors = to_vectors(matrix.astype(np.float32), missing=~matrix.any(axis=1))
-        return vectors.take(distinct.indices)
+        matrix, errors = _encode_what_can_be(embedder, distinct.dictionary)
+        for row in np.flatnonzero(~np.isfinite(matrix).all(axis=1)):
+            matrix[row], errors[row] = 0, "the vector is not finite"
+        vectors = to_vectors(normalised(matrix).astype(np.float32), missing=~matrix.any(axis=1))
+        outcomes = [vectors, pa.array(errors, pa.string())]
+        return pa.StructArray.from_arrays(outcomes, ["vector", "error"]).take(distinct.indices)
 
     # Marked non-deterministic only so that a later filter cannot make Spark call the model twice.
-    embedding = F.arrow_udf(embed, "array<float>").asNondeterministic()(text)
-    return rows.withColumns({"embedding": embedding, "model_id": F.lit(embedder.model_id)})
+    outcome = F.arrow_udf(embed, "vector array<float>, error string").asNondeterministic()(text)
+    columns = {
+        "embedding": F.col("_outcome.vector"),
+        "model_id": F.lit(embedder.model_id),
+        "embedding_error": F.col("_outcome.error"),
+    }
+    return rows.withColumn("_outcome", outcome).withColumns(columns).drop("_outcome")
+
+
+def _encode_what_can_be(embedder: Embedder, texts: pa.Array) -> tuple[np.ndarray, list[str | None]]:
+    """A row and an error for each text. A batch that fails is halved until the culprit is alone."""
+    shape = (len(texts), embedder.dimension)
+    try:
+        matrix = np.array(embedder.encode(texts), np.float64) if len(texts) else np.zeros(shape)
+    except Exception as failure:
+        if len(texts) == 1:
+            return np.zeros(shape), [f"{type(failure).__name__}: {failure}"]
+        first, first_errors = _encode_what_can_be(embedder, texts[: len(texts) // 2])
+        second, second_errors = _encode_what_can_be(embedder, texts[len(texts) // 2 :])
+        return np.concatenate([first, second]), first_errors + second_errors
+    if matrix.shape != shape:
+        raise ValueError(f"{embedder.model_id} gave a matrix of {matrix.shape} instead of {shape}")
+    return matrix, [None] * len(texts)

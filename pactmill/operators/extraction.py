@@ -81,6 +81,20 @@ def split_elements(documents: DataFrame) -> DataFrame:
     )
 
 
+def as_contract_elements(lines: DataFrame) -> DataFrame:
+    """Rows of ``split_elements`` in the layout of ``contract_elements``, which every job can read.
+
+    A file's ids count up from a 62-bit hash of its path, so every run gives the same ones. They
+    are negative, which keeps them apart from those of an outside extractor.
+    """
+    first_id = F.shiftrightunsigned(F.xxhash64("path"), 2) + F.lit(-(2**63))
+    return lines.select(
+        (first_id + F.col("element_no")).alias("element_id"),
+        "path", "page_id", "element_type", "content_text", "confidence_score", "extracted_fields",
+        F.current_timestamp().alias("extracted_at"),
+    )
+
+
 def body_lines(documents: DataFrame) -> DataFrame:
     """``split_lines`` without the lines that only number a page."""
     body = F.filter("lines", lambda line: ~_numbers_a_page(line["text"]))
@@ -104,14 +118,18 @@ def clauses_from(lines: Column, starts: Column) -> Column:
     return F.transform(starts, clause)
 
 
-def rejoin_clauses(documents: DataFrame) -> DataFrame:
-    """Undo hard wrapping: a clause runs from one numbered line to the next, across pages."""
+def clause_starts() -> Column:
+    """The indexes of the ``lines`` that begin a clause: the first, and all numbered ones."""
 
     def if_start(text: Column, index: Column) -> Column:
         return F.when((index == 0) | text.rlike(CLAUSE_NUMBER), index)
 
-    starts = F.array_compact(F.transform("lines.text", if_start))
-    marked = body_lines(documents).withColumn("starts", starts)
+    return F.array_compact(F.transform("lines.text", if_start))
+
+
+def rejoin_clauses(documents: DataFrame) -> DataFrame:
+    """Undo hard wrapping: a clause runs from one numbered line to the next, across pages."""
+    marked = body_lines(documents).withColumn("starts", clause_starts())
     return marked.select("path", F.inline(clauses_from(F.col("lines"), F.col("starts"))))
 
 

@@ -12,7 +12,7 @@ from pactmill.functions.guarded import guarded_call
 from pactmill.parallelism import spread
 from pactmill.scale.joins import in_shared_groups
 from pactmill.sources import pdf
-from pactmill.sources.scratch import checkpoint
+from pactmill.sources.scratch import stage
 
 # Turns the bytes of a file into the text of each page, or raises.
 Decoder = Callable[[bytes], list[str]]
@@ -97,7 +97,7 @@ def decode_files(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
 def decode_once(files: DataFrame, decoder: Decoder | None = None) -> DataFrame:
     """``decode_files`` for a fresh scan, safe to read repeatedly: the decoder runs once."""
     documents = decode_files(spread(files), decoder)
-    return documents if decoder is None else checkpoint(documents)
+    return documents if decoder is None else stage(documents)
 
 
 def format_complaint() -> Column:
@@ -116,6 +116,19 @@ def rejected_files(documents: DataFrame) -> DataFrame:
     return documents.where("reason IS NOT NULL").select("path", "format", "reason")
 
 
+def files_without_clauses(documents: DataFrame, kept: DataFrame) -> DataFrame:
+    """The files whose path is not among the ``kept`` rows, with a ``reason`` and a ``status``.
+
+    That is unreadable if their bytes could not be decoded, and otherwise no_clauses.
+    """
+    return documents.join(kept.select("path").distinct(), "path", "left_anti").selectExpr(
+        "path",
+        "format",
+        "coalesce(reason, 'it holds no legible line') AS reason",
+        "if(reason IS NULL OR format = 'empty', 'no_clauses', 'unreadable') AS status",
+    )
+
+
 def page_texts(documents: DataFrame) -> DataFrame:
     """One row per decoded page. A page without any text is taken to be a scan."""
     return documents.select("path", F.posexplode("pages").alias("index", "page_text")).selectExpr(

@@ -1,8 +1,8 @@
 """Checking the search index and working out how it has to change.
 
-A stored entry is a chunk with its ``embedding`` and ``model_id``, the ``committed_at`` and
-``last_change_id`` of the change that last touched it, and a ``deleted`` flag. Deleted chunks stay
-as entries, so that an older change that arrives late cannot bring them back.
+A stored entry is a chunk with its ``embedding``, ``model_id`` and any ``embedding_error``, the
+``committed_at`` and ``last_change_id`` of the change that last touched it, and a ``deleted`` flag.
+Deleted chunks stay as entries, so that an older change that arrives late cannot bring them back.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pactmill.functions.columns import all_of, holds, once
 from pactmill.functions.text import base_name, has_content, is_filled
 from pactmill.functions.vectors import DIMENSION, is_usable, norm, vector_fault
-from pactmill.operators.chunks import CHUNK_COLUMNS, LINEAGE
+from pactmill.operators.chunks import CHUNK_COLUMNS, LINEAGE, as_chunks, build_chunks
 from pactmill.operators.embedding import Embedder, embed_text
-from pactmill.sources.scratch import stage
+from pactmill.scale.ordering import drop_copies
 
 # The model of vectors that came with an index instead of being made here.
 IMPORTED_MODEL = "imported"
@@ -25,6 +25,7 @@ _UNIT_TOLERANCE = 0.01
 _ENTRY_DEFAULTS = {
     "embedding": "CAST(NULL AS array<float>)",
     "model_id": f"'{IMPORTED_MODEL}'",
+    "embedding_error": "CAST(NULL AS string)",
     "committed_at": "CAST(NULL AS timestamp)",
     "last_change_id": "CAST(NULL AS bigint)",
     "deleted": "false",
@@ -57,43 +58,50 @@ def faulty_entries(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return index.withColumn("problems", once(F.array_compact(problems))).where("size(problems) > 0")
 
 
-def plan_sync(wanted: DataFrame, index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """The ``action`` that brings each chunk in line: delete, insert, reembed, update or keep.
+def plan_sync(elements: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``action`` for each chunk that has to change: delete, insert, reembed or update.
 
-    Stored vectors are reduced to a flag before the join, so they are not shuffled.
+    Texts are reduced to a digest and vectors to a flag before the join, so neither is shuffled.
+    Vectors made here were checked as they were made, whatever their model's width.
     """
-    details = F.struct(*CHUNK_COLUMNS[1:])
-    sound = is_usable("embedding", dimension).alias("sound")
-    new = wanted.select("chunk_id", details.alias("new"))
-    old = index.select("chunk_id", details.alias("old"), sound)
+    details = F.struct(F.unhex(F.sha2("chunk_text", 256)).alias("digest"), *LINEAGE)
+    is_imported = F.col("model_id") == IMPORTED_MODEL
+    sound = F.when(is_imported, is_usable("embedding")).otherwise(F.isnull("embedding_error"))
+    new = drop_copies(as_chunks(elements).select("chunk_id", details.alias("new")), "chunk_id")
+    old = entries.where("NOT deleted").select("chunk_id", details.alias("old"), sound.alias("sound"))
     same_lineage = all_of(F.equal_null(f"new.{name}", f"old.{name}") for name in LINEAGE)
     action = (
         F.when(F.isnull("new"), "delete")
         .when(F.isnull("old"), "insert")
-        .when(~F.equal_null("new.chunk_text", "old.chunk_text") | ~F.col("sound"), "reembed")
+        .when(~F.equal_null("new.digest", "old.digest") | ~F.col("sound"), "reembed")
         .when(~same_lineage, "update")
-        .otherwise("keep")
     )
-    compared = new.join(old, "chunk_id", "full").select(
-        "chunk_id", F.coalesce("new", "old").alias("chunk"), action.alias("action")
-    )
-    return compared.select("chunk_id", "chunk.*", "action")
+    lineage = F.when(action == "update", F.col("new").dropFields("digest")).alias("lineage")
+    plan = new.join(old, "chunk_id", "full").select("chunk_id", action.alias("action"), lineage)
+    return plan.where("action IS NOT NULL")
 
 
-def entries_for_plan(plan: DataFrame, entries: DataFrame, embedder: Embedder) -> DataFrame:
-    """The entries to upsert for a sync plan. Only inserted and re-embedded chunks cost a call."""
-    action = F.col("action")
-    embedded = embed_text(plan.where(action.isin("insert", "reembed")), embedder=embedder)
-    vectors = entries.select("chunk_id", "embedding", "model_id")
-    relabelled = stage(plan.where(action == "update")).join(vectors, "chunk_id")
-    deleted = plan.where(action == "delete").withColumn("deleted", F.lit(True))
-    return as_entries(embedded).union(as_entries(relabelled)).union(as_entries(deleted))
+def apply_plan(
+    plan: DataFrame, elements: DataFrame, entries: DataFrame, embedder: Embedder
+) -> DataFrame:
+    """The entries after a sync. Only inserted and re-embedded chunks cost a call."""
+    needs_vector = F.col("action").isin("insert", "reembed")
+    wanted = plan.where(needs_vector).selectExpr("chunk_id AS element_id")
+    chunks = build_chunks(elements.join(wanted, "element_id", "left_semi"))
+    edits = {name: F.expr(f"if(action = 'update', lineage.{name}, {name})") for name in LINEAGE}
+    edits["deleted"] = F.expr("deleted OR action <=> 'delete'")
+    others = entries.join(plan, "chunk_id", "left").where(~holds(needs_vector)).withColumns(edits)
+    return as_entries(others).union(as_entries(embed_text(chunks, embedder=embedder)))
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Reduce a change feed to the chunk that each ``chunk_id`` ends up as, deleted or not."""
+    """Reduce a change feed to the chunk that each ``chunk_id`` ends up as, deleted or not.
+
+    The feed has a number that tells each row's ``arrival``. A repeated change keeps its first.
+    """
     values = ("path", "page_id", "element_type", "confidence_score", "chunk_text")
-    change = F.struct("committed_at", "change_id", "change_type", *values)
+    earliness = (-F.col("arrival")).alias("earliness")
+    change = F.struct("committed_at", "change_id", earliness, "change_type", *values)
     latest = (
         changes.where(F.col("change_type").isin(*CHANGE_TYPES))
         .groupBy("chunk_id")
@@ -102,12 +110,12 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
     return latest.withColumn("document_name", base_name("path")).selectExpr(
         *CHUNK_COLUMNS, "committed_at", "change_id AS last_change_id",
-        "change_type = 'delete' AS deleted",
+        "change_type = 'delete' AS deleted", "-earliness AS arrival",
     )
 
 
 def entries_for_changes(latest: DataFrame, entries: DataFrame, embedder: Embedder) -> DataFrame:
-    """The entries to upsert for ``latest_changes``: those newer than what is stored.
+    """The entries to store for ``latest_changes``: those newer than what is stored.
 
     A chunk whose text stays the same keeps its vector.
     """

@@ -32,7 +32,7 @@ def tally_elements(silver: DataFrame) -> DataFrame:
 
 
 def roll_up(tallies: DataFrame, list_types: bool = True) -> DataFrame:
-    """One gold row per key, which keeps its ``tallies`` so that later rows can be added to it.
+    """One gold row per key, from one tally per key and element type.
 
     ``clause_types`` repeats each element type once per clause. It is spelled out from the counts
     after the shuffle, so even the largest contract moves only a few rows. With ``list_types``
@@ -55,19 +55,16 @@ def roll_up(tallies: DataFrame, list_types: bool = True) -> DataFrame:
         F.expr(listed if list_types else counted).alias("clause_types"),
         "longest_clause_chars",
         risk_tier("avg_confidence").alias("risk_score"),
-        "tallies",
     )
 
 
-def combine_roll_ups(rolled_up: DataFrame, list_types: bool = True) -> DataFrame:
-    """Merge rows of ``roll_up`` that share a key but stem from different silver rows."""
-    tallies = rolled_up.select(*INSIGHT_KEY, F.inline("tallies"))
-    added = tallies.groupBy(*INSIGHT_KEY, "element_type").agg(
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """Merge the tallies that share a key and type but stem from different silver rows."""
+    return tallies.groupBy(*INSIGHT_KEY, "element_type").agg(
         F.sum("clauses").alias("clauses"),
         F.sum("score_sum").alias("score_sum"),
         F.max("longest").alias("longest"),
     )
-    return roll_up(added, list_types)
 
 
 def contract_insights(
@@ -75,8 +72,7 @@ def contract_insights(
 ) -> DataFrame:
     """The gold table, stamped with ``processed_at`` or else with the time of the run."""
     stamp = F.current_timestamp() if processed_at is None else F.lit(processed_at)
-    insights = roll_up(tally_elements(silver), list_types).drop("tallies")
-    return insights.withColumn("processed_at", stamp)
+    return roll_up(tally_elements(silver), list_types).withColumn("processed_at", stamp)
 
 
 def summarise_contracts(silver: DataFrame) -> DataFrame:
@@ -126,16 +122,17 @@ def flatten_register(register: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_register(fresh: DataFrame, register: DataFrame) -> DataFrame:
-    """Mark fresh contract rows with an ``action``, inserted or updated, and whether they differ."""
-    stored = register.select("path", F.struct(*REGISTER_COLUMNS).alias("stored"))
-    exact = [name for name in REGISTER_COLUMNS if name != "avg_confidence"]
-    drift = F.abs(F.col("avg_confidence") - F.col("stored.avg_confidence"))
-    same = all_of(F.equal_null(name, f"stored.{name}") for name in exact) & (
-        F.equal_null("avg_confidence", "stored.avg_confidence") | holds(drift < _SUMMATION_NOISE)
-    )
-    return fresh.join(stored, "path", "left").select(
-        *REGISTER_COLUMNS,
-        F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("action"),
-        (~same).alias("differs"),
+def merge_contracts(fresh: DataFrame, register: DataFrame) -> DataFrame:
+    """The register with the fresh rows merged in, and an ``action``: inserted, updated or kept."""
+    new, old = (
+        rows.select("path", F.struct(*REGISTER_COLUMNS).alias(side))
+        for side, rows in (("new", fresh), ("old", register))
     )
+    exact = [name for name in REGISTER_COLUMNS if name != "avg_confidence"]
+    drift = F.abs(F.col("new.avg_confidence") - F.col("old.avg_confidence"))
+    same = all_of(F.equal_null(f"new.{name}", f"old.{name}") for name in exact)
+    stays = F.isnull("new") | (same & holds(drift < _SUMMATION_NOISE))
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    merged = F.when(stays, F.col("old")).otherwise(F.col("new")).alias("merged")
+    joined = new.join(old, "path", "full")
+    return joined.select(merged, action.alias("action")).select("merged.*", "action")

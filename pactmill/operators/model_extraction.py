@@ -6,7 +6,6 @@ lose a word.
 """
 
 import json
-import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pactmill.functions.guarded import guarded_call
 from pactmill.functions.scores import in_unit_range
 from pactmill.functions.text import has_content
 from pactmill.operators import extraction
-from pactmill.parallelism import deal_out
+from pactmill.parallelism import tasks_for_calls
 from pactmill.sources.schemas import FIELDS
 
 # Takes a prompt and returns the model's reply.
@@ -24,22 +23,12 @@ TextModel = Callable[[str], str]
 
 EXCERPT_LINES = 120
 
-# The clause types that the model may choose from, each with word stems that hint at it.
-CLAUSE_TYPES = {
-    "assignment": ("assign", "successor"),
-    "confidentiality": ("confidential", "disclos", "secre"),
-    "dispute_resolution": ("arbitrat", "dispute", "mediation"),
-    "force_majeure": ("embargo", "force majeure"),
-    "governing_law": ("governed by", "governing law"),
-    "indemnification": ("harmless", "indemni"),
-    "insurance": ("insur", "underwrit"),
-    "intellectual_property": ("copyright", "intellectual property", "patent", "trademark"),
-    "liability": ("damages", "liab"),
-    "notices": ("courier", "notice"),
-    "payment": ("fees", "invoice", "payment"),
-    "termination": ("expir", "terminat"),
-    "warranty": ("defect", "warrant"),
-}
+# The clause types that the model may choose from.
+CLAUSE_TYPES = (
+    "assignment", "confidentiality", "dispute_resolution", "force_majeure", "governing_law",
+    "indemnification", "insurance", "intellectual_property", "liability", "notices", "payment",
+    "termination", "warranty",
+)
 
 INSTRUCTIONS = f"""Below are numbered lines from a contract. Reply with one JSON object only.
 Under "clauses", list each clause that begins in these lines as an object with "first_line" (its
@@ -53,34 +42,10 @@ _CLAIMS_TYPE = "array<struct<first_line: int, clause_type: string, confidence: d
 _REPLY_SCHEMA = ", ".join([f"clauses {_CLAIMS_TYPE}", *(f"{name} string" for name in FIELDS)])
 
 
-def pattern_reader(prompt: str) -> str:
-    """The offline stand-in for a model: it answers the prompt from numbering and stock wording."""
-    numbered = [line.split(": ", 1) for line in prompt.removeprefix(INSTRUCTIONS).split("\n")]
-    offset, lines = int(numbered[0][0]), [text for _, text in numbered]
-    starts = [
-        index
-        for index, line in enumerate(lines)
-        if offset + index == 0 or re.match(extraction.CLAUSE_NUMBER, line)
-    ]
-    clauses = [
-        {"first_line": offset + start, **_likeliest_type(" ".join(lines[start:end]))}
-        for start, end in zip(starts, [*starts[1:], len(lines)])
-    ]
-    reply, text = {"clauses": clauses}, " ".join(lines)
-    if parties := re.search(extraction.PARTIES, text, re.ASCII):
-        reply["party_1_name"], reply["party_2_name"] = parties.groups()
-    if law := re.search(extraction.GOVERNING_LAW, text, re.ASCII):
-        reply["governing_law"] = law[1]
-    for line in lines[: max(extraction.TITLE_LINES - offset, 0)]:
-        if title := re.match(extraction.TITLE, line, re.ASCII):
-            reply.setdefault("contract_type", title[1])
-    return json.dumps(reply)
-
-
 def read_excerpts(
     lines: DataFrame,
+    model: TextModel,
     parallel_calls: int | None = None,
-    model: TextModel = pattern_reader,
     excerpt_lines: int = EXCERPT_LINES,
 ) -> DataFrame:
     """Send every line of ``extraction.body_lines`` to the model: one ``reply`` per excerpt.
@@ -99,7 +64,7 @@ def read_excerpts(
     firsts = F.sequence(F.lit(0), F.size("lines") - 1, F.lit(excerpt_lines))
     excerpts = lines.select("path", F.inline(F.transform(firsts, excerpt)))
     return (
-        deal_out(excerpts, parallel_calls, "path", "from_line")
+        excerpts.repartition(parallel_calls or tasks_for_calls(excerpts))
         .withColumn("outcome", guarded_call(model, "string", F.concat(F.lit(INSTRUCTIONS), "text")))
         .selectExpr("path", "from_line", "to_line", "outcome.result AS reply", "outcome.error")
     )
@@ -146,12 +111,3 @@ def assemble_clauses(lines: DataFrame, readings: DataFrame) -> DataFrame:
     marked = marked.withColumn("starts", F.col("claims.first_line")).join(lines, "path")
     clauses = extraction.clauses_from(F.col("lines"), F.col("starts"))
     return marked.select("path", F.inline(F.zip_with(clauses, "claims", described)), *FIELDS)
-
-
-def _likeliest_type(clause: str) -> dict[str, str | float]:
-    """The type with the most hints; confidence grows as the hints agree."""
-    lowered = clause.lower()
-    hints = {name: sum(map(lowered.count, stems)) for name, stems in CLAUSE_TYPES.items()}
-    best = max(hints, key=hints.get)
-    confidence = (hints[best] + 1) / (sum(hints.values()) + 1.25)
-    return {"clause_type": best if hints[best] else "other", "confidence": round(confidence, 3)}

@@ -13,6 +13,7 @@ from pactmill.operators.cell_search import (
     plan_visits,
     search_cells,
     visit_cells,
+    visits_for_recall,
 )
 from pactmill.operators.vector_search import (
     DEFAULT_RESULTS,
@@ -46,6 +47,13 @@ def reachable_chunks(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return _first_copies(chunks, "chunk_id", MAX_RESULTS)
 
 
+def visits_for_requests(index: CellIndex, requests: DataFrame, dimension: int = DIMENSION) -> int:
+    """How many cells a request like these has to visit for the recall that is aimed at."""
+    asked = with_vectors(requests, dimension).select("request_id", "embedding", result_count())
+    ranking = Ranking(cosine_scorer, MAX_RESULTS, ("request_id",), ("chunk_id",))
+    return visits_for_recall(index, drop_copies(asked, "request_id"), ranking)
+
+
 def search_requests(index: CellIndex, requests: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     """Near-best sources for each distinct logged request that has a usable vector.
 
@@ -56,7 +64,7 @@ def search_requests(index: CellIndex, requests: DataFrame, dimension: int = DIME
     payload = ("document_name", "page_id")
     deepest = first_per_group(asked, _VECTOR_KEY, [F.desc("k")], 1, "copy")
     ranking = Ranking(cosine_scorer, MAX_RESULTS, _VECTOR_KEY, ("chunk_id",), payload)
-    found = search_cells(index, deepest.drop("request_id", "copy"), ranking, workload=asked)
+    found = search_cells(index, deepest.drop("request_id", "copy"), ranking)
     sources = lookup(asked.drop("embedding"), found.drop("k"), _VECTOR_KEY).where("rank <= k")
     return sources.selectExpr(
         "request_id", "rank AS source_no", "chunk_id", *payload, "cost AS distance"

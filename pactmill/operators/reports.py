@@ -80,6 +80,18 @@ def trace_clauses(silver: DataFrame, register: DataFrame) -> DataFrame:
     return lookup(clauses, contracts, ["path"])
 
 
+def trace_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each kept line of a file with its page, next to its contract as the explorer lists it."""
+    clauses = lines.select(
+        "path", "element_no", "document_name", "page_id", "content_text", "confidence_score"
+    )
+    contracts = listing.selectExpr(
+        "path", *FACETS, "party_1", "party_2", "clauses AS total_elements", "avg_confidence",
+        "risk_score",
+    )
+    return lookup(clauses, contracts, ["path"])
+
+
 def stack_figures(headline: DataFrame, by_type: DataFrame, by_law: DataFrame) -> DataFrame:
     """The three dashboard datasets as one frame of ``dataset``, ``label`` and ``value``."""
     counters = headline.unpivot([], headline.columns, "label", "value")

@@ -8,12 +8,15 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.functions.matrices import expand_ranges, positions_in, to_lists, to_numpy
 from pactmill.functions.words import WordCounts, count_words
 from pactmill.operators.vector_search import MAX_RESULTS, nearest_chunks, result_count
+from pactmill.scale.blocks import collect_if_small
 from pactmill.scale.joins import join_on
 from pactmill.scale.ordering import first_per_group
 from pactmill.scale.ranking import Ranking, Scorer, rank_all
@@ -26,14 +29,23 @@ BM25_B = 0.75
 FUSION_DEPTH = 50
 FUSION_OFFSET = 60
 
+# So many words count as one row against the limit on what is broadcast.
+_WORDS_PER_ROW = 16
 
-def word_frequencies(rows: DataFrame, text: str) -> DataFrame:
-    """For each ``word``, the number of ``texts`` that hold it and of its ``occurrences``.
 
-    The row with a null word holds the totals over all texts that have a word.
+def word_frequencies(rows: DataFrame, text: str, wanted: DataFrame) -> DataFrame:
+    """For each ``word`` that is ``wanted``, the ``texts`` that hold it and its ``occurrences``.
+
+    The row with a null word holds the totals over all texts that have a word. If too many words
+    are wanted to tell every task, all words are counted.
     """
-    schema = "word string, texts bigint, occurrences bigint"
-    per_batch = rows.select(text).mapInArrow(_batch_frequencies, schema)
+    few = collect_if_small(wanted, _WORDS_PER_ROW * settings.BROADCAST_ROWS.value_for(rows))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in _batch_frequencies(batches):
+            yield counted if few is None else counted.filter(pc.is_in(counted["word"], few["word"]))
+
+    per_batch = rows.select(text).mapInArrow(count, "word string, texts bigint, occurrences bigint")
     return per_batch.groupBy("word").agg(
         F.sum("texts").alias("texts"), F.sum("occurrences").alias("occurrences")
     )
@@ -57,7 +69,8 @@ def rank_by_keywords(
     asked_words = questions.select(
         "question_id", depth, F.explode(F.array_append(words, None)).alias("word")
     )
-    known = join_on(asked_words, word_frequencies(index, "chunk_text"), ["word"], "inner")
+    frequencies = word_frequencies(index, "chunk_text", asked_words.select("word"))
+    known = join_on(asked_words, frequencies, ["word"], "inner")
     weighted = known.groupBy("question_id", "k").agg(
         F.expr("sort_array(collect_list((word, texts)) FILTER (WHERE word IS NOT NULL)) AS terms"),
         F.expr("max(texts) FILTER (WHERE word IS NULL) AS corpus_size"),

@@ -162,7 +162,8 @@ def count_matches(
 
 
 def _chunk_side(index: DataFrame, dimension: int, *columns: str) -> DataFrame:
-    return with_vectors(index, dimension).select("chunk_id", *columns, *_vector_columns(index))
+    needed = dict.fromkeys(["chunk_id", *columns, *_vector_columns(index)])
+    return with_vectors(index, dimension).select(*needed)
 
 
 def _question_side(questions: DataFrame, dimension: int, *columns: Column) -> DataFrame:

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from pactmill import settings
+
 
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if its file splits would leave most of them idle.
@@ -17,12 +19,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def deal_out(rows: DataFrame, tasks: int | None, *key: str) -> DataFrame:
-    """Hash rows into ``tasks`` partitions, or into as many as their size calls for.
+def tasks_for_calls(calls: DataFrame) -> int:
+    """How many tasks should share one model call per row: one per core, or more if they are many.
 
-    A task makes one model call at a time, so this sets how many calls can be in flight.
+    Spark sizes tasks by bytes, which would leave thousands of slow calls to a single one.
     """
-    return rows.repartition(*key) if tasks is None else rows.repartition(tasks, *key)
+    count, cores = calls.count(), calls.sparkSession.sparkContext.defaultParallelism
+    return max(min(count, cores), count // settings.CALLS_PER_TASK.value_for(calls) + 1)
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

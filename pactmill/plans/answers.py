@@ -1,6 +1,7 @@
 """Answering tables of questions. Answers are stored as they are made, since calls cost money."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pactmill.operators.answers import (
     Generator,
@@ -9,19 +10,21 @@ from pactmill.operators.answers import (
     quote_sources,
     report_answers,
 )
-from pactmill.operators.chunks import CLAUSE_KEY
-from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
+from pactmill.operators.chunks import PASSAGE_KEY
+from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.operators.extraction import contract_fields, split_lines
 from pactmill.operators.files import Decoder, decode_once
-from pactmill.operators.indexing import searchable
 from pactmill.operators.prompts import served_requests
 from pactmill.operators.text_search import rank_by_keywords
 from pactmill.operators.vector_search import DEFAULT_RESULTS, SOURCE_COLUMNS, nearest_chunks
-from pactmill.parallelism import deal_out
+from pactmill.parallelism import tasks_for_calls
 from pactmill.plans.documents import store_clause_chunks
+from pactmill.plans.search import search_index
+from pactmill.scale.joins import upserted
 from pactmill.sources import tables
 from pactmill.sources.decoders import read_any_format
-from pactmill.sources.scratch import checkpoint
+from pactmill.sources.schemas import INPUT_SCHEMAS
+from pactmill.sources.scratch import stage
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -32,13 +35,25 @@ def ask(
     embedder: Embedder = HASHED_WORDS,
     generator: Generator = quote_sources,
 ) -> DataFrame:
-    """Answer typed questions, numbered from 1, from a warehouse's index and contract summary."""
+    """Answer typed questions, numbered from 1, from a warehouse's index, without changing a table.
+
+    A search that fails has the status and error of ``search_index``, and ``left_out`` counts the
+    chunks that have no vector of this embedder.
+    """
     typed = [(number, text, num_results) for number, text in enumerate(texts, 1)]
     schema = "question_id bigint, query_text string, num_results int"
-    questions = embed_text(warehouse.spark.createDataFrame(typed, schema), "query_text", embedder)
-    index = searchable(warehouse.read(tables.CLAUSE_INDEX), embedder.model_id)
-    contracts = warehouse.read(tables.CONTRACT_SUMMARY)
-    return answer_from_index(checkpoint(questions), index, contracts, warehouse, generator)
+    questions = warehouse.spark.createDataFrame(typed, schema)
+    searched = stage(search_index(questions, warehouse, embedder, ("path", *SOURCE_COLUMNS)))
+    listed = searched.select("question_id", F.posexplode("sources").alias("index", "source"))
+    sources = listed.selectExpr("question_id", "index + 1 AS source_no", "source.*")
+    answers = _answer(questions, sources, _stored_contracts(warehouse), generator, None)
+
+    searches = searched.select("question_id", F.struct("status", "error").alias("search"), "left_out")
+    outcome = {
+        "status": F.expr("if(search.status = 'found', status, search.status)"),
+        "error": F.coalesce("search.error", "error"),
+    }
+    return stage(answers.join(searches, "question_id").withColumns(outcome).drop("search"))
 
 
 def answer_from_index(
@@ -49,9 +64,14 @@ def answer_from_index(
     generator: Generator = quote_sources,
     parallel_calls: int | None = None,
 ) -> DataFrame:
-    """Retrieve each question's nearest chunks and answer from them."""
+    """Store each question's nearest chunks and the answer from them, and return the answers.
+
+    ``parallel_calls`` fixes how many tasks call the generator at once.
+    """
     sources = nearest_chunks(index, questions, ("path", *SOURCE_COLUMNS))
-    return answer_from_sources(questions, sources, register, warehouse, generator, parallel_calls)
+    sources = warehouse.replace(tables.QUESTION_SOURCES, sources)
+    answers = _answer(questions, sources, register, generator, parallel_calls)
+    return warehouse.replace(tables.QUESTION_ANSWERS, answers)
 
 
 def answer_from_files(
@@ -59,32 +79,19 @@ def answer_from_files(
     files: DataFrame,
     warehouse: Warehouse,
     generator: Generator = quote_sources,
+    parallel_calls: int | None = None,
     decoder: Decoder | None = read_any_format,
 ) -> DataFrame:
     """Decode files, store their clauses, rank them by keyword and answer from the best."""
     documents = decode_once(files, decoder)
     chunks = store_clause_chunks(documents, warehouse)
-    sources = rank_by_keywords(chunks, questions, SOURCE_COLUMNS, chunk_key=CLAUSE_KEY)
-    contracts = split_lines(documents).select("path", contract_fields())
-    return answer_from_sources(questions, sources, contracts, warehouse, generator)
-
-
-def answer_from_sources(
-    questions: DataFrame,
-    sources: DataFrame,
-    register: DataFrame,
-    warehouse: Warehouse,
-    generator: Generator = quote_sources,
-    parallel_calls: int | None = None,
-) -> DataFrame:
-    """Replace the tables of numbered sources and of answers, and return the answers.
-
-    ``parallel_calls`` fixes how many tasks call the generator at once.
-    """
-    sources = warehouse.replace(tables.QUESTION_SOURCES, sources)
-    searched = deal_out(gather_hits(sources, questions, register), parallel_calls, "question_id")
-    answers = report_answers(questions, generate_answers(searched, generator))
-    return warehouse.replace(tables.QUESTION_ANSWERS, answers)
+    payload = (*SOURCE_COLUMNS, "page_starts")
+    sources = rank_by_keywords(chunks, questions, payload, chunk_key=PASSAGE_KEY)
+    sources = warehouse.replace(tables.FILE_SOURCES, sources)
+    cited = documents.join(sources, "path", "left_semi")
+    contracts = split_lines(cited).select("path", contract_fields())
+    answers = _answer(questions, sources, contracts, generator, parallel_calls)
+    return warehouse.replace(tables.FILE_ANSWERS, answers)
 
 
 def answer_requests(
@@ -97,12 +104,11 @@ def answer_requests(
 
     A later run asks the generator only about requests that are new or that failed before.
     """
-    pending = served_requests(requests)
+    pending, earlier = served_requests(requests), None
     if warehouse.exists(tables.REQUEST_ANSWERS):
-        done = warehouse.read(tables.REQUEST_ANSWERS).where("error IS NULL")
-        pending = pending.join(done, "request_id", "left_anti")
-    if parallel_calls:
-        pending = deal_out(pending, parallel_calls, "request_id")
+        earlier = warehouse.read(tables.REQUEST_ANSWERS)
+        pending = pending.join(earlier.where("error IS NULL"), "request_id", "left_anti")
+    pending = pending.repartition(parallel_calls or tasks_for_calls(pending))
     answers = generate_answers(pending, generator).selectExpr(
         "request_id",
         "query_text",
@@ -111,5 +117,27 @@ def answer_requests(
         "answer",
         "error",
     )
-    warehouse.upsert(tables.REQUEST_ANSWERS, answers)
-    return warehouse.read(tables.REQUEST_ANSWERS)
+    if earlier is not None:
+        answers = upserted(earlier, stage(answers), "request_id")
+    return warehouse.replace(tables.REQUEST_ANSWERS, answers)
+
+
+def _answer(
+    questions: DataFrame,
+    sources: DataFrame,
+    register: DataFrame,
+    generator: Generator,
+    parallel_calls: int | None,
+) -> DataFrame:
+    tasks = parallel_calls or tasks_for_calls(questions)
+    searched = gather_hits(sources, questions, register).repartition(tasks)
+    return report_answers(questions, generate_answers(searched, generator))
+
+
+def _stored_contracts(warehouse: Warehouse) -> DataFrame:
+    """The fields of every contract that any of the per-contract tables knows."""
+    columns = ["path", "extracted_fields"]
+    known = warehouse.spark.createDataFrame([], INPUT_SCHEMAS["contract_register"]).select(columns)
+    for table in filter(warehouse.exists, tables.CONTRACT_TABLES):
+        known = upserted(known, warehouse.read(table).select(columns), "path")
+    return known

@@ -1,10 +1,10 @@
 """The tables behind the dashboard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import reports
 from pactmill.operators.cleaning import POSITION, clean_elements
-from pactmill.operators.explorer import list_contracts
+from pactmill.operators.explorer import count_filter_matches, list_contracts
 from pactmill.plans.layers import refresh_contract_summary
 from pactmill.sources import tables
 from pactmill.sources.warehouse import Warehouse
@@ -28,3 +28,24 @@ def refresh_dashboard(elements: DataFrame, warehouse: Warehouse) -> DataFrame:
         }
     )
     return reports.stack_figures(*figures)
+
+
+def read_contracts(spark: SparkSession, location: str) -> DataFrame:
+    """Read the per-contract table at ``<warehouse>/<table name>``, as it now stands."""
+    target, _, name = location.rstrip("/").rpartition("/")
+    known = {table.name: table for table in tables.CONTRACT_TABLES}
+    if name not in known:
+        raise ValueError(f"{location} does not end in one of {', '.join(known)}")
+    return Warehouse(spark, target or ".").read(known[name])
+
+
+def report_figures(contracts: DataFrame, filters: DataFrame) -> DataFrame:
+    """The counters, both distributions and the size of each saved selection, as one frame."""
+    listing = list_contracts(contracts)
+    figures = reports.stack_figures(
+        reports.headline_figures(listing),
+        reports.count_by(listing, "contract_type"),
+        reports.count_by(listing, "governing_law"),
+    )
+    selections = count_filter_matches(listing, filters)
+    return figures.union(selections.selectExpr("'selection'", "string(filter_id)", "double(shown)"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pactmill.learning import clause_types
 from pactmill.operators import extraction, layout, model_extraction
 from pactmill.operators.chunks import clause_chunks, line_chunks
 from pactmill.operators.files import (
@@ -23,6 +24,7 @@ from pactmill.plans.layers import refresh_silver
 from pactmill.sources import pdf, tables
 from pactmill.sources.catalog import Table
 from pactmill.sources.decoders import read_any_format
+from pactmill.sources.schemas import FIELDS
 from pactmill.sources.scratch import checkpoint
 from pactmill.sources.warehouse import Warehouse
 
@@ -64,7 +66,7 @@ def extract_elements(
 def extract_clauses_with_model(
     files: DataFrame,
     warehouse: Warehouse,
-    model: model_extraction.TextModel = model_extraction.pattern_reader,
+    model: model_extraction.TextModel,
     decoder: Decoder | None = read_any_format,
     parallel_calls: int | None = None,
 ) -> DataFrame:
@@ -75,25 +77,49 @@ def extract_clauses_with_model(
     """
     documents = decode_once(files, decoder)
     lines = extraction.body_lines(documents)
-    replies = model_extraction.read_excerpts(lines, parallel_calls, model)
+    replies = model_extraction.read_excerpts(lines, model, parallel_calls)
     readings = model_extraction.parse_replies(replies)
     readings = _publish(warehouse, tables.EXCERPT_REPLIES, readings, documents)
     clauses = model_extraction.assemble_clauses(lines, readings)
     return warehouse.replace(tables.MODEL_CLAUSES, clauses)
 
 
+def extract_clauses_with_classifier(
+    files: DataFrame,
+    warehouse: Warehouse,
+    classifier: DataFrame,
+    decoder: Decoder | None = read_any_format,
+) -> DataFrame:
+    """Fill the same table without a language model, from a model of ``clause_types.train``.
+
+    Clauses are cut at their numbers and fields are found by their wording. The classifier gives
+    the type, and its probability is the confidence.
+    """
+    documents = decode_once(files, decoder)
+    clauses = extraction.rejoin_clauses(documents).join(extraction.extract_fields(documents), "path")
+    typed = clause_types.classify(clauses, classifier, "clause_text").selectExpr(
+        *clauses.drop(*FIELDS).columns,
+        "predicted_type AS clause_type",
+        "probability AS confidence_score",
+        *FIELDS,
+    )
+    return _publish(warehouse, tables.MODEL_CLAUSES, typed, documents)
+
+
 def refresh_from_files(
-    files: DataFrame, warehouse: Warehouse, decoder: Decoder | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    decoder: Decoder | None = None,
+    layers: tables.UploadTables = tables.TEXT_UPLOADS,
 ) -> DataFrame:
     """Replace a bronze, a silver and a gold table with what the files hold, and return gold."""
-    documents = decode_once(warehouse.replace(tables.UPLOAD_FILES, files), decoder)
-    lines = tables.UPLOAD_LINES
+    documents = decode_once(warehouse.replace(layers.files, files), decoder)
     silver, _ = together(
         warehouse.spark,
-        partial(refresh_silver, extraction.split_elements(documents), warehouse, lines),
-        partial(warehouse.replace, tables.quarantine_of(lines), rejected_files(documents)),
+        partial(refresh_silver, extraction.split_elements(documents), warehouse, layers.lines),
+        partial(warehouse.replace, tables.quarantine_of(layers.lines), rejected_files(documents)),
     )
-    return warehouse.replace(tables.UPLOAD_INSIGHTS, contract_insights(silver).drop("clause_types"))
+    return warehouse.replace(layers.insights, contract_insights(silver).drop("clause_types"))
 
 
 def store_text_chunks(

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from pactmill import settings
 from pactmill.functions.matrices import to_vectors
-from pactmill.functions.vectors import DIMENSION
 from pactmill.operators import cells, indexing
 from pactmill.operators.cell_search import CellIndex, build_cell_index
-from pactmill.operators.chunks import build_chunks
+from pactmill.operators.chunks import CHUNK_COLUMNS, build_chunks
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
-from pactmill.operators.neighbours import reachable_chunks
+from pactmill.operators.neighbours import reachable_chunks, visits_for_requests
+from pactmill.operators.stored_index import read_clause_entries
 from pactmill.operators.vector_search import with_vectors
 from pactmill.sources import tables
 from pactmill.sources.scratch import checkpoint
@@ -33,25 +33,33 @@ def rebuild_index(
 
 def import_index(index: DataFrame, warehouse: Warehouse) -> None:
     """Start the stored index as a copy of an outside one, unless there is one already."""
-    warehouse.seed(tables.CLAUSE_INDEX, indexing.as_entries(index))
+    if not warehouse.exists(tables.CLAUSE_INDEX):
+        warehouse.replace(tables.CLAUSE_INDEX, indexing.as_entries(index))
 
 
 def sync_index(
     elements: DataFrame,
     warehouse: Warehouse,
     embedder: Embedder = HASHED_WORDS,
-    dimension: int = DIMENSION,
+    start: DataFrame | None = None,
 ) -> DataFrame:
-    """Bring the stored index in line with the clean clauses, and return the action per chunk.
+    """Bring the index in line with the clean clauses, and return each chunk with its ``action``.
 
-    Chunks that stay as they are get neither embedded nor rewritten. The changes are published in
-    one step, so a stopped run is simply started again.
+    An index that is not stored yet begins as ``start``. Chunks that stay as they are keep their
+    vectors. The index changes in one step, so a stopped run is simply started again.
     """
-    entries = warehouse.read(tables.CLAUSE_INDEX).where("NOT deleted")
-    plan = indexing.plan_sync(build_chunks(elements), entries, dimension)
-    plan = warehouse.replace(tables.INDEX_SYNC, plan)
-    warehouse.upsert(tables.CLAUSE_INDEX, indexing.entries_for_plan(plan, entries, embedder))
-    return plan
+    start = None if start is None else indexing.as_entries(start)
+    entries = read_clause_entries(warehouse, embedder.model_id, start)
+    if entries is None:
+        raise LookupError(f"there is no index to sync in {warehouse.location}")
+    plan = warehouse.replace(tables.INDEX_SYNC, indexing.plan_sync(elements, entries))
+    synced = indexing.apply_plan(plan, elements, entries, embedder)
+    return (
+        warehouse.replace(tables.CLAUSE_INDEX, synced)
+        .join(plan, "chunk_id", "left")
+        .where("NOT deleted OR action = 'delete'")
+        .selectExpr(*CHUNK_COLUMNS, "coalesce(action, 'keep') AS action")
+    )
 
 
 def quarantine_faulty_chunks(index: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -67,8 +75,7 @@ def partition_index(
     usable = with_vectors(index)
     vectors = checkpoint(usable.select("embedding"))
     rows = vectors.count()
-    anchors = cells.starting_centres(vectors, rows, min(math.isqrt(rows), max_cells))
-    settled = cells.settle(vectors, anchors)
+    settled = cells.train_cells(vectors, rows, min(math.isqrt(rows), max_cells))
     means = settled.means[:rows]
     centres = pa.table({"cell": np.arange(len(means), dtype=np.int32), "centre": to_vectors(means)})
     placed = cells.with_cell(usable, settled.anchors, settled.means)
@@ -81,22 +88,28 @@ def partition_index(
     return by_cell
 
 
-def store_cell_index(index: DataFrame, warehouse: Warehouse) -> CellIndex:
-    """Build the structure for approximate search and keep it for later requests."""
+def store_cell_index(index: DataFrame, requests: DataFrame, warehouse: Warehouse) -> CellIndex:
+    """Build the structure for approximate search, one folder per cell, and keep it.
+
+    How many cells a request has to visit is measured on ``requests`` and stored too, so that a
+    later search reads those cells and no others.
+    """
 
-    def store(members: DataFrame) -> DataFrame:
-        return warehouse.replace(tables.SEARCH_MEMBERS, members.sortWithinPartitions("cell"))
+    def store(members: DataFrame, sizes: np.ndarray) -> DataFrame:
+        return warehouse.replace(tables.SEARCH_MEMBERS, _gathered_by_cell(members, sizes))
 
     cell_index = build_cell_index(reachable_chunks(index), store)
-    described = warehouse.spark.createDataFrame(cell_index.cells)
-    warehouse.replace(tables.SEARCH_CELLS, described.coalesce(1))
-    return cell_index
+    visits = visits_for_requests(cell_index, requests)
+    described = warehouse.spark.createDataFrame(cell_index.cells).coalesce(1)
+    warehouse.replace(tables.SEARCH_CELLS, described.withColumn("visits", F.lit(visits)))
+    return cell_index._replace(visits=visits)
 
 
 def load_cell_index(warehouse: Warehouse) -> CellIndex:
     """Open what ``store_cell_index`` stored."""
-    members, described = map(warehouse.read, (tables.SEARCH_MEMBERS, tables.SEARCH_CELLS))
-    return CellIndex(members, described.toArrow())
+    described = warehouse.read(tables.SEARCH_CELLS).toArrow()
+    visits = max(described["visits"].to_pylist(), default=1)
+    return CellIndex(warehouse.read(tables.SEARCH_MEMBERS), described.drop("visits"), visits)
 
 
 def _gathered_by_cell(placed: DataFrame, sizes: np.ndarray) -> DataFrame:

@@ -49,13 +49,15 @@ def refresh_gold(silver: DataFrame, warehouse: Warehouse, list_types: bool = Tru
     return warehouse.replace(tables.GOLD_INSIGHTS, gold)
 
 
-def refresh_layers(file_stream: DataFrame, elements: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_layers(
+    file_stream: DataFrame, elements: DataFrame, warehouse: Warehouse, list_types: bool = True
+) -> DataFrame:
     """Ingest new files into bronze, rebuild silver and then gold, and report on all three.
 
     Each step is complete in itself, so running the job again after a stop doubles nothing.
     """
     start_bronze_ingest(file_stream, warehouse).awaitTermination()
-    refresh_gold(refresh_silver(elements, warehouse), warehouse)
+    refresh_gold(refresh_silver(elements, warehouse), warehouse, list_types)
     return describe_layers(warehouse)
 
 
@@ -92,13 +94,11 @@ def refresh_contract_summary(silver: DataFrame, warehouse: Warehouse) -> DataFra
 def merge_into_register(silver: DataFrame, register: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Merge freshly extracted contracts into the stored register, which starts as ``register``.
 
-    Only rows that differ are written, in one step that either happens or does not. Returns the
-    merged table with each row's ``action``: inserted, updated or kept.
+    The register changes in one step that either happens or does not. Returns the merged table
+    with each row's ``action``: inserted, updated or kept.
     """
-    stored = warehouse.seed(tables.CONTRACT_REGISTER, register.select(*insights.REGISTER_COLUMNS))
-    fresh = insights.compare_with_register(insights.summarise_contracts(silver), stored)
-    fresh = warehouse.replace(tables.REGISTER_MERGE, fresh)
-    changed = fresh.where("differs").select(*insights.REGISTER_COLUMNS)
-    warehouse.upsert(tables.CONTRACT_REGISTER, changed)
-    merged = warehouse.read(tables.CONTRACT_REGISTER)
-    return merged.join(fresh.select("path", "action"), "path", "left").fillna("kept", "action")
+    stored = warehouse.read(tables.CONTRACT_REGISTER, otherwise=register)
+    merged = insights.merge_contracts(insights.summarise_contracts(silver), stored)
+    merged = warehouse.replace(tables.REGISTER_MERGE, merged)
+    warehouse.replace(tables.CONTRACT_REGISTER, merged.drop("action"))
+    return merged

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pactmill.operators import audits, prompts
 from pactmill.operators.answers import Generator, quote_sources
 from pactmill.plans.answers import answer_from_files, answer_from_index, answer_requests
-from pactmill.sources.inputs import read_table
+from pactmill.sources.inputs import read_checked_table, read_table
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -14,14 +14,16 @@ def answer_questions(
     data_dir: str,
     target: str | None = None,
     generator: Generator = quote_sources,
+    parallel_calls: int | None = None,
 ) -> DataFrame:
     """Answer the standing questions with one numbered, quoted and cited entry per contract."""
     answers = answer_from_index(
-        read_table(spark, data_dir, "review_questions"),
-        read_table(spark, data_dir, "clause_index"),
-        read_table(spark, data_dir, "contract_register"),
+        read_checked_table(spark, data_dir, "review_questions"),
+        read_checked_table(spark, data_dir, "clause_index"),
+        read_checked_table(spark, data_dir, "contract_register"),
         Warehouse(spark, target),
         generator,
+        parallel_calls,
     )
     return answers.drop("error")
 
@@ -31,11 +33,12 @@ def files_to_answers(
     data_dir: str,
     target: str | None = None,
     generator: Generator = quote_sources,
+    parallel_calls: int | None = None,
 ) -> DataFrame:
     """Answer the standing questions straight from uploaded PDFs and texts, citing their pages."""
-    questions = read_table(spark, data_dir, "review_questions")
-    files = read_table(spark, data_dir, "contract_files")
-    return answer_from_files(questions, files, Warehouse(spark, target), generator)
+    questions = read_checked_table(spark, data_dir, "review_questions")
+    files = read_checked_table(spark, data_dir, "contract_files")
+    return answer_from_files(questions, files, Warehouse(spark, target), generator, parallel_calls)
 
 
 def generate_model_answers(
@@ -43,9 +46,11 @@ def generate_model_answers(
     data_dir: str,
     target: str | None = None,
     generator: Generator = quote_sources,
+    parallel_calls: int | None = None,
 ) -> DataFrame:
     """Have a generator answer every successful search, recording its failures per request."""
-    return answer_requests(_requests(spark, data_dir), Warehouse(spark, target), generator)
+    requests = read_checked_table(spark, data_dir, "search_requests")
+    return answer_requests(requests, Warehouse(spark, target), generator, parallel_calls)
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactmill.learning import clause_types
 from pactmill.operators import extraction
 from pactmill.operators.files import Decoder, decode_once, find_duplicate_uploads
 from pactmill.operators.layout import Recogniser
-from pactmill.operators.model_extraction import TextModel, pattern_reader
+from pactmill.operators.model_extraction import TextModel
 from pactmill.plans import documents
+from pactmill.sources import tables
 from pactmill.sources.decoders import read_any_format
-from pactmill.sources.inputs import read_table
+from pactmill.sources.inputs import read_checked_table
+from pactmill.sources.scratch import stage
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -27,7 +30,7 @@ def pdf_page_text(spark: SparkSession, data_dir: str, target: str | None = None)
     return documents.decode_pdfs(_files(spark, data_dir), Warehouse(spark, target))
 
 
-def scanned_page_ocr(
+def pdf_reading_order(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
@@ -60,11 +63,23 @@ def rejoin_wrapped_clauses(
 
 
 def model_clause_extraction(
-    spark: SparkSession, data_dir: str, target: str | None = None, model: TextModel = pattern_reader
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    model: TextModel | None = None,
+    parallel_calls: int | None = None,
 ) -> DataFrame:
-    """Have a model find the clauses, their types and the fields of every text file and PDF."""
-    files = _files(spark, data_dir)
-    return documents.extract_clauses_with_model(files, Warehouse(spark, target), model)
+    """Find every file's clauses, types and fields: by a language model, or a trained classifier."""
+    files, warehouse = _files(spark, data_dir), Warehouse(spark, target)
+    if model is not None:
+        return documents.extract_clauses_with_model(
+            files, warehouse, model, parallel_calls=parallel_calls
+        )
+    classifier = clause_types.train(
+        read_checked_table(spark, data_dir, "contract_elements"),
+        read_checked_table(spark, data_dir, "clause_labels"),
+    )
+    return documents.extract_clauses_with_classifier(files, warehouse, stage(classifier))
 
 
 def files_to_insights(
@@ -79,8 +94,10 @@ def all_files_to_insights(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Run from raw files to gold with PDFs and older text encodings decoded as well."""
-    return files_to_insights(spark, data_dir, target, read_any_format)
+    files, warehouse = _files(spark, data_dir), Warehouse(spark, target)
+    gold = documents.refresh_from_files(files, warehouse, read_any_format, tables.ALL_UPLOADS)
+    return gold.drop("processed_at")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "contract_files")
+    return read_checked_table(spark, data_dir, "contract_files")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pactmill.operators.chunks import build_chunks, split_passages
 from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.plans import index
-from pactmill.sources.inputs import read_table
+from pactmill.sources.inputs import read_checked_table, read_table
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def index_build(
     spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder = HASHED_WORDS
 ) -> DataFrame:
     """Embed every clean clause and store it with its document and page."""
-    elements = read_table(spark, data_dir, "contract_elements")
+    elements = read_checked_table(spark, data_dir, "contract_elements")
     return index.rebuild_index(elements, Warehouse(spark, target), embedder)
 
 
@@ -26,22 +26,22 @@ def index_snapshot_sync(
     spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder = HASHED_WORDS
 ) -> DataFrame:
     """Update a copy of the index to the current clauses, embedding only what needs it."""
-    warehouse = Warehouse(spark, target)
-    index.import_index(read_table(spark, data_dir, "clause_index"), warehouse)
-    return index.sync_index(read_table(spark, data_dir, "contract_elements"), warehouse, embedder)
+    elements = read_checked_table(spark, data_dir, "contract_elements")
+    given = read_checked_table(spark, data_dir, "clause_index")
+    return index.sync_index(elements, Warehouse(spark, target), embedder, start=given)
 
 
 def index_vector_validation(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Quarantine entries with a bad vector, no text or no lineage, and list each problem."""
-    chunks = read_table(spark, data_dir, "clause_index")
+    chunks = read_checked_table(spark, data_dir, "clause_index")
     faulty = index.quarantine_faulty_chunks(chunks, Warehouse(spark, target))
     return faulty.selectExpr("chunk_id", "explode(problems) AS problem", "path")
 
 
 def index_cells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the index in cells of similar vectors, so that a search can skip most of it."""
-    chunks = read_table(spark, data_dir, "clause_index")
+    chunks = read_checked_table(spark, data_dir, "clause_index")
     by_cell = index.partition_index(chunks, Warehouse(spark, target))
     return by_cell.select("chunk_id", "cell", "squared_distance")

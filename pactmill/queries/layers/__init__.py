@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators.cleaning import clean_elements
+from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.operators.expectations import STRICT_RULES, Rules
-from pactmill.operators.files import fingerprint_files
+from pactmill.operators.files import Decoder, fingerprint_files
 from pactmill.operators.insights import flatten_register
-from pactmill.plans import dashboard, layers
+from pactmill.plans import dashboard, layers, uploads
 from pactmill.sources import tables
-from pactmill.sources.inputs import read_checked_table, read_table, stream_table
+from pactmill.sources.decoders import read_any_format
+from pactmill.sources.inputs import read_checked_table, stream_table
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.bronze import start_bronze_ingest
 
@@ -33,41 +35,80 @@ def silver_strict_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None, rules: Rules = STRICT_RULES
 ) -> DataFrame:
     """Keep the elements that pass all rules, by default a score of 0.8; quarantine the rest."""
-    elements = read_table(spark, data_dir, "contract_elements")
+    elements = read_checked_table(spark, data_dir, "contract_elements")
     return layers.refresh_strict_silver(elements, Warehouse(spark, target), rules)
 
 
-def gold_insights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def gold_insights(
+    spark: SparkSession, data_dir: str, target: str | None = None, list_types: bool = True
+) -> DataFrame:
     """Clause count, mean confidence, element types, longest clause and risk tier per contract."""
-    silver = clean_elements(read_table(spark, data_dir, "contract_elements"))
-    return layers.refresh_gold(silver, Warehouse(spark, target))
+    silver = clean_elements(read_checked_table(spark, data_dir, "contract_elements"))
+    return layers.refresh_gold(silver, Warehouse(spark, target), list_types)
 
 
-def layers_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def layers_full_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, list_types: bool = True
+) -> DataFrame:
     """Refresh bronze, silver and gold in turn, and report what each of them now holds."""
     return layers.refresh_layers(
         stream_table(spark, data_dir, "contract_files"),
         read_checked_table(spark, data_dir, "contract_elements"),
         Warehouse(spark, target),
+        list_types,
     )
 
 
 def contract_summary(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Exactly one row per document, with the fields that most of its clauses agree on."""
-    silver = clean_elements(read_table(spark, data_dir, "contract_elements"))
+    silver = clean_elements(read_checked_table(spark, data_dir, "contract_elements"))
     return flatten_register(layers.refresh_contract_summary(silver, Warehouse(spark, target)))
 
 
 def register_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge freshly extracted contracts into the register, keeping the archived ones."""
-    silver = clean_elements(read_table(spark, data_dir, "contract_elements"))
-    register = read_table(spark, data_dir, "contract_register")
+    silver = clean_elements(read_checked_table(spark, data_dir, "contract_elements"))
+    register = read_checked_table(spark, data_dir, "contract_register")
     merged = layers.merge_into_register(silver, register, Warehouse(spark, target))
     flat = flatten_register(merged)
     return flat.select("path", "action", *flat.drop("path", "action").columns)
 
 
+def stored_gold_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store the register and report on it, before and after fresh extractions are merged in."""
+    register = read_checked_table(spark, data_dir, "contract_register")
+    silver = clean_elements(read_checked_table(spark, data_dir, "contract_elements"))
+    filters = read_checked_table(spark, data_dir, "explorer_filters")
+    warehouse = Warehouse(spark, target)
+
+    def report(stage: str) -> DataFrame:
+        figures = dashboard.report_figures(warehouse.read(tables.CONTRACT_REGISTER), filters)
+        return figures.selectExpr(f"'{stage}' AS stage", "*")
+
+    warehouse.replace(tables.CONTRACT_REGISTER, register)
+    before = report("before")
+    layers.merge_into_register(silver, register, warehouse)
+    return before.union(report("after"))
+
+
+def apply_contract_uploads(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    decoder: Decoder | None = read_any_format,
+    embedder: Embedder = HASHED_WORDS,
+) -> DataFrame:
+    """Let new and amended files replace their contracts in silver, the register and the index."""
+    start = uploads.Portfolio(
+        clean_elements(read_checked_table(spark, data_dir, "contract_elements")),
+        read_checked_table(spark, data_dir, "contract_register"),
+        read_checked_table(spark, data_dir, "clause_index"),
+    )
+    files = read_checked_table(spark, data_dir, "contract_files")
+    return uploads.apply_uploads(files, start, Warehouse(spark, target), decoder, embedder)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the dashboard's tables, and return its counters and both distributions."""
-    elements = read_table(spark, data_dir, "contract_elements")
+    elements = read_checked_table(spark, data_dir, "contract_elements")
     return dashboard.refresh_dashboard(elements, Warehouse(spark, target))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pactmill.learning.calibration import recalibrate_tiers
 from pactmill.operators.cleaning import clean_elements
 from pactmill.plans import models
-from pactmill.sources.inputs import read_table
+from pactmill.sources.inputs import read_checked_table
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def learn_contract_types(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Predict each contract's type from its text, to fill in unknown and question doubtful ones."""
-    elements = read_table(spark, data_dir, "contract_elements")
+    elements = read_checked_table(spark, data_dir, "contract_elements")
     return models.train_contract_types(elements, Warehouse(spark, target))
 
 
@@ -33,7 +33,7 @@ def calibrated_risk_tiers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Show which risk flags would change if confidence meant the real chance of being right."""
-    silver = clean_elements(read_table(spark, data_dir, "contract_elements"))
+    silver = clean_elements(read_checked_table(spark, data_dir, "contract_elements"))
     return recalibrate_tiers(silver, calibrate_confidence(spark, data_dir, target))
 
 
@@ -46,5 +46,5 @@ def learn_clause_embedder(
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The elements and their labels."""
-    elements = read_table(spark, data_dir, "contract_elements")
-    return elements, read_table(spark, data_dir, "clause_labels")
+    elements = read_checked_table(spark, data_dir, "contract_elements")
+    return elements, read_checked_table(spark, data_dir, "clause_labels")

@@ -1,69 +1,82 @@
-"""Reports on the register of contracts: figures, the explorer, lineage and parties."""
+"""Reports on the register of contracts: figures, the explorer, lineage and parties.
+
+They read the input table ``contract_register``, unless ``contracts`` names a per-contract table
+that a job has stored, such as ``<target>/contract_summary`` or ``<target>/folder_contracts``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators import explorer, parties, reports
 from pactmill.operators.cleaning import POSITION, clean_elements
 from pactmill.operators.extraction_quality import estimate_variety_by_law
+from pactmill.plans.dashboard import read_contracts
 from pactmill.sources.inputs import read_table
 
 
-def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """The three headline figures: contracts, clauses and mean extraction confidence."""
-    return reports.headline_figures(_listing(spark, data_dir))
+    return reports.headline_figures(_listing(spark, data_dir, contracts))
 
 
-def portfolio_captions(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_captions(
+    spark: SparkSession, data_dir: str, contracts: str | None = None
+) -> DataFrame:
     """The headline and explorer figures as display texts, such as 12,345 and 87.5%."""
-    return reports.caption_figures(_listing(spark, data_dir))
+    return reports.caption_figures(_listing(spark, data_dir, contracts))
 
 
-def contracts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def contracts_by_type(
+    spark: SparkSession, data_dir: str, contracts: str | None = None
+) -> DataFrame:
     """The number of contracts of each type."""
-    return reports.count_by(_listing(spark, data_dir), "contract_type")
+    return reports.count_by(_listing(spark, data_dir, contracts), "contract_type")
 
 
-def contracts_by_law(spark: SparkSession, data_dir: str) -> DataFrame:
+def contracts_by_law(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """The number and share of contracts under each governing law."""
-    return reports.share_by(_listing(spark, data_dir), "governing_law")
+    return reports.share_by(_listing(spark, data_dir, contracts), "governing_law")
 
 
-def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_breakdown(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """Contracts, risk tiers and confidence by type and law, with subtotals and a grand total."""
-    return reports.break_down_risk(_listing(spark, data_dir))
+    return reports.break_down_risk(_listing(spark, data_dir, contracts))
 
 
-def contract_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def contract_explorer(
+    spark: SparkSession, data_dir: str, contracts: str | None = None
+) -> DataFrame:
     """All contracts as they are displayed, numbered from the best extraction confidence down."""
-    return explorer.order_by_confidence(_listing(spark, data_dir))
+    return explorer.order_by_confidence(_listing(spark, data_dir, contracts))
 
 
-def explorer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def explorer_summary(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """The explorer's four figures before any filter is applied."""
-    return explorer.summarise_listing(_listing(spark, data_dir))
+    return explorer.summarise_listing(_listing(spark, data_dir, contracts))
 
 
-def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def facet_values(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """The sorted choices of the explorer's type and law filters."""
-    return explorer.list_facet_values(_listing(spark, data_dir))
+    return explorer.list_facet_values(_listing(spark, data_dir, contracts))
 
 
-def filter_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_contracts(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """The contracts that each saved selection of type, law and risk tier shows."""
     filters = read_table(spark, data_dir, "explorer_filters")
-    return explorer.apply_filters(_listing(spark, data_dir), filters)
+    return explorer.apply_filters(_listing(spark, data_dir, contracts), filters)
 
 
-def filter_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_match_counts(
+    spark: SparkSession, data_dir: str, contracts: str | None = None
+) -> DataFrame:
     """For each saved selection, the number of contracts shown out of the total."""
     filters = read_table(spark, data_dir, "explorer_filters")
-    return explorer.count_filter_matches(_listing(spark, data_dir), filters)
+    return explorer.count_filter_matches(_listing(spark, data_dir, contracts), filters)
 
 
-def document_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_lineage(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """Every clean clause with its document and page, beside its contract's totals and tier."""
     silver = clean_elements(read_table(spark, data_dir, "contract_elements"), POSITION)
-    return reports.trace_clauses(silver, read_table(spark, data_dir, "contract_register"))
+    return reports.trace_clauses(silver, _register(spark, data_dir, contracts))
 
 
 def jurisdiction_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,15 +84,21 @@ def jurisdiction_distinct_estimates(spark: SparkSession, data_dir: str) -> DataF
     return estimate_variety_by_law(clean_elements(read_table(spark, data_dir, "contract_elements")))
 
 
-def party_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_portfolio(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """Totals per party, whichever side of a contract it signed on."""
-    return parties.summarise_parties(read_table(spark, data_dir, "contract_register"))
+    return parties.summarise_parties(_register(spark, data_dir, contracts))
 
 
-def party_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def party_networks(spark: SparkSession, data_dir: str, contracts: str | None = None) -> DataFrame:
     """Groups of parties that any chain of contracts connects."""
-    return parties.find_networks(read_table(spark, data_dir, "contract_register"))
+    return parties.find_networks(_register(spark, data_dir, contracts))
+
+
+def _listing(spark: SparkSession, data_dir: str, contracts: str | None) -> DataFrame:
+    return explorer.list_contracts(_register(spark, data_dir, contracts))
 
 
-def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explorer.list_contracts(read_table(spark, data_dir, "contract_register"))
+def _register(spark: SparkSession, data_dir: str, contracts: str | None) -> DataFrame:
+    if contracts is None:
+        return read_table(spark, data_dir, "contract_register")
+    return read_contracts(spark, contracts)

@@ -1,23 +1,48 @@
 """Finding clauses and contracts: by vector, by keyword, exactly and approximately."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pactmill.operators import neighbours, text_search, vector_search
 from pactmill.operators.chunks import LINE_KEY
+from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.operators.files import Decoder
+from pactmill.operators.vector_search import SOURCE_COLUMNS
 from pactmill.plans.documents import store_text_chunks
-from pactmill.plans.index import store_cell_index
-from pactmill.sources.inputs import read_table
+from pactmill.plans.index import rebuild_index, store_cell_index
+from pactmill.plans.search import search_index
+from pactmill.sources import tables
+from pactmill.sources.inputs import read_checked_table, read_table, stream_table
 from pactmill.sources.warehouse import Warehouse
+from pactmill.streaming.index import start_index_append
 
 MATCH_SIMILARITY = 0.6
 
+# Elements so much older than the newest are a backlog, which is indexed in bulk.
+BACKLOG_AGE = "30 days"
+
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing question's nearest clauses, numbered as sources with document and page."""
     return vector_search.nearest_chunks(_index(spark, data_dir), _questions(spark, data_dir))
 
 
+def search_built_index(
+    spark: SparkSession, data_dir: str, target: str | None = None, embedder: Embedder = HASHED_WORDS
+) -> DataFrame:
+    """Build the index if there is none, stream newer clauses in, and search it by question text."""
+    questions = read_checked_table(spark, data_dir, "review_questions")
+    warehouse = Warehouse(spark, target)
+    if not warehouse.exists(tables.CLAUSE_INDEX):
+        elements = read_checked_table(spark, data_dir, "contract_elements")
+        backlog_end = elements.selectExpr(f"max(extracted_at) - INTERVAL {BACKLOG_AGE}").scalar()
+        rebuild_index(elements.where(F.col("extracted_at") < backlog_end), warehouse, embedder)
+    arrivals = stream_table(spark, data_dir, "contract_elements")
+    start_index_append(arrivals, warehouse, embedder=embedder).awaitTermination()
+    outcomes = search_index(questions, warehouse, embedder, (*SOURCE_COLUMNS, "embedding"))
+    return warehouse.replace(tables.SEARCH_OUTCOMES, outcomes).drop("error")
+
+
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's nearest clauses among contracts of its chosen type and law."""
     return vector_search.nearest_eligible_chunks(
@@ -52,15 +77,17 @@ def files_to_cited_sources(
     spark: SparkSession, data_dir: str, target: str | None = None, decoder: Decoder | None = None
 ) -> DataFrame:
     """From raw files and question texts to ranked lines with document and page, without a model."""
-    files = read_table(spark, data_dir, "contract_files")
+    files = read_checked_table(spark, data_dir, "contract_files")
     chunks = store_text_chunks(files, Warehouse(spark, target), decoder)
     return text_search.rank_by_word_counts(chunks, _questions(spark, data_dir), LINE_KEY)
 
 
 def approximate_search(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Near-best clauses for the whole request log, searching only each request's nearest cells."""
-    cell_index = store_cell_index(_index(spark, data_dir), Warehouse(spark, target))
-    return neighbours.search_requests(cell_index, read_table(spark, data_dir, "search_requests"))
+    index = read_checked_table(spark, data_dir, "clause_index")
+    requests = read_checked_table(spark, data_dir, "search_requests")
+    cell_index = store_cell_index(index, requests, Warehouse(spark, target))
+    return neighbours.search_requests(cell_index, requests)
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pactmill.operators.embedding import HASHED_WORDS, Embedder
-from pactmill.operators.indexing import compare_with_original
+from pactmill.operators.files import Decoder
+from pactmill.operators.indexing import compare_with_original, searchable
+from pactmill.operators.stored_index import read_clause_entries
 from pactmill.plans.index import import_index
 from pactmill.sources import tables
-from pactmill.sources.inputs import read_table, stream_table
+from pactmill.sources.decoders import read_any_format
+from pactmill.sources.inputs import read_checked_table, stream_table
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming import answer_log, dashboard, index, insights
 
 
-def stream_gold_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_gold_refresh(
+    spark: SparkSession, data_dir: str, target: str | None = None, list_types: bool = True
+) -> DataFrame:
     """Keep silver and gold current as elements arrive, also for contracts that span batches."""
     warehouse = Warehouse(spark, target)
     elements = stream_table(spark, data_dir, "contract_elements")
     insights.start_gold_refresh(elements, warehouse).awaitTermination()
-    return warehouse.read(tables.LIVE_INSIGHTS).drop("tallies")
+    return insights.read_live_insights(warehouse, list_types)
 
 
 def stream_quality_windows(
@@ -30,13 +35,27 @@ def stream_quality_windows(
 
 
 def stream_files_to_dashboard(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, decoder: Decoder | None = None
 ) -> DataFrame:
     """Carry newly landed files through every layer into the dashboard's figures."""
     warehouse = Warehouse(spark, target)
     files = stream_table(spark, data_dir, "contract_files")
-    dashboard.start_dashboard_refresh(files, warehouse).awaitTermination()
-    return warehouse.read(tables.LIVE_FIGURES)
+    dashboard.start_dashboard_refresh(files, warehouse, decoder=decoder).awaitTermination()
+    return warehouse.read(tables.LIVE.figures)
+
+
+def stream_files_to_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    decoder: Decoder | None = read_any_format,
+) -> DataFrame:
+    """Trace every counted clause to its document, page and contract as PDFs and texts land."""
+    warehouse = Warehouse(spark, target)
+    files = stream_table(spark, data_dir, "contract_files")
+    query = dashboard.start_dashboard_refresh(files, warehouse, None, decoder, tables.TRACED)
+    query.awaitTermination()
+    return warehouse.read(tables.TRACED.lineage)
 
 
 def stream_index_append(
@@ -45,9 +64,9 @@ def stream_index_append(
     """Embed each new clean clause once as it arrives, and return the chunks added so far."""
     warehouse = Warehouse(spark, target)
     elements = stream_table(spark, data_dir, "contract_elements")
-    indexed = read_table(spark, data_dir, "clause_index")
-    index.start_index_append(elements, indexed, warehouse, embedder=embedder).awaitTermination()
-    return warehouse.read(tables.added_chunks(embedder.model_id))
+    indexed = read_checked_table(spark, data_dir, "clause_index")
+    index.start_index_append(elements, warehouse, None, embedder, indexed).awaitTermination()
+    return searchable(warehouse.read(tables.added_chunks(embedder.model_id)), embedder.model_id)
 
 
 def stream_index_changes(
@@ -55,11 +74,11 @@ def stream_index_changes(
 ) -> DataFrame:
     """Apply an unordered feed of inserts, updates and deletes to a copy of the index."""
     warehouse = Warehouse(spark, target)
-    original = read_table(spark, data_dir, "clause_index")
+    original = read_checked_table(spark, data_dir, "clause_index")
     import_index(original, warehouse)
     changes = stream_table(spark, data_dir, "chunk_changes")
     index.start_index_changes(changes, warehouse, embedder=embedder).awaitTermination()
-    return compare_with_original(warehouse.read(tables.CLAUSE_INDEX), original)
+    return compare_with_original(read_clause_entries(warehouse), original)
 
 
 def stream_standing_questions(
@@ -68,9 +87,9 @@ def stream_standing_questions(
     """Flag contracts for each standing question as closely matching clauses enter the index."""
     warehouse = Warehouse(spark, target)
     chunks = stream_table(spark, data_dir, "clause_index")
-    questions = read_table(spark, data_dir, "review_questions")
+    questions = read_checked_table(spark, data_dir, "review_questions")
     index.start_question_watch(chunks, questions, warehouse).awaitTermination()
-    return warehouse.read(tables.QUESTION_FLAGS)
+    return index.read_question_flags(warehouse)
 
 
 def stream_answer_log(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pactmill import settings
 from pactmill.functions.matrices import positions_in
 from pactmill.scale.joins import lookup
-from pactmill.sources.scratch import checkpoint, stage
+from pactmill.sources.scratch import Iterate, checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,12 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     long chains included, by a constant factor on average, so the number of steps is logarithmic.
     Once the contracted graph is counted to be small, one task finishes it.
     """
-    links = stage(_simplified(links))
+    graph = Iterate(links.sparkSession)
+    links = graph.advance(_simplified(links))
     merges = []
     for step in count():
         merges.append(checkpoint(_lowest_neighbours(links, step)))
         # A checkpoint would inherit the planner's size estimate, which the joins cube each step.
-        links = stage(_contracted(links, merges[-1]))
+        links = graph.advance(_contracted(links, merges[-1]))
         if links.count() <= settings.FINISHING_LINKS.value_for(links):
             break
 

@@ -23,6 +23,11 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def upserted(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+    """The ``fresh`` rows, and the ``stored`` ones whose key is not among them."""
+    return stored.join(fresh, key, "left_anti").select(stored.columns).unionByName(fresh)
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,

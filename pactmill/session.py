@@ -16,6 +16,14 @@ RECOMMENDED = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The state of a stream grows with its history, so on a cluster it is kept on disk, not on the heap.
+_CLUSTER = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Inputs on one machine are small, so they need finer splits to reach all cores.
 _SINGLE_MACHINE = {
     "spark.sql.files.openCostInBytes": "1m",
@@ -35,6 +43,8 @@ def build_session(local_cores: int | None = None, **overrides: str) -> SparkSess
         options["spark.master"] = f"local[{local_cores}]"
         options["spark.sql.shuffle.partitions"] = str(local_cores)
         options |= _SINGLE_MACHINE
+    else:
+        options |= _CLUSTER
     return SparkSession.builder.appName("pactmill").config(map=options | overrides).getOrCreate()
 
 

@@ -8,24 +8,21 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from pactmill.sources.versions import EVERYTHING, Version
-
-VERSION_COLUMN = "table_version"
+BATCH_COLUMN = "batch_id"
 
 
 @dataclass(frozen=True)
 class Table:
     """What a stored table is called and what it holds.
 
-    ``quality`` names its layer, such as bronze, silver or gold. In a table with a ``key``, later
-    rows take the place of earlier rows with the same key. ``partition_by`` names a column that
-    gets one folder per value; it suits tables that are only ever replaced whole.
+    ``quality`` names its layer, such as bronze, silver or gold. A ``streamed`` table grows by one
+    partition per batch. Any other is replaced whole, with a folder per value of ``partition_by``.
     """
 
     name: str
     quality: str
     comment: str
-    key: tuple[str, ...] = ()
+    streamed: bool = False
     partition_by: str | None = None
 
 
@@ -33,7 +30,7 @@ class Database:
     """A database of the session's catalog whose entries follow the folders of a warehouse."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        self._spark, self._name, self._location = spark, name, location
+        self._spark, self._name = spark, name
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
     def name_of(self, table: Table) -> str:
@@ -47,56 +44,33 @@ class Database:
         quality = self._spark.sql(f"SHOW TBLPROPERTIES {name} ('quality')").first().value
         return Table(entry.name, quality, entry.description)
 
-    def publish(self, table: Table, schema: StructType, live: list[Version]) -> None:
-        """Point the table's entry at its live versions."""
+    def publish(self, table: Table, schema: StructType, path: str) -> None:
+        """Point the table's entry at a folder, and at all partitions in it."""
         name = self.name_of(table)
-        if table.key:
-            self._publish_versions(f"{name}_versions", table, schema, live)
-            self._publish_latest_rows(name, table, schema, live)
-        elif live[-1].replaces_from == EVERYTHING:
-            self._publish_folder(name, table, schema, live[-1].path)
-        else:
-            self._publish_versions(name, table, schema, live)
+        if not (table.streamed or table.partition_by) and self._has_columns(name, schema):
+            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+            return
 
-    def _publish_folder(self, name: str, table: Table, schema: StructType, path: str) -> None:
-        if table.partition_by:
-            self._create(name, table, schema, path, table.partition_by)
+        columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in schema]
+        partition = f"{BATCH_COLUMN} bigint" if table.streamed else table.partition_by
+        if self._exists(name):
+            self._spark.sql(f"DROP TABLE {name}")
+        self._spark.sql(f"""
+            CREATE TABLE {name} ({', '.join(columns)}) USING parquet
+            {f'PARTITIONED BY ({partition})' if partition else ''}
+            LOCATION {_quoted(path)} COMMENT {_quoted(table.comment)}
+            TBLPROPERTIES (quality = {_quoted(table.quality)})""")
+        if partition:
             self._spark.catalog.recoverPartitions(name)
-        elif self._has_columns(name, schema):
-            self._spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-        else:
-            self._create(name, table, schema, path, None)
-
-    def _publish_versions(
-        self, name: str, table: Table, schema: StructType, live: list[Version]
-    ) -> None:
-        """Keep one partition per live version."""
-        schema = StructType(list(schema)).add(VERSION_COLUMN, "long")
-        wanted = {f"{VERSION_COLUMN}={version.number}": version.path for version in live}
-        listed = set()
-        if self._has_columns(name, schema):
-            listed = {row.partition for row in self._spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+    def publish_batch(self, table: Table, schema: StructType, path: str, batch_id: int) -> None:
+        """Add one partition to the entry of the streamed table at ``path``."""
+        name = self.name_of(table)
+        if self._exists(name):
+            partition = f"{BATCH_COLUMN} = {batch_id}"
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({partition})")
         else:
-            self._create(name, table, schema, f"{self._location}/{table.name}", VERSION_COLUMN)
-        for partition in wanted.keys() - listed:
-            location = _quoted(wanted[partition])
-            self._spark.sql(f"ALTER TABLE {name} ADD PARTITION ({partition}) LOCATION {location}")
-        for partition in listed - wanted.keys():
-            self._spark.sql(f"ALTER TABLE {name} DROP PARTITION ({partition})")
-
-    def _publish_latest_rows(
-        self, name: str, table: Table, schema: StructType, live: list[Version]
-    ) -> None:
-        """Define a keyed table as a view of the rows that no later version overrides."""
-        columns = ", ".join(f"stored.`{column}`" for column in schema.names)
-        same_key = " AND ".join(f"stored.`{column}` <=> later.`{column}`" for column in table.key)
-        self._spark.sql(f"""
-            CREATE OR REPLACE VIEW {name} {_labels(table)} AS
-            SELECT {columns}
-            FROM {name}_versions stored ANTI JOIN {name}_versions later
-              ON {same_key}
-             AND later.{VERSION_COLUMN} > stored.{VERSION_COLUMN}
-             AND later.{VERSION_COLUMN} > {live[0].number}""")
+            self.publish(table, schema, path)
 
     def _exists(self, name: str) -> bool:
         if not self._spark.catalog.tableExists(name):
@@ -109,21 +83,6 @@ class Database:
         wanted = schema.simpleString()
         return self._exists(name) and self._spark.table(name).schema.simpleString() == wanted
 
-    def _create(
-        self, name: str, table: Table, schema: StructType, path: str, partition_by: str | None
-    ) -> None:
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-        if self._exists(name):
-            self._spark.sql(f"DROP TABLE {name}")
-        self._spark.sql(f"""
-            CREATE TABLE {name} ({columns}) USING parquet {partitioning}
-            LOCATION {_quoted(path)} {_labels(table)}""")
-
-
-def _labels(table: Table) -> str:
-    return f"COMMENT {_quoted(table.comment)} TBLPROPERTIES (quality = {_quoted(table.quality)})"
-
 
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path that Spark can write to."""
+    """A path that Spark can write to. It deletes only subfolders that this very object named."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
@@ -16,26 +16,40 @@ class Folder:
         self._made_here: set[str] = set()
         self.path = path
 
+    def qualified(self) -> str:
+        """The path with its scheme, as Spark's file sources report it."""
+        return self._files.makeQualified(self._root).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether there is a child of this name."""
+        return self._files.exists(self._hadoop_path(self._root, name))
+
+    def last_child(self, pattern: str) -> str | None:
+        """Of the children whose names match a glob pattern, the name that sorts last."""
+        matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def new_child(self, prefix: str) -> str:
         """The path of a subfolder that does not exist yet, whatever failed attempts left behind."""
-        child = f"{self.path}/{prefix}_{uuid.uuid4().hex[:12]}"
+        child = f"{self.path}/{prefix}_{uuid.uuid4().hex}"
         self._made_here.add(child)
         return child
 
-    def finished_children(self) -> list[str]:
-        """The paths of the subfolders that a Spark write has completed."""
-        markers = self._files.globStatus(self._hadoop_path(self._root, "*/_SUCCESS")) or []
-        return [f"{self.path}/{marker.getPath().getParent().getName()}" for marker in markers]
-
-    def size_of(self, child: str) -> int:
-        """The bytes below a subfolder."""
-        return self._files.getContentSummary(self._hadoop_path(child)).getLength()
+    def rename_own(self, child: str, name: str) -> None:
+        """Give a subfolder from ``new_child`` its final name, which must be free."""
+        self._made_here.remove(child)
+        target = self._hadoop_path(self._root, name)
+        if self.has(name) or not self._files.rename(self._hadoop_path(child), target):
+            raise OSError(f"{child} cannot become {name}; is another job writing there?")
+        self._made_here.add(f"{self.path}/{name}")
 
     def discard_own(self, keep: Iterable[str] = ()) -> None:
-        """Delete the subfolders that this very object named, except those in ``keep``.
-
-        This is the only place where the library deletes anything.
-        """
+        """Delete this object's subfolders, except those in ``keep``."""
         for child in self._made_here.difference(keep):
             self._files.delete(self._hadoop_path(child), True)
             self._made_here.remove(child)
+
+    def discard_own_at_exit(self) -> None:
+        """Have this object's subfolders deleted when the application ends."""
+        for child in self._made_here:
+            self._files.deleteOnExit(self._hadoop_path(child))

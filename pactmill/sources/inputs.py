@@ -3,9 +3,16 @@
 An input table is ``<data_dir>/<name>.parquet``: one Parquet file, or a folder of them.
 """
 
+from collections.abc import Iterable, Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pactmill.sources.folders import Folder
 from pactmill.sources.schemas import INPUT_SCHEMAS, check_schema
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -15,6 +22,9 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # The file source ignores files a week older than the newest it has seen unless told otherwise.
 _ANY_FILE_AGE = "365000d"
 
+# The names of files and folders that Spark's file sources do not look at.
+_HIDDEN = r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
@@ -24,15 +34,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table, first making sure that its files have the declared columns.
 
-    ``read_table`` would fill a missing column with nulls; this raises ``SchemaMismatch``.
+    ``read_table`` would fill a missing column with nulls; this raises ``SchemaMismatch``. Every
+    job that publishes a table reads with it, so that faulty input cannot replace good data.
     """
-    return check_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    check_schema(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
+    return read_table(spark, data_dir, name)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Stream the present and future files of an input table, ``batch_bytes`` at a time."""
+    """Stream the present and future files of an input table, ``batch_bytes`` at a time.
+
+    The present files are checked as by ``read_checked_table``, so there must be at least one.
+    """
+    read_checked_table(spark, data_dir, name)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return _file_stream(spark, INPUT_SCHEMAS[name], batch_bytes).parquet(pattern)
@@ -41,7 +57,8 @@ def stream_table(
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every file below a folder as one row in the layout of ``contract_files``.
 
-    Spark passes over empty files and names that start with ``_`` or ``.``.
+    Spark passes over empty files and names that start with ``_`` or ``.``; see
+    ``passed_over_files``.
     """
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     return files.withColumnRenamed("modificationTime", "modification_time")
@@ -56,6 +73,36 @@ def stream_landing_folder(
     return files.withColumnRenamed("modificationTime", "modification_time")
 
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file that the landing folder readers never deliver, and the ``reason``.
+
+    The executors list the folder, each some of its subfolders.
+    """
+    location = Folder(spark, folder).qualified().rstrip("/")
+    storage, root = fs.FileSystem.from_uri(quote(location, safe="/:@"))
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.drop_null()
+                for name in batch["name"].filter(batch["length"].is_null()).to_pylist():
+                    found = storage.get_file_info(fs.FileSelector(root + name, recursive=recursive))
+                    rows = [{"name": one.path[len(root) :], "length": one.size} for one in found]
+                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+        return entries.mapInArrow(list_folders, "name string, length bigint")
+
+    # A folder is an entry without a length.
+    top = opened(spark.sql("SELECT '' AS name, bigint(NULL) AS length"), recursive=False)
+    files = opened(top.repartition(spark.sparkContext.defaultParallelism, "name"), True).dropna()
+    reason = (
+        F.when(F.col("name").rlike(_HIDDEN), "the name marks it as hidden")
+        .when(F.col("length") == 0, "the file has no bytes")
+        .alias("reason")
+    )
+    return files.select(F.concat(F.lit(location), "name").alias("path"), reason).dropna()
+
+
 def _file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.schema(schema).options(
         maxFileAge=_ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes

@@ -44,8 +44,28 @@ def stage(frame: DataFrame) -> DataFrame:
 
     Use it for a side that is usually small: Spark then broadcasts it if it is under the
     broadcast threshold, without first shuffling the large side, and shuffles both if it is not.
+    The files are deleted when the application ends.
     """
-    return _written_to(fresh_folder(frame.sparkSession), frame)
+    folder = Folder(frame.sparkSession, shared_folder(frame.sparkSession))
+    try:
+        return _written_to(folder.new_child("pactmill"), frame)
+    finally:
+        folder.discard_own_at_exit()
+
+
+class Iterate:
+    """The state of a loop: ``advance`` stages the next one and deletes the one before."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, shared_folder(spark))
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """``stage`` a frame. What this method returned earlier can no longer be read."""
+        path = self._folder.new_child("pactmill")
+        stored = _written_to(path, frame)
+        self._folder.discard_own(keep=[path])
+        self._folder.discard_own_at_exit()
+        return stored
 
 
 @contextmanager

@@ -1,17 +1,65 @@
 """Every table that the jobs publish, by layer.
 
-No two streams write the same table, since each numbers its own batches. All jobs can therefore
-share one warehouse.
+Jobs write the same table only where they maintain the same thing, and no two streams do, since
+each numbers its own batches. All jobs can therefore share one warehouse.
 """
 
 import re
+from functools import partial
+from typing import NamedTuple
 
 from pactmill.sources.catalog import Table
-from pactmill.sources.schemas import FIELDS
 
-BRONZE_FILES = Table("bronze_files", "bronze", "Contract files as they landed, bytes included")
-UPLOAD_FILES = Table("upload_files", "bronze", "The files behind the last run from files to gold")
-LIVE_FILES = Table("live_files", "bronze", "Contract files as they reached the live dashboard")
+_streamed = partial(Table, streamed=True)
+
+
+class UploadTables(NamedTuple):
+    """The layers of one batch job from files to gold."""
+
+    files: Table
+    lines: Table
+    insights: Table
+
+    @classmethod
+    def named(cls, job: str) -> "UploadTables":
+        """The tables whose names begin with ``job``."""
+        return cls(
+            Table(f"{job}_files", "bronze", "The files behind the last run from files to gold"),
+            Table(f"{job}_lines", "silver", "Confident lines of files, with contract fields"),
+            Table(f"{job}_insights", "gold", "Totals and risk per contract, from its file"),
+        )
+
+
+class FileStreamTables(NamedTuple):
+    """The layers of one stream from files to a dashboard."""
+
+    files: Table
+    lines: Table
+    contracts: Table
+    lineage: Table
+    totals: Table
+    figures: Table
+
+    @classmethod
+    def named(cls, job: str) -> "FileStreamTables":
+        """The tables whose names begin with ``job``."""
+        return cls(
+            _streamed(f"{job}_files", "bronze", "Contract files as they landed, bytes included"),
+            _streamed(f"{job}_lines", "silver", "Confident lines of files, with contract fields"),
+            _streamed(f"{job}_contracts", "gold", "One row per streamed file, with risk"),
+            _streamed(f"{job}_lineage", "gold", "Lines with page and contract totals"),
+            _streamed(f"{job}_totals", "gold", "Sums per type and law, up to each batch"),
+            Table(f"{job}_figures", "gold", "Dashboard figures, kept current by a stream"),
+        )
+
+
+TEXT_UPLOADS = UploadTables.named("text_upload")
+ALL_UPLOADS = UploadTables.named("upload")
+LIVE = FileStreamTables.named("live")
+TRACED = FileStreamTables.named("traced")
+FOLDER = FileStreamTables.named("folder")
+
+BRONZE_FILES = _streamed("bronze_files", "bronze", "Contract files as they landed, bytes included")
 
 FILE_FORMATS = Table("file_formats", "silver", "What each file is, judged by its bytes")
 PDF_PAGES = Table("pdf_pages", "silver", "The text of each PDF page, in the order shown")
@@ -20,45 +68,39 @@ FILE_ELEMENTS = Table("file_elements", "silver", "Scored lines of readable files
 EXCERPT_REPLIES = Table("excerpt_replies", "silver", "What a model replied to each file excerpt")
 MODEL_CLAUSES = Table("model_clauses", "silver", "Clauses and fields as a model found them")
 SILVER_ELEMENTS = Table("silver_elements", "silver", "Confidently extracted elements, flattened")
-UPLOAD_LINES = Table("upload_lines", "silver", "Confident lines of files, with contract fields")
-LIVE_ELEMENTS = Table("live_elements", "silver", "Silver elements, appended by a stream")
-LIVE_LINES = Table("live_lines", "silver", "Confident lines of files, appended by a stream")
+LIVE_ELEMENTS = _streamed("live_elements", "silver", "Silver elements, appended by a stream")
+FOLDER_ELEMENTS = _streamed("folder_elements", "silver", "All elements of a landing folder's files")
 STRICT_ELEMENTS = Table("strict_elements", "silver", "Elements that keep every strict quality rule")
-SEEN_REQUESTS = Table("seen_requests", "silver", "Each logged search request, once")
-SEEN_REPLIES = Table("seen_replies", "silver", "Each logged model reply, once")
 
 GOLD_INSIGHTS = Table("gold_insights", "gold", "Clause totals, confidence and risk per contract")
-UPLOAD_INSIGHTS = Table("upload_insights", "gold", "Totals and risk per contract, from its file")
-LIVE_INSIGHTS = Table(
-    "live_insights", "gold", "Gold insights, kept current by a stream", ("document_name", *FIELDS)
-)
+LIVE_TALLIES = _streamed("live_tallies", "gold", "Clauses and scores per contract, type and batch")
 CONTRACT_SUMMARY = Table("contract_summary", "gold", "One row per extracted document, with risk")
-CONTRACT_REGISTER = Table(
-    "contract_register", "gold", "One row per contract, archived ones included", ("path",)
-)
+CONTRACT_REGISTER = Table("contract_register", "gold", "One row per contract, archived ones too")
 DASHBOARD_COUNTERS = Table("dashboard_counters", "gold", "Contracts, clauses and mean confidence")
 DASHBOARD_BY_TYPE = Table("dashboard_by_type", "gold", "Contracts per contract type")
 DASHBOARD_BY_LAW = Table("dashboard_by_law", "gold", "Contracts per governing law")
 DASHBOARD_LINEAGE = Table("dashboard_lineage", "gold", "Clauses with page and contract totals")
-LIVE_CONTRACTS = Table("live_contracts", "gold", "One row per streamed file, with risk")
-LIVE_TOTALS = Table("live_totals", "gold", "Running sums per contract type and governing law")
-LIVE_FIGURES = Table("live_figures", "gold", "Dashboard figures, kept current by a stream")
 QUESTION_SOURCES = Table("question_sources", "gold", "The numbered sources of each question")
 QUESTION_ANSWERS = Table("question_answers", "gold", "The status and cited answer of each question")
-REQUEST_ANSWERS = Table(
-    "request_answers", "gold", "The answer or the failure for each search request", ("request_id",)
-)
-ANSWER_LOG = Table("answer_log", "gold", "Model replies paired with the requests they answered")
-QUESTION_FLAGS = Table(
-    "question_flags", "gold", "Contracts that match a standing question", ("question_id", "path")
+FILE_SOURCES = Table("file_sources", "gold", "Each question's sources among the uploaded files")
+FILE_ANSWERS = Table("file_answers", "gold", "Each question's answer from the uploaded files")
+REQUEST_ANSWERS = Table("request_answers", "gold", "The answer or failure for each search request")
+ANSWER_LOG = _streamed("answer_log", "gold", "Model replies paired with the requests they answered")
+QUESTION_FLAGS = _streamed("question_flags", "gold", "Contracts that match a standing question")
+
+# The tables in the layout of the register, any of which the reports can read.
+CONTRACT_TABLES = (
+    CONTRACT_SUMMARY, CONTRACT_REGISTER, LIVE.contracts, TRACED.contracts, FOLDER.contracts
 )
 
-CLAUSE_INDEX = Table("clause_index", "index", "Chunks with lineage and vectors", ("chunk_id",))
+CLAUSE_INDEX = Table("clause_index", "index", "Chunks with lineage and vectors")
+CHANGED_CHUNKS = _streamed("changed_chunks", "index", "Chunks as a change feed has left them")
+FOLDER_CHUNKS = _streamed("folder_chunks", "index", "Chunks and vectors of a landing folder")
 TEXT_CHUNKS = Table("text_chunks", "index", "Confident lines of files, searchable by their words")
 CLAUSE_CHUNKS = Table("clause_chunks", "index", "Whole clauses of files, searchable by their words")
 INDEX_BY_CELL = Table("index_by_cell", "index", "Usable chunks by cell", partition_by="cell")
 CELL_CENTRES = Table("cell_centres", "index", "The mean unit vector of each index cell")
-SEARCH_MEMBERS = Table("search_members", "index", "Chunks placed in cells for approximate search")
+SEARCH_MEMBERS = Table("search_members", "index", "Chunks by search cell", partition_by="cell")
 SEARCH_CELLS = Table("search_cells", "index", "Centre and size of each approximate search cell")
 
 CLAUSE_TYPE_MODEL = Table("clause_type_model", "model", "Word counts per clause type")
@@ -70,24 +112,30 @@ WORD_VECTORS = Table("word_vectors", "model", "Word vectors learned from the por
 LEARNED_EMBEDDINGS = Table("learned_embeddings", "index", "Each element's learned embedding")
 
 DAILY_QUALITY = Table("daily_quality", "audit", "Dropped and failing rows per day of extraction")
-REGISTER_MERGE = Table("register_merge", "audit", "The fresh rows of the last register merge")
-INDEX_SYNC = Table("index_sync", "audit", "What the last index sync did with each chunk")
+REGISTER_MERGE = Table("register_merge", "audit", "What the last merge did with each contract")
+INDEX_SYNC = Table("index_sync", "audit", "The chunks that the last index sync changed, and how")
+SEARCH_OUTCOMES = Table("search_outcomes", "audit", "How the last search ended for each question")
 CLAUSE_TYPE_ACCURACY = Table("clause_type_accuracy", "audit", "Accuracy on held-out labels")
 CONTRACT_TYPE_ACCURACY = Table("contract_type_accuracy", "audit", "Accuracy on unseen contracts")
-EMBEDDING_ACCURACY = Table("embedding_accuracy", "audit", "Label agreement of nearest neighbours")
+EMBEDDING_ACCURACY = Table("embedding_accuracy", "audit", "Estimated agreement of neighbours")
+
+FOLDER_SKIPPED = Table("folder_skipped", "quarantine", "Files of a landing folder never read")
+REJECTED_UPLOADS = Table("rejected_uploads", "quarantine", "Uploads that changed nothing, and why")
 
 
 def quarantine_of(table: Table) -> Table:
     """Where the input that could not go into a table is set aside."""
-    return Table(f"{table.name}_rejects", "quarantine", f"Input kept out of {table.name}, and why")
+    comment = f"Input kept out of {table.name}, and why"
+    return Table(f"{table.name}_rejects", "quarantine", comment, table.streamed)
 
 
 def rule_counts_of(table: Table) -> Table:
     """Where the outcomes of a table's quality rules are recorded."""
-    return Table(f"{table.name}_rule_counts", "audit", f"Rows of {table.name} per rule and outcome")
+    comment = f"Rows of {table.name} per rule and outcome"
+    return Table(f"{table.name}_rule_counts", "audit", comment, table.streamed)
 
 
 def added_chunks(model_id: str) -> Table:
     """The chunks that a stream has embedded with one model. Each model has a table of its own."""
     name = re.sub("[^a-z0-9]+", "_", f"added_chunks_{model_id.lower()}")
-    return Table(name, "index", f"Chunks added to the index, embedded by {model_id}")
+    return _streamed(name, "index", f"Chunks added to the index, embedded by {model_id}")

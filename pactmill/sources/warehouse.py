@@ -1,26 +1,23 @@
 """Named Parquet tables that a failed or repeated write cannot damage.
 
 Overwriting a Parquet folder deletes the old data before the new is complete, and appending to one
-doubles a replayed batch. So every write goes to a new folder, which readers take into account once
-it is finished. A table must have one writer at a time.
+doubles a replayed batch. So every write goes to a hidden folder, which is renamed once it is
+complete: to the table's next snapshot, or to the partition of its batch. A table must have one
+writer at a time.
 """
 
 import hashlib
 import os
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pactmill.parallelism import together
-from pactmill.sources.catalog import VERSION_COLUMN, Database, Table
+from pactmill.sources.catalog import BATCH_COLUMN, Database, Table
 from pactmill.sources.folders import Folder
 from pactmill.sources.scratch import fresh_folder
-from pactmill.sources.versions import EVERYTHING, NO_BATCH, Version, live_versions, new_version
-
-MAX_LIVE_UPSERTS = 16
 
 
 class Warehouse:
@@ -40,58 +37,65 @@ class Warehouse:
         self._folders: dict[str, Folder] = {}
         self._schemas: dict[str, StructType] = {}
 
-    def replace(self, table: Table, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored."""
-        self._write(table, rows, batch_id, EVERYTHING)
-        return self.read(table)
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return it as stored. They may be read from it."""
+        if table.streamed:
+            raise ValueError(f"{table.name} is streamed, so it can only be appended to")
+        folder, previous = self._folder(table), self.snapshot_number(table)
+        path = self._write(table, rows, _snapshot_name(previous + 1))
+        self.database.publish(table, rows.schema, path)
+        # A long run clears away its own outdated snapshots, except one that may still be read.
+        folder.discard_own(keep=[f"{folder.path}/{_snapshot_name(previous)}", path])
+        return self._scan(table, path)
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> list[DataFrame]:
         """``replace`` several independent tables side by side, and return them in order."""
         return together(self.spark, *(partial(self.replace, *item) for item in contents.items()))
 
-    def append(self, table: Table, rows: DataFrame, batch_id: int = NO_BATCH) -> DataFrame:
-        """Add ``rows`` unless their batch is there already, and return them as stored."""
-        live = self._write(table, rows, batch_id)
-        return self._scan(table, live[-1:])
-
-    def upsert(self, table: Table, rows: DataFrame, batch_id: int = NO_BATCH) -> None:
-        """Insert or replace ``rows``, which hold each key once, without rewriting the others."""
-        if not table.key:
-            raise ValueError(f"{table.name} has no key")
-        live = self._write(table, rows, batch_id)
-        if len(live) > MAX_LIVE_UPSERTS:
-            self._merge_versions(table, live)
-
-    def seed(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Start the table as a copy of ``rows`` unless it exists, and return it as stored."""
-        return self.read(table) if self.exists(table) else self.replace(table, rows)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now. Later writes do not show in the returned frame."""
-        live = self._live(table)
-        if not live:
+    def append(self, table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add ``rows`` unless their batch is there already, and return the batch as stored."""
+        if not table.streamed:
+            raise ValueError(f"{table.name} is not streamed, so it can only be replaced")
+        if not self.has_batch(table, batch_id):
+            self._write(table, rows, _batch_name(batch_id))
+        self.database.publish_batch(table, rows.schema, self._folder(table).path, batch_id)
+        return self.read_batch(table, batch_id)
+
+    def append_all(self, contents: Mapping[Table, DataFrame], batch_id: int) -> list[DataFrame]:
+        """``append`` to several independent tables side by side, and return the batches in order."""
+        writes = (partial(self.append, *item, batch_id) for item in contents.items())
+        return together(self.spark, *writes)
+
+    def read(self, table: Table, otherwise: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or ``otherwise`` if it has never been written."""
+        if path := self._current_path(table):
+            return self._scan(table, path)
+        if otherwise is None:
             raise LookupError(f"{table.name} has not been written to {self.location}")
-        return self._scan(table, live)
+        return otherwise
 
-    def read_before(self, table: Table, batch_id: int) -> DataFrame | None:
-        """What earlier batches appended to the table, or None if there were none."""
-        earlier = [version for version in self._live(table) if version.batch_id < batch_id]
-        return self._scan(table, earlier) if earlier else None
+    def read_batch(self, table: Table, batch_id: int) -> DataFrame:
+        """What one batch appended. No other batch is listed or opened."""
+        return self._scan(table, f"{self._folder(table).path}/{_batch_name(batch_id)}")
 
     def register(self, table: Table) -> str:
         """Make sure that this session's catalog knows a stored table, and return its SQL name."""
         if table.name not in self._schemas:
             self._schemas[table.name] = self.read(table).schema
-            self.database.publish(table, self._schemas[table.name], self._live(table))
+            self.database.publish(table, self._schemas[table.name], self._current_path(table))
         return self.database.name_of(table)
 
     def exists(self, table: Table) -> bool:
         """Whether any write of the table has finished."""
-        return bool(self._live(table))
+        return self._current_path(table) is not None
 
     def has_batch(self, table: Table, batch_id: int) -> bool:
-        """Whether the table already reflects a batch of its stream."""
-        return _covers(self._live(table), batch_id)
+        """Whether a batch has been appended to the table."""
+        return self._folder(table).has(_batch_name(batch_id))
+
+    def snapshot_number(self, table: Table) -> int:
+        """How often the table has been replaced."""
+        return int((self._folder(table).last_child("v[0-9]*") or "v0")[1:])
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a streaming job records its progress. It belongs with the tables it fills."""
@@ -102,66 +106,35 @@ class Warehouse:
             self._folders[table.name] = Folder(self.spark, f"{self.location}/{table.name}")
         return self._folders[table.name]
 
-    def _live(self, table: Table) -> list[Version]:
-        return live_versions(self._folder(table))
+    def _current_path(self, table: Table) -> str | None:
+        folder = self._folder(table)
+        if table.streamed:
+            return folder.path if folder.last_child(_batch_name("*")) else None
+        number = self.snapshot_number(table)
+        return f"{folder.path}/{_snapshot_name(number)}" if number else None
 
-    def _write(
-        self, table: Table, rows: DataFrame, batch_id: int, replaces_from: int | None = None
-    ) -> list[Version]:
-        """Write and publish the next version, and return the live ones."""
+    def _write(self, table: Table, rows: DataFrame, name: str) -> str:
         folder = self._folder(table)
-        before = live = live_versions(folder)
-        if not _covers(before, batch_id):
-            number = before[-1].number + 1 if before else 1
-            version = new_version(
-                folder,
-                number,
-                number if replaces_from is None else replaces_from,
-                max(batch_id, before[-1].batch_id) if before else batch_id,
-            )
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(version.path, partitionBy=table.partition_by)
-            live = [old for old in before if old.number < version.replaces_from] + [version]
+        draft = folder.new_child("_unfinished")
+        rows.write.parquet(draft, partitionBy=table.partition_by)
+        folder.rename_own(draft, name)
         self._schemas[table.name] = rows.schema
-        self.database.publish(table, rows.schema, live)
-        # A long run clears away its own outdated versions, except those a reader may still scan.
-        folder.discard_own(keep=[version.path for version in before + live])
-        return live
-
-    def _merge_versions(self, table: Table, live: list[Version]) -> None:
-        """Fold the upserts into one version, leaving the first alone while it dwarfs them."""
-        first_size, *later_sizes = (self._folder(table).size_of(version.path) for version in live)
-        merged = live if 2 * sum(later_sizes) >= first_size else live[1:]
-        self._write(table, self._scan(table, merged), NO_BATCH, merged[0].replaces_from)
-
-    def _scan(self, table: Table, versions: list[Version]) -> DataFrame:
-        if table.key and len(versions) > 1:
-            numbered = [
-                self._scan(table, [version]).withColumn(VERSION_COLUMN, F.lit(version.number))
-                for version in versions
-            ]
-            return _latest_rows(numbered, table.key)
+        return f"{folder.path}/{name}"
+
+    def _scan(self, table: Table, path: str) -> DataFrame:
         reader = self.spark.read
         if table.name in self._schemas:
             reader = reader.schema(self._schemas[table.name])
-        return reader.parquet(*(version.path for version in versions))
-
+        rows = reader.parquet(path)
+        return rows.drop(BATCH_COLUMN) if table.streamed else rows
 
-def _covers(live: list[Version], batch_id: int) -> bool:
-    return batch_id != NO_BATCH and bool(live) and live[-1].batch_id >= batch_id
 
+def _snapshot_name(number: int) -> str:
+    return f"v{number:010d}"
 
-def _latest_rows(versions: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """Drop the rows that a later version overrides.
 
-    Only the keys of the later versions form the build side, so while they are few the large
-    first version is filtered where it lies.
-    """
-    stored = reduce(DataFrame.unionByName, versions).alias("stored")
-    later = reduce(DataFrame.unionByName, versions[1:]).alias("later")
-    overrides = [F.col(f"stored.{column}").eqNullSafe(F.col(f"later.{column}")) for column in key]
-    overrides.append(F.col(f"later.{VERSION_COLUMN}") > F.col(f"stored.{VERSION_COLUMN}"))
-    return stored.join(later, overrides, "left_anti").drop(VERSION_COLUMN)
+def _batch_name(batch_id: int | str) -> str:
+    return f"{BATCH_COLUMN}={batch_id}"
 
 
 def _absolute(location: str) -> str:

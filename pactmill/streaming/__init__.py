@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
-Every job keeps its checkpoint in the warehouse and stamps each write with its batch number, so a
-restart resumes where it stopped and a replayed batch changes nothing. No job uses a watermark:
-rows count however late they arrive.
+Every job keeps its checkpoint in the warehouse and writes one partition per batch, so a restart
+resumes where it stopped and a replayed batch changes nothing. A batch never scans what earlier ones
+wrote: figures that add up are stored per batch and summed by the reader, and what must be
+remembered lies in Spark's state store. No job uses a watermark: rows count however late they come.
 """

@@ -1,80 +1,29 @@
-"""Pairing a stream of search requests with a stream of model replies.
-
-Either side may arrive first, however late. A stream-stream join would have to keep every row in
-its state for that, so both sides are kept in tables instead. Each batch reads only the stretch of
-them that its own timestamps can reach, which Parquet statistics turn into a short scan.
-"""
-
-from functools import partial
-from typing import NamedTuple
+"""Pairing a stream of search requests with a stream of model replies."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pactmill.operators.audits import (
-    MAX_WAIT_MICROS,
-    pair_replies,
-    summarise_replies,
-    summarise_requests,
-)
-from pactmill.parallelism import together
-from pactmill.scale.ordering import drop_copies
+from pactmill.operators.audits import pair_replies, summarise_replies, summarise_requests
 from pactmill.sources import tables
-from pactmill.sources.catalog import Table
+from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.batches import start_batches
 
 
-class _Side(NamedTuple):
-    name: str
-    table: Table
-    key: str
-    time: str
-
-
-_REQUESTS = _Side("request", tables.SEEN_REQUESTS, "request_id", "asked_at")
-_REPLIES = _Side("reply", tables.SEEN_REPLIES, "reply_id", "replied_at")
-
-
 def start_answer_log(
     requests: DataFrame, replies: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each reply that came in time to the answer log, once its request is known too."""
+    """Append each reply that came in time to the answer log, once its request is known too.
 
-    def store_unseen(side: _Side, batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = drop_copies(batch.where(F.isnotnull(side.name)).select(f"{side.name}.*"), side.key)
-        seen = warehouse.read_before(side.table, batch_id)
-        if seen is not None:
-            rows = rows.join(_near(seen, side, rows, side), side.key, "left_anti")
-        return warehouse.append(side.table, rows, batch_id)
+    Either side may arrive first, however late, so a summary of every row stays in the state store.
+    """
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        new_requests, new_replies = together(
-            warehouse.spark,
-            partial(store_unseen, _REQUESTS, batch, batch_id),
-            partial(store_unseen, _REPLIES, batch, batch_id),
-        )
-        all_requests = _near(warehouse.read(_REQUESTS.table), _REQUESTS, new_replies, _REPLIES)
-        pairs = pair_replies(new_replies, all_requests)
-        earlier_replies = warehouse.read_before(_REPLIES.table, batch_id)
-        if earlier_replies is not None:
-            waiting = _near(earlier_replies, _REPLIES, new_requests, _REQUESTS)
-            pairs = pairs.union(pair_replies(waiting, new_requests))
-        warehouse.append(tables.ANSWER_LOG, pairs, batch_id)
-
-    asked = summarise_requests(requests).select(F.struct("*").alias(_REQUESTS.name))
-    replied = summarise_replies(replies).select(F.struct("*").alias(_REPLIES.name))
-    both = asked.unionByName(replied, allowMissingColumns=True)
-    return start_batches(both, log, warehouse.stream_checkpoint("answer_log"), every)
-
-
-def _near(stored: DataFrame, stored_side: _Side, fresh: DataFrame, fresh_side: _Side) -> DataFrame:
-    """The stored rows whose time is within the longest wait of the span of the fresh rows."""
-    micros = F.unix_micros(fresh_side.time)
-    first, last = fresh.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return stored.limit(0)
-    bounds = (first - MAX_WAIT_MICROS, last + MAX_WAIT_MICROS)
-    earliest, latest = (F.timestamp_micros(F.lit(bound)) for bound in bounds)
-    return stored.where(F.col(stored_side.time).between(earliest, latest))
+        with staged(batch) as pairs:
+            warehouse.append(tables.ANSWER_LOG, pairs, batch_id)
+
+    pairs = pair_replies(
+        summarise_replies(replies).dropDuplicates(["reply_id"]),
+        summarise_requests(requests).dropDuplicates(["request_id"]),
+    )
+    return start_batches(pairs, log, warehouse.stream_checkpoint("answer_log"), every)

@@ -1,14 +1,12 @@
-"""What all streaming jobs share: starting a query, and folding a batch into a keyed table."""
+"""What all streaming jobs share: starting a query, and looking up the rows that a batch touches."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pactmill.scale.joins import join_on
-from pactmill.sources.catalog import Table
-from pactmill.sources.scratch import staged
-from pactmill.sources.warehouse import Warehouse
+_STRETCHES = 64
 
 
 def start_batches(
@@ -21,27 +19,23 @@ def start_batches(
     """Hand each micro-batch and its number to ``handle``.
 
     With ``every`` set to an interval such as ``"5 minutes"``, the query runs until it is stopped.
-    Without, it works off what has arrived and ends.
+    Without, it works off what has arrived and ends. If the stream has state, ``handle`` must read
+    every batch in full, also a replayed one, since Spark saves the state as it is read.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(handle)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def accumulate(
-    warehouse: Warehouse,
-    table: Table,
-    fresh: DataFrame,
-    batch_id: int,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Fold a batch's aggregates into a keyed table, writing only the keys that it touches.
+def near_ids_of(batch: DataFrame, column: str) -> Column:
+    """A condition that holds for all of a stored batch's ids, and that Parquet statistics can use.
 
-    ``combine`` merges the fresh and the stored row of each key into one.
+    The ids are enclosed in up to 64 tight ranges, so a late row adds only its own surroundings to
+    what has to be read, and not everything between it and the rest of the batch.
     """
-    if not warehouse.exists(table):
-        warehouse.upsert(table, fresh, batch_id)
-    elif not warehouse.has_batch(table, batch_id):
-        with staged(fresh) as news:
-            stored = join_on(warehouse.read(table), news.select(*table.key), table.key, "left_semi")
-            warehouse.upsert(table, combine(news.unionByName(stored)), batch_id)
+    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    if lowest is None:
+        return F.lit(False)
+    stretch = F.expr(f"{column} div {(highest - lowest) // (_STRETCHES - 1) + 1}")
+    spans = batch.groupBy(stretch).agg(F.min(column), F.max(column)).collect()
+    return F.expr(" OR ".join(f"{column} BETWEEN {low} AND {high}" for _, low, high in spans))

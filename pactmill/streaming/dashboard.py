@@ -1,45 +1,85 @@
-"""Landed files through every layer into the live dashboard figures."""
-
-from functools import partial
+"""Landed files through every layer: into the live dashboard, and into the search index."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pactmill.operators.chunks import build_chunks
 from pactmill.operators.cleaning import clean_elements
+from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
+from pactmill.operators.expectations import count_expectations
 from pactmill.operators.explorer import list_contracts
-from pactmill.operators.extraction import split_elements
-from pactmill.operators.files import Decoder, decode_once, rejected_files
+from pactmill.operators.extraction import as_contract_elements, split_elements
+from pactmill.operators.files import Decoder, decode_files, files_without_clauses
 from pactmill.operators.insights import summarise_contracts
-from pactmill.operators.reports import figures_from_totals, running_totals
-from pactmill.parallelism import together
+from pactmill.operators.reports import figures_from_totals, running_totals, trace_lines
+from pactmill.parallelism import spread
 from pactmill.sources import tables
+from pactmill.sources.decoders import read_any_format
+from pactmill.sources.scratch import staged
+from pactmill.sources.tables import FileStreamTables
 from pactmill.sources.warehouse import Warehouse
 from pactmill.streaming.batches import start_batches
 
 
 def start_dashboard_refresh(
-    files: DataFrame, warehouse: Warehouse, every: str | None = None, decoder: Decoder | None = None
+    files: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    decoder: Decoder | None = None,
+    layers: FileStreamTables = tables.LIVE,
 ) -> StreamingQuery:
-    """Add each batch of files to bronze, silver and the contracts, then refresh the figures.
+    """Add each batch of files to bronze, silver, the contracts and the lineage, and sum it all up.
 
-    A file lands whole in one batch, so its contract row is final at once. The figures come from
-    running totals, so a batch never reads the contracts of earlier ones.
+    A file lands whole in one batch, so its contract and lineage rows are final at once. The
+    figures come from running totals, so a batch never reads the contracts of earlier ones.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        append = partial(warehouse.append, batch_id=batch_id)
-        documents = decode_once(append(tables.LIVE_FILES, batch), decoder)
-        silver, _ = together(
-            warehouse.spark,
-            partial(append, tables.LIVE_LINES, clean_elements(split_elements(documents))),
-            partial(append, tables.quarantine_of(tables.LIVE_LINES), rejected_files(documents)),
-        )
-        contracts = append(tables.LIVE_CONTRACTS, summarise_contracts(silver))
-
-        started = warehouse.exists(tables.LIVE_TOTALS)
-        earlier = warehouse.read(tables.LIVE_TOTALS) if started else None
-        totals = running_totals(list_contracts(contracts), earlier)
-        totals = warehouse.replace(tables.LIVE_TOTALS, totals, batch_id)
-        warehouse.replace(tables.LIVE_FIGURES, figures_from_totals(totals), batch_id)
-
-    return start_batches(files, refresh, warehouse.stream_checkpoint("dashboard_refresh"), every)
+        landed = warehouse.append(layers.files, batch, batch_id)
+        with staged(decode_files(spread(landed), decoder)) as documents:
+            _add_to_dashboard(documents, warehouse, layers, batch_id)
+
+    return start_batches(files, refresh, warehouse.stream_checkpoint(layers.files.name), every)
+
+
+def start_folder_pipeline(
+    files: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    decoder: Decoder | None = read_any_format,
+    embedder: Embedder = HASHED_WORDS,
+) -> StreamingQuery:
+    """Like ``start_dashboard_refresh``, and also store the elements and make them searchable."""
+    layers = tables.FOLDER
+
+    def carry(batch: DataFrame, batch_id: int) -> None:
+        landed = warehouse.append(layers.files, batch, batch_id)
+        with staged(decode_files(spread(landed), decoder)) as documents:
+            _add_to_dashboard(documents, warehouse, layers, batch_id)
+            elements = as_contract_elements(split_elements(documents))
+            elements = warehouse.append(tables.FOLDER_ELEMENTS, elements, batch_id)
+        chunks = embed_text(build_chunks(elements), embedder=embedder)
+        warehouse.append(tables.FOLDER_CHUNKS, chunks, batch_id)
+
+    return start_batches(files, carry, warehouse.stream_checkpoint(layers.files.name), every)
+
+
+def _add_to_dashboard(
+    documents: DataFrame, warehouse: Warehouse, layers: FileStreamTables, batch_id: int
+) -> None:
+    lines = clean_elements(split_elements(documents), ("element_no", "page_id"))
+    lines = warehouse.append(layers.lines, lines, batch_id)
+    from_lines = {
+        layers.contracts: summarise_contracts(lines),
+        tables.rule_counts_of(layers.lines): count_expectations(lines),
+        tables.quarantine_of(layers.lines): files_without_clauses(documents, lines),
+    }
+    listing = list_contracts(warehouse.append_all(from_lines, batch_id)[0])
+
+    earlier = warehouse.read_batch(layers.totals, batch_id - 1) if batch_id else None
+    from_contracts = {
+        layers.totals: running_totals(listing, earlier),
+        layers.lineage: trace_lines(lines, listing),
+    }
+    totals, _ = warehouse.append_all(from_contracts, batch_id)
+    warehouse.replace(layers.figures, figures_from_totals(totals))

@@ -4,43 +4,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pactmill.operators.chunks import build_chunks
+from pactmill.operators.chunks import as_chunks
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
-from pactmill.operators.indexing import entries_for_changes, latest_changes
+from pactmill.operators.indexing import entries_for_changes, latest_changes, searchable
+from pactmill.operators.stored_index import on_current_snapshot
 from pactmill.operators.vector_search import add_matches, match_contracts
 from pactmill.sources import tables
 from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import accumulate, start_batches
+from pactmill.streaming.batches import near_ids_of, start_batches
 
 FLAG_SIMILARITY = 0.7
 
 
 def start_index_append(
     elements: DataFrame,
-    index: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
     embedder: Embedder = HASHED_WORDS,
+    indexed_elsewhere: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Embed the clean clauses that are neither in ``index`` nor added by an earlier batch.
+    """Embed each clean clause once and add it to the index, leaving stored chunks untouched.
 
-    They go to the table ``added_chunks`` of the embedder's model; ``index`` stays untouched.
+    It passes over clauses that an earlier batch brought, that the index was built with under the
+    same model, or whose ``chunk_id`` is in ``indexed_elsewhere``.
     """
     table = tables.added_chunks(embedder.model_id)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        known = index.select("chunk_id")
-        if warehouse.exists(table):
-            known = known.union(warehouse.read(table).select("chunk_id"))
-        # Bounding the known ids by the batch's lets Parquet statistics skip most of the index.
-        lowest, highest = batch.agg(F.min("element_id"), F.max("element_id")).first()
-        known = known.where(F.col("chunk_id").between(F.lit(lowest), F.lit(highest)))
-        new = build_chunks(batch).join(known, "chunk_id", "left_anti")
-        warehouse.append(table, embed_text(new, embedder=embedder), batch_id)
+        indexes = [] if indexed_elsewhere is None else [indexed_elsewhere]
+        if warehouse.exists(tables.CLAUSE_INDEX):
+            indexes.append(searchable(warehouse.read(tables.CLAUSE_INDEX), embedder.model_id))
+        with staged(batch) as new:
+            nearby = near_ids_of(new, "chunk_id")
+            for index in indexes:
+                new = new.join(index.where(nearby), "chunk_id", "left_anti")
+            embedded = embed_text(new, embedder=embedder)
+            warehouse.append(table, on_current_snapshot(embedded, warehouse), batch_id)
 
-    clauses = elements.drop("extracted_fields", "extracted_at")
-    return start_batches(clauses, add, warehouse.stream_checkpoint(table.name), every)
+    unseen = as_chunks(elements).dropDuplicates(["chunk_id"])
+    return start_batches(unseen, add, warehouse.stream_checkpoint(table.name), every)
 
 
 def start_index_changes(
@@ -49,15 +52,22 @@ def start_index_changes(
     every: str | None = None,
     embedder: Embedder = HASHED_WORDS,
 ) -> StreamingQuery:
-    """Merge a change feed into the stored index. The latest change of a chunk wins in any order."""
+    """Merge a change feed into the stored index. The latest change of a chunk wins in any order.
+
+    The state store holds each chunk's latest change, so one that is repeated or already superseded
+    is neither embedded nor stored.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if not warehouse.has_batch(tables.CLAUSE_INDEX, batch_id):
-            with staged(latest_changes(batch)) as latest:
-                entries = entries_for_changes(latest, warehouse.read(tables.CLAUSE_INDEX), embedder)
-                warehouse.upsert(tables.CLAUSE_INDEX, entries, batch_id)
+        with staged(batch) as latest:
+            stored = warehouse.read(tables.CLAUSE_INDEX).where(near_ids_of(latest, "chunk_id"))
+            entries = on_current_snapshot(entries_for_changes(latest, stored, embedder), warehouse)
+            warehouse.append(tables.CHANGED_CHUNKS, entries, batch_id)
 
-    return start_batches(changes, merge, warehouse.stream_checkpoint("index_changes"), every)
+    batch_time = F.unix_micros(F.current_timestamp())
+    winners = latest_changes(changes.withColumn("arrival", batch_time))
+    news = winners.where(F.col("arrival") == batch_time).drop("arrival")
+    return start_batches(news, merge, warehouse.stream_checkpoint("index_changes"), every, "update")
 
 
 def start_question_watch(
@@ -71,7 +81,12 @@ def start_question_watch(
 
     def flag(batch: DataFrame, batch_id: int) -> None:
         matches = match_contracts(batch, questions, min_similarity)
-        accumulate(warehouse, tables.QUESTION_FLAGS, matches, batch_id, add_matches)
+        warehouse.append(tables.QUESTION_FLAGS, matches, batch_id)
 
     vectors = chunks.select("chunk_id", "path", "page_id", "embedding")
     return start_batches(vectors, flag, warehouse.stream_checkpoint("question_watch"), every)
+
+
+def read_question_flags(warehouse: Warehouse) -> DataFrame:
+    """One flag per question and contract, over all batches so far."""
+    return add_matches(warehouse.read(tables.QUESTION_FLAGS))

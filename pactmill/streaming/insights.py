@@ -1,44 +1,43 @@
 """Silver, gold and daily quality figures from a stream of extracted elements."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pactmill.operators.cleaning import clean_elements
 from pactmill.operators.extraction_quality import quality_by_day
-from pactmill.operators.insights import combine_roll_ups, roll_up, tally_elements
+from pactmill.operators.insights import add_tallies, roll_up, tally_elements
 from pactmill.sources import tables
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import accumulate, start_batches
+from pactmill.streaming.batches import start_batches
 
 
 def start_gold_refresh(
-    elements: DataFrame, warehouse: Warehouse, every: str | None = None, list_types: bool = True
+    elements: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append kept elements to silver and fold them into the live gold table.
+    """Append kept elements to silver, and their tallies to gold.
 
-    Gold rows carry their tallies, so a contract that spans batches is continued rather than
-    recomputed from silver. See ``roll_up`` for ``list_types``.
+    A batch stores a few counts per contract, however large the contract is or has been so far.
     """
-    combine = partial(combine_roll_ups, list_types=list_types)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         silver = warehouse.append(tables.LIVE_ELEMENTS, batch, batch_id)
-        fresh = roll_up(tally_elements(silver), list_types)
-        accumulate(warehouse, tables.LIVE_INSIGHTS, fresh, batch_id, combine)
+        warehouse.append(tables.LIVE_TALLIES, tally_elements(silver), batch_id)
 
     checkpoint = warehouse.stream_checkpoint("gold_refresh")
     return start_batches(clean_elements(elements), refresh, checkpoint, every)
 
 
+def read_live_insights(warehouse: Warehouse, list_types: bool = True) -> DataFrame:
+    """The gold rows as of the last batch. See ``roll_up`` for ``list_types``."""
+    return roll_up(add_tallies(warehouse.read(tables.LIVE_TALLIES)), list_types)
+
+
 def start_quality_monitor(
     elements: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the counts per day of extraction current. The state is one row per calendar day."""
 
     def store(counts: DataFrame, batch_id: int) -> None:
-        # A replay is written again, not skipped: Spark commits state only for a consumed batch.
         warehouse.replace(tables.DAILY_QUALITY, counts)
 
     checkpoint = warehouse.stream_checkpoint("quality_monitor")

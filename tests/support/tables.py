@@ -24,6 +24,12 @@ def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def clauses(*texts: str) -> Rows:
+    """Confident elements of one contract, numbered from 0."""
+    placed = {"path": "a/lease.txt", "page_id": 1, "confidence_score": 0.9}
+    return [placed | {"element_id": n, "content_text": text} for n, text in enumerate(texts)]
+
+
 def write_table(data_dir: Path, name: str, rows: Rows) -> Path:
     """Add one file to an input table. Tiny row groups give Parquet's statistics much to prune."""
     path = data_dir / f"{name}.parquet" / f"{uuid.uuid4().hex}.parquet"

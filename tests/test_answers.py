@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
 from pactmill.operators.answers import ChatRequest, quote_sources
 from pactmill.operators.audits import audit_citations
@@ -88,10 +89,38 @@ def test_an_uploaded_pdf_is_cited_by_page_with_its_whole_clause(spark, tmp_path)
     ]
 
 
+def test_a_quote_from_an_unnumbered_contract_is_cited_by_its_own_page(spark, tmp_path):
+    pages = [
+        "Section 1. 😀 Rent is payable monthly. Deposits are held in a",
+        "separate account. Section 2. Notices go by\n" + "registered\n" * 30 + "post or by",
+        "courier. Section 3. Either side may terminate early.",
+    ]
+    write_table(tmp_path, "contract_files", [{"path": "a", "content": "\f".join(pages).encode()}])
+    texts = ["rent", "deposits", "notices", "terminate"]
+    asked = [{"question_id": number, "query_text": text} for number, text in enumerate(texts)]
+    write_table(tmp_path, "review_questions", asked)
+
+    result = tuples(answers.files_to_answers(spark, str(tmp_path)), "question_id", "answer")
+    assert [re.search(r"page (\d)", answer)[1] for _, answer in result] == ["1", "1", "2", "3"]
+
+
+@pytest.mark.parametrize("job", [answers.answer_questions, answers.generate_model_answers])
+@pytest.mark.parametrize("parallel_calls, tasks", [(None, 4), (2, 2)])
+def test_model_calls_are_spread_over_tasks(spark, small_dir, job, parallel_calls, tasks):
+    def name_the_task(request):
+        return str(TaskContext.get().partitionId())
+
+    result = job(spark, small_dir, generator=name_the_task, parallel_calls=parallel_calls)
+    assert result.select("answer").dropna().distinct().count() == tasks
+
+
 def test_a_typed_question_is_answered_from_the_warehouse(spark, odd_dir, warehouse):
     index_build(spark, odd_dir, warehouse.location)
     contract_summary(spark, odd_dir, warehouse.location)
+    standing = answers.answer_questions(spark, odd_dir, warehouse.location).toArrow()
+    answers.files_to_answers(spark, odd_dir, warehouse.location)
     result = ask(warehouse, "Any notice of fees?", "", num_results=1)
+    assert_same_rows(warehouse.read(tables.QUESTION_ANSWERS).drop("error"), standing)
     entry = '1. x.pdf, page 1, parties Alder and Birch: "Notice of FEES" [Source 1]'
     assert tuples(result, "question_id", "status", "answer") == [
         (1, "answered", f"{entry}\nIn all, 1 contract matches."),

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from pactmill.functions.matrices import unit_matrix
 from pactmill.operators.neighbours import search_requests
 from pactmill.plans.index import load_cell_index
 from pactmill.queries import search
@@ -105,9 +106,10 @@ def test_contracts_get_near_best_neighbours(spark, folder):
     check_neighbours(found, list(sums), list(sums), distances, [3] * len(sums))
 
 
-def test_centres_settled_on_the_cluster_serve_as_well(spark, data_dir, monkeypatch):
-    monkeypatch.setattr("pactmill.operators.cell_search._CELLS_WORTH_SETTLING", 1)
-    test_requests_get_near_best_sources(spark, data_dir)
+def test_cells_that_do_not_settle_are_an_error(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("pactmill.operators.cells._MAX_STEPS", 0)
+    with pytest.raises(RuntimeError, match="not settled"):
+        search.approximate_search(spark, small_dir)
 
 
 def test_a_lone_contract_has_no_precedents(spark, tmp_path):
@@ -123,6 +125,22 @@ def test_the_stored_structure_serves_later_requests(spark, small_dir, warehouse)
     assert_same_rows(search_requests(load_cell_index(warehouse), requests), first)
 
 
+def test_a_later_search_opens_only_the_cells_that_it_visits(spark, data_dir, warehouse):
+    first = search.approximate_search(spark, data_dir, warehouse.location)
+    chosen = f"request_id = {first.first().request_id}"
+    wanted = first.where(chosen).toArrow()
+    request = read_table(spark, data_dir, "search_requests").where(chosen)
+    index = load_cell_index(warehouse)
+    nearest_first = np.argsort(-unit_matrix(index.cells["centre"]) @ request.first().embedding)
+    far_cells = index.cells["cell"].take(nearest_first[max(index.visits, 10) :]).to_pylist()
+
+    assert len(far_cells) > index.cells.num_rows / 2
+    for cell in far_cells:
+        for path in Path(warehouse.location).glob(f"search_members/*/cell={cell}/part-*"):
+            path.write_bytes(b"deliberately not Parquet")
+    assert_same_rows(search_requests(index, request), wanted)
+
+
 def test_recall_rises_with_effort(spark, folder):
     chunks, vectors = chunks_of(folder)
     worded = [row for row in read_rows(folder, "review_questions") if row["query_text"]]

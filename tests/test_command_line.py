@@ -18,6 +18,15 @@ def test_a_job_publishes_to_its_target_and_writes_its_result(spark, odd_dir, war
     assert warehouse.exists(tables.CONTRACT_SUMMARY)
 
 
+@pytest.mark.parametrize("job", ["gold_insights", "layers_full_refresh", "stream_gold_refresh"])
+def test_gold_jobs_can_count_clause_types(spark, odd_dir, warehouse, tmp_path, job):
+    output = str(tmp_path / "result")
+    options = ["--no-list-types", "--target", warehouse.location, "--output", output]
+    command_line.main([job, odd_dir, *options])
+    gold = warehouse.read(tables.GOLD_INSIGHTS, otherwise=spark.read.parquet(output))
+    assert dict(gold.dtypes)["clause_types"] == "map<string,bigint>"
+
+
 def test_a_report_is_shown(odd_dir, capsys):
     command_line.main(["portfolio_kpis", odd_dir])
     assert "total_contracts" in capsys.readouterr().out
@@ -26,4 +35,4 @@ def test_a_report_is_shown(odd_dir, capsys):
 def test_a_report_takes_no_target(odd_dir, capsys):
     with pytest.raises(SystemExit):
         command_line.main(["portfolio_kpis", odd_dir, "--target", "anywhere"])
-    assert "publishes no tables" in capsys.readouterr().err
+    assert "takes no --target" in capsys.readouterr().err

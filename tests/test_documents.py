@@ -3,6 +3,8 @@
 import json
 import os
 
+from pyspark import TaskContext
+
 from pactmill.operators import extraction, model_extraction
 from pactmill.operators.files import decode_files
 from pactmill.queries import documents
@@ -60,13 +62,13 @@ def test_files_to_insights_fills_all_layers_and_repeats_cleanly(spark, odd_dir,
     gold = documents.files_to_insights(spark, odd_dir, warehouse.location)
     assert_same_rows(gold, expected("files_to_insights", odd_dir))
 
-    layers = (tables.UPLOAD_FILES, tables.UPLOAD_LINES, tables.UPLOAD_INSIGHTS)
+    layers = tables.TEXT_UPLOADS
     assert [warehouse.database.describe(t).quality for t in layers] == ["bronze", "silver", "gold"]
-    kept = warehouse.read(tables.UPLOAD_LINES).count()
-    counts = tuples(warehouse.read(tables.rule_counts_of(tables.UPLOAD_LINES)))
+    kept = warehouse.read(layers.lines).count()
+    counts = tuples(warehouse.read(tables.rule_counts_of(layers.lines)))
     assert counts == [("non_null_content", kept, 0), ("valid_confidence", kept, 0)]
-    assert warehouse.read(tables.UPLOAD_FILES).count() == 16
-    assert warehouse.read(tables.quarantine_of(tables.UPLOAD_LINES)).count() == 8
+    assert warehouse.read(layers.files).count() == 16
+    assert warehouse.read(tables.quarantine_of(layers.lines)).count() == 8
 
 
 def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, warehouse):
@@ -74,6 +76,7 @@ def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, war
     text = "\f".join("\n".join(lines) for lines in pages)
     contents = {coding: text.encode(coding) for coding in ("utf-8", "utf-16", "cp1252")}
     contents |= {"pdf": make_pdf([lines_stream(lines) for lines in pages]), "seal": b"\xff\x00\x01"}
+    contents["damaged"] = text.encode() + b"\xff"
     files = [{"path": path, "content": content} for path, content in contents.items()]
     write_table(tmp_path, "contract_files", files)
 
@@ -81,11 +84,14 @@ def test_a_contract_gives_the_same_insights_in_every_format(spark, tmp_path, war
     assert [row[0] for row in gold] == ["cp1252", "pdf", "utf-16", "utf-8"]
     (figures,) = {row[1:] for row in gold}
     assert figures[:5] == (None, "Älder", "Birch", "LEASE", 3)
-    rejected = warehouse.read(tables.quarantine_of(tables.UPLOAD_LINES))
-    assert tuples(rejected, "path", "reason") == [("seal", "ValueError: the file is binary")]
+    rejected = warehouse.read(tables.quarantine_of(tables.ALL_UPLOADS.lines))
+    assert tuples(rejected, "path", "reason") == [
+        ("damaged", "ValueError: the text is UTF-8 with damaged bytes"),
+        ("seal", "ValueError: the file is binary"),
+    ]
 
 
-def test_the_offline_reader_agrees_with_the_pattern_jobs(spark, data_dir):
+def test_without_a_language_model_the_classifier_types_the_numbered_clauses(spark, data_dir):
     found = documents.model_clause_extraction(spark, data_dir)
     clauses = documents.rejoin_wrapped_clauses(spark, data_dir)
     in_text_files = found.join(clauses, "path", "left_semi")
@@ -96,6 +102,15 @@ def test_the_offline_reader_agrees_with_the_pattern_jobs(spark, data_dir):
     assert found.where("clause_type IS NULL OR confidence_score IS NULL").isEmpty()
 
 
+def test_a_language_model_is_asked_by_several_tasks(spark, small_dir):
+    def model(prompt):
+        claim = {"first_line": 0, "clause_type": f"task {TaskContext.get().partitionId()}"}
+        return json.dumps({"clauses": [claim]})
+
+    found = documents.model_clause_extraction(spark, small_dir, model=model)
+    assert found.select("clause_type").distinct().count() == spark.sparkContext.defaultParallelism
+
+
 def test_no_reply_can_lose_or_invent_text(spark):
     def claim(line, kind, confidence):
         return {"first_line": line, "clause_type": kind, "confidence": confidence}
@@ -113,7 +128,7 @@ def test_no_reply_can_lose_or_invent_text(spark):
         return f"```json\n{json.dumps(replies[first])}\n```" if first in replies else "Sorry {no}"
 
     lines = extraction.body_lines(text_documents(spark, "a\nb\nc\nd\fe\nf\ng\nh\ni\nj"))
-    readings = model_extraction.parse_replies(model_extraction.read_excerpts(lines, 2, model, 2))
+    readings = model_extraction.parse_replies(model_extraction.read_excerpts(lines, model, 2, 2))
     clauses = model_extraction.assemble_clauses(lines, readings)
     assert tuples(clauses, "clause_text", "clause_type", "confidence_score", "governing_law") == [
         ("a", None, None, "Vale"),

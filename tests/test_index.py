@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
@@ -14,18 +15,9 @@ from pactmill.queries import index, streams
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table
 from tests.support.compare import assert_same_rows, expected, tuples
+from tests.support.embedders import counting_embedder
 from tests.support.odd_rows import vector
-from tests.support.tables import frame
-
-
-def counting_embedder(spark):
-    texts = spark.sparkContext.accumulator(0)
-
-    def encode(batch):
-        texts.add(len(batch))
-        return np.ones((len(batch), 64))
-
-    return Embedder("counting", encode), texts
+from tests.support.tables import clauses, frame
 
 
 def test_default_vectors_have_unit_length_and_follow_the_words(spark, small_dir):
@@ -73,8 +65,9 @@ def test_a_built_index_finds_a_clause_by_its_words(spark, odd_dir):
     assert tuples(found, "chunk_text", "distance") == [("Notice of FEES", 0.0)]
 
 
-def test_sync_embeds_only_what_it_must_and_then_has_nothing_to_do(spark, odd_dir, warehouse):
-    embedder, texts = counting_embedder(spark)
+@pytest.mark.parametrize("width", [32, 1_024])
+def test_sync_embeds_only_what_it_must_and_then_has_nothing_to_do(spark, odd_dir, warehouse, width):
+    embedder, texts = counting_embedder(spark, width)
     plan = index.index_snapshot_sync(spark, odd_dir, warehouse.location, embedder)
     to_embed = tuples(plan.where("action IN ('insert', 'reembed')"), "chunk_id")
     assert texts.value == len(to_embed)
@@ -90,6 +83,30 @@ def test_sync_embeds_only_what_it_must_and_then_has_nothing_to_do(spark, odd_dir
     assert texts.value == len(to_embed)
 
 
+def test_a_refused_text_is_recorded_and_mended_by_the_next_sync(spark, warehouse):
+    def choosy(batch):
+        if "refused" in batch.to_pylist():
+            raise PermissionError("not this one")
+        return [[np.nan if text == "endless" else 1, 1] for text in batch.to_pylist()]
+
+    elements = frame(spark, "contract_elements", clauses("fine", "refused", "endless", "good"))
+    rebuild_index(elements, warehouse, Embedder("choosy", choosy, 2))
+    entries = warehouse.read(tables.CLAUSE_INDEX)
+    assert tuples(entries.selectExpr("chunk_id", "isnull(embedding) AS no", "embedding_error")) == [
+        (0, False, None),
+        (1, True, "PermissionError: not this one"),
+        (2, True, "the vector is not finite"),
+        (3, False, None),
+    ]
+    actions = tuples(sync_index(elements, warehouse), "chunk_id", "action")
+    assert actions == list(enumerate(["keep", "reembed", "reembed", "keep"]))
+
+
+def test_a_model_of_another_width_than_declared_is_an_error(spark, odd_dir):
+    with pytest.raises(PySparkException, match="instead of"):
+        index.index_build(spark, odd_dir, embedder=HASHED_WORDS._replace(dimension=32))
+
+
 def test_a_question_never_meets_the_vectors_of_another_model(spark):
     def tagged(name, rows, key):
         return frame(spark, name, rows).withColumn("model_id", F.expr(f"string({key} div 10)"))

@@ -3,6 +3,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from pactmill.__main__ import available_jobs
 from pactmill.operators.cleaning import clean_elements
 from pactmill.operators.insights import contract_insights
 from pactmill.queries import layers
@@ -23,12 +24,15 @@ def test_silver_records_its_rule_counts(spark, request, warehouse, inputs):
     assert warehouse.database.describe(tables.SILVER_ELEMENTS).quality == "silver"
 
 
-def test_silver_refuses_input_of_another_layout(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize(
+    "job", ["silver_clean_elements", "gold_insights", "index_build", "stream_gold_refresh"]
+)
+def test_input_of_another_layout_is_refused(spark, odd_dir, tmp_path, job):
     elements = read_table(spark, odd_dir, "contract_elements")
     wrong = elements.drop("page_id").withColumn("confidence_score", F.lit("high"))
     wrong.write.parquet(str(tmp_path / "contract_elements.parquet"))
     with pytest.raises(SchemaMismatch, match="page_id .* missing; confidence_score .* string"):
-        layers.silver_clean_elements(spark, str(tmp_path))
+        available_jobs()[job](spark, str(tmp_path))
 
 
 def test_every_element_is_kept_or_quarantined_under_given_rules(spark, odd_dir, warehouse):
@@ -73,11 +77,11 @@ def test_the_summary_is_stored_in_the_layout_of_the_register(spark, odd_dir, war
     assert warehouse.read(tables.CONTRACT_SUMMARY).dtypes == [*layout, ("risk_score", "string")]
 
 
-def test_merging_the_same_elements_again_writes_nothing(spark, odd_dir, warehouse):
+def test_merging_the_same_elements_again_changes_nothing(spark, odd_dir, warehouse):
     first = layers.register_upsert(spark, odd_dir, warehouse.location).drop("action").toArrow()
     second = layers.register_upsert(spark, odd_dir, warehouse.location)
-    assert_same_rows(second.drop("action"), first)
-    assert warehouse.read(tables.REGISTER_MERGE).where("differs").isEmpty()
+    assert str(tuples(second.drop("action"))) == str(tuples(spark.createDataFrame(first)))
+    assert second.where("action = 'inserted'").isEmpty()
     layout = read_table(spark, odd_dir, "contract_register").dtypes
     assert warehouse.read(tables.CONTRACT_REGISTER).dtypes == layout
 

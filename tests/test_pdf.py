@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pactmill.queries.documents import pdf_page_text, scanned_page_ocr
+from pactmill.queries.documents import pdf_page_text, pdf_reading_order
+from pactmill.settings import PDF_STREAM_BYTES
 from pactmill.sources import tables
 from pactmill.sources.pdf import TextRun, read_pages
 from tests.support.compare import tuples
@@ -59,7 +60,8 @@ def test_other_pdfs_are_refused_rather_than_misread(content):
 
 
 def test_a_stream_that_inflates_without_end_is_refused(monkeypatch):
-    monkeypatch.setattr("pactmill.sources.pdf._MAX_STREAM_BYTES", 1_000)
+    lowered = PDF_STREAM_BYTES._replace(default=1_000)
+    monkeypatch.setattr("pactmill.sources.pdf.PDF_STREAM_BYTES", lowered)
     with pytest.raises(ValueError, match="inflates"):
         read_pages(make_pdf([b" " * 2_000], compress=True))
 
@@ -83,8 +85,21 @@ def test_every_complete_pdf_yields_its_declared_pages(spark, data_dir):
     assert dict(tuples(pdf_page_text(spark, data_dir).groupBy("path").count())) == declared
 
 
+def test_the_limit_on_inflated_streams_is_a_setting(spark, tmp_path, warehouse):
+    content = make_pdf([lines_stream(["x" * 2_000])], compress=True)
+    write_table(tmp_path, "contract_files", [{"path": "a.pdf", "content": content}])
+    spark.conf.set(PDF_STREAM_BYTES.key, 1_000)
+    try:
+        assert pdf_page_text(spark, str(tmp_path), warehouse.location).isEmpty()
+    finally:
+        spark.conf.unset(PDF_STREAM_BYTES.key)
+    rejected = warehouse.read(tables.quarantine_of(tables.PDF_PAGES))
+    assert PDF_STREAM_BYTES.key in rejected.first().reason
+    assert pdf_page_text(spark, str(tmp_path)).count() == 1
+
+
 def test_plain_pages_are_already_in_reading_order(spark, data_dir):
-    ordered = scanned_page_ocr(spark, data_dir)
+    ordered = pdf_reading_order(spark, data_dir)
     ordered = ordered.selectExpr("path", "page_id", "page_text", "source = 'needs_ocr' AS scan")
     assert tuples(ordered) == tuples(pdf_page_text(spark, data_dir))
 
@@ -102,7 +117,7 @@ def test_columns_are_read_in_turn_and_scans_are_recognised(spark, tmp_path):
             raise RuntimeError("too faint")
         return [TextRun(0, 10, 10, "second"), TextRun(0, 22, 10, "first")]
 
-    pages = scanned_page_ocr(spark, str(tmp_path), recogniser=recognise)
+    pages = pdf_reading_order(spark, str(tmp_path), recogniser=recognise)
     columns = "left one\nleft two\nright one\nright two"
     assert tuples(pages, "page_id", "source", "error", "line_count", "page_text") == [
         (1, "text_layer", None, 6, f"A TITLE {'=' * 90}\n{columns}\nfooter"),

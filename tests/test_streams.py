@@ -7,12 +7,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from pactmill.operators.stored_index import read_clause_entries
 from pactmill.queries import layers, streams
 from pactmill.sources import tables
+from pactmill.sources.folders import Folder
 from pactmill.sources.inputs import stream_table
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.insights import start_gold_refresh
+from pactmill.streaming.batches import near_ids_of
+from pactmill.streaming.insights import read_live_insights, start_gold_refresh
 from tests.support.compare import assert_same_rows, expected, tuples
 from tests.support.odd_rows import ODD_ROWS
 from tests.support.tables import read_rows, write_table
@@ -70,15 +74,17 @@ def test_result_is_current_after_each_delivery_and_a_replay(spark, tmp_path, job
 @pytest.mark.parametrize(
     "job, sql, streamed, last_table",
     [
-        (*STREAMS[1], tables.LIVE_INSIGHTS),
-        (*STREAMS[3], tables.LIVE_TOTALS),
-        (*STREAMS[3], tables.LIVE_FIGURES),
+        (*STREAMS[1], tables.LIVE_TALLIES),
+        (*STREAMS[3], tables.LIVE.totals),
+        (*STREAMS[3], tables.LIVE.figures),
+        (*STREAMS[5], tables.CHANGED_CHUNKS),
         (*STREAMS[7], tables.ANSWER_LOG),
     ],
 )
 def test_a_crash_between_two_tables_is_repaired(
     spark, tmp_path, monkeypatch, job, sql, streamed, last_table
 ):
+    lay_out_static_tables(tmp_path, streamed)
     deliver(tmp_path, streamed, 0, 2)
     assert_caught_up(spark, job, sql, tmp_path)
     deliver(tmp_path, streamed, 1, 2)
@@ -96,6 +102,41 @@ def test_a_crash_between_two_tables_is_repaired(
     assert_caught_up(spark, job, sql, tmp_path)
 
 
+@EACH_STREAM
+def test_a_batch_neither_lists_nor_opens_earlier_ones(spark, tmp_path, job, sql, streamed):
+    lay_out_static_tables(tmp_path, streamed)
+    for part in range(2):
+        deliver(tmp_path, streamed, part, 3)
+        job(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    deliver(tmp_path, streamed, 2, 3)
+    history = {path: path.read_bytes() for path in tmp_path.glob("warehouse/*/batch_id=0/part-*")}
+    await_termination, last_child = StreamingQuery.awaitTermination, Folder.last_child
+
+    def snapshots_only(folder, pattern):
+        assert "batch_id" not in pattern
+        return last_child(folder, pattern)
+
+    def then_restore_history(query):
+        await_termination(query)
+        patch.undo()
+        for path, content in history.items():
+            path.write_bytes(content)
+
+    # While the stream runs, the first batch is deliberately unreadable and no listing is allowed.
+    with pytest.MonkeyPatch.context() as patch:
+        for path in history:
+            path.write_bytes(b"not Parquet")
+        patch.setattr(Folder, "last_child", snapshots_only)
+        patch.delattr(type(spark.catalog), "recoverPartitions")
+        patch.setattr(StreamingQuery, "awaitTermination", then_restore_history)
+        assert_caught_up(spark, job, sql, tmp_path)
+
+
+def test_a_late_row_does_not_widen_a_lookup_to_all_ids_in_between(spark):
+    batch = spark.range(90_000, 90_010).union(spark.range(5, 6))
+    assert tuples(spark.range(100_000).where(near_ids_of(batch, "id"))) == tuples(batch)
+
+
 def test_all_streams_can_share_a_warehouse(spark, tmp_path):
     for name, rows in ODD_ROWS.items():
         write_table(tmp_path, name, rows)
@@ -116,16 +157,15 @@ def test_a_running_query_takes_many_small_batches(spark, small_dir, tmp_path, wa
     finally:
         query.stop()
 
-    assert warehouse.has_batch(tables.LIVE_INSIGHTS, 3)
-    gold = spark.table(warehouse.register(tables.LIVE_INSIGHTS)).drop("tallies")
-    assert_same_rows(gold, expected("stream_gold_refresh", small_dir))
-    silver = warehouse.read(tables.LIVE_ELEMENTS)
+    assert warehouse.has_batch(tables.LIVE_TALLIES, 3)
+    assert_same_rows(read_live_insights(warehouse), expected("stream_gold_refresh", small_dir))
+    silver = spark.table(warehouse.register(tables.LIVE_ELEMENTS)).drop("batch_id")
     assert_same_rows(silver, expected("silver_clean_elements", small_dir))
 
 
 def test_changes_embed_only_new_texts(spark, odd_dir, warehouse):
     streams.stream_index_changes(spark, odd_dir, warehouse.location)
-    entries = warehouse.read(tables.CLAUSE_INDEX)
+    entries = read_clause_entries(warehouse)
     changed = entries.where("last_change_id > 0 AND size(embedding) > 0")
     assert tuples(changed, "chunk_id", "model_id") == [
         (3, "imported"), (7, "imported"), (50, "hashed-words-64-v1")

@@ -5,14 +5,15 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from pactmill.sources import warehouse as warehouse_module
+from pactmill.scale.joins import upserted
 from pactmill.sources.catalog import Table
-from pactmill.sources.scratch import checkpoint, shared_folder, staged
+from pactmill.sources.folders import Folder
+from pactmill.sources.scratch import Iterate, checkpoint, shared_folder, staged
 from pactmill.sources.warehouse import Warehouse
 from tests.support.compare import tuples
 
 PLAIN = Table("plain", "silver", "It's a \\ test table")
-KEYED = Table("keyed", "gold", "A keyed test table", ("id",))
+STREAMED = Table("streamed", "gold", "A streamed test table", streamed=True)
 
 
 def rows(spark, *pairs):
@@ -51,48 +52,34 @@ def test_a_failed_write_leaves_the_old_table(spark, warehouse):
     assert tuples(warehouse.replace(PLAIN, rows(spark, (4, "c")))) == [(4, "c")]
 
 
-def test_an_unfinished_folder_does_not_count(spark, warehouse):
-    warehouse.append(PLAIN, rows(spark, (1, "a")), 0)
-    warehouse.append(PLAIN, rows(spark, (2, "half written")), 1)
-    (folders(warehouse, PLAIN)[-1] / "_SUCCESS").unlink()
+def test_an_unfinished_folder_does_not_count(spark, warehouse, monkeypatch):
+    warehouse.append(STREAMED, rows(spark, (1, "a")), 0)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Folder, "rename_own")
+        warehouse.append(STREAMED, rows(spark, (2, "never published")), 1)
     restarted = Warehouse(spark, warehouse.location, "restarted_after_crash")
-    restarted.append(PLAIN, rows(spark, (2, "b")), 1)
-    assert tuples(restarted.read(PLAIN)) == in_catalog(restarted, PLAIN) == [(1, "a"), (2, "b")]
+    assert tuples(restarted.read(STREAMED)) == [(1, "a")]
+    restarted.append(STREAMED, rows(spark, (2, "b")), 1)
+    wanted = [(1, "a"), (2, "b")]
+    assert tuples(restarted.read(STREAMED)) == in_catalog(restarted, STREAMED) == wanted
 
 
 def test_a_replayed_batch_returns_what_it_stored_before(spark, warehouse):
-    warehouse.append(PLAIN, rows(spark, (1, "a")), 0)
-    warehouse.append(PLAIN, rows(spark, (2, "b")), 1)
-    assert tuples(warehouse.append(PLAIN, rows(spark, (2, "again")), 1)) == [(2, "b")]
-    assert tuples(warehouse.read(PLAIN)) == in_catalog(warehouse, PLAIN) == [(1, "a"), (2, "b")]
-    assert tuples(warehouse.read_before(PLAIN, 1)) == [(1, "a")]
-    assert warehouse.read_before(PLAIN, 0) is None
-
-
-def test_upserts_override_by_key_with_null_equal_to_null(spark, warehouse):
-    warehouse.seed(KEYED, rows(spark, (None, "a"), (1, "a"), (2, "a")))
-    before = warehouse.seed(KEYED, rows(spark, (9, "ignored")))
-    warehouse.upsert(KEYED, rows(spark, (None, "b"), (1, "b")))
-    warehouse.upsert(KEYED, rows(spark, (1, "c"), (3, "c")))
-    wanted = [(None, "b"), (1, "c"), (2, "a"), (3, "c")]
-    assert tuples(warehouse.read(KEYED)) == in_catalog(warehouse, KEYED) == wanted
-    assert tuples(before) == [(None, "a"), (1, "a"), (2, "a")]
-
-
-@pytest.mark.parametrize("first_rows, first_survives", [(3, False), (50_000, True)])
-def test_many_upserts_are_folded(spark, warehouse, monkeypatch, first_rows, first_survives):
-    monkeypatch.setattr(warehouse_module, "MAX_LIVE_UPSERTS", 3)
-    warehouse.replace(KEYED, spark.range(first_rows).selectExpr("int(id) AS id", "'a' AS value"))
-    (first,) = folders(warehouse, KEYED)
-    for batch_id in range(8):
-        warehouse.upsert(KEYED, rows(spark, (batch_id % 2, f"batch {batch_id}")), batch_id)
-
-    for table in (warehouse.read(KEYED), spark.table(warehouse.register(KEYED))):
-        assert table.count() == first_rows
-        assert tuples(table.where("id < 3")) == [(0, "batch 6"), (1, "batch 7"), (2, "a")]
-    assert warehouse.has_batch(KEYED, 7) and not warehouse.has_batch(KEYED, 8)
-    assert first.exists() == first_survives
-    assert len(folders(warehouse, KEYED)) <= 5
+    warehouse.append(STREAMED, rows(spark, (1, "a")), 0)
+    warehouse.append(STREAMED, rows(spark, (2, "b")), 1)
+    assert tuples(warehouse.append(STREAMED, rows(spark, (2, "again")), 1)) == [(2, "b")]
+    wanted = [(1, "a"), (2, "b")]
+    assert tuples(warehouse.read(STREAMED)) == in_catalog(warehouse, STREAMED) == wanted
+    assert tuples(warehouse.read_batch(STREAMED, 0)) == [(1, "a")]
+    assert warehouse.has_batch(STREAMED, 1) and not warehouse.has_batch(STREAMED, 2)
+
+
+def test_a_table_can_be_upserted_from_itself_while_it_is_read(spark, warehouse):
+    before = warehouse.replace(PLAIN, rows(spark, (1, "a"), (2, "a")))
+    warehouse.replace(PLAIN, upserted(before, rows(spark, (1, "b"), (3, "b")), "id"))
+    wanted = [(1, "b"), (2, "a"), (3, "b")]
+    assert tuples(warehouse.read(PLAIN)) == in_catalog(warehouse, PLAIN) == wanted
+    assert tuples(before) == [(1, "a"), (2, "a")]
 
 
 def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
@@ -100,7 +87,7 @@ def test_only_folders_of_the_same_run_are_removed(spark, warehouse):
     later = Warehouse(spark, warehouse.location)
     for number in range(4):
         later.replace(PLAIN, rows(spark, (number, "later run")))
-    assert [int(folder.name[1:9]) for folder in folders(warehouse, PLAIN)] == [1, 4, 5]
+    assert [int(folder.name[1:]) for folder in folders(warehouse, PLAIN)] == [1, 4, 5]
 
 
 def test_a_new_catalog_learns_of_stored_tables(spark, warehouse):
@@ -119,8 +106,10 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
 def test_misuse_is_refused(spark, warehouse):
     with pytest.raises(LookupError):
         warehouse.read(PLAIN)
-    with pytest.raises(ValueError, match="no key"):
-        warehouse.upsert(PLAIN, rows(spark, (1, "a")))
+    with pytest.raises(ValueError, match="only be replaced"):
+        warehouse.append(PLAIN, rows(spark, (1, "a")), 0)
+    with pytest.raises(ValueError, match="only be appended"):
+        warehouse.replace(STREAMED, rows(spark, (1, "a")))
 
 
 def test_working_files_go_to_the_shared_folder(spark):
@@ -136,6 +125,13 @@ def test_a_staged_frame_is_gone_after_its_block(spark):
     assert not file.parent.exists() and file.parents[1].exists()
 
 
+def test_a_loop_keeps_only_its_latest_state(spark):
+    loop = Iterate(spark)
+    first = loop.advance(spark.range(3).coalesce(1))
+    (file,) = (Path(urlparse(uri).path) for uri in first.inputFiles())
+    assert loop.advance(first.where("id > 0")).count() == 2 and not file.parent.exists()
+
+
 def test_a_single_machine_gets_a_folder_only_if_none_is_named(monkeypatch, tmp_path):
     monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
     chosen = []
