@@ -197,12 +197,13 @@ class _Codec:
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if the vocabulary lacks one of them."""
-        rows = pa.table({"document": pc.list_parent_indices(token_ids), "token": token_ids.flatten()})
+        owners = pc.list_parent_indices(token_ids)
+        positions = np.arange(len(owners), dtype=np.int32)
+        rows = pa.table({"document": owners, "position": positions, "token": token_ids.flatten()})
         unknown = pc.list_value_length(token_ids).to_pylist()
         contents = [bytearray() for _ in unknown]
         for some in rows.to_batches(_TOKENS_AT_ONCE):
-            positions = pa.array(np.arange(len(some), dtype=np.int32))
-            joined = self._query(JOIN_BYTES_SQL, "token_rows", some.append_column("position", positions))
+            joined = self._query(JOIN_BYTES_SQL, "token_rows", some)
             for document, content, known in zip(*joined.to_pydict().values()):
                 contents[document] += content or b""
                 unknown[document] -= known
@@ -221,8 +222,9 @@ class _Codec:
             for text in texts.to_pylist()
         ]
         unmet = pa.array(islice(self._word_numbers, len(self._word_tokens), None), pa.binary())
-        fresh = [self._encode_words(unmet[some].to_pylist()) for some in stretches(unmet, _WORD_BYTES_AT_ONCE)]
-        self._word_tokens = pa.concat_arrays([self._word_tokens, *fresh])
+        for some in stretches(unmet, _WORD_BYTES_AT_ONCE):
+            fresh = self._encode_words(unmet[some].to_pylist())
+            self._word_tokens = pa.concat_arrays([self._word_tokens, fresh])
 
         by_word = self._word_tokens.take(np.concatenate(numbered))
         first_words = offsets_of([len(words) for words in numbered])

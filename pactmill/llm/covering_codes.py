@@ -105,7 +105,8 @@ class CoveringCode:
             spare = np.repeat(spare, counts) - table.excess[picked]
         return owners, anchors
 
-    def _split(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, _Corrections]]:
+    def _split(self, words: np.ndarray) -> Iterator[tuple]:
+        """For each block: its lowest bit, the words' bits and syndromes there, and its table."""
         shift = 0
         for block in self._blocks:
             bits = (words >> shift) & ((1 << block.length) - 1)

@@ -29,7 +29,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def count_below(ascending: Column, value: Column) -> Column:
     """How many elements of a sorted array are less than ``value``, by binary search.
 
-    Both arguments are evaluated at every step, so pass columns, literals or values bound by ``let``.
+    Both arguments are evaluated at every step, so bind costly ones with ``let``.
     """
 
     def advance(count: Column, step: Column) -> Column:

@@ -18,6 +18,8 @@ from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import first_per_group
 from pactmill.sources.scratch import stage
 
+_TEXT_SCHEMA = "page_id long, url string, text string, container_path string, by_consensus boolean"
+
 
 def vote_on_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 3) -> DataFrame:
     """Per ``host``, the keys of its ``winning_paths``: most votes first, then the lower key.
@@ -32,11 +34,12 @@ def vote_on_paths(pages: DataFrame, min_share: float = 0.2, min_votes: int = 3)
             keys = pa.array([choice and choice.key for choice in choices], pa.int64())
             yield pa.record_batch({"host": batch["host"], "path": keys}).drop_null()
 
-    voters = in_small_batches(pages).select(url_host("url").alias("host"), utf8("html").alias("html"))
-    ballots = voters.where("host != ''").mapInArrow(cast_votes, "host string, path bigint")
+    voters = _hosted(pages).where("host != ''").select("host", "html")
+    ballots = voters.mapInArrow(cast_votes, "host string, path bigint")
     votes = stage(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    leading = first_per_group(votes, ["host"], [F.desc("votes"), "path"], int(1 / min_share), "rank")
+    most_voted = [F.desc("votes"), "path"]
+    leading = first_per_group(votes, ["host"], most_voted, int(1 / min_share), "rank")
     winners = leading.join(turnout, "host").where(
         F.col("votes") >= F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
     )
@@ -70,15 +73,7 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
             )
 
     host_paths = stage(vote_on_paths(pages) if host_paths is None else host_paths)
-    hosted = in_small_batches(pages).select(
-        F.col("page_id").cast("bigint"),
-        "url",
-        url_host("url").alias("host"),
-        utf8("html").alias("html"),
-    )
-    return lookup(hosted, host_paths, ["host"], "left").mapInArrow(
-        extract, "page_id bigint, url string, text string, container_path string, by_consensus boolean"
-    )
+    return lookup(_hosted(pages), host_paths, ["host"], "left").mapInArrow(extract, _TEXT_SCHEMA)
 
 
 def page_text(markup: bytes) -> str:
@@ -86,6 +81,11 @@ def page_text(markup: bytes) -> str:
     return _read(_outline(markup), ())[0]
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    columns = F.col("page_id").cast("bigint"), "url", url_host("url"), utf8("html")
+    return in_small_batches(pages).select(*columns).toDF("page_id", "url", "host", "html")
+
+
 def _outline(markup: bytes) -> Outline:
     return Outline(markup.decode(errors="replace"))
 

@@ -108,7 +108,7 @@ class Outline:
         self._linked = 0
 
         parts = _MARKUP.split(markup)
-        for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
+        for text, _, closing, tag, attributes in zip(*(parts[group::5] for group in range(5))):
             if text:
                 self._add_text(text)
             if closing:

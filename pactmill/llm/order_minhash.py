@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pactmill.llm.expressions import count_below, let
 
 # What a k-mer is made of. East Asian scripts use no spaces, so each character counts as a word.
-WORDS = r"[^\s⺀-퟿]+|\S"
+WORDS = r"[^\s\x{2E80}-\x{D7FF}]+|\S"
 CHARACTERS = r"(?s)."
 
 

@@ -64,7 +64,7 @@ class PassageIndex:
         self._cut_passages(item_starts, item_lengths)
         self._index_grams()
 
-    def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    def search(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, dict]:
         """The positions of each text and item that share a passage, and figures on the matches."""
         characters, text_starts, text_lengths, origins = self._fold(texts)
         found = [np.empty((3, 0), np.int64)]
@@ -172,7 +172,9 @@ class PassageIndex:
             hits += np.repeat(positions[some], counts[some])
             yield np.sort(hits // self._stride)
 
-    def _align(self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+    def _align(
+        self, characters: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
         """Rows of passage, end and edits for the bands in which the passage keeps its budget.
 
         All bands advance together, one passage character at a time. An alignment may start one

@@ -93,13 +93,18 @@ def train_quality_model(
     return QualityModel(*_fit_logistic(sample.toArrow()), dict(accuracies))
 
 
-def classify_documents(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def classify_documents(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+) -> DataFrame:
     """``doc_id``, ``quality_score`` and ``keep`` of every row. A score on the threshold is kept."""
-    scored = in_small_batches(documents).select("doc_id", model.score("text").alias("quality_score"))
+    score = model.score("text").alias("quality_score")
+    scored = in_small_batches(documents).select("doc_id", score)
     return scored.withColumn("keep", F.col("quality_score") >= threshold)
 
 
-def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = 0.5
+) -> DataFrame:
     """The rows that ``classify_documents`` would keep, with all their columns."""
     return in_small_batches(documents).where(model.score("text") >= threshold)
 
@@ -121,7 +126,7 @@ def _count_vote_patterns(
 
 
 def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and value of hashed words, shapes and pairs of shapes, at unit length per text."""
+    """Text, feature and value of hashed words, shapes and shape pairs, at unit length per text."""
     repeats = words.hash == words.previous(words.hash)
     shapes = np.zeros(len(words.hash), np.uint32)
     for trait in (words.kinds, words.first_kind, words.last_kind, words.length > 3, repeats):

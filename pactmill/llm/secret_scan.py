@@ -109,13 +109,12 @@ def redacted(text: Column | str, placeholder: str = "[REDACTED]", **detectors: S
     text = F.col(text) if isinstance(text, str) else text
 
     def between(spans: Column, characters: Column) -> Column:
+        def piece(start: Column, stop: Column) -> Column:
+            kept = F.slice(characters, start + 1, stop - start)
+            return F.when(start <= stop, F.array_join(kept, ""))
+
         resumes = running(F.array_prepend(spans["end"], 0), F.greatest)
-        stops = F.array_append(spans["start"], F.size(characters))
-        return F.zip_with(
-            resumes,
-            stops,
-            lambda at, stop: F.when(at <= stop, F.array_join(F.slice(characters, at + 1, stop - at), "")),
-        )
+        return F.zip_with(resumes, F.array_append(spans["start"], F.size(characters)), piece)
 
     def without(spans: Column) -> Column:
         pieces = let(F.split(text, ""), lambda characters: between(spans, characters))
@@ -130,7 +129,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     A window of w characters with counts c has entropy log2(w) - sum(c * log2(c)) / w. A step
     changes two counts, so only two terms of that sum are replaced.
     """
-    window = characters.window
+    window, alphabet = characters.window, F.lit(characters.alphabet)
     terms = F.lit([count * math.log2(count or 1) for count in range(window + 1)])
 
     def recount(state: Column, symbol: Column, change: int) -> Column:
@@ -154,7 +153,7 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     no_counts = F.array_repeat(F.lit(0), len(characters.alphabet))
     return let(
-        F.transform(F.split(candidate, ""), lambda one: F.instr(F.lit(characters.alphabet), one) - 1),
+        F.transform(F.split(candidate, ""), lambda one: F.instr(alphabet, one) - 1),
         lambda symbols: F.aggregate(
             F.sequence(F.lit(0), F.size(symbols) - 1),
             _window_state(no_counts, F.lit(0.0), F.lit(None).cast("double")),
@@ -191,7 +190,8 @@ def _entropy_spans(
             ),
         )
 
-    return _spans_of_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}", span)
+    candidates = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
+    return _spans_of_matches(text, candidates, span)
 
 
 def _spans_of_matches(

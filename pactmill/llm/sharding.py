@@ -26,7 +26,7 @@ _BULKY_SHARE = 0.02
 
 
 def links_within_groups(documents: DataFrame, group: str) -> DataFrame:
-    """Links ``(a, b)`` from each ``doc_id`` to the smallest one with an equal, non-null ``group``."""
+    """Links ``(a, b)`` from each ``doc_id`` to the smallest with an equal, non-null ``group``."""
     members = documents.select(F.col("doc_id").alias("a"), F.col(group).alias("group")).dropna()
     hubs = members.groupBy("group").agg(F.min("a").alias("b"), F.max("a").alias("last"))
     hubs = stage(hubs.where("b != last").drop("last"))
@@ -149,7 +149,7 @@ def _granted(wishes: DataFrame, spare: Sequence[float]) -> DataFrame:
 
 
 def _fill(rows: DataFrame, loads: Sequence[int], incoming: int) -> DataFrame:
-    """Set ``shard`` so that rows of ``incoming`` total size raise the emptiest shards to a level."""
+    """Set ``shard`` so that rows of ``incoming`` total size level up the emptiest shards."""
     totals = accumulate(sorted(loads))
     level = min((total + incoming) / filled for filled, total in enumerate(totals, 1))
     edges = list(accumulate(max(level - load, 0.0) for load in loads))
@@ -161,13 +161,13 @@ def _fill(rows: DataFrame, loads: Sequence[int], incoming: int) -> DataFrame:
 def _with_offset(
     rows: DataFrame, weight: Column, group: Sequence[str] = (), tier: Column | int = 0
 ) -> DataFrame:
-    """Add ``offset``, the weight of all earlier rows of the group: by tier, then in hashed order."""
+    """Add ``offset``, the weight of the group's earlier rows: by tier, then in hashed order."""
     lane = F.lit(tier) * _LANES + F.pmod(F.xxhash64("doc_id", "size"), F.lit(_LANES))
     laned, key = rows.withColumn("lane", lane), [*group, "lane"]
 
     def before(value: Column, within: Sequence[Column | str], *order: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(value).over(earlier) - value
+        in_order = Window.partitionBy(*within).orderBy(*order)
+        return F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - value
 
     totals = laned.groupBy(*key).agg(F.sum(weight).alias("total"))
     starts = totals.select(*key, before(F.col("total"), group, "lane").alias("lane_start"))

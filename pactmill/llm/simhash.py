@@ -95,7 +95,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     """The pairs ``(a, b)`` of distinct fingerprints that differ in at most ``max_distance`` bits.
 
     ``fingerprints`` holds each value of ``fingerprint`` once and is read more than once. A pair
-    may be listed in both directions. The copies grow steeply with the distance; 4 is about the most.
+    may be listed in both directions. Copies grow steeply with the distance; 4 is about the most.
     """
     coarse = CoveringCode(blocks_for(fingerprints.count()), max_distance)
     fine = CoveringCode([HAMMING_63], max_distance)
@@ -103,8 +103,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     def settle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["fingerprint"].to_numpy().view(np.uint64)
-            homes = [code.homes(words).view(np.int64) for code in (coarse, fine)]
-            yield pa.record_batch([batch["fingerprint"], *homes], ["fingerprint", "home", "fine_home"])
+            columns = np.stack([words, coarse.homes(words), fine.homes(words)]).view(np.int64)
+            yield pa.record_batch(list(columns), ["fingerprint", "home", "fine_home"])
 
     def replicate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +123,7 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
     )
     crowds = stage(homes.groupBy("home").count().where(F.col("count") > MAX_RESIDENTS))
     homes = lookup(homes, crowds, ["home"], "left").withColumn("crowded", F.isnotnull("count"))
-    visitors = homes.select("fingerprint", "crowded").mapInArrow(replicate, "anchor bigint, a bigint")
+    visitors = homes.select("fingerprint", "crowded").mapInArrow(replicate, "anchor long, a long")
     addresses = F.array_compact(F.array("fine_home", F.when(~F.col("crowded"), F.col("home"))))
     residents = homes.select(F.explode(addresses).alias("anchor"), F.col("fingerprint").alias("b"))
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))

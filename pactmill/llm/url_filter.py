@@ -38,6 +38,11 @@ class Rule(NamedTuple):
     host: str
     path: str = "/"
 
+    @property
+    def name(self) -> str:
+        """Host and path, as in ``example.org/es/``."""
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -66,12 +71,13 @@ def judge_urls(
     does. A URL that is null or has no ``://`` has an empty host and path and is judged with its
     like. Repeated rows each count and each get a result. Without bad labels no template is blocked.
     """
-    urls = stage(
-        pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"), "is_bad")
-        .withColumn("shape", _shape(F.col("path"), tree.max_depth))
-    )
+    parts = url_host("url").alias("host"), url_path("url").alias("path")
+    shape = _shape(F.col("path"), tree.max_depth)
+    urls = stage(pages.select("page_id", *parts, "is_bad").withColumn("shape", shape))
     shapes = urls.groupBy("host", "shape").agg(
-        F.count("*").alias("urls"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
+        F.count("*").alias("urls"),
+        F.count("is_bad").alias("labelled"),
+        F.count_if("is_bad").alias("bad"),
     )
     templates = stage(_with_purity(_with_templates(shapes, tree), tree.prior_weight))
     learned = F.when(F.col("purity") >= tree.min_purity, BLOCK).otherwise(ALLOW)
@@ -111,7 +117,7 @@ def _with_templates(shapes: DataFrame, tree: TreeSettings) -> DataFrame:
 
 
 def _merged_branches(level: DataFrame, tree: TreeSettings) -> DataFrame:
-    """The ``branch`` of each frequent segment. One of several segments is named ``{first..last}``."""
+    """The ``branch`` of each frequent segment. A merged one is named ``{first..last}``."""
     parent = ["host", "template"]
     frequent = _totals(level, *parent, "segment").where(F.col("urls") >= tree.min_support)
     children = stage(frequent.withColumn("share", F.try_divide("bad", "labelled")))
@@ -122,7 +128,8 @@ def _merged_branches(level: DataFrame, tree: TreeSettings) -> DataFrame:
     is_typical = F.abs(F.col("share") - F.col("typical")) <= tree.max_z * error
     # Siblings without labels have a null kind, and so form a branch of their own.
     kind = F.when(is_typical, -1).otherwise(F.round(_PURITY_STEPS * F.col("share")).cast("int"))
-    sorted_out = stage(lookup(children, medians, parent).select(*parent, "segment", kind.alias("kind")))
+    compared = lookup(children, medians, parent)
+    sorted_out = stage(compared.select(*parent, "segment", kind.alias("kind")))
 
     first, last = F.min("segment"), F.max("segment")
     name = F.when(first == last, first).otherwise(F.format_string("{%s..%s}", first, last))
@@ -148,12 +155,11 @@ def _totals(shapes: DataFrame, *key: str) -> DataFrame:
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
     """``(rule, verdict)`` for the row's ``host`` and ``path``, or null."""
-    dotted_host = F.concat(F.lit("."), "host")
-    rulings = [
-        F.when(
-            dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    ]
-    return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+    def if_fitting(rule: Rule) -> Column:
+        on_host = F.concat(F.lit("."), "host").endswith(f".{rule.host}")
+        name, verdict = F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")
+        return F.when(on_host & F.col("path").startswith(rule.path), F.struct(name, verdict))
+
+    no_rule = F.lit(None).cast("struct<rule: string, verdict: string>")
+    return F.coalesce(*map(if_fitting, sorted(rules, key=lambda rule: -len(rule.name))), no_rule)

@@ -23,7 +23,7 @@ def tiktoken_encoder(vocabulary: Vocabulary):
 
 def assert_encodes_like_tiktoken(spark, vocabulary: Vocabulary, texts: list[str]) -> None:
     encoded = encode_documents(documents(spark, enumerate(texts)), vocabulary)
-    assert [ids for _, ids in sorted(encoded.collect())] == [*map(tiktoken_encoder(vocabulary), texts)]
+    assert dict(encoded.collect()) == dict(enumerate(map(tiktoken_encoder(vocabulary), texts)))
 
 
 def test_stored_documents_match_tiktoken_and_decode_to_themselves(spark, vocabulary, corpus_dir):
@@ -49,7 +49,8 @@ def test_jumbled_texts_with_a_forgetful_codec(spark, vocabulary, monkeypatch):
 
 def test_words_on_both_sides_of_the_longest_for_sql(spark, vocabulary):
     lengths = [bpe.LONGEST_SQL_WORD, bpe.LONGEST_SQL_WORD + 1, 20_000]
-    texts = ["".join(random.Random(n).choices(letters, k=n)) for n in lengths for letters in ("etaoin", "=")]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(letters, k=n)) for n in lengths for letters in ("etaoin", "=")]
     assert_encodes_like_tiktoken(spark, vocabulary, texts)
 
 

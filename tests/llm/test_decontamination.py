@@ -39,7 +39,8 @@ def test_the_filter_finds_exactly_what_full_alignment_finds(seed, hits_at_once):
         return "".join(draw.choices("abcé", k=draw.randint(low, high)))
 
     items = [letters(6, 20) for _ in range(3)]
-    texts = [letters(0, 9) + edited(draw, item, draw.randint(0, 6)) + letters(0, 9) for item in items]
+    versions = [edited(draw, item, draw.randint(0, 6)) for item in items]
+    texts = [letters(0, 9) + version + letters(0, 9) for version in versions]
     wanted = [
         (row, number, edits)
         for row, text in enumerate(texts)

@@ -22,8 +22,9 @@ def blog_page(number: int, story: str, replies: str) -> str:
     [
         ("", ""),
         ("bare  text\n", "bare text"),
-        ("<p>un<b>bro</b>ken<br>line<p>1 < 2 &amp;&lt;p&gt; &copy &#x1F600; &am", "unbroken line 1 < 2 &<p> © 😀 &am"),
-        ('<title>t</title><script>"</p><p>no"</script><STYLE>p{}</STYLE><!-- <p>no --><p>yes', "yes"),
+        ("<p>un<b>bro</b>ken<br>line<p>next", "unbroken line next"),
+        ("<p>1 < 2 &amp;&lt;p&gt; &copy &#x1F600; &am", "1 < 2 &<p> © 😀 &am"),
+        ('<title>t</title><script>"</p>no"</script><STYLE>p{}</STYLE><!-- <p>no --><p>yes', "yes"),
         ('<p title="a > b">kept<p>cut off <a href="x', "kept cut off"),
         ("<p>kept<!-- never closed <p>lost", "kept"),
         ("<nav>menu</nav><div class='top-ad'>buy</div><footer>legal</footer>", ""),
@@ -33,7 +34,7 @@ def blog_page(number: int, story: str, replies: str) -> str:
         ("<div><p>see <a>this</a><ul><li><a>one<li><a>two<li><a>three</ul></div>", "see this"),
         ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a b c d e"),
         ("</div></p>stray</b> ends", "stray ends"),
-        pytest.param("<p>&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}", id="endless reference"),
+        pytest.param("<p>&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}", id="huge number"),
         pytest.param("<div><span>" * 30_000 + "deep", "deep", id="deep nesting"),
     ],
 )

@@ -29,7 +29,8 @@ def chosen_tuples(text: str, sketches: int, size: int) -> list[list[int]]:
 
 
 def likenesses(spark, text: str, others: list[str], **parameters) -> list[float]:
-    pairs = table(spark, [(n, text, other) for n, other in enumerate(others)], "n int, x string, y string")
+    rows = [(n, text, other) for n, other in enumerate(others)]
+    pairs = table(spark, rows, "n int, x string, y string")
     signatures = (order_minhash(side, sketches=512, **parameters).alias(side) for side in "xy")
     scored = pairs.select("n", *signatures).select("n", likeness("x", "y"))
     return [share for _, share in sorted(scored.collect())]
@@ -40,8 +41,9 @@ def test_signatures_equal_sorting_each_permutation_in_full(spark):
     rows = [(text, chosen_tuples(text, 16, 3)) for text in texts]
     cases = table(spark, rows, "text string, tuples array<array<bigint>>")
     signed = cases.withColumn("signature", order_minhash("text", 2, 3, 16))
-    for signature, wanted in signed.selectExpr("signature", "transform(tuples, t -> hash(t))").collect():
-        assert signature == wanted
+    compared = signed.selectExpr("signature", "transform(tuples, t -> hash(t))")
+    found, wanted = zip(*compared.collect())
+    assert found == wanted
 
 
 @pytest.mark.parametrize("parameters", [{}, {"symbols": CHARACTERS, "kmer_length": 12}])

@@ -25,7 +25,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         203: f"{prose('secret', 90)} password=hunter22",
     }
     texts = clean | junk | planted
-    pq.write_table(pa.table({"doc_id": [*texts], "text": [*texts.values()]}), tmp_path / "documents.parquet")
+    corpus = pa.table({"doc_id": [*texts], "text": [*texts.values()]})
+    pq.write_table(corpus, tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [question]}), tmp_path / "benchmark.parquet")
 
     decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), Vocabulary.load())

@@ -44,7 +44,8 @@ def test_stored_documents_match_a_plain_search(spark, corpus_dir):
 
 
 def test_formats_in_jumbled_texts_match_a_plain_search(spark):
-    parts = [*"😀é =:'\"\n", "token", "API_KEY", "ſecret", "Passwd", "AKIA", "7Q" * 8, "0af" * 4, "x."]
+    parts = [*"😀é =:'\"\n", "token", "API_KEY", "ſecret", "Passwd", "AKIA"]
+    parts += ["7Q" * 8, "0af" * 4, "x."]
     texts = ["".join(random.Random(seed).choices(parts, k=200)) for seed in range(100)]
     texts.append("token=token: abcdefg")
     assert spans_of(spark, texts, classes=()) == [known_formats(text) for text in texts]
@@ -59,8 +60,9 @@ def test_incremental_entropy_equals_counting_each_window_afresh(spark, character
 
     draw = random.Random(0)
     texts = ["".join(draw.choices(characters.alphabet[:n], k=18 + 2 * n)) for n in range(1, 40)]
-    rows = documents(spark, enumerate(texts)).select("doc_id", peak_entropy(F.col("text"), characters))
-    assert [bits for _, bits in sorted(rows.collect())] == pytest.approx([*map(peak, texts)], abs=1e-9)
+    rows = documents(spark, enumerate(texts))
+    found = dict(rows.select("text", peak_entropy(F.col("text"), characters)).collect())
+    assert found == pytest.approx({text: peak(text) for text in texts}, abs=1e-9)
 
 
 def test_a_key_is_found_even_behind_a_dull_prefix(spark):

@@ -28,13 +28,14 @@ def cut_share(rows: list, links: list[tuple]) -> float:
 
 
 def test_stored_documents_are_even_with_equal_texts_together(spark, data_dir):
-    texts = dict(stored(data_dir, "documents", "doc_id", "text"))
+    texts = {key: text.encode() for key, text in stored(data_dir, "documents", "doc_id", "text")}
     rows = queries.balanced_shards(spark, data_dir).collect()
-    wanted = [(key, len(text.encode()) + 8, zlib.crc32(text.encode())) for key, text in texts.items()]
+    wanted = [(key, len(text) + 8, zlib.crc32(text)) for key, text in texts.items()]
     assert unordered(row[:3] for row in rows) == unordered(wanted)
     sizes = loads(rows)
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) < 1.05 * min(sizes.values())
-    assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values())) < len(rows)
+    placements = {(texts[row.doc_id], row.shard) for row in rows}
+    assert len(placements) == len(set(texts.values())) < len(rows)
 
 
 def test_full_shards_trade_documents_until_communities_are_together(spark):

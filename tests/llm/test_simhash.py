@@ -70,9 +70,10 @@ def test_every_word_is_within_the_covering_radius_of_a_codeword():
 def test_a_crowded_anchor_loses_no_pair(spark, distance):
     draw = random.Random(1)
     centre = draw.getrandbits(64)
-    flipped = (sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 3))) for _ in range(400))
-    prints = sorted({(centre ^ flips) - 2**63 for flips in flipped})
-    wanted = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    flips = (draw.sample(range(64), draw.randint(1, 3)) for _ in range(400))
+    prints = sorted({(centre ^ sum(1 << bit for bit in bits)) - 2**63 for bits in flips})
+    distances = {(a, b): ((a ^ b) % 2**64).bit_count() for a, b in combinations(prints, 2)}
+    wanted = {pair for pair, bits in distances.items() if bits <= distance}
     pairs = close_pairs(table(spark, zip(prints), "fingerprint bigint"), distance).collect()
     assert {tuple(sorted(pair)) for pair in pairs} == wanted
 
@@ -80,7 +81,8 @@ def test_a_crowded_anchor_loses_no_pair(spark, distance):
 def test_one_row_of_each_group_stays(spark):
     rows = documents(spark, ODD_DOCUMENTS)
     kept = drop_near_duplicates(rows)
-    wanted = {row for row, (doc_id, _, first) in zip(ODD_DOCUMENTS, groups(ODD_DOCUMENTS)) if doc_id == first}
+    grouped = zip(ODD_DOCUMENTS, groups(ODD_DOCUMENTS))
+    wanted = {row for row, (doc_id, _, first) in grouped if doc_id == first}
     assert kept.columns == rows.columns
     assert unordered(kept.select("doc_id", "text")) == unordered(wanted)
 

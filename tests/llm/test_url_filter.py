@@ -19,7 +19,7 @@ def section(pattern: str, pages: int, bad: int) -> list[tuple]:
 
 def test_rules_match_their_sql(spark, corpus_dir):
     result = queries.url_verdicts(spark, corpus_dir)
-    ruled = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS verdict")
+    ruled = result.selectExpr(*result.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
     assert_same_rows(ruled, by_sql("url_rulings", corpus_dir))
     assert {row.verdict for row in result.collect()} == {ALLOW, BLOCK}
 
@@ -27,7 +27,8 @@ def test_rules_match_their_sql(spark, corpus_dir):
 @pytest.mark.parametrize("limits", ["spark", "tiny_limits"])
 def test_unlabelled_urls_are_judged_by_their_template(spark, request, limits):
     request.getfixturevalue(limits)
-    crawl = section("http://a.test/tag/{slug}", 30, bad=29) + section("http://b.test/tag/{slug}", 30, 1)
+    crawl = section("http://a.test/tag/{slug}", 30, bad=29)
+    crawl += section("http://b.test/tag/{slug}", 30, bad=1)
     for language in ("de", "en", "fr"):
         crawl += section(f"http://a.test/{language}/news/{{n}}.html", 40, bad=2)
         # Too few to judge in one language, but enough once the languages are merged.
@@ -63,5 +64,6 @@ def test_no_rows(spark):
 
 def test_pages_are_labelled_by_their_main_text(spark):
     contents = [f"<nav>{'$$$ ' * 300}</nav><p>{prose(1, 100)}", "<p>" + "WIN!!! " * 80, "Hi", None]
-    pages = table(spark, [(n, "", html) for n, html in enumerate(contents)], "page_id int, url string, html string")
+    rows = [(n, "", html) for n, html in enumerate(contents)]
+    pages = table(spark, rows, "page_id int, url string, html string")
     assert [row.is_bad for row in sorted(label_pages(pages).collect())] == [False, True, None, None]
