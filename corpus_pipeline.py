@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, none for a null text, with checksums of them and their decoding."""
+    """Every row's token ids, none for a null text, with checksums of them and their decoding."""
     return bpe.encode_and_decode(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
