@@ -72,7 +72,7 @@ def build_cell_index(
     members = checkpoint(members) if store is None else store(members, sizes)
 
     used = np.flatnonzero(sizes).astype(np.int32)
-    cells = {"cell": used, "size": sizes[used].astype(np.int64), "centre": to_vectors(centres[used])}
+    cells = {"cell": used, "size": sizes[used].astype(int), "centre": to_vectors(centres[used])}
     if "owner" in members.columns:
         sole_owner = F.when(F.min("owner") == F.max("owner"), F.min("owner")).alias("owner")
         cells["owner"] = members.groupBy("cell").agg(sole_owner).toArrow().sort_by("cell")["owner"]

@@ -68,7 +68,8 @@ def plan_sync(elements: DataFrame, entries: DataFrame) -> DataFrame:
     is_imported = F.col("model_id") == IMPORTED_MODEL
     sound = F.when(is_imported, is_usable("embedding")).otherwise(F.isnull("embedding_error"))
     new = drop_copies(as_chunks(elements).select("chunk_id", details.alias("new")), "chunk_id")
-    old = entries.where("NOT deleted").select("chunk_id", details.alias("old"), sound.alias("sound"))
+    live = entries.where("NOT deleted")
+    old = live.select("chunk_id", details.alias("old"), sound.alias("sound"))
     same_lineage = all_of(F.equal_null(f"new.{name}", f"old.{name}") for name in LINEAGE)
     action = (
         F.when(F.isnull("new"), "delete")

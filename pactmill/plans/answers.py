@@ -48,7 +48,7 @@ def ask(
     sources = listed.selectExpr("question_id", "index + 1 AS source_no", "source.*")
     answers = _answer(questions, sources, _stored_contracts(warehouse), generator, None)
 
-    searches = searched.select("question_id", F.struct("status", "error").alias("search"), "left_out")
+    searches = searched.selectExpr("question_id", "struct(status, error) AS search", "left_out")
     outcome = {
         "status": F.expr("if(search.status = 'found', status, search.status)"),
         "error": F.coalesce("search.error", "error"),

@@ -96,7 +96,8 @@ def extract_clauses_with_classifier(
     the type, and its probability is the confidence.
     """
     documents = decode_once(files, decoder)
-    clauses = extraction.rejoin_clauses(documents).join(extraction.extract_fields(documents), "path")
+    fields = extraction.extract_fields(documents)
+    clauses = extraction.rejoin_clauses(documents).join(fields, "path")
     typed = clause_types.classify(clauses, classifier, "clause_text").selectExpr(
         *clauses.drop(*FIELDS).columns,
         "predicted_type AS clause_type",

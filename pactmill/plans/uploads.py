@@ -47,6 +47,7 @@ def apply_uploads(
     silver = clean_elements(elements)
     contracts = stage(summarise_contracts(silver).select(*REGISTER_COLUMNS))
     entries = read_clause_entries(warehouse, embedder.model_id, as_entries(start.index))
+    chunks = _embedded(as_chunks(elements), entries, embedder)
 
     def amended(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
         others = join_on(stored, contracts.select("path"), ["path"], "left_anti")
@@ -58,7 +59,7 @@ def apply_uploads(
         {
             tables.SILVER_ELEMENTS: amended(stored_silver, silver),
             tables.CONTRACT_REGISTER: amended(stored_register.select(*REGISTER_COLUMNS), contracts),
-            tables.CLAUSE_INDEX: amended(entries, _embedded(as_chunks(elements), entries, embedder)),
+            tables.CLAUSE_INDEX: amended(entries, chunks),
             tables.REJECTED_UPLOADS: files_without_clauses(documents, contracts),
         }
     )

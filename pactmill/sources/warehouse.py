@@ -62,7 +62,7 @@ class Warehouse:
         return self.read_batch(table, batch_id)
 
     def append_all(self, contents: Mapping[Table, DataFrame], batch_id: int) -> list[DataFrame]:
-        """``append`` to several independent tables side by side, and return the batches in order."""
+        """``append`` to several independent tables side by side, and return the batches."""
         writes = (partial(self.append, *item, batch_id) for item in contents.items())
         return together(self.spark, *writes)
 

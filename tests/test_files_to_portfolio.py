@@ -36,7 +36,7 @@ def test_a_pdf_dropped_in_a_folder_reaches_reports_and_answers(spark, tmp_path,
         return tuples(account, "relative_path", "status", "indexed_chunks", "indexed_pages")
 
     unusable = {"a/.hidden": b"text", "a/b/empty": b"", "cut.pdf": LEASE_PDF[:99], "noise": b"#$%"}
-    accounted = [(name, "unreadable" if ".pdf" in name else "no_clauses", 0, 0) for name in unusable]
+    accounted = [(one, "unreadable" if ".pdf" in one else "no_clauses", 0, 0) for one in unusable]
     assert drop_and_process(unusable) == accounted
     accounted.append(("z/new lease.pdf", "indexed", 3, 2))
     assert drop_and_process({"z/new lease.pdf": LEASE_PDF}) == drop_and_process({}) == accounted
@@ -70,17 +70,18 @@ def test_the_live_lineage_agrees_with_the_batch_jobs(spark, request, warehouse,
 
 
 def test_reports_read_what_the_summary_and_the_merge_stored(spark, odd_dir, warehouse):
-    jobs = {"contract_summary": layers.contract_summary, "contract_register": layers.register_upsert}
+    jobs = {"summary": layers.contract_summary, "register": layers.register_upsert}
     for name, job in jobs.items():
         contracts = job(spark, odd_dir, warehouse.location).count()
-        kpis = portfolio.portfolio_kpis(spark, odd_dir, f"{warehouse.location}/{name}")
+        kpis = portfolio.portfolio_kpis(spark, odd_dir, f"{warehouse.location}/contract_{name}")
         assert kpis.first().total_contracts == contracts
         assert contracts != read_table(spark, odd_dir, "contract_register").count()
 
 
 def test_uploads_replace_whole_contracts_even_after_a_crash(spark, tmp_path, warehouse):
-    old = [*clauses("Old rent.", "Old term."), clauses("Stays.")[0] | {"element_id": 2, "path": "b"}]
-    indexed = [{"chunk_id": n, "path": old[n]["path"], "embedding": vector(n + 1)} for n in range(3)]
+    old = clauses("Old rent.", "Old term.", "Stays.")
+    old[2]["path"] = "b"
+    indexed = [row | {"chunk_id": n, "embedding": vector(n + 1)} for n, row in enumerate(old)]
     uploads = {"a/lease.txt": LEASE_PDF, "b": b"#$%", "new": b"Fresh words", "void": b""}
     write_table(tmp_path, "contract_elements", old)
     write_table(tmp_path, "clause_index", indexed)

@@ -80,7 +80,8 @@ def test_two_hundred_types_are_all_learned(spark, warehouse):
         for n in range(2_000)
     ]
     labels = [
-        {"element_id": n, "clause_type": f"type {n % 200}", "holdout": n < 400} for n in range(2_000)
+        {"element_id": n, "clause_type": f"type {n % 200}", "holdout": n < 400}
+        for n in range(2_000)
     ]
     elements = frame(spark, "contract_elements", elements)
     in_blocks = train_clause_types(elements, frame(spark, "clause_labels", labels), warehouse)
@@ -160,7 +161,7 @@ def test_learned_vectors_put_like_clauses_together(spark, data_dir, warehouse):
 
 def test_the_rarest_words_of_a_large_vocabulary_get_vectors(spark):
     texts = spark.range(24_000).selectExpr(
-        "id AS element_id", "if(id % 2 = 0, 'stock wording ' || 'kind' || id % 50, 'rare' || id) text"
+        "id AS element_id", "if(id % 2 = 0, 'stock wording kind' || id % 50, 'rare' || id) AS text"
     )
     embedded = embed_text(texts, "text", word_vectors.load_embedder(word_vectors.train(texts)))
     assert embedded.where("embedding IS NULL").isEmpty()
