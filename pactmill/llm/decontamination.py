@@ -7,11 +7,13 @@ against all documents where they lie, so the corpus is scanned but never shuffle
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.llm.batches import ids_and_bytes, stretches, utf8
+from pactmill.llm.batches import ids_and_bytes, in_small_batches, stretches, utf8
 from pactmill.llm.qgram_filter import MatchRule, PassageIndex
 from pactmill.scale.joins import join_on
 from pactmill.sources.scratch import stage
@@ -40,8 +42,7 @@ def find_leaks(
     Null and empty texts match nothing, on either side. A repeated document is reported each time
     and a repeated item once.
     """
-    texts = ids_and_bytes(documents).withColumn("text_hash", F.xxhash64("text"))
-    scans = (_scan(texts, block, rule) for block in _blocks(benchmark, block_bytes))
+    scans = (_scan(documents, block, rule) for block in _blocks(benchmark, block_bytes))
     return reduce(DataFrame.union, scans)
 
 
@@ -68,34 +69,43 @@ def contamination_report(
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: MatchRule = MatchRule(),
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows whose own text holds no benchmark passage, with all their columns."""
+    """The rows whose own text holds no benchmark passage, with all their columns.
+
+    The last block filters the rows as they are read. What any others find is removed by a join.
+    """
+    *others, last = _blocks(benchmark, block_bytes)
+    clean = in_small_batches(documents).where(~_holds_passage(last, rule))
+    if not others:
+        return clean
     key = ["doc_id", "text_hash"]
-    leaking = stage(find_leaks(documents, benchmark, rule).select(*key).distinct())
-    rows = documents.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*key, "row")
-    return join_on(rows, leaking, key, "left_anti").select("row.*")
+    leaks = reduce(DataFrame.union, (_scan(documents, block, rule) for block in others))
+    rows = clean.select("doc_id", F.xxhash64(utf8("text")), F.struct("*")).toDF(*key, "row")
+    return join_on(rows, stage(leaks.select(*key).distinct()), key, "left_anti").select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The distinct items, a block at a time. An empty benchmark is one empty block."""
-    items = benchmark.select("item_id", utf8("text")).distinct()
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
+    """Broadcast lists of the distinct items' ids and bytes. There is always at least one."""
+    share = benchmark.sparkSession.sparkContext.broadcast
+    items = stage(benchmark.select("item_id", utf8("text")).distinct())
     block, size = [], 0
-    for item_id, text in stage(items).toLocalIterator():
+    for item_id, text in items.toLocalIterator():
         if block and size + len(text) > block_bytes:
-            yield block
+            yield share(block)
             block, size = [], 0
         block.append((item_id, bytes(text)))
         size += len(text)
-    yield block
-
+    yield share(block)
 
-def _scan(texts: DataFrame, block: list[tuple[int | None, bytes]], rule: MatchRule) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(block)
 
+def _scan(documents: DataFrame, block: Broadcast, rule: MatchRule) -> DataFrame:
     def match_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids = pa.array([item_id for item_id, _ in shared.value], pa.int64())
-        index = PassageIndex([text for _, text in shared.value], rule)
+        item_ids = pa.array([item_id for item_id, _ in block.value], pa.int64())
+        index = PassageIndex([text for _, text in block.value], rule)
         for batch in batches:
             for stretch in stretches(batch["text"], _SCAN_BYTES):
                 some = batch[stretch]
@@ -103,4 +113,19 @@ def _scan(texts: DataFrame, block: list[tuple[int | None, bytes]], rule: MatchRu
                 columns = {name: some[name].take(rows) for name in ("doc_id", "text_hash")}
                 yield pa.record_batch(columns | {"item_id": item_ids.take(items)} | figures)
 
+    texts = ids_and_bytes(documents).withColumn("text_hash", F.xxhash64("text"))
     return texts.mapInArrow(match_block, _LEAKS_SCHEMA)
+
+
+def _holds_passage(block: Broadcast, rule: MatchRule) -> Column:
+    @F.arrow_udf("boolean")
+    def holds_passage(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = PassageIndex([text for _, text in block.value], rule)
+        for texts in batches:
+            holds = np.zeros(len(texts), bool)
+            for stretch in stretches(texts, _SCAN_BYTES):
+                rows, _, _ = index.search(texts[stretch].to_pylist())
+                holds[stretch.start + rows] = True
+            yield pa.array(holds)
+
+    return holds_passage(utf8("text"))

@@ -82,13 +82,14 @@ def test_reworded_and_partial_leaks_are_found_in_every_block(spark):
     assert (exact.start, exact.end) == (len(before), len(before + items[0][1].rstrip(".")))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("block_bytes", [10_000, 200])
+def test_odd_rows(spark, block_bytes):
     items = [(1, None), (2, ""), (3, "Two Words"), (None, prose("same id", 40)), (5, "a" * 200)]
     benchmark = table(spark, [*items, (6, prose("long", 40_000)[-100:])], ITEMS)
     rows = documents(spark, ODD_DOCUMENTS)
     leaking = [(7, prose("same id", 40)), *ODD_DOCUMENTS[-2:]]
 
-    kept = drop_contaminated(rows, benchmark)
+    kept = drop_contaminated(rows, benchmark, block_bytes=block_bytes)
     assert kept.columns == rows.columns
     clean = [row for row in ODD_DOCUMENTS if row not in leaking]
     assert unordered(kept.select("doc_id", "text")) == unordered(clean)
