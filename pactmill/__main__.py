@@ -3,7 +3,8 @@
 import argparse
 import importlib
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -11,10 +12,16 @@ from pactmill import queries
 from pactmill.plans.folder import process_folder
 from pactmill.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def available_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of all subjects in ``pactmill.queries``, by name."""
-    modules = [importlib.import_module(f"{queries.__name__}.{name}") for name in queries.SUBJECTS]
+
+def available_jobs() -> Jobs:
+    """The jobs of all subjects in ``pactmill.queries``, by name."""
+    return jobs_in(*(importlib.import_module(f"{queries.__name__}.{s}") for s in queries.SUBJECTS))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions that some modules define, by name."""
     return {
         name: job
         for module in modules
@@ -24,11 +31,15 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the named job, and write its result or show the first rows."""
-    jobs = available_jobs() | {"process_folder": process_folder}
+    """Run one of the contract jobs."""
+    run_job({**available_jobs(), "process_folder": process_folder}, "pactmill", argv)
+
+
+def run_job(jobs: Jobs, program: str, argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and write its result or show the first rows."""
     summaries = (f"  {name}\n      {job.__doc__}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
-        prog="python -m pactmill",
+        prog=f"python -m {program}",
         description=__doc__,
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
