@@ -22,7 +22,7 @@ from pactmill.llm.expressions import let, running
 
 
 class Format(NamedTuple):
-    """A known form of secret. A match counts if its ``group`` has ``min_length`` characters."""
+    """A known form. The secret is the ``group`` that ends a match, if it has ``min_length``."""
 
     kind: str
     pattern: str
@@ -169,8 +169,8 @@ def _window_state(counts: Column, total: Column, lowest: Column) -> Column:
 
 def _format_spans(text: Column, known: Format, order: int) -> Column:
     def span(match: Column, end: Column) -> Column:
-        counted = F.regexp_extract(match, known.pattern, known.group) if known.group else match
-        return F.when(F.length(counted) >= known.min_length, _span(match, end, order, known.kind))
+        secret = F.regexp_extract(match, known.pattern, known.group) if known.group else match
+        return F.when(F.length(secret) >= known.min_length, _span(secret, end, order, known.kind))
 
     return _spans_of_matches(text, known.pattern, span)
 

@@ -23,7 +23,7 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
-    spans = [(kind, *match.span()) for kind, found in matches.items() for match in found]
+    spans = [(kind, *m.span(m.re.groups)) for kind, found in matches.items() for m in found]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -88,7 +88,7 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
         "": "",
         "nothing here": "nothing here",
         KEY: "#",
-        f"😀 token = '{'0af' * 9}{KEY}' and AKIA{'7Q' * 8}!": "😀 #' and #!",
+        f"😀 token = '{'0af' * 9}{KEY}' and AKIA{'7Q' * 8}!": "😀 token = '#' and #!",
     }
     result = documents(spark, enumerate(cases)).select("text", redacted("text", "#"))
     assert dict(result.collect()) == cases
