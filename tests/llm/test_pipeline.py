@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -30,7 +33,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pq.write_table(pa.table({"item_id": [0], "text": [question]}), tmp_path / "benchmark.parquet")
 
     decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), Vocabulary.load())
-    wanted = clean | {203: f"{prose('secret', 90)} [REDACTED]"}
+    wanted = clean | {203: f"{prose('secret', 90)} password=[REDACTED]"}
     assert {doc_id: content.decode() for doc_id, content in decoded.collect()} == wanted
 
 
@@ -50,7 +53,7 @@ def test_redaction_recounts_only_the_texts_that_it_changes(spark):
     rows = [(1, "é token=abcdef", 14), (2, "clean", None), (3, None, 7)]
     given = table(spark, rows, "doc_id bigint, text string, n_chars bigint")
     result = corpus_pipeline.redact_secrets(spark, given, "").select("doc_id", "text", "n_chars")
-    assert unordered(result) == [(1, "é [REDACTED]", 12), *rows[1:]]
+    assert unordered(result) == [(1, "é token=[REDACTED]", 18), *rows[1:]]
 
 
 def test_scans_and_signatures_need_neither_python_nor_a_shuffle(spark, small_dir, capsys):
@@ -65,3 +68,10 @@ def test_a_table_without_texts_is_refused(spark, tmp_path):
     pq.write_table(pa.table({"doc_id": [1]}), tmp_path / "documents.parquet")
     with pytest.raises(SchemaMismatch, match="text"):
         corpus_pipeline.run(spark, str(tmp_path))
+
+
+def test_the_examples_in_the_readme_run(spark, small_dir, capsys):
+    readme = Path(queries.__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    for example in re.findall("```python\n(.*?)```", readme, re.DOTALL):
+        exec(example, {"spark": spark, "data_dir": small_dir})
+    assert capsys.readouterr().out.count("only showing top 3 rows") == 2
