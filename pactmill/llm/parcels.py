@@ -1,54 +1,97 @@
 """Shuffling very many tiny records as compressed columnar parcels.
 
 As Spark rows, records of a few bytes cost several times their size on disk and a microsecond
-each. A task therefore sends one parcel per bucket and batch, and Spark groups the parcels.
+each. A task therefore gathers its records and sends one parcel per bucket, and Spark groups the
+parcels. With more buckets than a task can fill parcels for, records travel in several hops: first
+to any bucket of the right range, and from there to a narrower one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from pactmill.llm.batches import run_lengths, run_starts
+from pactmill.settings import Setting
 
-Sender = Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[pa.RecordBatch, np.ndarray]]]
+# The most buckets that a task sends parcels to.
+FAN_OUT = Setting("spark.pactmill.llm.fanOut", 1 << 15)
+
+_GATHERED_BYTES = 16 << 20
+_PARCEL_SCHEMA = "address bigint, size bigint, parcel binary"
 
 
 def exchange(
     rows: DataFrame,
-    send: Sender,
+    send: Callable[[Iterable[pa.RecordBatch]], Iterable[tuple[pa.RecordBatch, np.ndarray]]],
     record_schema: pa.Schema,
+    buckets: int,
     receive: Callable[[pa.RecordBatch], pa.Table],
     result_schema: str,
 ) -> DataFrame:
-    """Turn rows into records and their buckets with ``send``, and ``receive`` each bucket whole.
+    """Turn rows into records and their integer keys with ``send``, and ``receive`` each bucket.
 
-    The sender chooses so many buckets, and deals records out so, that one fits in a task's memory.
+    Equal keys meet in one bucket. The caller sees to it that a bucket fits in a task's memory.
     """
+    schema = record_schema.append(pa.field("bucket", pa.int64()))
+    fan_out = max(FAN_OUT.value_for(rows), 2)
+    widths = [-(-buckets // fan_out)]
+    while widths[-1] > 1:
+        widths.append(-(-widths[-1] // fan_out))
+
+    def dispatch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        addressed = (sent.append_column("bucket", keys % buckets) for sent, keys in send(batches))
+        for records in _gathered(addressed):
+            yield _pack(records, widths[0], TaskContext.get().partitionId())
+
+    def forwarder(width: int) -> Callable[[pa.Table], pa.Table]:
+        def forward(held: pa.Table) -> pa.Table:
+            return pa.table(_pack(_unpack(held, schema), width, held["address"][0].as_py()))
+
+        return forward
+
+    def deliver(held: pa.Table) -> pa.Table:
+        return receive(_unpack(held, schema))
+
+    parcels = rows.mapInArrow(dispatch, _PARCEL_SCHEMA)
+    for width in widths[1:]:
+        parcels = parcels.groupBy("address").applyInArrow(forwarder(width), _PARCEL_SCHEMA)
+    return parcels.groupBy("address").applyInArrow(deliver, result_schema)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _GATHERED_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _pack(records: pa.RecordBatch, width: int, origin: int) -> pa.RecordBatch:
+    """One parcel per range of ``width`` buckets, for the bucket in it that ``origin`` picks.
+
+    The address of a record does not depend on the order of arrival, so a task can be run again.
+    """
+    addresses = records["bucket"].to_numpy() // width * width + origin % width
+    order = np.argsort(addresses, kind="stable")
+    records, addresses = records.take(order), addresses[order]
+    starts = run_starts(addresses)
+    codec, sizes, parcels = pa.Codec("zstd", compression_level=3), [], []
+    for start, length in zip(starts.tolist(), run_lengths(starts, len(records)).tolist()):
+        content = records.slice(start, length).serialize()
+        sizes.append(content.size)
+        parcels.append(codec.compress(content, asbytes=True))
+    columns = [addresses[starts], pa.array(sizes, pa.int64()), pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, ["address", "size", "parcel"])
+
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = pa.Codec("zstd")
-        for records, buckets in send(batches):
-            order = np.argsort(buckets, kind="stable")
-            records, buckets = records.take(order), buckets[order]
-            starts = run_starts(buckets)
-            extents = zip(starts.tolist(), run_lengths(starts, len(buckets)).tolist())
-            contents = [records.slice(*extent).serialize() for extent in extents]
-            parcels = [codec.compress(content, asbytes=True) for content in contents]
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[starts].astype(np.int64),
-                    "size": pa.array([content.size for content in contents], pa.int64()),
-                    "parcel": pa.array(parcels, pa.binary()),
-                }
-            )
-
-    def unpack(parcels: pa.Table) -> pa.Table:
-        codec = pa.Codec("zstd")
-        contents = map(codec.decompress, parcels["parcel"].to_pylist(), parcels["size"].to_pylist())
-        batches = [pa.ipc.read_record_batch(content, record_schema) for content in contents]
-        return receive(pa.concat_batches(batches))
-
-    parcels = rows.mapInArrow(pack, "bucket bigint, size bigint, parcel binary")
-    return parcels.groupBy("bucket").applyInArrow(unpack, result_schema)
+def _unpack(parcels: pa.Table, schema: pa.Schema) -> pa.RecordBatch:
+    codec = pa.Codec("zstd")
+    contents = map(codec.decompress, parcels["parcel"].to_pylist(), parcels["size"].to_pylist())
+    return pa.concat_batches([pa.ipc.read_record_batch(content, schema) for content in contents])

@@ -47,19 +47,20 @@ _SIGHTINGS = 50
 
 _TRIGGER_RECORD = pa.schema({"mark": pa.int32(), "doc_id": pa.int64(), "settled": pa.bool_()})
 
-# A record without a context is a span that is already known to repeat.
+# A record without a context is a span of ``length`` bytes that is already known to repeat.
 _PHRASE_RECORD = pa.schema(
     {
         "context": pa.binary(),
         "lead": pa.int32(),
         "length": pa.int32(),
         "doc_id": pa.int64(),
-        "checksum": pa.int64(),
+        "checksum": pa.uint32(),
         "starts": pa.list_(pa.int32()),
     }
 )
 
-_SPANS_TYPE = "array<struct<start: int, end: int>>"
+_RESULT_SCHEMA = """doc_id bigint, n_bytes bigint, spans array<struct<start: int, end: int>>,
+    kept binary"""
 
 
 class _Places(NamedTuple):
@@ -89,14 +90,14 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     texts = ids_and_bytes(documents)
     shared = stage(_shared_triggers(texts, min_bytes))
     repeats = _repeated_spans(texts, shared, min_bytes)
-    reports = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("checksum", "spans")).alias("reports"))
+    report = F.struct("checksum", "span")
+    reports = repeats.groupBy("doc_id").agg(F.collect_list(report).alias("reports"))
     # This join and the one that fetches the phrases read the same shuffle of the texts.
-    reported = texts.join(reports, "doc_id", "left")
-    return reported.mapInArrow(_cut, f"doc_id bigint, n_bytes bigint, spans {_SPANS_TYPE}, kept binary")
+    return texts.join(reports, "doc_id", "left").mapInArrow(_cut, _RESULT_SCHEMA)
 
 
 def _shared_triggers(texts: DataFrame, depth: int) -> DataFrame:
-    """Rows of a ``doc_id`` and ``marks``: hashes of its triggers that other documents have too."""
+    """``doc_id`` and ``mark``, a short hash, of each trigger that another document has too."""
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = _bucket_count(texts, total_bytes, TRIGGER_BUCKET_BYTES)
     block_bytes = BLOCK_BYTES.value_for(texts)
@@ -112,25 +113,22 @@ def _shared_triggers(texts: DataFrame, depth: int) -> DataFrame:
                 is_settled = np.arange(len(sent)) >= len(firsts)
                 routes = np.append(_route(keys[firsts]), places.doc_id[settled])
                 columns = [_mark(keys[sent]), places.doc_id[sent], is_settled]
-                yield pa.record_batch(columns, _TRIGGER_RECORD), routes % buckets
+                yield pa.record_batch(columns, _TRIGGER_RECORD), routes
 
     def receive(records: pa.RecordBatch) -> pa.Table:
         marks, doc_ids = records["mark"].to_numpy(), records["doc_id"].to_numpy()
         order = np.argsort(marks)
         is_shared = records["settled"].to_numpy(zero_copy_only=False)[order]
         shared = order[is_shared | _in_several_documents(marks[order], doc_ids[order])]
-        shared = shared[np.argsort(doc_ids[shared])]
-        starts = run_starts(doc_ids[shared])
-        return pa.table({"doc_id": doc_ids[shared[starts]], "marks": lists(marks[shared], starts)})
+        return pa.table(records.select(["doc_id", "mark"]).take(np.sort(shared)))
 
     named = texts.where("doc_id IS NOT NULL")
-    return exchange(named, send, _TRIGGER_RECORD, receive, "doc_id bigint, marks array<int>")
+    return exchange(named, send, _TRIGGER_RECORD, buckets, receive, "doc_id bigint, mark int")
 
 
 def _repeated_spans(texts: DataFrame, shared: DataFrame, depth: int) -> DataFrame:
-    """Rows of ``doc_id``, ``checksum`` and some ``spans`` that an earlier document holds."""
-    phrases = shared.agg(F.sum(F.size("marks"))).first()[0] or 0
-    buckets = _bucket_count(texts, phrases, BUCKET_PHRASES)
+    """``doc_id``, ``checksum`` and ``span`` of each repeat: its offset times 2**32 plus length."""
+    buckets = _bucket_count(texts, shared.count(), BUCKET_PHRASES)
     common = _common_marks(shared, BUCKET_PHRASES.value_for(texts) / 2, 2 * buckets)
     block_bytes = BLOCK_BYTES.value_for(texts)
 
@@ -141,18 +139,19 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, depth: int) -> DataFram
                 is_wanted = pc.is_in(_mark(keys), wanted).to_numpy(zero_copy_only=False)
                 is_common = np.isin(_mark(keys), common)
                 whole = np.flatnonzero(is_wanted & ~is_common)
-                yield _phrase_records(contexts.take(whole), places.take(whole), keys[whole], buckets)
+                yield _phrase_records(contexts.take(whole), places.take(whole), keys[whole])
                 split = np.flatnonzero(is_wanted & is_common)
                 for some in np.array_split(split, 1 + len(split) * depth**2 // (8 * block_bytes)):
-                    yield _phrase_records(*_single_suffixes(contexts, places, some, depth), buckets)
+                    yield _phrase_records(*_single_suffixes(contexts, places, some, depth))
 
-    marks = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
+    marks = shared.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     return exchange(
         texts.join(marks, "doc_id", "left"),
         send,
         _PHRASE_RECORD,
+        buckets,
         lambda records: _spans_in_bucket(records, depth),
-        f"doc_id bigint, checksum bigint, spans {_SPANS_TYPE}",
+        "doc_id bigint, checksum bigint, span bigint",
     )
 
 
@@ -163,7 +162,7 @@ def _bucket_count(texts: DataFrame, total: int, size: settings.Setting) -> int:
 def _common_marks(shared: DataFrame, documents: float, most: int) -> np.ndarray:
     """The marks found in over so many documents, by a sample. They affect balance only."""
     fraction = min(1.0, _SIGHTINGS / documents)
-    sample = shared.sample(fraction, seed=0).select(F.explode("marks").alias("mark"))
+    sample = shared.sample(fraction, seed=0)
     common = sample.groupBy("mark").count().where(F.col("count") > fraction * documents)
     return np.array([row.mark for row in common.orderBy(F.desc("count")).take(most)], np.int32)
 
@@ -216,13 +215,13 @@ def _single_suffixes(
     """Make a context of each suffix of the chosen ones, keyed by all of its ``depth`` bytes."""
     counts = contexts.length[chosen] - depth + 1
     owner, skip = np.repeat(chosen, counts), ranges(0, counts)
-    start = contexts.start[owner] + skip
-    singles = Contexts(contexts.data, start, np.full(len(start), depth), contexts.lead[owner] - skip)
+    start, lead = contexts.start[owner] + skip, contexts.lead[owner] - skip
+    singles = Contexts(contexts.data, start, np.full(len(start), depth), lead)
     return singles, places.take(owner, skip), prefix_free.hash_strings(contexts.data, start, depth)
 
 
 def _phrase_records(
-    contexts: Contexts, places: _Places, keys: np.ndarray, buckets: int
+    contexts: Contexts, places: _Places, keys: np.ndarray
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """One record per distinct context for its earliest document, and spans for the later ones."""
     strings = contexts.to_arrow()
@@ -238,7 +237,7 @@ def _phrase_records(
     columns = [
         pa.concat_arrays([strings.take(heads), pa.nulls(len(span_lengths), pa.binary())]),
         np.append(contexts.lead[heads], np.zeros_like(span_lengths)),
-        np.append(contexts.length[heads], span_lengths),
+        np.append(np.zeros_like(heads), span_lengths),
         np.append(places.doc_id[heads], spans.doc_id),
         np.append(places.checksum[heads], spans.checksum),
         lists(
@@ -246,12 +245,11 @@ def _phrase_records(
             np.append(starts, len(earliest) + np.arange(len(span_lengths))),
         ),
     ]
-    routes = np.append(_route(keys[heads]), spans.doc_id)
-    return pa.record_batch(columns, _PHRASE_RECORD), routes % buckets
+    return pa.record_batch(columns, _PHRASE_RECORD), np.append(_route(keys[heads]), spans.doc_id)
 
 
 def _spans_in_bucket(records: pa.RecordBatch, depth: int) -> pa.Table:
-    """The stretches of the records that an earlier document holds, gathered per document."""
+    """The stretches of the records that an earlier document holds."""
     begin, end = np.zeros(len(records), np.int64), records["length"].to_numpy().astype(np.int64)
     is_open = records["context"].is_valid().to_numpy(zero_copy_only=False)
     if is_open.any():
@@ -261,16 +259,10 @@ def _spans_in_bucket(records: pa.RecordBatch, depth: int) -> pa.Table:
     is_repeat = (begin < end)[owner]
     owner = owner[is_repeat]
     offsets = records["starts"].flatten().to_numpy()[is_repeat] + begin[owner]
-    found = _Places(records["doc_id"].to_numpy()[owner], records["checksum"].to_numpy()[owner], offsets)
-    spans, lengths = _merged(found, (end - begin)[owner])
-    starts = run_starts(spans.doc_id, spans.checksum)
-    return pa.table(
-        {
-            "doc_id": spans.doc_id[starts],
-            "checksum": spans.checksum[starts],
-            "spans": lists(_span_array(spans.offset, lengths), starts),
-        }
-    )
+    texts = (records[name].to_numpy()[owner].astype(np.int64) for name in ("doc_id", "checksum"))
+    spans, lengths = _merged(_Places(*texts, offsets), (end - begin)[owner])
+    columns = [spans.doc_id, spans.checksum, spans.offset << 32 | lengths]
+    return pa.table(columns, ["doc_id", "checksum", "span"])
 
 
 def _repeated_stretches(records: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -304,34 +296,28 @@ def _merged(places: _Places, lengths: np.ndarray) -> tuple[_Places, np.ndarray]:
     return places.take(firsts), np.maximum.reduceat(reached, firsts) - begins[firsts]
 
 
-def _span_array(starts: np.ndarray, lengths: np.ndarray) -> pa.StructArray:
-    edges = [starts.astype(np.int32), (starts + lengths).astype(np.int32)]
-    return pa.StructArray.from_arrays(edges, ["start", "end"])
-
-
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge what the buckets reported on each text, and take it out."""
     for batch in batches:
         texts = batch["text"].to_pylist()
-        reports = batch["reports"].flatten()
-        report = pc.list_parent_indices(reports.field("spans")).to_numpy()
-        starts, ends = (edge.to_numpy() for edge in reports.field("spans").flatten().flatten())
-        rows = pc.list_parent_indices(batch["reports"]).to_numpy()[report]
-        reported = _Places(rows, reports.field("checksum").to_numpy()[report], starts)
-        is_own = reported.checksum == np.array([zlib.crc32(text) for text in texts])[rows]
-        spans, lengths = _merged(reported.take(is_own), (ends - starts)[is_own])
+        rows = pc.list_parent_indices(batch["reports"]).to_numpy()
+        checksums, packed = (field.to_numpy() for field in batch["reports"].flatten().flatten())
+        is_own = checksums == np.array([zlib.crc32(text) for text in texts])[rows]
+        reported = _Places(rows, checksums, packed >> 32).take(is_own)
+        spans, lengths = _merged(reported, packed[is_own] & 0xFFFFFFFF)
 
         pieces, resumes = [[] for _ in texts], [0] * len(texts)
-        for row, start, length in zip(spans.doc_id.tolist(), spans.offset.tolist(), lengths.tolist()):
+        for row, start, length in np.column_stack([spans.doc_id, spans.offset, lengths]).tolist():
             pieces[row].append(texts[row][resumes[row] : start])
             resumes[row] = start + length
         kept = [b"".join([*some, text[at:]]) for some, text, at in zip(pieces, texts, resumes)]
+        edges = np.array([spans.offset, spans.offset + lengths], np.int32)
         first_spans = np.searchsorted(spans.doc_id, np.arange(len(texts)))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                "spans": lists(_span_array(spans.offset, lengths), first_spans),
+                "spans": lists(pa.StructArray.from_arrays(edges, ["start", "end"]), first_spans),
                 "kept": pa.array(kept, pa.binary()),
             }
         )

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pactmill.llm import prefix_free, queries, substring_dedup
+from pactmill.llm import parcels, prefix_free, queries, substring_dedup
 from pactmill.llm.batches import offsets_of
 from pactmill.llm.substring_dedup import remove_repeats
 from tests.llm.support import documents, prose, stored, unordered
@@ -27,7 +27,8 @@ def without_repeats(rows: list[tuple], width: int) -> list[tuple]:
             if doc_id is not None and first[text[at : at + width]] < doc_id:
                 removed[at : at + width] = b"x" * width
         kept = bytes(byte for byte, gone in zip(text, removed) if not gone)
-        results.append((doc_id, len(text), [run.span() for run in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        results.append((doc_id, len(text), spans, kept))
     return results
 
 
@@ -39,8 +40,9 @@ def assert_like_brute_force(spark, rows: list[tuple], width: int) -> None:
 
 @pytest.fixture
 def tiny_buckets(spark, tiny_limits):
-    """Cut texts into pieces, and treat nearly every shared trigger as a very common one."""
+    """Cut texts into pieces, treat most shared triggers as very common, and route in hops."""
     limits = {
+        parcels.FAN_OUT: 4,
         substring_dedup.BLOCK_BYTES: 300,
         substring_dedup.TRIGGER_BUCKET_BYTES: 2_000,
         substring_dedup.BUCKET_PHRASES: 30,
@@ -90,7 +92,7 @@ def test_texts_patched_from_shared_passages(spark, request, limits, width):
 
 def test_a_match_needs_all_its_bytes_within_one_document(spark):
     text = prose("edge", 40).encode().hex()
-    rows = [(1, text[:80]), (2, text[80:160]), (3, text[55:105]), (4, text[:49] + "!"), (5, text[:50])]
+    rows = enumerate([text[:80], text[80:160], text[55:105], text[:49] + "!", text[:50]], 1)
     removed = remove_repeats(documents(spark, rows)).where("size(spans) > 0")
     assert [(row.doc_id, row.kept) for row in removed.collect()] == [(5, b"")]
 
