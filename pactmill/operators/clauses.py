@@ -15,9 +15,9 @@ from pactmill.functions.scores import is_confident
 from pactmill.functions.text import ascii_lower, has_content, squeeze_space
 from pactmill.functions.vectors import DISTANCE_DECIMALS, dot, is_usable, norm, vector_sum
 from pactmill.scale.blocks import collect_if_small, score_all
-from pactmill.scale.joins import lookup, lookup_in_few
+from pactmill.scale.joins import lookup
 from pactmill.scale.ordering import drop_copies, first_per_group
-from pactmill.sources.scratch import checkpoint
+from pactmill.sources.scratch import checkpoint, stage
 
 OTHER_TYPE = "other"
 
@@ -121,7 +121,7 @@ def find_unusual_clauses(index: DataFrame, rules: DataFrame, per_type: int = 20)
         .where("centre_length > 0")
     )
     cosine = dot("embedding", "centre") / F.col("length") / F.col("centre_length")
-    measured = lookup_in_few(typed, centres, ["clause_type"]).select(
+    measured = lookup(typed, stage(centres), ["clause_type"]).select(
         "clause_type", "chunk_id", "path", "page_id",
         F.round(1 - cosine, DISTANCE_DECIMALS).alias("distance"),
     )

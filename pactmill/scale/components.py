@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pactmill import settings
 from pactmill.functions.matrices import positions_in
 from pactmill.scale.joins import lookup
-from pactmill.sources.scratch import Iterate, checkpoint
+from pactmill.sources.scratch import Iterate, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,8 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = graph.advance(_simplified(links))
     merges = []
     for step in count():
-        merges.append(checkpoint(_lowest_neighbours(links, step)))
-        # A checkpoint would inherit the planner's size estimate, which the joins cube each step.
+        merges.append(stage(_lowest_neighbours(links, step)))
         links = graph.advance(_contracted(links, merges[-1]))
         if links.count() <= settings.FINISHING_LINKS.value_for(links):
             break
@@ -34,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     # The loop has just counted these links to be few enough for one task.
     roots = links.repartition(1).mapInArrow(_finish_in_memory, merges[0].schema.toNullable())
     for merge in reversed(merges):
-        onward = roots.toDF("root", "next_root")
+        onward = stage(roots.toDF("root", "next_root"))
         followed = lookup(merge, onward, ["root"], "left")
         roots = followed.select("node", F.coalesce("next_root", "root").alias("root"))
     return roots

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill import settings
-from pactmill.sources.scratch import checkpoint
+from pactmill.sources.scratch import stage
 
 # How often the smallest key worth spreading is expected to show in the sample that looks for it.
 _SIGHTINGS = 25
@@ -15,6 +16,10 @@ _SIGHTINGS = 25
 # Salts land in partitions at random, so it takes several per partition to even out.
 _SALTS_PER_PARTITION = 8
 
+# Nodes of Spark's logical plans.
+_STORED_ROWS = ("LogicalRelation", "LocalRelation")
+_STEPS_ADDING_NO_ROWS = ("Aggregate", "Filter", "Project", "Union", "Window", "WindowGroupLimit")
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null equals null."""
@@ -42,7 +47,8 @@ def lookup(
     usual. Hot keys are looked for in ``profile``, which defaults to ``rows`` and may be any frame
     with the same keys that is cheaper to scan.
     """
-    if _planned_bytes(details) <= settings.BROADCAST_BYTES.value_for(details):
+    plan = details._jdf.queryExecution().optimizedPlan()
+    if _most_stored_bytes(plan) <= settings.BROADCAST_BYTES.value_for(details):
         return join_on(rows, F.broadcast(details), keys, how)
     # Both sides must agree on which keys are hot, even if they hold them in different types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
@@ -59,27 +65,24 @@ def lookup(
     return join_on(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_in_few(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner ``lookup`` that counts the details and broadcasts them if they are few."""
-    details = checkpoint(details)
-    if details.count() <= settings.BROADCAST_ROWS.value_for(details):
-        return join_on(rows, F.broadcast(details), keys, "inner")
-    return lookup(rows, details, keys)
-
-
 def in_shared_groups(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """The rows that share their key with another, each with ``group_size`` and ``totals``.
 
     A window over the key would gather the largest group in one task; this aggregates and joins.
     """
-    rows = checkpoint(rows)
+    rows = stage(rows)
     groups = rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *totals)
     return lookup(rows, groups.where("group_size > 1"), keys)
 
 
-def _planned_bytes(frame: DataFrame) -> int:
-    """The planner's size for a frame: that of its files, as if no filter or grouping shrank it."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _most_stored_bytes(plan: JavaObject) -> float:
+    """The size of the files behind a logical plan, or infinity if any of its steps can add rows."""
+    if plan.nodeName() in _STORED_ROWS:
+        return int(str(plan.stats().sizeInBytes()))
+    if plan.nodeName() not in _STEPS_ADDING_NO_ROWS:
+        return math.inf
+    children = plan.children()
+    return sum(_most_stored_bytes(children.apply(index)) for index in range(children.size()))
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from pactmill.scale.components import connected_components
 from pactmill.scale.joins import join_on, lookup
 from pactmill.scale.ordering import with_position, with_value_range
 from pactmill.scale.ranking import Ranking, rank_all
+from pactmill.sources.scratch import stage
 from tests.support.compare import assert_same_rows, tuples
 
 
@@ -42,6 +44,14 @@ def test_lookup_parts_even_identical_rows(spark):
     assert sum(per_task) == 4_000 and max(per_task) <= 2_000
 
 
+def test_only_details_of_a_known_size_are_broadcast_without_sampling(spark):
+    rows = spark.range(9).where("assert_true(id < 0) IS NULL")
+    details = stage(spark.range(3))
+    assert lookup(rows, details.distinct(), ["id"]).columns == ["id"]
+    with pytest.raises(PySparkException):
+        lookup(rows, details.selectExpr("id", "explode(sequence(0, id))"), ["id"])
+
+
 @pytest.mark.usefixtures("fixed_partitions")
 @pytest.mark.parametrize("restart_by", [(), ("tag",)])
 def test_positions_equal_a_row_number(spark, restart_by):
