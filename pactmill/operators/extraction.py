@@ -81,7 +81,7 @@ def split_elements(documents: DataFrame) -> DataFrame:
     )
 
 
-def as_contract_elements(lines: DataFrame) -> DataFrame:
+def as_contract_elements(lines: DataFrame, *keep: str) -> DataFrame:
     """Rows of ``split_elements`` in the layout of ``contract_elements``, which every job can read.
 
     A file's ids count up from a 62-bit hash of its path, so every run gives the same ones. They
@@ -92,6 +92,7 @@ def as_contract_elements(lines: DataFrame) -> DataFrame:
         (first_id + F.col("element_no")).alias("element_id"),
         "path", "page_id", "element_type", "content_text", "confidence_score", "extracted_fields",
         F.current_timestamp().alias("extracted_at"),
+        *keep,
     )
 
 

@@ -57,9 +57,12 @@ def recover_reading_order(
 def extract_elements(
     files: DataFrame, warehouse: Warehouse, decoder: Decoder | None = None
 ) -> DataFrame:
-    """Replace the table of scored elements. Files other than UTF-8 text need a ``decoder``."""
+    """Replace the table of scored elements, from which silver and the index can be built.
+
+    Files other than UTF-8 text need a ``decoder``.
+    """
     documents = decode_once(files, decoder)
-    elements = extraction.split_elements(documents).drop("extracted_fields")
+    elements = extraction.as_contract_elements(extraction.split_elements(documents), "element_no")
     return _publish(warehouse, tables.FILE_ELEMENTS, elements, documents)
 
 

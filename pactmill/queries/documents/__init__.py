@@ -45,7 +45,10 @@ def files_to_elements(
     spark: SparkSession, data_dir: str, target: str | None = None, decoder: Decoder | None = None
 ) -> DataFrame:
     """Split readable files into lines with a page, a layout label and a confidence score."""
-    return documents.extract_elements(_files(spark, data_dir), Warehouse(spark, target), decoder)
+    stored = documents.extract_elements(_files(spark, data_dir), Warehouse(spark, target), decoder)
+    return stored.select(
+        "path", "element_no", "page_id", "element_type", "content_text", "confidence_score"
+    )
 
 
 def extract_contract_fields(

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 
 from pactmill.operators import extraction, model_extraction
 from pactmill.operators.files import decode_files
+from pactmill.plans.index import rebuild_index
 from pactmill.queries import documents
 from pactmill.session import small_files_session
 from pactmill.sources import tables
@@ -50,6 +51,13 @@ def test_a_decoder_reads_other_formats_once_and_may_fail(spark, odd_dir, warehou
     assert calls.value == 4
 
 
+def test_the_stored_elements_of_files_can_be_indexed(spark, odd_dir, warehouse):
+    lines = documents.files_to_elements(spark, odd_dir, warehouse.location)
+    chunks = rebuild_index(warehouse.read(tables.FILE_ELEMENTS), warehouse)
+    kept = lines.where("confidence_score > 0.5")
+    assert tuples(chunks, "path", "chunk_text") == tuples(kept, "path", "content_text")
+
+
 def test_layout_labels(spark):
     text = "LEASE AGREEMENT\n1. Rent\n1.1 Rent is due.\nrent | May | $5\n- 1 -"
     elements = extraction.split_elements(text_documents(spark, text))
