@@ -31,10 +31,11 @@ def rebuild_index(
     return indexing.searchable(warehouse.replace(tables.CLAUSE_INDEX, entries), embedder.model_id)
 
 
-def import_index(index: DataFrame, warehouse: Warehouse) -> None:
-    """Start the stored index as a copy of an outside one, unless there is one already."""
+def import_index(index: DataFrame, warehouse: Warehouse, embedder: Embedder = HASHED_WORDS) -> None:
+    """Start the stored index as an outside one and any chunks streamed so far, unless it exists."""
     if not warehouse.exists(tables.CLAUSE_INDEX):
-        warehouse.replace(tables.CLAUSE_INDEX, indexing.as_entries(index))
+        entries = read_clause_entries(warehouse, embedder.model_id, indexing.as_entries(index))
+        warehouse.replace(tables.CLAUSE_INDEX, entries)
 
 
 def sync_index(

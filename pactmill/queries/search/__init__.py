@@ -35,8 +35,11 @@ def search_built_index(
     warehouse = Warehouse(spark, target)
     if not warehouse.exists(tables.CLAUSE_INDEX):
         elements = read_checked_table(spark, data_dir, "contract_elements")
-        backlog_end = elements.selectExpr(f"max(extracted_at) - INTERVAL {BACKLOG_AGE}").scalar()
-        rebuild_index(elements.where(F.col("extracted_at") < backlog_end), warehouse, embedder)
+        # A stream that has already run will not deliver the newer elements a second time.
+        if not warehouse.exists(tables.added_chunks(embedder.model_id)):
+            backlog_end = elements.selectExpr(f"max(extracted_at) - INTERVAL {BACKLOG_AGE}")
+            elements = elements.where(F.col("extracted_at") < backlog_end.scalar())
+        rebuild_index(elements, warehouse, embedder)
     arrivals = stream_table(spark, data_dir, "contract_elements")
     start_index_append(arrivals, warehouse, embedder=embedder).awaitTermination()
     outcomes = search_index(questions, warehouse, embedder, (*SOURCE_COLUMNS, "embedding"))

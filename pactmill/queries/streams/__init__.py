@@ -75,7 +75,7 @@ def stream_index_changes(
     """Apply an unordered feed of inserts, updates and deletes to a copy of the index."""
     warehouse = Warehouse(spark, target)
     original = read_checked_table(spark, data_dir, "clause_index")
-    import_index(original, warehouse)
+    import_index(original, warehouse, embedder)
     changes = stream_table(spark, data_dir, "chunk_changes")
     index.start_index_changes(changes, warehouse, embedder=embedder).awaitTermination()
     return compare_with_original(read_clause_entries(warehouse), original)

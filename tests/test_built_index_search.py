@@ -5,6 +5,7 @@ import pytest
 
 from pactmill.learning.word_vectors import load_embedder
 from pactmill.operators.embedding import HASHED_WORDS
+from pactmill.operators.stored_index import read_clause_entries
 from pactmill.plans.answers import ask
 from pactmill.queries import index, models, search, streams
 from pactmill.sources import tables
@@ -53,6 +54,14 @@ def test_a_streamed_clause_is_found_and_none_is_embedded_twice(spark, tmp_path,
     assert quotes == ["Pets are welcome.", "Rent is due."]
 
 
+@pytest.mark.parametrize("later_job", [streams.stream_index_changes, search.search_built_index])
+def test_chunks_streamed_before_there_was_an_index_stay_in_it(spark, odd_dir, warehouse, later_job):
+    streamed = tuples(streams.stream_index_append(spark, odd_dir, warehouse.location), "chunk_id")
+    later_job(spark, odd_dir, warehouse.location)
+    entries = read_clause_entries(warehouse, HASHED_WORDS.model_id)
+    assert streamed and set(streamed) < set(tuples(entries, "chunk_id"))
+
+
 def test_the_learned_embedder_serves_a_search(spark, odd_dir, warehouse):
     models.learn_clause_embedder(spark, odd_dir, warehouse.location)
     embedder = load_embedder(warehouse.read(tables.WORD_VECTORS))
