@@ -84,14 +84,14 @@ def sum_by_group(matrix: np.ndarray, group: np.ndarray, groups: int) -> np.ndarr
     return sparse_product(group, np.arange(len(group)), np.ones(len(group)), groups, matrix)
 
 
-def run_starts(ordered: np.ndarray) -> np.ndarray:
-    """The index at which each run of equal values begins."""
-    changes = np.ones(len(ordered), dtype=bool)
-    changes[1:] = ordered[1:] != ordered[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The index at which each run of equal values, or rows of values, begins."""
+    changes = np.ones(len(columns[0]), dtype=bool)
+    changes[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
     return np.flatnonzero(changes)
 
 
-def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def expand_ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     """Concatenate ``arange(start, start + size)`` over all starts and sizes."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
