@@ -10,6 +10,7 @@ import base64
 import hashlib
 import heapq
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
@@ -264,23 +265,26 @@ class _Codec:
 
 def _contract_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same contractions as the query, in the same order, in n log n steps."""
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    pairs = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in stop_of:
-            start, stop = start_of[middle], stop_of[middle]
-            if (rank := ranks.get(word[start:stop])) is not None:
-                heapq.heappush(pairs, (rank, start, middle, stop))
-
-    for middle in range(1, len(word)):
-        offer(middle)
+    size = len(word)
+    # The pieces are a doubly linked list over their starts. A piece that is gone stops at zero.
+    stops, previous = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+    def pair_at(start: int) -> int | None:
+        """The rank and start of the pair that begins here, as one number."""
+        if start < 0 or not 0 < stops[start] < size:
+            return None
+        rank = ranks.get(word[start : stops[stops[start]]])
+        return None if rank is None else rank * size + start
+
+    pairs = [pair for pair in map(pair_at, range(size)) if pair is not None]
+    heapq.heapify(pairs)
     while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]
+        lowest = heapq.heappop(pairs)
+        start = lowest % size
+        if pair_at(start) == lowest:
+            middle = stops[start]
+            stops[start], stops[middle] = stops[middle], 0
+            previous[stops[start]] = start
+            for pair in {pair_at(previous[start]), pair_at(start)} - {None}:
+                heapq.heappush(pairs, pair)
+    return [ranks[word[start:stop]] for start, stop in enumerate(stops[:size]) if stop]

@@ -66,6 +66,9 @@ ALLOW_LIST = (
 
 ENTROPY_KIND = "entropy"
 
+# Long strings are handled in blocks, since finding an offset in UTF-8 means counting up to it.
+_BLOCK_CHARS = 1_024
+
 _SPANS_TYPE = (
     "array<struct<start: int, order: int, end: int, kind: string,"
     " character_class: string, bits: double>>"
@@ -108,23 +111,44 @@ def redacted(text: Column | str, placeholder: str = "[REDACTED]", **detectors: S
     """The text with one placeholder for each stretch of overlapping secrets. Null stays null."""
     text = F.col(text) if isinstance(text, str) else text
 
-    def between(spans: Column, characters: Column) -> Column:
+    def between(spans: Column, blocks: Column) -> Column:
         def piece(start: Column, stop: Column) -> Column:
-            kept = F.slice(characters, start + 1, stop - start)
-            return F.when(start <= stop, F.array_join(kept, ""))
+            return F.when(start <= stop, _stretch(blocks, start, stop - start))
 
         resumes = running(F.array_prepend(spans["end"], 0), F.greatest)
-        return F.zip_with(resumes, F.array_append(spans["start"], F.size(characters)), piece)
+        return F.zip_with(resumes, F.array_append(spans["start"], F.length(text)), piece)
 
     def without(spans: Column) -> Column:
-        pieces = let(F.split(text, ""), lambda characters: between(spans, characters))
+        pieces = let(_blocks(text), lambda blocks: between(spans, blocks))
         return F.when(F.size(spans) > 0, F.array_join(pieces, placeholder)).otherwise(text)
 
     return let(secret_spans(text, **detectors), without)
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
-    """The highest entropy, in bits per character, of any window of a string of this class.
+    """The highest entropy, in bits per character, of any window of a string of this class."""
+
+    def by_block(blocks: Column) -> Column:
+        reach = F.lit(_BLOCK_CHARS + characters.window - 1)
+        overlapping = F.transform(blocks, lambda _, at: _stretch(blocks, at * _BLOCK_CHARS, reach))
+        return F.transform(overlapping, lambda stretch: _slide_window(stretch, characters))
+
+    return F.array_max(let(_blocks(candidate), by_block))
+
+
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+
+
+def _stretch(blocks: Column, start: Column, length: Column) -> Column:
+    """Up to ``length`` characters from the offset ``start`` of a text that is cut into blocks."""
+    first, count = (F.floor(offset / _BLOCK_CHARS).cast("int") for offset in (start, length))
+    around = F.array_join(F.slice(blocks, first + 1, count + 2), "")
+    return around.substr(start % _BLOCK_CHARS + 1, length)
+
+
+def _slide_window(candidate: Column, characters: CharacterClass) -> Column:
+    """The highest entropy of any window, or null if the string is shorter than one.
 
     A window of w characters with counts c has entropy log2(w) - sum(c * log2(c)) / w. A step
     changes two counts, so only two terms of that sum are replaced.
@@ -133,10 +157,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
     terms = F.lit([count * math.log2(count or 1) for count in range(window + 1)])
 
     def recount(state: Column, symbol: Column, change: int) -> Column:
-        before = state["counts"][symbol]
-        counts = F.transform(
-            state["counts"], lambda count, at: F.when(at == symbol, count + change).otherwise(count)
-        )
+        counts, before = state["counts"], state["counts"][symbol]
+        lower, higher = F.slice(counts, 1, symbol), F.slice(counts, symbol + 2, F.size(counts))
+        counts = F.concat(lower, F.array(before + change), higher)
         total = state["sum"] - terms[before] + terms[before + change]
         return _window_state(counts, total, state["lowest_sum"])
 

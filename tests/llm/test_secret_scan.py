@@ -66,8 +66,8 @@ def test_incremental_entropy_equals_counting_each_window_afresh(spark, character
 
 
 def test_a_key_is_found_even_behind_a_dull_prefix(spark):
-    found = spans_of(spark, [f"😀 {KEY}.", "1a" * 100 + KEY, "1a" * 100], formats=())
-    assert found == [[("entropy", 2, 26)], [("entropy", 0, 224)], []]
+    found = spans_of(spark, [f"😀 {KEY}.", "1a" * 51_194 + KEY, "1a" * 100], formats=())
+    assert found == [[("entropy", 2, 26)], [("entropy", 0, 102_412)], []]
 
 
 def test_the_allow_list_suppresses_harmless_strings(spark):
@@ -95,8 +95,10 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
 
 
 def test_a_long_text_with_thousands_of_secrets(spark):
-    text = f"é {prose('filler', 20)} password=hunter22 " * 3_000
+    text = f"😀 {prose('filler', 20)} password=hunter22 " * 3_000
     assert spans_of(spark, [text]) == [known_formats(text)]
+    ((cleaned,),) = documents(spark, [(1, text)]).select(redacted("text", "#")).collect()
+    assert cleaned == text.replace("hunter22", "#")
 
 
 def test_odd_rows_and_no_rows(spark):
