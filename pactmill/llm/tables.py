@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pactmill.sources.schemas import check_columns
+from pactmill.sources.schemas import SchemaMismatch
 
 REQUIRED_COLUMNS = {
-    "documents": "doc_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
+    "documents": {"doc_id": "bigint", "text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "benchmark": {"item_id": "bigint", "text": "string"},
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with all its columns, or raise ``SchemaMismatch`` if it lacks a needed one."""
-    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return check_columns(table, REQUIRED_COLUMNS[name], name)
+    table, required = spark.read.parquet(f"{data_dir}/{name}.parquet"), REQUIRED_COLUMNS[name]
+    if missing := [column for column in required if column not in table.columns]:
+        raise SchemaMismatch(f"{name} lacks {', '.join(missing)}")
+    return table.withColumns({column: table[column].cast(required[column]) for column in required})
