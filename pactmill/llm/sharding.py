@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pactmill.llm.expressions import count_below
 from pactmill.scale.joins import lookup
-from pactmill.sources.scratch import stage
+from pactmill.sources.scratch import Iterate, stage, staged
 
 # Running totals are summed in so many independent lanes, so that no task sorts a whole shard.
 _LANES = 4_096
@@ -24,6 +24,9 @@ _LANES = 4_096
 # A document above this part of a shard is too coarse to level with, so it is placed at the start.
 _BULKY_SHARE = 0.02
 
+# A round that mends no more than this part of the links has all but settled.
+_SETTLED_SHARE = 0.005
+
 
 def links_within_groups(documents: DataFrame, group: str) -> DataFrame:
     """Links ``(a, b)`` from each ``doc_id`` to the smallest with an equal, non-null ``group``."""
@@ -50,7 +53,7 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0)).alias("size")
     rows = documents.drop("shard", "slot").select("doc_id", size, F.struct("*").alias("row"))
-    total = _total_size(rows)
+    total = _total(rows, "size")
     fair_share = total / shards
 
     edges = stage(_both_ways(links))
@@ -76,28 +79,27 @@ def _first_placement(rows: DataFrame, edges: DataFrame, shards: int, bulky: floa
     degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
     known = sizes.join(degrees, "doc_id", "left")
     starters = stage(known.where(F.isnotnull("degree") | (F.col("size") > bulky)))
-    return stage(_fill(starters, [0] * shards, _total_size(starters)))
+    return stage(_fill(starters, [0] * shards, _total(starters, "size")))
 
 
 def _propagate(
     placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int
 ) -> DataFrame:
-    """Move documents until none would gain, two rounds pass without a move, or the rounds end."""
-    idle_rounds = 0
+    """Move documents until none would gain, two rounds in a row gain little, or the rounds end."""
+    little = _SETTLED_SHARE * edges.count() / 2
+    placements, gains = Iterate(placed.sparkSession), []
     for number in range(rounds):
-        wishes = stage(_wishes(placed, edges, number))
-        if wishes.isEmpty():
-            break
-        spare = [capacity - load for load in _loads(placed, shards)]
-        moves = stage(_granted(wishes.where("may_move"), spare))
-        if moves.isEmpty():
-            idle_rounds += 1
-            if idle_rounds == 2:
+        with staged(_wishes(placed, edges, number)) as wishes:
+            if wishes.isEmpty():
                 break
-            continue
-        idle_rounds = 0
-        moved = placed.join(moves, "doc_id", "left")
-        placed = stage(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+            spare = [capacity - load for load in _loads(placed, shards)]
+            with staged(_granted(wishes.where("may_move"), spare)) as moves:
+                gains.append(_total(moves, "gain"))
+                moved = placed.join(moves, "doc_id", "left")
+                moved = moved.withColumn("shard", F.coalesce("target", "shard"))
+                placed = placements.advance(moved.select(placed.columns))
+        if number and max(gains[-2:]) <= little:
+            break
     return placed
 
 
@@ -132,12 +134,13 @@ def _wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
 
 
 def _granted(wishes: DataFrame, spare: Sequence[float]) -> DataFrame:
-    """``doc_id`` and ``target`` of the moves that fit the quota of their pair of shards."""
+    """``doc_id``, ``target`` and ``gain`` of the moves that fit the quota of their route."""
     route = ["shard", "target"]
     both_ways = Window.partitionBy(F.least(*route), F.greatest(*route))
     inbound = Window.partitionBy("target")
     wanted, room = F.col("wanted"), F.lit(list(spare))[F.col("target")]
-    flows = wishes.groupBy(*route).agg(F.sum("size").alias("wanted"))
+    # There is one flow per pair of shards, however many documents there are.
+    flows = wishes.groupBy(*route).agg(F.sum("size").alias("wanted")).coalesce(1)
     flows = flows.withColumn("traded", F.least(wanted, F.sum(wanted).over(both_ways) - wanted))
     # Spare room goes to what cannot be traded. An overfull shard takes in less than it gives.
     claim = F.when(room >= 0, wanted - F.col("traded")).otherwise(F.col("traded"))
@@ -145,7 +148,8 @@ def _granted(wishes: DataFrame, spare: Sequence[float]) -> DataFrame:
     quotas = flows.select(*route, (F.col("traded") + room * share).alias("quota"))
 
     queued = _with_offset(wishes, F.col("size"), route, tier=-F.floor(F.log2("gain")))
-    return queued.join(quotas, route).where("offset + size <= quota").select("doc_id", "target")
+    fitting = queued.join(quotas, route).where("offset + size <= quota")
+    return fitting.select("doc_id", "target", "gain")
 
 
 def _fill(rows: DataFrame, loads: Sequence[int], incoming: int) -> DataFrame:
@@ -180,5 +184,5 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
     return [sizes.get(shard, 0) for shard in range(shards)]
 
 
-def _total_size(rows: DataFrame) -> int:
-    return rows.agg(F.sum("size")).first()[0] or 0
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.sum(column)).first()[0] or 0
