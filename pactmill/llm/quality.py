@@ -26,6 +26,9 @@ TRAINING_ROWS = 10_000
 # The patterns of votes are collected, and there are at most three to the power of this many.
 MAX_LABELLERS = 12
 
+# A text of this many words says half as much about its quality as a very long one.
+_HALF_EVIDENCE_WORDS = 12
+
 _EPOCHS = 8
 _MIN_STEPS = 400
 _BATCH_ROWS = 64
@@ -126,19 +129,28 @@ def _count_vote_patterns(
 
 
 def _hashed_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, feature and value of hashed words, shapes and shape pairs, at unit length per text."""
+    """Text, feature and value of hashed words, shapes and pairs of shapes.
+
+    A long text's vector has nearly unit length. A short one's is shorter, which leaves its score
+    close to the corpus's share of good documents.
+    """
     repeats = words.hash == words.previous(words.hash)
     shapes = np.zeros(len(words.hash), np.uint32)
     for trait in (words.kinds, words.first_kind, words.last_kind, words.length > 3, repeats):
         shapes = (shapes + trait) * MIXER
     hashes = (words.hash, shapes, (words.previous(shapes) >> 7) + 1 + shapes)
     rows, features, counts = words.tally(*(one * MIXER >> (32 - FEATURE_BITS) for one in hashes))
-    return rows, features, np.sqrt(counts / (len(hashes) * words.per_text[rows]))
+    sizes = words.per_text[rows]
+    return rows, features, np.sqrt(counts * sizes / len(hashes)) / (sizes + _HALF_EVIDENCE_WORDS)
 
 
 def _fit_logistic(examples: pa.Table) -> tuple[np.ndarray, float]:
-    """Minimise the cross-entropy to the soft labels by gradient steps on small batches."""
-    weights, bias = np.zeros(1 << FEATURE_BITS), 0.0
+    """Minimise the cross-entropy to the soft labels by gradient steps on small batches.
+
+    The bias is fixed at the odds of a good document, which is all that is known without words.
+    """
+    good = examples["label"].to_numpy().sum()
+    weights, bias = np.zeros(1 << FEATURE_BITS), np.log((good + 1) / (len(examples) - good + 1))
     batches = examples.combine_chunks().to_batches(_BATCH_ROWS)
     steps = max(_EPOCHS * len(batches), _MIN_STEPS) if len(examples) else 0
     for step in range(steps):
@@ -149,7 +161,6 @@ def _fit_logistic(examples: pa.Table) -> tuple[np.ndarray, float]:
         errors = (_sigmoid(margins) - batch["label"].to_numpy()) / _BATCH_ROWS
         rate = _LEARNING_RATE * (1 - step / steps)
         weights -= rate * np.bincount(features, errors[rows] * values, len(weights))
-        bias -= rate * errors.sum() / 4
     return weights, float(bias)
 
 

@@ -23,6 +23,8 @@ def test_hand_made_labels_that_training_never_saw_agree(spark, data_dir):
     labels = stored(data_dir, "labels", "doc_id", "quality")
     for quality in (0, 1):
         assert np.mean([kept[key] == label for key, label in labels if label == quality]) > 0.97
+    texts = stored(data_dir, "documents", "doc_id", "text")
+    assert {kept[key] for key, text in texts if len(text.split()) < 10} == {True}
 
 
 def test_accuracies_are_recovered_from_agreement_alone():
