@@ -1,6 +1,6 @@
 """Shards of even size that keep linked documents together (Ugander and Backstrom, 2013).
 
-Linked documents start in evenly filled shards. In each round they count their neighbours per
+Linked documents start in evenly filled shards. In each sweep they count their neighbours per
 shard and ask to move where most of them are. The moves from one shard to another are granted, best
 first, up to a quota: what moves the other way, plus a share of the target's spare capacity. At the
 end the unlinked documents fill all shards up to one level.
@@ -24,7 +24,7 @@ _LANES = 4_096
 # A document above this part of a shard is too coarse to level with, so it is placed at the start.
 _BULKY_SHARE = 0.02
 
-# A round that mends no more than this part of the links has all but settled.
+# A sweep that mends no more than this part of the links has all but settled.
 _SETTLED_SHARE = 0.005
 
 
@@ -37,7 +37,7 @@ def links_within_groups(documents: DataFrame, group: str) -> DataFrame:
 
 
 def assign_shards(
-    documents: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, rounds: int = 10
+    documents: DataFrame, links: DataFrame, shards: int, slack: float = 0.01, sweeps: int = 10
 ) -> DataFrame:
     """Add ``shard``, and a ``slot`` that is gapless from 0, to rows of ``doc_id`` and ``size``.
 
@@ -58,7 +58,7 @@ def assign_shards(
 
     edges = stage(_both_ways(links))
     placed = _first_placement(rows, edges, shards, _BULKY_SHARE * fair_share)
-    placed = _propagate(placed, edges, shards, fair_share * (1 + slack), rounds)
+    placed = _propagate(placed, edges, shards, fair_share * (1 + slack), sweeps)
 
     loads = _loads(placed, shards)
     rows = stage(lookup(rows, placed.select("doc_id", "shard"), ["doc_id"], "left"))
@@ -83,12 +83,12 @@ def _first_placement(rows: DataFrame, edges: DataFrame, shards: int, bulky: floa
 
 
 def _propagate(
-    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int
+    placed: DataFrame, edges: DataFrame, shards: int, capacity: float, sweeps: int
 ) -> DataFrame:
-    """Move documents until none would gain, two rounds in a row gain little, or the rounds end."""
+    """Move documents until none would gain, two sweeps in a row gain little, or the sweeps end."""
     little = _SETTLED_SHARE * edges.count() / 2
     placements, gains = Iterate(placed.sparkSession), []
-    for number in range(rounds):
+    for number in range(sweeps):
         with staged(_wishes(placed, edges, number)) as wishes:
             if wishes.isEmpty():
                 break
@@ -107,7 +107,7 @@ def _wishes(placed: DataFrame, edges: DataFrame, number: int) -> DataFrame:
     """The documents that have more neighbours in a ``target`` shard than in their own.
 
     Two neighbours must not just trade places, so a document ``may_move`` only towards one that
-    outranks it. Rank goes by degree in even rounds, which gathers stars at once, and by lot in odd
+    outranks it. Rank goes by degree in even sweeps, which gathers stars at once, and by lot in odd
     ones, which lets hubs move too.
     """
     degree = F.col("degree") * (1 - number % 2)

@@ -43,7 +43,7 @@ def test_full_shards_trade_documents_until_communities_are_together(spark):
     links = [(node, node // 12 * 12 + draw.randrange(12)) for node in range(480) for _ in range(4)]
     links = [(a, b) for a, b in links if a != b]
     nodes = table(spark, [(node, 10) for node in range(480)], SIZES)
-    rows = assign_shards(nodes, table(spark, links, LINKS), 4, slack=0.05, rounds=6).collect()
+    rows = assign_shards(nodes, table(spark, links, LINKS), 4, slack=0.05, sweeps=6).collect()
     assert max(loads(rows).values()) <= 1.05 * 1_200
     assert cut_share(rows, links) < 0.15
 
