@@ -12,6 +12,7 @@ from pactmill.llm import bpe, quality, secret_scan, sharding
 from pactmill.llm.batches import utf8
 from pactmill.llm.decontamination import contamination_report
 from pactmill.llm.html_extraction import extract_main_text
+from pactmill.llm.order_minhash import fingerprint_documents, signature_text
 from pactmill.llm.page_labels import label_pages
 from pactmill.llm.simhash import near_duplicate_groups
 from pactmill.llm.substring_dedup import remove_repeats
@@ -119,6 +120,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's Order MinHash signature in hexadecimal, for comparing its versions."""
+    signed = fingerprint_documents(read_corpus_table(spark, data_dir, "documents"))
+    return signed.select("doc_id", signature_text("signature").alias("fingerprint"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and whether to keep it, by a model trained on the corpus."""
     documents = read_corpus_table(spark, data_dir, "documents")

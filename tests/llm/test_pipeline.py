@@ -8,8 +8,6 @@ import pytest
 import corpus_pipeline
 from pactmill.llm import queries
 from pactmill.llm.bpe import Vocabulary, decode_documents
-from pactmill.llm.order_minhash import fingerprint_documents
-from pactmill.llm.tables import read_corpus_table
 from pactmill.sources.schemas import SchemaMismatch
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, table, unordered
 
@@ -58,7 +56,7 @@ def test_redaction_recounts_only_the_texts_that_it_changes(spark):
 
 def test_scans_and_signatures_need_neither_python_nor_a_shuffle(spark, small_dir, capsys):
     queries.secret_findings(spark, small_dir).explain()
-    fingerprint_documents(read_corpus_table(spark, small_dir, "documents")).explain()
+    queries.document_fingerprints(spark, small_dir).explain()
     plans = capsys.readouterr().out
     assert not any(word in plans for word in ("Python", "Arrow", "Exchange"))
     assert plans.count("ReadSchema: struct<doc_id:bigint,text:string>") == 2
