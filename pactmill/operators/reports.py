@@ -67,8 +67,11 @@ def break_down_risk(listing: DataFrame) -> DataFrame:
     )
 
 
-def trace_clauses(silver: DataFrame, register: DataFrame) -> DataFrame:
-    """Each silver row with its document and page, next to its contract's totals and tier."""
+def trace_clauses(silver: DataFrame, register: DataFrame, is_current: bool = False) -> DataFrame:
+    """Each silver row with its document and page, next to its contract's totals and tier.
+
+    If the register ``is_current``, its totals show the large contracts, which saves a scan.
+    """
     clauses = silver.select(
         "element_id", "path", "document_name", "page_id", "element_type", "content_text",
         "confidence_score",
@@ -77,7 +80,7 @@ def trace_clauses(silver: DataFrame, register: DataFrame) -> DataFrame:
         "path", "contract_type", "total_elements", "avg_confidence",
         risk_tier("avg_confidence").alias("risk_score"),
     )
-    return lookup(clauses, contracts, ["path"])
+    return lookup(clauses, contracts, ["path"], row_count="total_elements" if is_current else None)
 
 
 def trace_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def trace_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
         "path", *FACETS, "party_1", "party_2", "clauses AS total_elements", "avg_confidence",
         "risk_score",
     )
-    return lookup(clauses, contracts, ["path"])
+    return lookup(clauses, contracts, ["path"], row_count="total_elements")
 
 
 def stack_figures(headline: DataFrame, by_type: DataFrame, by_law: DataFrame) -> DataFrame:

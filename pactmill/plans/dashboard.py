@@ -24,7 +24,7 @@ def refresh_dashboard(elements: DataFrame, warehouse: Warehouse) -> DataFrame:
             tables.DASHBOARD_COUNTERS: reports.headline_figures(listing),
             tables.DASHBOARD_BY_TYPE: reports.count_by(listing, "contract_type"),
             tables.DASHBOARD_BY_LAW: reports.count_by(listing, "governing_law"),
-            tables.DASHBOARD_LINEAGE: reports.trace_clauses(silver, contracts),
+            tables.DASHBOARD_LINEAGE: reports.trace_clauses(silver, contracts, is_current=True),
         }
     )
     return reports.stack_figures(*figures)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill import settings
+from pactmill.functions.columns import sum_or_zero
 from pactmill.sources.scratch import stage
 
 # How often the smallest key worth spreading is expected to show in the sample that looks for it.
@@ -39,20 +40,27 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     profile: DataFrame | None = None,
+    row_count: str | None = None,
 ) -> DataFrame:
     """``join_on`` for many ``rows`` per key and few ``details``, salting the hot keys.
 
     Details whose files are known to be small are broadcast. Otherwise the rows of a hot key are
     dealt out over several salts and its details are copied to each; other keys are joined as
     usual. Hot keys are looked for in ``profile``, which defaults to ``rows`` and may be any frame
-    with the same keys that is cheaper to scan.
+    with the same keys that is cheaper to scan. If ``row_count`` names a column of the details
+    that counts each key's rows, only the details are scanned for them.
     """
     plan = details._jdf.queryExecution().optimizedPlan()
     if _most_stored_bytes(plan) <= settings.BROADCAST_BYTES.value_for(details):
         return join_on(rows, F.broadcast(details), keys, how)
     # Both sides must agree on which keys are hot, even if they hold them in different types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
-    hot = _hot_keys((rows if profile is None else profile).select(*keys), key_hash)
+    if row_count:
+        hot = _hot_keys(details.select(key_hash, row_count))
+    else:
+        fraction = min(1.0, _SIGHTINGS / settings.HOT_KEY_ROWS.value_for(rows))
+        sample = (rows if profile is None else profile).select(*keys).sample(fraction, seed=0)
+        hot = _hot_keys(sample.select(key_hash, F.lit(1 / fraction)))
     if not hot:
         return join_on(rows, details, keys, how)
     is_hot = key_hash.isin(list(hot))
@@ -85,18 +93,15 @@ def _most_stored_bytes(plan: JavaObject) -> float:
     return sum(_most_stored_bytes(children.apply(index)) for index in range(children.size()))
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, float]:
-    """Estimate how many partitions each key fills, by its hash, for those that fill half of one.
+def _hot_keys(sightings: DataFrame) -> dict[int, float]:
+    """From key hashes and row counts, how many partitions each key fills that fills half of one.
 
     A wrong estimate affects balance, never the result.
     """
-    floor = settings.HOT_KEY_ROWS.value_for(rows)
-    fraction = min(1.0, _SIGHTINGS / floor)
-    sample = rows.sample(fraction, seed=0).select(key_hash.alias("hash"))
-    partitions = settings.SHUFFLE_PARTITIONS.value_for(rows)
+    partitions = settings.SHUFFLE_PARTITIONS.value_for(sightings)
     # Only two keys per partition can fill half of one. The rollup adds the total, as a null hash.
-    counts = sample.rollup("hash").count().orderBy(F.desc("count"))
-    sightings = dict(counts.take(2 * partitions + 1))
-    partition = sightings.pop(None, 0) / partitions
-    bar = max(floor * fraction, partition / 2)
-    return {key: count / partition for key, count in sightings.items() if count > bar}
+    totals = sightings.toDF("hash", "rows").rollup("hash").agg(sum_or_zero("rows").alias("rows"))
+    largest = dict(totals.orderBy(F.desc("rows")).take(2 * partitions + 1))
+    partition = largest.pop(None, 0) / partitions
+    bar = max(settings.HOT_KEY_ROWS.value_for(sightings), partition / 2)
+    return {key: count / partition for key, count in largest.items() if count > bar}

@@ -7,7 +7,7 @@ from pactmill.operators.audits import pair_replies, summarise_replies, summarise
 from pactmill.sources import tables
 from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import start_batches
+from pactmill.streaming.batches import first_arrivals, start_batches
 
 
 def start_answer_log(
@@ -23,7 +23,7 @@ def start_answer_log(
             warehouse.append(tables.ANSWER_LOG, pairs, batch_id)
 
     pairs = pair_replies(
-        summarise_replies(replies).dropDuplicates(["reply_id"]),
-        summarise_requests(requests).dropDuplicates(["request_id"]),
+        first_arrivals(summarise_replies(replies), "reply_id"),
+        first_arrivals(summarise_requests(requests), "request_id"),
     )
     return start_batches(pairs, log, warehouse.stream_checkpoint("answer_log"), every)

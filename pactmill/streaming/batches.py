@@ -1,7 +1,9 @@
-"""What all streaming jobs share: starting a query, and looking up the rows that a batch touches."""
+"""What all streaming jobs share: starting a query, dropping repeats and looking rows up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,18 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Drop each row whose key has come before, however long ago.
+
+    Spark would shuffle every repeat to the task that remembers its key, so tasks thin them out.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def near_ids_of(batch: DataFrame, column: str) -> Column:
     """A condition that holds for all of a stored batch's ids, and that Parquet statistics can use.
 

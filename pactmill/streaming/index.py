@@ -12,7 +12,7 @@ from pactmill.operators.vector_search import add_matches, match_contracts
 from pactmill.sources import tables
 from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import near_ids_of, start_batches
+from pactmill.streaming.batches import first_arrivals, near_ids_of, start_batches
 
 FLAG_SIMILARITY = 0.7
 
@@ -42,7 +42,7 @@ def start_index_append(
             embedded = embed_text(new, embedder=embedder)
             warehouse.append(table, on_current_snapshot(embedded, warehouse), batch_id)
 
-    unseen = as_chunks(elements).dropDuplicates(["chunk_id"])
+    unseen = first_arrivals(as_chunks(elements), "chunk_id")
     return start_batches(unseen, add, warehouse.stream_checkpoint(table.name), every)
 
 

@@ -22,7 +22,7 @@ PARTIAL = {
 # The jobs that switch strategy when a table is large or a key is hot.
 SIZE_AWARE = """
     citation_audit classify_clauses clause_coverage clause_rule_accuracy contract_explorer
-    contract_level_search document_lineage duplicate_uploads field_conflicts
+    contract_level_search dashboard_refresh document_lineage duplicate_uploads field_conflicts
     files_to_cited_sources filter_contracts filtered_search hybrid_search keyword_search
     name_collisions party_networks question_match_counts quote_grounding review_queue
     semantic_search stale_sources stream_answer_log stream_standing_questions unusual_clauses

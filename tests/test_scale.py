@@ -37,9 +37,11 @@ def test_salted_lookup_equals_the_plain_join(spark, how, key_type):
 
 
 @pytest.mark.usefixtures("tiny_limits", "fixed_partitions")
-def test_lookup_parts_even_identical_rows(spark):
+@pytest.mark.parametrize("row_count", [None, "rows"])
+def test_lookup_parts_even_identical_rows(spark, row_count):
     copies = spark.range(0, 4_000, numPartitions=16).selectExpr("id div 9999 AS key")
-    joined = lookup(copies, spark.range(3).toDF("key"), ["key"])
+    details = spark.range(3).selectExpr("id AS key", "if(id = 0, 4000, NULL) AS rows")
+    joined = lookup(copies, details, ["key"], row_count=row_count)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 4_000 and max(per_task) <= 2_000
 
