@@ -4,9 +4,10 @@ Repeats are neighbours in the corpus's suffix array, which is built from a prefi
 buckets of bounded size:
 
 1. Documents are parsed, and hashes of their triggers are exchanged. A phrase whose trigger is in
-   no other document cannot be part of a repeat, so only the repetitive text goes on.
+   no other document cannot be part of a repeat, so only the repetitive text goes on. Nor need a
+   document go on that is a copy of an earlier one, since it is removed whole.
 2. Its phrases are dealt out by trigger. Each bucket sorts its suffixes and reports those that
-   share their first bytes with one of an earlier document. Bytes are compared, never hashes.
+   share their first bytes with one of an earlier document.
 3. The reported spans are cut out of their documents.
 
 A task settles the repeats within its own batch itself and sends on one copy, and the suffixes of
@@ -35,6 +36,7 @@ from pactmill.llm.batches import (
 )
 from pactmill.llm.parcels import exchange
 from pactmill.llm.prefix_free import Contexts
+from pactmill.scale.joins import in_shared_groups
 from pactmill.sources.scratch import stage
 
 # What one task holds at a time: text to parse, text whose triggers it counts, phrases to sort.
@@ -88,17 +90,30 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
     if min_bytes < prefix_free.MIN_DEPTH:
         raise ValueError(f"min_bytes must be at least {prefix_free.MIN_DEPTH}")
     texts = ids_and_bytes(documents)
-    shared = stage(_shared_triggers(texts, min_bytes))
-    repeats = _repeated_spans(texts, shared, min_bytes)
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    summary = F.struct(digest, F.crc32("text").alias("checksum"), F.length("text").alias("size"))
+    summaries = stage(texts.where("doc_id IS NOT NULL").select("doc_id", summary.alias("text")))
+    total_bytes = summaries.agg(F.sum("text.size")).first()[0] or 0
+
+    copies = stage(_whole_copies(summaries, min_bytes))
+    shared = stage(_shared_triggers(texts, total_bytes, min_bytes))
+    repeats = _repeated_spans(texts, shared, copies, min_bytes).union(copies)
     report = F.struct("checksum", "span")
     reports = repeats.groupBy("doc_id").agg(F.collect_list(report).alias("reports"))
     # This join and the one that fetches the phrases read the same shuffle of the texts.
     return texts.join(reports, "doc_id", "left").mapInArrow(_cut, _RESULT_SCHEMA)
 
 
-def _shared_triggers(texts: DataFrame, depth: int) -> DataFrame:
+def _whole_copies(summaries: DataFrame, depth: int) -> DataFrame:
+    """``doc_id``, ``checksum`` and size of the ids whose only text an earlier document has too."""
+    by_id = summaries.groupBy("doc_id").agg(F.min("text").alias("low"), F.max("text").alias("high"))
+    only_texts = by_id.where(f"low = high AND low.size >= {depth}").select("doc_id", "low.*")
+    groups = in_shared_groups(only_texts, ["digest"], F.min("doc_id").alias("earliest"))
+    return groups.where("doc_id > earliest").select("doc_id", "checksum", "size")
+
+
+def _shared_triggers(texts: DataFrame, total_bytes: int, depth: int) -> DataFrame:
     """``doc_id`` and ``mark``, a short hash, of each trigger that another document has too."""
-    total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = _bucket_count(texts, total_bytes, TRIGGER_BUCKET_BYTES)
     block_bytes = BLOCK_BYTES.value_for(texts)
 
@@ -126,7 +141,9 @@ def _shared_triggers(texts: DataFrame, depth: int) -> DataFrame:
     return exchange(named, send, _TRIGGER_RECORD, buckets, receive, "doc_id bigint, mark int")
 
 
-def _repeated_spans(texts: DataFrame, shared: DataFrame, depth: int) -> DataFrame:
+def _repeated_spans(
+    texts: DataFrame, shared: DataFrame, copies: DataFrame, depth: int
+) -> DataFrame:
     """``doc_id``, ``checksum`` and ``span`` of each repeat: its offset times 2**32 plus length."""
     buckets = _bucket_count(texts, shared.count(), BUCKET_PHRASES)
     common = _common_marks(shared, BUCKET_PHRASES.value_for(texts) / 2, 2 * buckets)
@@ -146,7 +163,7 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, depth: int) -> DataFram
 
     marks = shared.groupBy("doc_id").agg(F.collect_list("mark").alias("marks"))
     return exchange(
-        texts.join(marks, "doc_id", "left"),
+        texts.join(marks.join(copies, "doc_id", "left_anti"), "doc_id", "left"),
         send,
         _PHRASE_RECORD,
         buckets,
