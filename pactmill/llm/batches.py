@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pactmill.functions.matrices import run_starts
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
@@ -66,19 +68,6 @@ def offsets_of(counts: Sequence[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
-def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-    """``range(start, start + count)`` for every pair, laid end to end."""
-    offsets = offsets_of(counts)
-    return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
-
-
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """The positions at which a run of equal keys begins."""
-    begins = np.ones(len(keys[0]), bool)
-    begins[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(begins)
-
-
 def run_lengths(starts: np.ndarray, total: int) -> np.ndarray:
     """The lengths of the runs that begin at ``starts`` in an array of ``total`` elements."""
     return np.diff(starts, append=total)

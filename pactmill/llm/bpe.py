@@ -26,14 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.llm.batches import (
-    ids_and_bytes,
-    in_small_batches,
-    lists,
-    offsets_of,
-    ranges,
-    stretches,
-)
+from pactmill.functions.matrices import expand_ranges
+from pactmill.llm.batches import ids_and_bytes, in_small_batches, lists, offsets_of, stretches
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -246,7 +240,7 @@ class _Codec:
     def _contract(self, words: Sequence[bytes]) -> pa.ListArray:
         lengths = np.array([len(word) for word in words], np.int64)
         numbers = np.arange(len(words), dtype=np.int32)
-        starts = ranges(0, lengths).astype(np.int32)
+        starts = expand_ranges(0, lengths).astype(np.int32)
         tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         word_bytes = {
             "word": np.repeat(numbers, lengths),

@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from pactmill.llm.batches import offsets_of, ranges
+from pactmill.functions.matrices import expand_ranges
+from pactmill.llm.batches import offsets_of
 
 
 class PerfectCode(NamedTuple):
@@ -99,7 +100,7 @@ class CoveringCode:
         spare = np.full(len(words), self._distance, np.uint8)
         for shift, bits, syndromes, table in self._split(words):
             counts = table.counts[syndromes[owners], spare]
-            picked = ranges(table.first[syndromes[owners]], counts)
+            picked = expand_ranges(table.first[syndromes[owners]], counts)
             owners = np.repeat(owners, counts)
             anchors = np.repeat(anchors, counts) | (bits[owners] ^ table.patterns[picked]) << shift
             spare = np.repeat(spare, counts) - table.excess[picked]

@@ -11,14 +11,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pactmill.llm.batches import (
-    MIXER,
-    code_points,
-    rolling_hashes,
-    run_lengths,
-    run_starts,
-    stretches,
-)
+from pactmill.functions.matrices import run_starts
+from pactmill.llm.batches import MIXER, code_points, rolling_hashes, run_lengths, stretches
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 

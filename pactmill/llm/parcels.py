@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pactmill.llm.batches import run_lengths, run_starts
+from pactmill.functions.matrices import run_starts
+from pactmill.llm.batches import run_lengths
 from pactmill.settings import Setting
 
 # The most buckets that a task sends parcels to.

@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pactmill.llm.batches import offsets_of, ranges, rolling_hashes, run_starts
+from pactmill.functions.matrices import expand_ranges, run_starts
+from pactmill.llm.batches import offsets_of, rolling_hashes
 
 MIN_DEPTH = 10
 
@@ -97,13 +98,13 @@ def sort_suffixes(contexts: Contexts, depth: int) -> SuffixArray:
     """Combine the suffix arrays of dictionary and parse into the order of the corpus suffixes."""
     data, start, length, lead = contexts
     counts = length - depth + 1
-    context, skip = np.repeat(np.arange(len(start)), counts), ranges(0, counts)
+    context, skip = np.repeat(np.arange(len(start)), counts), expand_ranges(0, counts)
 
     phrase_length = lead + trigger_bytes(depth)
     entries, phrase = _rank(data, start, phrase_length, depth)
     needed = np.zeros(len(entries), np.int64)
     np.maximum.at(needed, phrase, counts)
-    suffix_starts = ranges(start[entries], needed)
+    suffix_starts = expand_ranges(start[entries], needed)
     suffix_ends = np.repeat((start + phrase_length)[entries], needed)
     _, dictionary_rank = _rank(data, suffix_starts, suffix_ends - suffix_starts, depth)
     _, parse_rank = _rank(data, start + lead, length - lead, depth)

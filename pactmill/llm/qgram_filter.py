@@ -11,14 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pactmill.llm.batches import (
-    code_points,
-    offsets_of,
-    ranges,
-    rolling_hashes,
-    run_lengths,
-    run_starts,
-)
+from pactmill.functions.matrices import expand_ranges, run_starts
+from pactmill.llm.batches import code_points, offsets_of, rolling_hashes, run_lengths
 
 _SPACE = ord(" ")
 _HITS_AT_ONCE = 1 << 20
@@ -110,7 +104,7 @@ class PassageIndex:
 
         places = offsets_of(lengths + self._reach) + self._reach
         characters = np.zeros(places[-1], np.uint32)
-        characters[ranges(places[:-1], lengths)] = folded[kept]
+        characters[expand_ranges(places[:-1], lengths)] = folded[kept]
         return characters, places[:-1], lengths, kept - np.repeat(starts, lengths)
 
     def _cut_passages(self, item_starts: np.ndarray, item_lengths: np.ndarray) -> None:
@@ -120,7 +114,7 @@ class PassageIndex:
         counts = np.where(item_lengths >= rule.min_chars, -(-last_start // step) + 1, 0)
         self._passages_per_item = counts
         self._items = np.repeat(np.arange(len(counts)), counts)
-        within = np.minimum(ranges(0, counts) * step, last_start[self._items])
+        within = np.minimum(expand_ranges(0, counts) * step, last_start[self._items])
         self._starts = item_starts[self._items] + within
         self._lengths = np.minimum(item_lengths, rule.passage_chars)[self._items]
         self._budgets = rule.budget(self._lengths)
@@ -131,10 +125,10 @@ class PassageIndex:
         counts = self._lengths - self._rule.gram_chars + 1
         slot_bits = max(int(counts.sum() * _SLOTS_PER_GRAM).bit_length() - 1, 1)
         self._slot_shift = 32 - slot_bits
-        slots = self._slots(self._characters)[ranges(self._starts, counts)]
+        slots = self._slots(self._characters)[expand_ranges(self._starts, counts)]
         # Adding a text position and dividing by the stride turns a posting into (passage, cell).
         passages = np.repeat(np.arange(len(counts)), counts)
-        postings = (passages << 32) * self._stride - ranges(0, counts)
+        postings = (passages << 32) * self._stride - expand_ranges(0, counts)
         order = np.argsort(slots)
         firsts = run_starts(slots[order])
         self._postings = postings[order]
@@ -168,7 +162,7 @@ class PassageIndex:
         for start, size in zip(starts, run_lengths(starts, len(positions))):
             stop = np.searchsorted(positions, positions[start + size - 1] + self._reach)
             some = slice(start, stop)
-            hits = self._postings[ranges(firsts[some], counts[some])]
+            hits = self._postings[expand_ranges(firsts[some], counts[some])]
             hits += np.repeat(positions[some], counts[some])
             yield np.sort(hits // self._stride)
 

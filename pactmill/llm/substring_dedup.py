@@ -25,15 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactmill import settings
+from pactmill.functions.matrices import expand_ranges, run_starts
 from pactmill.llm import prefix_free
-from pactmill.llm.batches import (
-    ids_and_bytes,
-    lists,
-    offsets_of,
-    over_runs,
-    ranges,
-    run_starts,
-)
+from pactmill.llm.batches import ids_and_bytes, lists, offsets_of, over_runs
 from pactmill.llm.parcels import exchange
 from pactmill.llm.prefix_free import Contexts
 from pactmill.scale.joins import in_shared_groups
@@ -231,7 +225,7 @@ def _single_suffixes(
 ) -> tuple[Contexts, _Places, np.ndarray]:
     """Make a context of each suffix of the chosen ones, keyed by all of its ``depth`` bytes."""
     counts = contexts.length[chosen] - depth + 1
-    owner, skip = np.repeat(chosen, counts), ranges(0, counts)
+    owner, skip = np.repeat(chosen, counts), expand_ranges(0, counts)
     start, lead = contexts.start[owner] + skip, contexts.lead[owner] - skip
     singles = Contexts(contexts.data, start, np.full(len(start), depth), lead)
     return singles, places.take(owner, skip), prefix_free.hash_strings(contexts.data, start, depth)

@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 import re
 
@@ -6,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from pactmill.llm import parcels, prefix_free, queries, substring_dedup
 from pactmill.llm.batches import offsets_of
@@ -90,6 +92,20 @@ def test_texts_patched_from_shared_passages(spark, request, limits, width):
     assert_like_brute_force(spark, rows, width)
 
 
+def test_workers_that_die_after_sending_a_parcel_change_nothing(spark, monkeypatch):
+    pack, sent = parcels._pack, []
+
+    def die_midway(*arguments):
+        if sent and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        sent.append(True)
+        return pack(*arguments)
+
+    monkeypatch.setattr(parcels, "_pack", die_midway)
+    monkeypatch.setattr(parcels, "_GATHERED_BYTES", 0)
+    assert_like_brute_force(spark, [(n, prose(n % 5, 30) + prose(n, 30)) for n in range(20)], 50)
+
+
 def test_a_match_needs_all_its_bytes_within_one_document(spark):
     text = prose("edge", 40).encode().hex()
     rows = enumerate([text[:80], text[80:160], text[55:105], text[:49] + "!", text[:50]], 1)
