@@ -50,8 +50,7 @@ def lookup(
     with the same keys that is cheaper to scan. If ``row_count`` names a column of the details
     that counts each key's rows, only the details are scanned for them.
     """
-    plan = details._jdf.queryExecution().optimizedPlan()
-    if _most_stored_bytes(plan) <= settings.BROADCAST_BYTES.value_for(details):
+    if stored_bytes(details) <= settings.BROADCAST_BYTES.value_for(details):
         return join_on(rows, F.broadcast(details), keys, how)
     # Both sides must agree on which keys are hot, even if they hold them in different types.
     key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in keys))
@@ -83,14 +82,18 @@ def in_shared_groups(rows: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return lookup(rows, groups.where("group_size > 1"), keys)
 
 
-def _most_stored_bytes(plan: JavaObject) -> float:
-    """The size of the files behind a logical plan, or infinity if any of its steps can add rows."""
-    if plan.nodeName() in _STORED_ROWS:
-        return int(str(plan.stats().sizeInBytes()))
-    if plan.nodeName() not in _STEPS_ADDING_NO_ROWS:
-        return math.inf
-    children = plan.children()
-    return sum(_most_stored_bytes(children.apply(index)) for index in range(children.size()))
+def stored_bytes(frame: DataFrame) -> float:
+    """The size of the files behind a frame, or infinity if a step of its plan can add rows."""
+
+    def size_of(plan: JavaObject) -> float:
+        if plan.nodeName() in _STORED_ROWS:
+            return int(str(plan.stats().sizeInBytes()))
+        if plan.nodeName() not in _STEPS_ADDING_NO_ROWS:
+            return math.inf
+        children = plan.children()
+        return sum(size_of(children.apply(index)) for index in range(children.size()))
+
+    return size_of(frame._jdf.queryExecution().optimizedPlan())
 
 
 def _hot_keys(sightings: DataFrame) -> dict[int, float]:
