@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactmill.scale.joins import stored_bytes
 from pactmill.sources.schemas import SchemaMismatch
 
 REQUIRED_COLUMNS = {
@@ -10,10 +11,15 @@ REQUIRED_COLUMNS = {
     "benchmark": {"item_id": "bigint", "text": "string"},
 }
 
+# A lone file in this range of sizes is much work but usually one row group, which one task reads.
+_ONE_ROW_GROUP_BYTES = range(4 << 20, 128 << 20)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table with all its columns, or raise ``SchemaMismatch`` if it lacks a needed one."""
     table, required = spark.read.parquet(f"{data_dir}/{name}.parquet"), REQUIRED_COLUMNS[name]
     if missing := [column for column in required if column not in table.columns]:
         raise SchemaMismatch(f"{name} lacks {', '.join(missing)}")
+    if stored_bytes(table) in _ONE_ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
+        table = table.repartition(spark.sparkContext.defaultParallelism)
     return table.withColumns({column: table[column].cast(required[column]) for column in required})
