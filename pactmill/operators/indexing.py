@@ -137,10 +137,12 @@ def entries_for_changes(latest: DataFrame, entries: DataFrame, embedder: Embedde
 
 
 def compare_with_original(entries: DataFrame, original: DataFrame) -> DataFrame:
-    """The live chunks with their last change, and whether their text is not the original's."""
+    """What changes have made of an index: each live chunk, and whether its text is not as before.
+
+    Chunks that other jobs have added to the entries are left out.
+    """
     live = entries.where("NOT deleted").select(*CHUNK_COLUMNS, "last_change_id")
     before = original.selectExpr("chunk_id", "struct(chunk_text) AS before")
     text_changed = F.expr("before IS NULL OR NOT before.chunk_text <=> chunk_text")
-    changed = live.where("last_change_id IS NOT NULL").join(before, "chunk_id", "left")
-    untouched = live.where("last_change_id IS NULL").withColumn("text_changed", F.lit(False))
-    return untouched.unionByName(changed.withColumn("text_changed", text_changed).drop("before"))
+    compared = live.join(before, "chunk_id", "left").withColumn("text_changed", text_changed)
+    return compared.where("before IS NOT NULL OR last_change_id IS NOT NULL").drop("before")
