@@ -13,7 +13,6 @@ import os
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
 from itertools import count, islice, pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -22,12 +21,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.matrices import expand_ranges
 from pactmill.llm.batches import ids_and_bytes, in_small_batches, lists, offsets_of, stretches
+from pactmill.llm.word_split import split_words
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -182,7 +181,7 @@ class _Codec:
         self._database = database
         self._ranks = vocabulary.ranks
         self._byte_tokens = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._pattern = vocabulary.pattern
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -213,8 +212,7 @@ class _Codec:
             self._forget_words()
         number = self._word_numbers.__getitem__
         numbered = [
-            np.fromiter(map(number, self._split(text.decode(errors="replace"))), np.int32)
-            for text in texts.to_pylist()
+            np.fromiter(map(number, words), np.int32) for words in split_words(texts, self._pattern)
         ]
         unmet = pa.array(islice(self._word_numbers, len(self._word_tokens), None), pa.binary())
         for some in stretches(unmet, _WORD_BYTES_AT_ONCE):

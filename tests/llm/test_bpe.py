@@ -2,11 +2,13 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from pactmill.llm import bpe, queries
 from pactmill.llm.bpe import Vocabulary, decode_documents, encode_documents
+from pactmill.llm.word_split import split_words
 from tests.llm.support import ODD_DOCUMENTS, documents, stored, table, unordered
 
 
@@ -47,6 +49,19 @@ def test_jumbled_texts_with_a_forgetful_codec(spark, vocabulary, monkeypatch):
     assert_encodes_like_tiktoken(spark, vocabulary, [*[""] * 5, *texts])
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_character_is_classed_as_tiktoken_classes_it(pattern):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = Vocabulary.of({bytes([byte]): byte for byte in range(256)}, pattern)
+    [words] = split_words(pa.array([everything.encode()]), pattern)
+    assert set("".join(words)) == set(bytes(tiktoken_encoder(single_bytes)(everything)).decode())
+
+
+def test_recent_letters_and_digits_split_like_symbols(spark, vocabulary):
+    texts = [f"the{recent}'s {recent}.) 12{recent}'ll" for recent in "\u088f\U00011de0\U000323b0"]
+    assert_encodes_like_tiktoken(spark, vocabulary, [*texts, "it's plain"])
+
+
 def test_words_on_both_sides_of_the_longest_for_sql(spark, vocabulary):
     lengths = [bpe.LONGEST_SQL_WORD, bpe.LONGEST_SQL_WORD + 1, 20_000]
     draw = random.Random(0)
