@@ -1,7 +1,8 @@
 """Rules of thumb for text quality. Each is often wrong or silent, and several see the same fault.
 
-They look at the form of words, never at a word list, so they hold for any language that is
-written with spaces.
+They look at the form of words, never at a word list, so they hold for most languages. A word ends
+at a space, before each Chinese or Japanese character, and after ``LONGEST_WORD`` characters, so
+that a text without spaces is judged like any other.
 """
 
 import unicodedata
@@ -11,16 +12,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from pactmill.functions.matrices import run_starts
+from pactmill.functions.matrices import expand_ranges, run_starts
 from pactmill.llm.batches import MIXER, code_points, rolling_hashes, run_lengths, stretches
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
 
-SPACE, LETTER, CAPITAL, DIGIT, FULL_STOP, PUNCTUATION, SYMBOL = range(7)
+SPACE, LETTER, CAPITAL, DIGIT, FULL_STOP, PUNCTUATION, SYMBOL, CASELESS = range(8)
+
+LONGEST_WORD = 32
 
 # Marks that end a sentence, and the other marks of ordinary prose.
 _FULL_STOPS = ".?…。？؟।"
-_PUNCTUATION = ",;:'\"()-–—‘’“”„«»¿¡、，،"
+_PUNCTUATION = ",;:'\"()-–—‘’“”„«»¿¡、，：；（）「」《》،"
+
+# The code points of the Chinese and Japanese scripts, which are written without spaces.
+_UNSPACED = range(0x2E80, 0xA000)
 
 _BYTES_AT_ONCE = 1 << 18
 
@@ -32,8 +38,7 @@ class Words:
         points, text_starts = code_points(texts)
         kinds = character_kinds.take(points, mode="clip")
         in_word = kinds != SPACE
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
-        starts, ends = edges[::2], edges[1::2]
+        starts, ends = _cut_overlong(*_word_edges(points, kinds))
         pairs = rolling_hashes(points * in_word, 2) * in_word[:-1]
 
         self.per_text = run_lengths(np.searchsorted(starts, text_starts), len(starts))
@@ -96,7 +101,10 @@ def character_kinds() -> np.ndarray:
     def kind(character: str) -> int:
         if character.isspace():
             return SPACE
-        if unicodedata.category(character)[0] in "LM":
+        category = unicodedata.category(character)
+        if category == "Lo":
+            return CASELESS
+        if category[0] in "LM":
             return CAPITAL if character.isupper() else LETTER
         if character.isdigit():
             return DIGIT
@@ -112,6 +120,21 @@ def cast_votes(words: Words, labellers: Sequence[Labeller]) -> np.ndarray:
     return np.stack([labeller.vote(words) for labeller in labellers], axis=1)
 
 
+def _word_edges(points: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end among characters, the last of which is a space."""
+    is_space = kinds == SPACE
+    after_space = np.roll(is_space, 1)
+    unspaced = (kinds == CASELESS) & (points >= _UNSPACED.start) & (points < _UNSPACED.stop)
+    starts, ends = unspaced | (after_space & ~is_space), (unspaced | is_space) & ~after_space
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def _cut_overlong(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    pieces = (ends - starts - 1) // LONGEST_WORD + 1
+    starts = np.repeat(starts, pieces) + LONGEST_WORD * expand_ranges(0, pieces)
+    return starts, np.minimum(starts + LONGEST_WORD, np.repeat(ends, pieces))
+
+
 def _symbols(words: Words) -> np.ndarray:
     return words.share(words.has(SYMBOL))
 
@@ -121,15 +144,16 @@ def _shouting(words: Words) -> np.ndarray:
 
 
 def _no_lower_case(words: Words) -> np.ndarray:
-    return words.share(~words.has(LETTER))
+    return words.share(~words.has(LETTER, CASELESS))
 
 
 def _no_function_words(words: Words) -> np.ndarray:
-    return 1 - words.share((words.length <= 3) & (words.last_kind == LETTER))
+    return 1 - words.share((words.length <= 3) & np.isin(words.last_kind, (LETTER, CASELESS)))
 
 
 def _no_sentences(words: Words) -> np.ndarray:
-    begins = (words.previous(words.last_kind) == FULL_STOP) & (words.first_kind == CAPITAL)
+    may_begin = np.isin(words.first_kind, (CAPITAL, CASELESS))
+    begins = may_begin & (words.previous(words.last_kind) == FULL_STOP)
     return 1 - words.share(begins & (words.hash != words.previous(words.hash)))
 
 

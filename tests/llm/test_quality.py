@@ -1,3 +1,7 @@
+import base64
+import random
+import zlib
+
 import numpy as np
 import pytest
 
@@ -14,6 +18,24 @@ def spoiled(number: int) -> str:
     return " ".join(map(ways[number % 3], prose(number, 70).split()))
 
 
+def unspaced_junk(number: int) -> str:
+    """A held key, a repeated character or an encoded blob, made up for the test."""
+    size = 1_000 + number
+    blob = base64.b64encode(random.Random(number).randbytes(size)).decode()
+    return [chr(ord("a") + number % 26) * size, chr(0x4E00 + number) * size, blob][number % 3]
+
+
+def caseless_prose(number: int) -> str:
+    """Invented prose in Hebrew letters, or in Chinese characters without spaces."""
+    text = prose(number, 120).lower()
+    if number % 2:
+        return "".join(chr(0x5D0 + ord(one) % 27) if one.isalpha() else one for one in text)
+    return "".join(
+        chr(0x4E00 + zlib.crc32(word.encode()) % 3_000) + "。" * word.endswith(".")
+        for word in text.split()
+    )
+
+
 def corpus(numbers: range) -> list[tuple]:
     return [(n, spoiled(n) if n % 5 == 0 else prose(n, 20 + n % 150)) for n in numbers]
 
@@ -59,6 +81,20 @@ def test_a_bounded_sample_trains_a_scorer_for_unseen_documents(spark):
     assert np.array_equal(again.weights, model.weights)
 
 
+def test_no_labeller_objects_to_prose_without_capitals_or_spaces():
+    texts = [caseless_prose(number).encode() for number in range(20)]
+    assert (cast_votes(Words(texts, character_kinds()), LABELLERS) == GOOD).all()
+
+
+def test_junk_without_spaces_goes_and_prose_without_spaces_stays(spark):
+    def mixed(numbers: range) -> list[tuple]:
+        return [(n, unspaced_junk(n) if n % 5 == 0 else caseless_prose(n)) for n in numbers]
+
+    model = train_quality_model(documents(spark, corpus(range(300)) + mixed(range(300, 600))))
+    kept = drop_low_quality(documents(spark, mixed(range(1_000, 1_100))), model)
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1_000, 1_100) if n % 5]
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     clean = documents(spark, [(n, prose(n, 1 + n % 120)) for n in range(600)])
     assert drop_low_quality(clean, train_quality_model(clean)).count() == 600
