@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pactmill.llm.batches import MIXER, ids_and_bytes, in_small_batches, lists, utf8
@@ -35,6 +35,7 @@ _BATCH_ROWS = 64
 _LEARNING_RATE = 8.0
 
 _EXAMPLE_SCHEMA = "label double, features array<smallint>, values array<float>"
+_MODEL_SCHEMA = "weights array<double>, bias double, accuracies map<string, double>"
 
 
 @dataclass(frozen=True)
@@ -45,6 +46,19 @@ class QualityModel:
     bias: float
     accuracies: dict[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read what ``save`` wrote, to judge a later crawl by the same standard."""
+        weights, bias, accuracies = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+        if len(weights or ()) != 1 << FEATURE_BITS:
+            raise ValueError(f"{path} holds no quality model of {1 << FEATURE_BITS} features")
+        return cls(np.array(weights), bias, accuracies)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as one row of Parquet."""
+        row = self.weights.tolist(), self.bias, self.accuracies
+        spark.createDataFrame([row], _MODEL_SCHEMA).coalesce(1).write.parquet(path)
+
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good; zero if it is null or has no words."""
         kinds, weights, bias = character_kinds(), self.weights, self.bias

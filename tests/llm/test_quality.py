@@ -8,7 +8,12 @@ import pytest
 from pactmill.llm import queries
 from pactmill.llm.label_model import LabelModel
 from pactmill.llm.labellers import ABSTAIN, BAD, GOOD, LABELLERS, Words, cast_votes, character_kinds
-from pactmill.llm.quality import classify_documents, drop_low_quality, train_quality_model
+from pactmill.llm.quality import (
+    QualityModel,
+    classify_documents,
+    drop_low_quality,
+    train_quality_model,
+)
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, stored, unordered
 
 
@@ -95,6 +100,14 @@ def test_junk_without_spaces_goes_and_prose_without_spaces_stays(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(1_000, 1_100) if n % 5]
 
 
+def test_a_saved_model_comes_back_unchanged(spark, tmp_path):
+    model, path = train_quality_model(documents(spark, corpus(range(100)))), f"{tmp_path}/model"
+    model.save(spark, path)
+    loaded = QualityModel.load(spark, path)
+    assert np.array_equal(loaded.weights, model.weights)
+    assert (loaded.bias, loaded.accuracies) == (model.bias, model.accuracies)
+
+
 def test_a_clean_corpus_is_kept_whole(spark):
     clean = documents(spark, [(n, prose(n, 1 + n % 120)) for n in range(600)])
     assert drop_low_quality(clean, train_quality_model(clean)).count() == 600
