@@ -1,6 +1,7 @@
 """The tables of a corpus, each stored as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pactmill.scale.joins import stored_bytes
 from pactmill.sources.schemas import SchemaMismatch
@@ -23,3 +24,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     if stored_bytes(table) in _ONE_ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
         table = table.repartition(spark.sparkContext.defaultParallelism)
     return table.withColumns({column: table[column].cast(required[column]) for column in required})
+
+
+def input_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest that changes when a file of these tables is added, removed or written again."""
+    folders = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.lower(F.hex(digest))).first()[0]
