@@ -2,14 +2,23 @@
 
 Each stage takes a Spark session, the documents that the stage before it kept, and the folder of
 input tables. All but the last return the columns that they were given.
+
+With a ``target`` folder, every stage's output is kept there, and a later call on the same input
+files goes on after the last stage that finished. Without one, outputs last as long as the session.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pactmill.__main__ import run_job
 from pactmill.llm import bpe, decontamination, quality, secret_scan, simhash
-from pactmill.llm.tables import read_corpus_table
+from pactmill.llm.tables import input_version, read_corpus_table
+from pactmill.sources.catalog import Table
 from pactmill.sources.scratch import stage
+from pactmill.sources.warehouse import Warehouse
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +66,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, each reading the Parquet that the one before it wrote."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    *_, encoded = _input_and_outputs(spark, sf_dir, target)
+    return encoded
+
+
+def fates(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """For each ``doc_id``, the stage that it was ``dropped_by``; null if a row of it stayed."""
+    seen = [
+        docs.select("doc_id", F.lit(passed).alias("passed"))
+        for passed, docs in enumerate(_input_and_outputs(spark, sf_dir, target))
+    ]
+    first_not_passed = F.get(F.lit([name for name, _ in STAGES]), F.max("passed"))
+    return reduce(DataFrame.union, seen).groupBy("doc_id").agg(first_not_passed.alias("dropped_by"))
+
+
+def _input_and_outputs(spark: SparkSession, sf_dir: str, target: str | None) -> Iterator[DataFrame]:
+    docs, warehouse = read_corpus_table(spark, sf_dir, "documents"), None
+    if target:
+        version = input_version(spark, sf_dir, "documents", "benchmark")
+        warehouse = Warehouse(spark, f"{target}/input_{version}")
+    yield docs
+    for name, apply_stage in STAGES:
+        output = Table(f"after_{name}", "silver", f"What the corpus stage {name} passed on")
+        if warehouse is None:
+            docs = stage(apply_stage(spark, docs, sf_dir))
+        elif warehouse.exists(output):
+            docs = warehouse.read(output)
+        else:
+            docs = warehouse.replace(output, apply_stage(spark, docs, sf_dir))
+        yield docs
+
+
+if __name__ == "__main__":
+    run_job({"run": run, "fates": fates}, "corpus_pipeline")
