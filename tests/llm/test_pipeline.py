@@ -30,9 +30,46 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pq.write_table(corpus, tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [0], "text": [question]}), tmp_path / "benchmark.parquet")
 
-    decoded = decode_documents(corpus_pipeline.run(spark, str(tmp_path)), Vocabulary.load())
+    folders = str(tmp_path), str(tmp_path / "outputs")
+    decoded = decode_documents(corpus_pipeline.run(spark, *folders), Vocabulary.load())
     wanted = clean | {203: f"{prose('secret', 90)} password=[REDACTED]"}
     assert {doc_id: content.decode() for doc_id, content in decoded.collect()} == wanted
+    assert dict(corpus_pipeline.fates(spark, *folders).collect()) == {
+        **dict.fromkeys(wanted),
+        **dict.fromkeys(junk, "quality_classifier"),
+        **dict.fromkeys([200, 201], "simhash_near_dedup"),
+        202: "benchmark_decontamination",
+    }
+
+
+def test_a_stopped_run_resumes_unless_its_input_has_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def steady(spark, docs, data_dir):
+        calls.append("steady")
+        return docs
+
+    def shaky(spark, docs, data_dir):
+        calls.append("shaky")
+        if calls.count("shaky") == 1:
+            raise InterruptedError
+        return docs
+
+    def store(name: str, *texts: str) -> None:
+        rows = pa.table({"doc_id": range(len(texts)), "text": texts})
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("steady", steady), ("shaky", shaky)])
+    folders = str(tmp_path), str(tmp_path / "outputs")
+    store("benchmark", "question")
+    store("documents", "old")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, *folders)
+    assert unordered(corpus_pipeline.run(spark, *folders)) == [(0, "old")]
+    assert calls == ["steady", "shaky", "shaky"]
+
+    store("documents", "old", "new")
+    assert unordered(corpus_pipeline.run(spark, *folders)) == [(0, "old"), (1, "new")]
 
 
 @EACH_STAGE
