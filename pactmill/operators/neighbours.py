@@ -47,20 +47,25 @@ def reachable_chunks(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return _first_copies(chunks, "chunk_id", MAX_RESULTS)
 
 
-def visits_for_requests(index: CellIndex, requests: DataFrame, dimension: int = DIMENSION) -> int:
-    """How many cells a request like these has to visit for the recall that is aimed at."""
+def distinct_requests(requests: DataFrame, dimension: int = DIMENSION) -> DataFrame:
+    """One row for each logged request that has a usable vector, checkpointed."""
     asked = with_vectors(requests, dimension).select("request_id", "embedding", result_count())
+    return checkpoint(_with_vector_key(drop_copies(asked, "request_id")))
+
+
+def visits_for_requests(index: CellIndex, asked: DataFrame) -> int:
+    """How many cells one of these ``distinct_requests`` has to visit for the recall aimed at."""
     ranking = Ranking(cosine_scorer, MAX_RESULTS, ("request_id",), ("chunk_id",))
-    return visits_for_recall(index, drop_copies(asked, "request_id"), ranking)
+    return visits_for_recall(index, asked, ranking)
 
 
 def search_requests(index: CellIndex, requests: DataFrame, dimension: int = DIMENSION) -> DataFrame:
-    """Near-best sources for each distinct logged request that has a usable vector.
+    """Near-best sources for each distinct logged request that has a usable vector."""
+    return sources_for(index, distinct_requests(requests, dimension))
 
-    A question that was asked many times is searched once.
-    """
-    asked = with_vectors(requests, dimension).select("request_id", "embedding", result_count())
-    asked = checkpoint(_with_vector_key(drop_copies(asked, "request_id")))
+
+def sources_for(index: CellIndex, asked: DataFrame) -> DataFrame:
+    """Search for ``distinct_requests``. A question that was asked many times is searched once."""
     payload = ("document_name", "page_id")
     deepest = first_per_group(asked, _VECTOR_KEY, [F.desc("k")], 1, "copy")
     ranking = Ranking(cosine_scorer, MAX_RESULTS, _VECTOR_KEY, ("chunk_id",), payload)

@@ -13,7 +13,7 @@ from pactmill.operators import cells, indexing
 from pactmill.operators.cell_search import CellIndex, build_cell_index
 from pactmill.operators.chunks import CHUNK_COLUMNS, build_chunks
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
-from pactmill.operators.neighbours import reachable_chunks, visits_for_requests
+from pactmill.operators.neighbours import visits_for_requests
 from pactmill.operators.stored_index import read_clause_entries
 from pactmill.operators.vector_search import with_vectors
 from pactmill.sources import tables
@@ -89,18 +89,18 @@ def partition_index(
     return by_cell
 
 
-def store_cell_index(index: DataFrame, requests: DataFrame, warehouse: Warehouse) -> CellIndex:
-    """Build the structure for approximate search, one folder per cell, and keep it.
+def store_cell_index(chunks: DataFrame, asked: DataFrame, warehouse: Warehouse) -> CellIndex:
+    """Store ``reachable_chunks`` for approximate search, one folder per cell.
 
-    How many cells a request has to visit is measured on ``requests`` and stored too, so that a
-    later search reads those cells and no others.
+    How many cells a request has to visit is measured on ``asked``, some ``distinct_requests``, and
+    stored too, so that a later search reads those cells and no others.
     """
 
     def store(members: DataFrame, sizes: np.ndarray) -> DataFrame:
         return warehouse.replace(tables.SEARCH_MEMBERS, _gathered_by_cell(members, sizes))
 
-    cell_index = build_cell_index(reachable_chunks(index), store)
-    visits = visits_for_requests(cell_index, requests)
+    cell_index = build_cell_index(chunks, store)
+    visits = visits_for_requests(cell_index, asked)
     described = warehouse.spark.createDataFrame(cell_index.cells).coalesce(1)
     warehouse.replace(tables.SEARCH_CELLS, described.withColumn("visits", F.lit(visits)))
     return cell_index._replace(visits=visits)

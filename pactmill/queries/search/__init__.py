@@ -8,6 +8,7 @@ from pactmill.operators.chunks import LINE_KEY
 from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.operators.files import Decoder
 from pactmill.operators.vector_search import SOURCE_COLUMNS
+from pactmill.parallelism import together
 from pactmill.plans.documents import store_text_chunks
 from pactmill.plans.index import rebuild_index, store_cell_index
 from pactmill.plans.search import search_index
@@ -89,8 +90,13 @@ def approximate_search(spark: SparkSession, data_dir: str, target: str | None =
     """Near-best clauses for the whole request log, searching only each request's nearest cells."""
     index = read_checked_table(spark, data_dir, "clause_index")
     requests = read_checked_table(spark, data_dir, "search_requests")
-    cell_index = store_cell_index(index, requests, Warehouse(spark, target))
-    return neighbours.search_requests(cell_index, requests)
+    warehouse = Warehouse(spark, target)
+    chunks, asked = together(
+        spark,
+        lambda: neighbours.reachable_chunks(index),
+        lambda: neighbours.distinct_requests(requests),
+    )
+    return neighbours.sources_for(store_cell_index(chunks, asked, warehouse), asked)
 
 
 def search_recall_report(spark: SparkSession, data_dir: str) -> DataFrame:
