@@ -46,7 +46,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, counts and a checksum of the secrets of known formats, and all its spans."""
+    """Per document, counts and a checksum of the secrets of known formats, and all its spans.
+
+    The span of a known format is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -56,7 +59,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.array_distinct(texts), ",")
 
     kinds = [known.kind for known in secret_scan.FORMATS]
-    return secret_scan.scan_documents(read_corpus_table(spark, data_dir, "documents")).select(
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return secret_scan.scan_documents(documents, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -80,17 +80,21 @@ def secret_spans(
     formats: Sequence[Format] = FORMATS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a whole text as an array of ``(kind, start, end, character_class, bits)``.
 
     Offsets count code points and the end is exclusive. Spans are ordered by start, then as the
     formats and classes are listed; those of different detectors may overlap. The last two fields
     are set for spans of kind ``entropy`` only, and the allow-list applies to those only. A null or
-    empty text has no spans.
+    empty text has no spans. The span of a known format is the secret alone, or with
+    ``whole_matches`` all that its pattern matches, such as the ``password=`` before a value.
     """
 
     def all_spans(whole: Column) -> Column:
-        found = [_format_spans(whole, known, order) for order, known in enumerate(formats)]
+        found = [
+            _format_spans(whole, known, order, whole_matches) for order, known in enumerate(formats)
+        ]
         for order, characters in enumerate(classes, len(formats)):
             found.append(_entropy_spans(whole, characters, allow_list, order))
         return F.sort_array(F.concat(F.array().cast(_SPANS_TYPE), *found))
@@ -102,9 +106,12 @@ def secret_spans(
     )
 
 
-def scan_documents(documents: DataFrame, **detectors: Sequence) -> DataFrame:
+def scan_documents(
+    documents: DataFrame, whole_matches: bool = False, **detectors: Sequence
+) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row, repeated rows and null ids included."""
-    return documents.select("doc_id", secret_spans("text", **detectors).alias("spans"))
+    spans = secret_spans("text", whole_matches=whole_matches, **detectors)
+    return documents.select("doc_id", spans.alias("spans"))
 
 
 def redacted(text: Column | str, placeholder: str = "[REDACTED]", **detectors: Sequence) -> Column:
@@ -190,10 +197,11 @@ def _window_state(counts: Column, total: Column, lowest: Column) -> Column:
     return F.struct(counts.alias("counts"), total.alias("sum"), lowest.alias("lowest_sum"))
 
 
-def _format_spans(text: Column, known: Format, order: int) -> Column:
+def _format_spans(text: Column, known: Format, order: int, whole_matches: bool) -> Column:
     def span(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, known.pattern, known.group) if known.group else match
-        return F.when(F.length(secret) >= known.min_length, _span(secret, end, order, known.kind))
+        covered = match if whole_matches else secret
+        return F.when(F.length(secret) >= known.min_length, _span(covered, end, order, known.kind))
 
     return _spans_of_matches(text, known.pattern, span)
 

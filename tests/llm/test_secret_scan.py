@@ -17,13 +17,17 @@ KEY = "q7Xw2LpZr9Tb4VnK8mYc3HsD"
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
 
 
-def known_formats(text: str) -> list[tuple[str, int, int]]:
+def known_formats(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     matches = {
         "assign": [m for m in re.finditer(ASSIGNMENT, text, re.I | re.ASCII) if len(m[2]) >= 6],
         "access": [m for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
         "hex": [m for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24],
     }
-    spans = [(kind, *m.span(m.re.groups)) for kind, found in matches.items() for m in found]
+    spans = [
+        (kind, *m.span(0 if whole_matches else m.re.groups))
+        for kind, found in matches.items()
+        for m in found
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -34,7 +38,7 @@ def spans_of(spark, texts: list[str], **detectors) -> list[list[tuple]]:
 
 def test_stored_documents_match_a_plain_search(spark, corpus_dir):
     def finding(doc_id: int, text: str | None) -> tuple:
-        spans = known_formats(text or "")
+        spans = known_formats(text or "", whole_matches=True)
         kinds = Counter(kind for kind, _, _ in spans)
         digest = hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode())
         return doc_id, kinds["assign"], kinds["access"], kinds["hex"], digest.hexdigest()
@@ -43,6 +47,14 @@ def test_stored_documents_match_a_plain_search(spark, corpus_dir):
     assert unordered(queries.secret_findings(spark, corpus_dir).drop("spans")) == unordered(wanted)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f"😀 Token = '{'a' * 24}' secret=short passwd:hunter22"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:35,hex:11:35,assign:50:65"
+    wanted = (1, 2, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+    assert queries.secret_findings(spark, str(tmp_path)).collect() == [wanted]
+
+
 def test_formats_in_jumbled_texts_match_a_plain_search(spark):
     parts = [*"😀é =:'\"\n", "token", "API_KEY", "ſecret", "Passwd", "AKIA"]
     parts += ["7Q" * 8, "0af" * 4, "x."]
