@@ -29,6 +29,10 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self._root, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def count_children(self, pattern: str) -> int:
+        """How many children have a name that matches a glob pattern."""
+        return len(self._files.globStatus(self._hadoop_path(self._root, pattern)) or ())
+
     def new_child(self, prefix: str) -> str:
         """The path of a subfolder that does not exist yet, whatever failed attempts left behind."""
         child = f"{self.path}/{prefix}_{uuid.uuid4().hex}"

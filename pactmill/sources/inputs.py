@@ -3,16 +3,10 @@
 An input table is ``<data_dir>/<name>.parquet``: one Parquet file, or a folder of them.
 """
 
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from pactmill.sources.folders import Folder
+from pactmill.sources.arrivals import ARRIVAL_SCHEMA, ArrivalLog, list_files, read_files
 from pactmill.sources.schemas import INPUT_SCHEMAS, check_schema
 
 DEFAULT_BATCH_BYTES = 256 * 1024**3
@@ -22,8 +16,8 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 # The file source ignores files a week older than the newest it has seen unless told otherwise.
 _ANY_FILE_AGE = "365000d"
 
-# The names of files and folders that Spark's file sources do not look at.
-_HIDDEN = r"/(\.[^/]*|_[^/=]*|[^/]*\._COPYING_)(/|$)"
+# About how much of a landing folder one task reads.
+_READ_TASK_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,12 +59,30 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_landing_folder(
-    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
+    log: ArrivalLog | None = None,
 ) -> DataFrame:
-    """Like ``read_landing_folder``, but also deliver later arrivals, however old they look."""
-    reader = _file_stream(spark, _BINARY_FILE_SCHEMA, batch_bytes)
-    files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.withColumnRenamed("modificationTime", "modification_time")
+    """Like ``read_landing_folder``, but also deliver later arrivals, however old they look.
+
+    Without a ``log``, the driver lists and remembers every file, which suits a small folder. With
+    one, the executors enter the new files in it and the stream follows the log. Each call looks
+    for new files once, and a stream that is already running takes up what a later call finds.
+    """
+    if log is None:
+        reader = _file_stream(spark, _BINARY_FILE_SCHEMA, batch_bytes)
+        files = reader.load(folder, "binaryFile", recursiveFileLookup=True)
+        return files.withColumnRenamed("modificationTime", "modification_time")
+
+    part_bytes = min(batch_bytes, _READ_TASK_BYTES)
+    parts, parts_per_batch = log.record(folder, part_bytes), batch_bytes // part_bytes
+    reader = spark.readStream.schema(ARRIVAL_SCHEMA).options(
+        maxFileAge=_ANY_FILE_AGE, maxFilesPerTrigger=parts_per_batch, recursiveFileLookup=True
+    )
+    # Spark would size the tasks by the log, not by the files that it names.
+    tasks = max(min(parts, parts_per_batch), spark.sparkContext.defaultParallelism)
+    return read_files(reader.parquet(log.path).repartition(tasks, "path"), folder)
 
 
 def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,29 +90,7 @@ def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The executors list the folder, each some of its subfolders.
     """
-    location = Folder(spark, folder).qualified().rstrip("/")
-    storage, root = fs.FileSystem.from_uri(quote(location, safe="/:@"))
-
-    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
-        def list_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.drop_null()
-                for name in batch["name"].filter(batch["length"].is_null()).to_pylist():
-                    found = storage.get_file_info(fs.FileSelector(root + name, recursive=recursive))
-                    rows = [{"name": one.path[len(root) :], "length": one.size} for one in found]
-                    yield pa.RecordBatch.from_pylist(rows, batch.schema)
-
-        return entries.mapInArrow(list_folders, "name string, length bigint")
-
-    # A folder is an entry without a length.
-    top = opened(spark.sql("SELECT '' AS name, bigint(NULL) AS length"), recursive=False)
-    files = opened(top.repartition(spark.sparkContext.defaultParallelism, "name"), True).dropna()
-    reason = (
-        F.when(F.col("name").rlike(_HIDDEN), "the name marks it as hidden")
-        .when(F.col("length") == 0, "the file has no bytes")
-        .alias("reason")
-    )
-    return files.select(F.concat(F.lit(location), "name").alias("path"), reason).dropna()
+    return list_files(spark, folder).select("path", "reason").dropna()
 
 
 def _file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:

@@ -129,6 +129,11 @@ def quarantine_of(table: Table) -> Table:
     return Table(f"{table.name}_rejects", "quarantine", comment, table.streamed)
 
 
+def arrivals_of(table: Table) -> Table:
+    """Where the files that a landing folder has for a bronze table are recorded."""
+    return _streamed(f"{table.name}_arrivals", "audit", f"Landed files found for {table.name}")
+
+
 def rule_counts_of(table: Table) -> Table:
     """Where the outcomes of a table's quality rules are recorded."""
     comment = f"Rows of {table.name} per rule and outcome"

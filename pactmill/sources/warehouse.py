@@ -93,6 +93,14 @@ class Warehouse:
         """Whether a batch has been appended to the table."""
         return self._folder(table).has(_batch_name(batch_id))
 
+    def batch_count(self, table: Table) -> int:
+        """How many batches have been appended to the table."""
+        return self._folder(table).count_children(_batch_name("*"))
+
+    def path_of(self, table: Table) -> str:
+        """The folder that holds the table's batches or snapshots."""
+        return self._folder(table).path
+
     def snapshot_number(self, table: Table) -> int:
         """How often the table has been replaced."""
         return int((self._folder(table).last_child("v[0-9]*") or "v0")[1:])
