@@ -7,6 +7,7 @@ from pactmill.operators.embedding import HASHED_WORDS, Embedder
 from pactmill.operators.files import Decoder
 from pactmill.session import small_files_session
 from pactmill.sources import tables
+from pactmill.sources.arrivals import ArrivalLog
 from pactmill.sources.decoders import read_any_format
 from pactmill.sources.folders import Folder
 from pactmill.sources.inputs import passed_over_files, stream_landing_folder
@@ -23,7 +24,8 @@ def process_folder(
 ) -> DataFrame:
     """Carry the new files of a folder into gold and the index, and say what became of each."""
     spark = small_files_session(spark)
-    warehouse, files = Warehouse(spark, target), stream_landing_folder(spark, folder)
+    warehouse = Warehouse(spark, target)
+    files = stream_landing_folder(spark, folder, log=ArrivalLog(warehouse, tables.FOLDER.files))
     start_folder_pipeline(files, warehouse, None, decoder, embedder).awaitTermination()
     warehouse.replace(tables.FOLDER_SKIPPED, passed_over_files(spark, folder))
 

@@ -52,6 +52,16 @@ def test_a_pdf_dropped_in_a_folder_reaches_reports_and_answers(spark, tmp_path,
     check_schema(warehouse.read(tables.FOLDER_ELEMENTS), "contract_elements")
 
 
+def test_the_driver_tracks_a_delivery_rather_than_its_files(spark, tmp_path, warehouse):
+    (tmp_path / "landing").mkdir()
+    for number in range(20):
+        (tmp_path / "landing" / f"{number}.txt").write_text("Rent is due.")
+    account = process_folder(spark, str(tmp_path / "landing"), warehouse.location)
+    assert tuples(account, "status", "indexed_chunks") == [("indexed", 1)] * 20
+    (tracked,) = tmp_path.glob("warehouse/checkpoints/*/sources/0/0")
+    assert tracked.read_text().count('"path"') == 1
+
+
 @pytest.mark.parametrize("inputs", ["small_dir", "odd_dir"])
 def test_the_live_lineage_agrees_with_the_batch_jobs(spark, request, warehouse, inputs):
     folder = request.getfixturevalue(inputs)
