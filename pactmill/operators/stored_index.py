@@ -4,16 +4,16 @@ Batch jobs replace the index. Between their runs, streams add chunks and changes
 own, marked with the snapshot that they apply to. The next replacement supersedes those.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.operators.indexing import as_entries
-from pactmill.scale.joins import upserted
 from pactmill.scale.ordering import first_per_group
 from pactmill.sources import tables
 from pactmill.sources.catalog import Table
+from pactmill.sources.scratch import stage
 from pactmill.sources.warehouse import Warehouse
 
 
@@ -45,7 +45,7 @@ def read_clause_entries(
         changes = _since_snapshot(warehouse, tables.CHANGED_CHUNKS)
         newest_first = [F.desc("committed_at"), F.desc("last_change_id")]
         layers.append(first_per_group(changes, ["chunk_id"], newest_first, 1, "rank").drop("rank"))
-    return reduce(partial(upserted, key="chunk_id"), layers) if layers else None
+    return reduce(_overlaid, layers) if layers else None
 
 
 def on_current_snapshot(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -54,6 +54,16 @@ def on_current_snapshot(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
     return as_entries(entries).withColumn("snapshot", F.lit(number))
 
 
+def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The ``newer`` entries, and the ``older`` ones that they do not replace.
+
+    The replaced ids are worked out first, from ids alone. While those are few, the older texts and
+    vectors are read where they lie, however many chunks have been added.
+    """
+    replaced = stage(older.select("chunk_id").join(newer, "chunk_id", "left_semi"))
+    return older.join(replaced, "chunk_id", "left_anti").select(older.columns).unionByName(newer)
+
+
 def _since_snapshot(warehouse: Warehouse, table: Table) -> DataFrame:
     number = warehouse.snapshot_number(tables.CLAUSE_INDEX)
     return warehouse.read(table).where(F.col("snapshot") == number).drop("snapshot")

@@ -1,11 +1,13 @@
 """Searching the warehouse's own index by question text. Clauses and questions are made up."""
 
+import re
+
 import numpy as np
 import pytest
 
 from pactmill.learning.word_vectors import load_embedder
 from pactmill.operators.embedding import HASHED_WORDS
-from pactmill.operators.stored_index import read_clause_entries
+from pactmill.operators.stored_index import read_clause_entries, read_index
 from pactmill.plans.answers import ask
 from pactmill.queries import index, models, search, streams
 from pactmill.sources import tables
@@ -62,6 +64,25 @@ def test_chunks_streamed_before_there_was_an_index_stay_in_it(spark, odd_dir, wa
     assert streamed and set(streamed) < set(tuples(entries, "chunk_id"))
 
 
+def test_streamed_chunks_do_not_get_the_built_vectors_shuffled(spark, tmp_path, warehouse, capsys):
+    elements = clauses(*(f"Rent is due on day {day}." for day in range(2_000)))
+    write_table(tmp_path, "clause_index", [])
+    write_table(tmp_path, "contract_elements", elements[:10])
+    index.index_build(spark, str(tmp_path), warehouse.location)
+    write_table(tmp_path, "contract_elements", elements[10:])
+    streams.stream_index_append(spark, str(tmp_path), warehouse.location)
+
+    # Too low for the ids of the streamed chunks.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 1_000)
+    try:
+        entries = read_index(warehouse, HASHED_WORDS.model_id)
+        entries.explain("formatted")
+        assert tuples(entries, "chunk_id") == [(day,) for day in range(2_000)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"Exchange\nInput .*embedding", capsys.readouterr().out)
+
+
 def test_the_learned_embedder_serves_a_search(spark, odd_dir, warehouse):
     models.learn_clause_embedder(spark, odd_dir, warehouse.location)
     embedder = load_embedder(warehouse.read(tables.WORD_VECTORS))
