@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pactmill.functions.columns import all_of, holds, once
 from pactmill.functions.text import base_name, has_content, is_filled
 from pactmill.functions.vectors import DIMENSION, is_usable, norm, vector_fault
-from pactmill.operators.chunks import CHUNK_COLUMNS, LINEAGE, as_chunks, build_chunks
+from pactmill.operators.chunks import CHUNK_COLUMNS, LINEAGE, as_chunks
 from pactmill.operators.embedding import Embedder, embed_text
-from pactmill.scale.ordering import drop_copies
+from pactmill.parallelism import tasks_for_sorting
+from pactmill.scale.joins import join_in_tasks
+from pactmill.scale.ordering import drop_copies, thin_out_repeats
 
 # The model of vectors that came with an index instead of being made here.
 IMPORTED_MODEL = "imported"
@@ -58,18 +60,22 @@ def faulty_entries(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:
     return index.withColumn("problems", once(F.array_compact(problems))).where("size(problems) > 0")
 
 
-def plan_sync(elements: DataFrame, entries: DataFrame) -> DataFrame:
+def plan_sync(elements: DataFrame, entries: DataFrame, tasks: int | None = None) -> DataFrame:
     """The ``action`` for each chunk that has to change: delete, insert, reembed or update.
 
     Texts are reduced to a digest and vectors to a flag before the join, so neither is shuffled.
-    Vectors made here were checked as they were made, whatever their model's width.
+    Vectors made here were checked as they were made, whatever their model's width. The number of
+    ``tasks`` follows from the number of rows unless it is given.
     """
+    tasks = tasks or tasks_for_sorting(elements, entries)
     details = F.struct(F.unhex(F.sha2("chunk_text", 256)).alias("digest"), *LINEAGE)
     is_imported = F.col("model_id") == IMPORTED_MODEL
     sound = F.when(is_imported, is_usable("embedding")).otherwise(F.isnull("embedding_error"))
-    new = drop_copies(as_chunks(elements).select("chunk_id", details.alias("new")), "chunk_id")
+    new = thin_out_repeats(as_chunks(elements).select("chunk_id", details.alias("new")), "chunk_id")
+    new = drop_copies(new.repartition(tasks, "chunk_id"), "chunk_id")
     live = entries.where("NOT deleted")
     old = live.select("chunk_id", details.alias("old"), sound.alias("sound"))
+    old = old.repartition(tasks, "chunk_id")
     same_lineage = all_of(F.equal_null(f"new.{name}", f"old.{name}") for name in LINEAGE)
     action = (
         F.when(F.isnull("new"), "delete")
@@ -83,15 +89,23 @@ def plan_sync(elements: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def apply_plan(
-    plan: DataFrame, elements: DataFrame, entries: DataFrame, embedder: Embedder
+    plan: DataFrame,
+    elements: DataFrame,
+    entries: DataFrame,
+    embedder: Embedder,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The entries after a sync. Only inserted and re-embedded chunks cost a call."""
+    tasks = tasks or tasks_for_sorting(elements, entries)
     needs_vector = F.col("action").isin("insert", "reembed")
-    wanted = plan.where(needs_vector).selectExpr("chunk_id AS element_id")
-    chunks = build_chunks(elements.join(wanted, "element_id", "left_semi"))
+    wanted = plan.where(needs_vector).select("chunk_id")
+    offered = thin_out_repeats(as_chunks(elements), "chunk_id")
+    chunks = join_in_tasks(offered, wanted, "chunk_id", "inner", tasks)
+    chunks = drop_copies(chunks.repartition(tasks, "chunk_id"), "chunk_id")
     edits = {name: F.expr(f"if(action = 'update', lineage.{name}, {name})") for name in LINEAGE}
     edits["deleted"] = F.expr("deleted OR action <=> 'delete'")
-    others = entries.join(plan, "chunk_id", "left").where(~holds(needs_vector)).withColumns(edits)
+    planned = join_in_tasks(entries, plan, "chunk_id", "left", tasks)
+    others = planned.where(~holds(needs_vector)).withColumns(edits)
     return as_entries(others).union(as_entries(embed_text(chunks, embedder=embedder)))
 
 

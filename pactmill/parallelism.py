@@ -28,6 +28,15 @@ def tasks_for_calls(calls: DataFrame) -> int:
     return max(min(count, cores), count // settings.CALLS_PER_TASK.value_for(calls) + 1)
 
 
+def tasks_for_sorting(*frames: DataFrame) -> int:
+    """How many tasks should sort these frames by a key: one per core, or more if rows are many.
+
+    With a fixed number of shuffle partitions, what one task holds would grow with the input.
+    """
+    needed = (frame.count() // settings.SORT_ROWS.value_for(frame) + 1 for frame in frames)
+    return max(frames[0].sparkSession.sparkContext.defaultParallelism, *needed)
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark jobs side by side, wait for all and return their results."""
     with ThreadPoolExecutor(len(jobs)) as pool:

@@ -16,6 +16,8 @@ from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.neighbours import visits_for_requests
 from pactmill.operators.stored_index import read_clause_entries
 from pactmill.operators.vector_search import with_vectors
+from pactmill.parallelism import tasks_for_sorting
+from pactmill.scale.joins import join_in_tasks
 from pactmill.sources import tables
 from pactmill.sources.scratch import checkpoint
 from pactmill.sources.warehouse import Warehouse
@@ -53,11 +55,12 @@ def sync_index(
     entries = read_clause_entries(warehouse, embedder.model_id, start)
     if entries is None:
         raise LookupError(f"there is no index to sync in {warehouse.location}")
-    plan = warehouse.replace(tables.INDEX_SYNC, indexing.plan_sync(elements, entries))
-    synced = indexing.apply_plan(plan, elements, entries, embedder)
+    tasks = tasks_for_sorting(elements, entries)
+    plan = warehouse.replace(tables.INDEX_SYNC, indexing.plan_sync(elements, entries, tasks))
+    synced = indexing.apply_plan(plan, elements, entries, embedder, tasks)
+    stored = warehouse.replace(tables.CLAUSE_INDEX, synced).select(*CHUNK_COLUMNS, "deleted")
     return (
-        warehouse.replace(tables.CLAUSE_INDEX, synced)
-        .join(plan, "chunk_id", "left")
+        join_in_tasks(stored, plan, "chunk_id", "left", tasks)
         .where("NOT deleted OR action = 'delete'")
         .selectExpr(*CHUNK_COLUMNS, "coalesce(action, 'keep') AS action")
     )

@@ -34,6 +34,17 @@ def upserted(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
     return stored.join(fresh, key, "left_anti").select(stored.columns).unionByName(fresh)
 
 
+def join_in_tasks(rows: DataFrame, details: DataFrame, key: str, how: str, tasks: int) -> DataFrame:
+    """An inner or left join on a key without hot values, sorted in exactly so many ``tasks``.
+
+    Details whose files are known to be small are broadcast instead.
+    """
+    if stored_bytes(details) <= settings.BROADCAST_BYTES.value_for(details):
+        return rows.join(F.broadcast(details), key, how)
+    merged = details.repartition(tasks, key).hint("merge")
+    return rows.repartition(tasks, key).join(merged, key, how)
+
+
 def lookup(
     rows: DataFrame,
     details: DataFrame,

@@ -1,10 +1,11 @@
 """Numbering and running counts over an order, without sorting a whole group in one task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def drop_copies(rows: DataFrame, *key: str) -> DataFrame:
     return first_per_group(rows, key, key, 1, "_copy").drop("_copy")
 
 
+def thin_out_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Keep each key's first row in every Arrow batch, which tames a hot key without any sort."""
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def with_position(
     rows: DataFrame, order: Sequence[Column | str], restart_by: Sequence[str] = ()
 ) -> DataFrame:

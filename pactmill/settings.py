@@ -41,6 +41,9 @@ HOT_KEY_ROWS = Setting("spark.pactmill.hotKeyRows", 5_000)
 # Rows of either side that one task holds when chunks are scored against questions.
 TILE_ROWS = Setting("spark.pactmill.tileRows", 16_384)
 
+# Rows of a table that one task sorts when the index is compared and merged with the clauses.
+SORT_ROWS = Setting("spark.pactmill.sortRows", 150_000)
+
 # Links left in a contracted graph at which one task finishes the job.
 FINISHING_LINKS = Setting("spark.pactmill.finishingLinks", 500_000)
 

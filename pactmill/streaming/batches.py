@@ -1,13 +1,13 @@
 """What all streaming jobs share: starting a query, dropping repeats and looking rows up."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pactmill.scale.ordering import thin_out_repeats
+
 _STRETCHES = 64
 
 
@@ -34,11 +34,7 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
 
     Spark would shuffle every repeat to the task that remembers its key, so tasks thin them out.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.take(pc.index_in(batch[key].unique(), batch[key])) for batch in batches)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+    return thin_out_repeats(stream, key).dropDuplicates([key])
 
 
 def near_ids_of(batch: DataFrame, column: str) -> Column:

@@ -1,4 +1,5 @@
 import os
+import re
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pactmill import settings
 from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.indexing import searchable
 from pactmill.operators.vector_search import count_matches, nearest_chunks, nearest_contracts
@@ -14,6 +16,7 @@ from pactmill.plans.index import rebuild_index, sync_index
 from pactmill.queries import index, streams
 from pactmill.sources import tables
 from pactmill.sources.inputs import read_table
+from pactmill.sources.warehouse import Warehouse
 from tests.support.compare import assert_same_rows, expected, tuples
 from tests.support.embedders import counting_embedder
 from tests.support.odd_rows import vector
@@ -83,6 +86,31 @@ def test_sync_embeds_only_what_it_must_and_then_has_nothing_to_do(spark, odd_dir
     assert texts.value == len(to_embed)
 
 
+def test_a_sync_sorts_in_as_many_tasks_as_its_rows_need(
+    spark, odd_dir, tiny_limits, monkeypatch, capsys
+):
+    write = Warehouse._write
+
+    def explain_and_write(self, table, rows, name):
+        rows.explain()
+        return write(self, table, rows, name)
+
+    monkeypatch.setattr(Warehouse, "_write", explain_and_write)
+    rows = read_table(spark, odd_dir, "contract_elements").count()
+    spark.conf.set(settings.SORT_ROWS.key, rows // 6)
+    try:
+        actions = index.index_snapshot_sync(spark, odd_dir)
+    finally:
+        spark.conf.unset(settings.SORT_ROWS.key)
+    actions.explain()
+
+    plans = capsys.readouterr().out
+    assert min(map(int, re.findall(r"Exchange hashpartitioning\(\S+, (\d+)\)", plans))) > 6
+    # A partial limit would sort a whole input split, however many rows that holds.
+    assert not re.search(r"row_number\(\), 1, Partial", plans)
+    assert_same_rows(actions, expected("index_snapshot_sync", odd_dir))
+
+
 def test_a_refused_text_is_recorded_and_mended_by_the_next_sync(spark, warehouse):
     def choosy(batch):
         if "refused" in batch.to_pylist():
