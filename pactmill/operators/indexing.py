@@ -5,7 +5,7 @@ A stored entry is a chunk with its ``embedding``, ``model_id`` and any ``embeddi
 Deleted chunks stay as entries, so that an older change that arrives late cannot bring them back.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactmill.functions.columns import all_of, holds, once
@@ -43,10 +43,14 @@ def as_entries(chunks: DataFrame) -> DataFrame:
     return chunks.selectExpr(*CHUNK_COLUMNS, *extras)
 
 
+def is_searchable(model_id: str) -> Column:
+    """True for the entries that ``searchable`` keeps, and never null."""
+    return F.col("deleted").eqNullSafe(False) & F.col("model_id").eqNullSafe(model_id)
+
+
 def searchable(entries: DataFrame, model_id: str) -> DataFrame:
     """The live chunks embedded by one model. Vectors of different models must never be compared."""
-    live = entries.where(~F.col("deleted") & (F.col("model_id") == model_id))
-    return live.select(*CHUNK_COLUMNS, "embedding", "model_id")
+    return entries.where(is_searchable(model_id)).select(*CHUNK_COLUMNS, "embedding", "model_id")
 
 
 def faulty_entries(index: DataFrame, dimension: int = DIMENSION) -> DataFrame:

@@ -4,12 +4,10 @@ Batch jobs replace the index. Between their runs, streams add chunks and changes
 own, marked with the snapshot that they apply to. The next replacement supersedes those.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pactmill.operators.indexing import as_entries
+from pactmill.operators.indexing import as_entries, is_searchable
 from pactmill.scale.ordering import first_per_group
 from pactmill.sources import tables
 from pactmill.sources.catalog import Table
@@ -37,30 +35,45 @@ def read_clause_entries(
 
     Deleted chunks are included. Returns None if there is nothing at all.
     """
-    base = warehouse.read(tables.CLAUSE_INDEX) if warehouse.exists(tables.CLAUSE_INDEX) else start
-    layers = [] if base is None else [base]
+    has_snapshot = warehouse.exists(tables.CLAUSE_INDEX)
+    entries = warehouse.read(tables.CLAUSE_INDEX) if has_snapshot else start
     if model_id and warehouse.exists(added := tables.added_chunks(model_id)):
-        layers.append(_since_snapshot(warehouse, added))
+        # A stream adds no chunk that its model can already find in the snapshot, so Parquet
+        # statistics let the search for replaced ids skip all row groups of such chunks.
+        replaceable = entries.where(~is_searchable(model_id)) if has_snapshot else entries
+        entries = _overlaid(entries, _since_snapshot(warehouse, added), replaceable)
     if warehouse.exists(tables.CHANGED_CHUNKS):
         changes = _since_snapshot(warehouse, tables.CHANGED_CHUNKS)
         newest_first = [F.desc("committed_at"), F.desc("last_change_id")]
-        layers.append(first_per_group(changes, ["chunk_id"], newest_first, 1, "rank").drop("rank"))
-    return reduce(_overlaid, layers) if layers else None
+        latest = first_per_group(changes, ["chunk_id"], newest_first, 1, "rank").drop("rank")
+        entries = _overlaid(entries, latest, replaceable=entries)
+    return entries
 
 
-def on_current_snapshot(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Mark what a stream is about to store with the snapshot that it applies to."""
-    number = warehouse.snapshot_number(tables.CLAUSE_INDEX)
+def on_current_snapshot(
+    entries: DataFrame, warehouse: Warehouse, number: int | None = None
+) -> DataFrame:
+    """Mark what a stream is about to store with the snapshot that it applies to.
+
+    A ``number`` keeps them with the snapshot they were checked against, even if it is replaced.
+    """
+    if number is None:
+        number = warehouse.snapshot_number(tables.CLAUSE_INDEX)
     return as_entries(entries).withColumn("snapshot", F.lit(number))
 
 
-def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
+def _overlaid(
+    older: DataFrame | None, newer: DataFrame, replaceable: DataFrame | None
+) -> DataFrame:
     """The ``newer`` entries, and the ``older`` ones that they do not replace.
 
-    The replaced ids are worked out first, from ids alone. While those are few, the older texts and
-    vectors are read where they lie, however many chunks have been added.
+    The replaced ids are worked out first, from the ids of the ``replaceable`` older entries alone.
+    While few are replaced, the older texts and vectors are read where they lie, however many
+    chunks have been added.
     """
-    replaced = stage(older.select("chunk_id").join(newer, "chunk_id", "left_semi"))
+    if older is None:
+        return newer
+    replaced = stage(replaceable.select("chunk_id").join(newer, "chunk_id", "left_semi"))
     return older.join(replaced, "chunk_id", "left_anti").select(older.columns).unionByName(newer)
 
 

@@ -9,6 +9,7 @@ from pactmill.operators.embedding import HASHED_WORDS, Embedder, embed_text
 from pactmill.operators.indexing import as_entries, searchable
 from pactmill.operators.stored_index import read_index
 from pactmill.operators.vector_search import SOURCE_COLUMNS, nearest_chunks
+from pactmill.scale.totals import ObservedTotals
 from pactmill.sources.schemas import INPUT_SCHEMAS
 from pactmill.sources.scratch import stage
 from pactmill.sources.warehouse import Warehouse
@@ -32,17 +33,19 @@ def search_index(
     if is_syncing:
         index = as_entries(warehouse.spark.createDataFrame([], INPUT_SCHEMAS["clause_index"]))
     findable = (F.col("model_id") == embedder.model_id) & is_usable("embedding", embedder.dimension)
-    index_chunks, left_out = index.agg(F.count("*"), F.count_if(~findable)).first()
+    counted = ObservedTotals(index, F.count("*"), F.count_if(~findable))
 
     worded = questions.selectExpr("question_id", "nullif(query_text, '') query_text", "num_results")
     asked = stage(embed_text(worded, "query_text", embedder))
     found = nearest_chunks(
-        searchable(index, embedder.model_id), asked, payload, dimension=embedder.dimension
+        searchable(counted.rows, embedder.model_id), asked, payload, dimension=embedder.dimension
     )
     numbered = F.struct("source_no", F.struct("chunk_id", *payload, "distance").alias("source"))
     listed = found.groupBy("question_id").agg(
         F.sort_array(F.collect_list(numbered))["source"].alias("sources")
     )
+    searched = stage(asked.join(listed, "question_id", "left"))
+    index_chunks, left_out = counted.get()
     status = (
         F.when(~is_filled("query_text"), "skipped")
         .when(F.lit(is_syncing), "index_syncing")
@@ -50,7 +53,7 @@ def search_index(
         .when(F.isnull("sources"), "no_results")
         .otherwise("found")
     )
-    return asked.join(listed, "question_id", "left").select(
+    return searched.select(
         "question_id",
         status.alias("status"),
         "model_id",

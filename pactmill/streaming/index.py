@@ -32,15 +32,16 @@ def start_index_append(
     table = tables.added_chunks(embedder.model_id)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        indexes = [] if indexed_elsewhere is None else [indexed_elsewhere]
-        if warehouse.exists(tables.CLAUSE_INDEX):
-            indexes.append(searchable(warehouse.read(tables.CLAUSE_INDEX), embedder.model_id))
         with staged(batch) as new:
             nearby = near_ids_of(new, "chunk_id")
+            snapshot = warehouse.snapshot_number(tables.CLAUSE_INDEX)
+            indexes = [] if indexed_elsewhere is None else [indexed_elsewhere]
+            if warehouse.exists(tables.CLAUSE_INDEX):
+                indexes.append(searchable(warehouse.read(tables.CLAUSE_INDEX), embedder.model_id))
             for index in indexes:
                 new = new.join(index.where(nearby), "chunk_id", "left_anti")
             embedded = embed_text(new, embedder=embedder)
-            warehouse.append(table, on_current_snapshot(embedded, warehouse), batch_id)
+            warehouse.append(table, on_current_snapshot(embedded, warehouse, snapshot), batch_id)
 
     unseen = first_arrivals(as_chunks(elements), "chunk_id")
     return start_batches(unseen, add, warehouse.stream_checkpoint(table.name), every)

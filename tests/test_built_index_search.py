@@ -4,16 +4,21 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pactmill.learning.word_vectors import load_embedder
-from pactmill.operators.embedding import HASHED_WORDS
+from pactmill.operators import stored_index
+from pactmill.operators.embedding import HASHED_WORDS, embed_text
 from pactmill.operators.stored_index import read_clause_entries, read_index
 from pactmill.plans.answers import ask
+from pactmill.plans.search import search_index
 from pactmill.queries import index, models, search, streams
 from pactmill.sources import tables
+from pactmill.sources.scratch import stage
 from tests.support.compare import tuples
 from tests.support.embedders import counting_embedder
-from tests.support.tables import clauses, read_rows, write_table
+from tests.support.reads import counted_into
+from tests.support.tables import clauses, frame, read_rows, write_table
 
 
 @pytest.mark.parametrize("inputs", ["small_dir", "odd_dir"])
@@ -83,6 +88,65 @@ def test_streamed_chunks_do_not_get_the_built_vectors_shuffled(spark, tmp_path,
     assert not re.search(r"Exchange\nInput .*embedding", capsys.readouterr().out)
 
 
+@pytest.mark.parametrize("tiled", [False, True])
+@pytest.mark.parametrize("texts", [["fees", "notice", None], [None, ""]])
+def test_one_read_of_the_index_serves_the_search_and_its_counts(
+    spark, odd_dir, warehouse, request, monkeypatch, tiled, texts
+):
+    chunks = index.index_build(spark, odd_dir, warehouse.location)
+    counts = chunks.count(), chunks.where("embedding IS NULL").count()
+    if tiled:
+        request.getfixturevalue("tiny_limits")
+    rows_read = spark.sparkContext.accumulator(0)
+    entries = counted_into(rows_read, read_index(warehouse, HASHED_WORDS.model_id))
+    monkeypatch.setattr("pactmill.plans.search.read_index", lambda *_: entries)
+
+    asked = [{"question_id": number, "query_text": text} for number, text in enumerate(texts)]
+    outcomes = search_index(frame(spark, "review_questions", asked), warehouse).collect()
+    assert [(row.index_chunks, row.left_out) for row in outcomes] == [counts] * len(texts)
+    assert all(bool(row.sources) == bool(texts[row.question_id]) for row in outcomes)
+    assert rows_read.value == counts[0]
+
+
+def test_only_chunks_that_a_model_cannot_find_are_compared_with_streamed_ones(
+    spark, tmp_path, warehouse, monkeypatch, capsys
+):
+    write_table(tmp_path, "clause_index", [])
+    write_table(tmp_path, "contract_elements", 2 * clauses("kept", "gone", "other", "none", None))
+    index.index_build(spark, str(tmp_path), warehouse.location)
+    edits = {
+        "deleted": F.expr("chunk_id = 1"),
+        "model_id": F.expr("CASE chunk_id WHEN 2 THEN 'other' WHEN 3 THEN NULL ELSE model_id END"),
+    }
+    warehouse.replace(tables.CLAUSE_INDEX, warehouse.read(tables.CLAUSE_INDEX).withColumns(edits))
+    streams.stream_index_append(spark, str(tmp_path), warehouse.location)
+
+    def explain_and_stage(rows):
+        rows.explain("formatted")
+        return stage(rows)
+
+    monkeypatch.setattr(stored_index, "stage", explain_and_stage)
+    entries = read_clause_entries(warehouse, HASHED_WORDS.model_id)
+    assert tuples(entries, "chunk_id", "model_id", "deleted") == [
+        (number, HASHED_WORDS.model_id, False) for number in range(4)
+    ]
+    assert re.search(r"PushedFilters: .*Not\(EqualNullSafe\(model_id", capsys.readouterr().out)
+
+
+def test_a_rebuild_in_the_middle_of_a_batch_doubles_no_chunk(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def rebuild_and_embed(rows, embedder):
+        index.index_build(spark, str(tmp_path), warehouse.location)
+        return embed_text(rows, embedder=embedder)
+
+    write_table(tmp_path, "clause_index", [])
+    write_table(tmp_path, "contract_elements", clauses("Rent is due.", "Pets are welcome."))
+    monkeypatch.setattr("pactmill.streaming.index.embed_text", rebuild_and_embed)
+    streams.stream_index_append(spark, str(tmp_path), warehouse.location)
+    assert tuples(read_index(warehouse, HASHED_WORDS.model_id), "chunk_id") == [(0,), (1,)]
+
+
 def test_the_learned_embedder_serves_a_search(spark, odd_dir, warehouse):
     models.learn_clause_embedder(spark, odd_dir, warehouse.location)
     embedder = load_embedder(warehouse.read(tables.WORD_VECTORS))

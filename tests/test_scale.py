@@ -14,6 +14,7 @@ from pactmill.scale.components import connected_components
 from pactmill.scale.joins import join_on, lookup
 from pactmill.scale.ordering import with_position, with_value_range
 from pactmill.scale.ranking import Ranking, rank_all
+from pactmill.scale.totals import ObservedTotals
 from pactmill.sources.scratch import stage
 from tests.support.compare import assert_same_rows, tuples
 
@@ -112,3 +113,20 @@ def test_components_of_a_chain_a_star_and_pairs(spark, request, limits):
     roots = connected_components(spark.createDataFrame(links, "a string, b string"))
     found = roots.groupBy("root").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert tuples(found, "nodes") == [(sorted(chain),), (sorted(star),), (["x", "y"],)]
+
+
+@pytest.mark.parametrize("size", [0, 90])
+@pytest.mark.parametrize(
+    "use",
+    [
+        pytest.param(lambda rows: rows, id="read once"),
+        pytest.param(lambda rows: rows.orderBy(F.desc("key")), id="sampled and read again"),
+        pytest.param(lambda rows: rows.where("key * key < 0").distinct(), id="no rows come out"),
+        pytest.param(lambda rows: rows.where(F.lit(False)), id="never read"),
+    ],
+)
+def test_observed_totals_are_exact_however_often_the_rows_are_read(spark, size, use):
+    rows = spark.range(size).selectExpr("nullif(id % 3, 0) AS key")
+    counted = ObservedTotals(rows, F.count("*"), F.count_if(F.isnull("key")))
+    stage(use(counted.rows))
+    assert tuple(counted.get()) == (size, size // 3)
