@@ -1,12 +1,16 @@
 """What all streaming jobs share: starting a query, dropping repeats and looking rows up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pactmill.scale.ordering import thin_out_repeats
+from pactmill.scale.totals import ObservedTotals
+from pactmill.sources.scratch import staged
 
 _STRETCHES = 64
 
@@ -37,13 +41,31 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return thin_out_repeats(stream, key).dropDuplicates([key])
 
 
-def near_ids_of(batch: DataFrame, column: str) -> Column:
+@contextmanager
+def held_for_lookup(batch: DataFrame, key: str) -> Iterator[tuple[DataFrame, Column]]:
+    """Compute a batch of ``first_arrivals`` once, and give it with its ``near_ids_of``.
+
+    The rows stay on the executors' disks, still partitioned by the key, so a join on it does not
+    shuffle them again. Only the ids are staged, so that their ranges are found without the rest.
+    """
+    batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        bounds = ObservedTotals(batch.select(key), F.min(key), F.max(key))
+        with staged(bounds.rows) as ids:
+            nearby = near_ids_of(ids, key, bounds.get())
+        yield batch, nearby
+    finally:
+        batch.unpersist()
+
+
+def near_ids_of(batch: DataFrame, column: str, bounds: Row | None = None) -> Column:
     """A condition that holds for all of a stored batch's ids, and that Parquet statistics can use.
 
     The ids are enclosed in up to 64 tight ranges, so a late row adds only its own surroundings to
-    what has to be read, and not everything between it and the rest of the batch.
+    what has to be read, and not everything between it and the rest of the batch. Given the lowest
+    and highest id as ``bounds``, the batch is scanned once instead of twice.
     """
-    lowest, highest = batch.agg(F.min(column), F.max(column)).first()
+    lowest, highest = bounds or batch.agg(F.min(column), F.max(column)).first()
     if lowest is None:
         return F.lit(False)
     stretch = F.expr(f"{column} div {(highest - lowest) // (_STRETCHES - 1) + 1}")

@@ -12,7 +12,7 @@ from pactmill.operators.vector_search import add_matches, match_contracts
 from pactmill.sources import tables
 from pactmill.sources.scratch import staged
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import first_arrivals, near_ids_of, start_batches
+from pactmill.streaming.batches import first_arrivals, held_for_lookup, near_ids_of, start_batches
 
 FLAG_SIMILARITY = 0.7
 
@@ -32,8 +32,7 @@ def start_index_append(
     table = tables.added_chunks(embedder.model_id)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as new:
-            nearby = near_ids_of(new, "chunk_id")
+        with held_for_lookup(batch, "chunk_id") as (new, nearby):
             snapshot = warehouse.snapshot_number(tables.CLAUSE_INDEX)
             indexes = [] if indexed_elsewhere is None else [indexed_elsewhere]
             if warehouse.exists(tables.CLAUSE_INDEX):

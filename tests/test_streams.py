@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import time
 from pathlib import Path
 
@@ -9,17 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
+from pactmill.operators.embedding import embed_text
 from pactmill.operators.stored_index import read_clause_entries
 from pactmill.queries import layers, streams
-from pactmill.sources import tables
+from pactmill.sources import scratch, tables
 from pactmill.sources.folders import Folder
 from pactmill.sources.inputs import stream_table
 from pactmill.sources.warehouse import Warehouse
-from pactmill.streaming.batches import near_ids_of
+from pactmill.streaming.batches import held_for_lookup, near_ids_of
 from pactmill.streaming.insights import read_live_insights, start_gold_refresh
 from tests.support.compare import assert_same_rows, expected, tuples
 from tests.support.odd_rows import ODD_ROWS
-from tests.support.tables import read_rows, write_table
+from tests.support.reads import counted_into
+from tests.support.tables import clauses, read_rows, write_table
 
 # Each job with the SQL for its result and the tables that it reads as streams.
 STREAMS = [
@@ -137,6 +140,56 @@ def test_a_late_row_does_not_widen_a_lookup_to_all_ids_in_between(spark):
     assert tuples(spark.range(100_000).where(near_ids_of(batch, "id"))) == tuples(batch)
 
 
+def test_new_chunks_are_neither_shuffled_again_nor_read_back_more_than_once(
+    spark, tmp_path, tiny_limits, monkeypatch, capsys
+):
+    write, written_to = Warehouse._write, scratch._written_to
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def explain_and_write(self, table, rows, name):
+        rows.explain("formatted")
+        return write(self, table, rows, name)
+
+    monkeypatch.setattr(Warehouse, "_write", explain_and_write)
+    monkeypatch.setattr(scratch, "_written_to", lambda *a: counted_into(rows_read, written_to(*a)))
+    write_table(tmp_path, "clause_index", [{"chunk_id": 1}])
+    write_table(tmp_path, "contract_elements", 2 * clauses("rent", "pets", "fees", None, " "))
+
+    assert tuples(streams.stream_index_append(spark, str(tmp_path)), "chunk_id") == [(0,), (2,)]
+    assert rows_read.value == 3
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and not re.search(r"Exchange\nInput .*chunk_text", plan)
+
+
+@pytest.mark.parametrize("ids", [[], [None], [-7, 5, 5, 90_000]])
+def test_a_held_batch_keeps_odd_ids_and_is_released(spark, ids):
+    batch = spark.createDataFrame([(number,) for number in ids], "id bigint")
+    with held_for_lookup(batch, "id") as (held, nearby):
+        assert tuples(held) == [(number,) for number in ids]
+        assert tuples(batch.where(nearby)) == tuples(batch.dropna())
+        assert spark.range(6, 90_000).where(nearby).isEmpty()
+    assert not batch.storageLevel.useDisk
+
+
+def test_a_batch_whose_held_rows_are_lost_adds_each_chunk_once(spark, tmp_path, monkeypatch):
+    def lose_blocks_and_embed(rows, embedder):
+        # The blocks go as they would with their executor, while Spark still plans to read them.
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager()
+        held = max(spark.sparkContext._jsc.getPersistentRDDs())
+        first_block = spark._jvm.org.apache.spark.storage.RDDBlockId(held, 0)
+        assert blocks.getStatus(first_block).isDefined()
+        blocks.removeRdd(held)
+        assert blocks.getStatus(first_block).isEmpty()
+        return embed_text(rows, embedder=embedder)
+
+    monkeypatch.setattr("pactmill.streaming.index.embed_text", lose_blocks_and_embed)
+    job, sql, streamed = STREAMS[4]
+    lay_out_static_tables(tmp_path, streamed)
+    for part in (0, 1, 0):
+        deliver(tmp_path, streamed, part, 2)
+        assert_caught_up(spark, job, sql, tmp_path)
+
+
 def test_all_streams_can_share_a_warehouse(spark, tmp_path):
     for name, rows in ODD_ROWS.items():
         write_table(tmp_path, name, rows)
