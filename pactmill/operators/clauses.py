Shuffle only frequent texts in standard_wording

Symptom: Every clause text went through three shuffles, although most occur once and can never be listed.
Evidence: On 1,000,000 elements (0.04 GB) the shuffles by element, by wording and path, and by wording wrote 60, 69 and 45 MB.
Fix: Count rows per hash of the wording first, then count exactly only the texts of the commonest hashes, of which a fixed number is broadcast; if another hash could still reach the list, count all such hashes too.
Effect: at 1 GB of input CPU 264 -> 283 s, shuffle 1.86 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.54 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 72 MB; at 6 GB of input CPU 925 -> 799 s, shuffle 11.19 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 3.23 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 369 -> 268 MB; with hot keys, at 1 GB of input CPU 263 -> 272 s, shuffle 1.81 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.54 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 72 MB.

@@ -91,19 +91,31 @@ def score_rules(elements: DataFrame, rules: DataFrame, labels: DataFrame) -> Dat
 
 
 def most_shared_wordings(elements: DataFrame, count: int = 100) -> DataFrame:
-    """The ``count`` wordings that the most contracts share, case and spacing set aside."""
+    """The ``count`` wordings that the most contracts share, case and spacing set aside.
+
+    No wording has more contracts than there are rows with its hash. So hashes are counted first,
+    and only texts that are frequent enough for the list are shuffled and counted exactly. Two
+    wordings with the same hash are still counted apart.
+    """
     clauses = elements.where(
         is_confident() & (F.col("element_type") == "text") & has_content("content_text")
     )
-    usage = (
-        drop_copies(clauses, "element_id")
-        .withColumn("spaced", F.trim(squeeze_space(F.col("content_text"))))
-        .groupBy(ascii_lower("spaced").alias("wording"))
-        .agg(F.count_distinct("path").alias("contracts"), F.count("*").alias("occurrences"))
+    worded = (
+        clauses.withColumn("spaced", F.trim(squeeze_space(F.col("content_text"))))
+        .select("element_id", "path", ascii_lower("spaced").alias("wording"))
+        .withColumn("hash", F.xxhash64("wording"))
     )
-    order = [F.desc("contracts"), F.desc("occurrences"), "wording"]
-    leaders = usage.where("contracts > 1").orderBy(*order).limit(count)
-    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    repeated = stage(worded.groupBy("hash").agg(F.count("*").alias("rows")).where("rows > 1"))
+    tried = settings.BROADCAST_ROWS.value_for(elements)
+    commonest = repeated.orderBy(F.desc("rows"), "hash").limit(tried)
+    leaders = stage(_rank_wordings(worded.join(F.broadcast(commonest), "hash"), count))
+
+    # The list is final unless a hash that was not tried has enough rows to tie for its last place.
+    last = leaders.where(F.col("position") == count).first()
+    contenders = repeated.where(F.col("rows") >= last.contracts) if last else repeated
+    if contenders.count() <= tried:
+        return leaders
+    return _rank_wordings(lookup(worded, stage(contenders), ["hash"], row_count="rows"), count)
 
 
 def find_unusual_clauses(index: DataFrame, rules: DataFrame, per_type: int = 20) -> DataFrame:
@@ -131,6 +143,18 @@ def find_unusual_clauses(index: DataFrame, rules: DataFrame, per_type: int = 20)
     return farthest.select("clause_type", "position", "chunk_id", "path", "page_id", "distance")
 
 
+def _rank_wordings(worded: DataFrame, count: int) -> DataFrame:
+    """Count each wording's contracts and occurrences, and number the ``count`` most shared."""
+    usage = (
+        drop_copies(worded, "element_id")
+        .groupBy("wording")
+        .agg(F.count_distinct("path").alias("contracts"), F.count("*").alias("occurrences"))
+    )
+    order = [F.desc("contracts"), F.desc("occurrences"), "wording"]
+    leaders = usage.where("contracts > 1").orderBy(*order).limit(count)
+    return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+
+
 def _match_many_rules(rows: DataFrame, rules: DataFrame, text: str) -> DataFrame:
     """Match each distinct text against the rules block by block, and keep its lowest rule."""
     keyed = rows.withColumn("_digest", F.sha2(text, 256))

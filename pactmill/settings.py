@@ -26,7 +26,7 @@ class Setting(NamedTuple):
         return int((task and task.getLocalProperty(self.key)) or self.default)
 
 
-# Most questions or centres that are sent whole to every task.
+# Most questions, centres or hashes of wordings that are sent whole to every task.
 BROADCAST_ROWS = Setting("spark.pactmill.broadcastRows", 4_096)
 
 # Most stored bytes of a lookup table that is sent whole to every task.
